@@ -1,0 +1,40 @@
+"""A keyed table that a stream keeps current at a cost in proportion to the changes."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from winback.plans.joins import first_per_key
+from winback.sources.schemas import Field, Table
+from winback.sources.store import Store
+from winback.streaming.runner import Changes
+
+
+class LiveTable:
+    """Each batch adds only its changed rows, and a reader takes the latest row of each key.
+
+    Once ``fold_after`` batches have piled up they are folded into one, so that reading stays cheap too.
+    """
+
+    def __init__(self, store: Store, table: Table, fold_after: int = 16) -> None:
+        self._store, self._table, self._fold_after = store, table, fold_after
+        self._log = Table(table.name, (*table.fields, Field("revision", "bigint"), Field("present", "boolean")), table.key)
+
+    def read(self) -> DataFrame:
+        return self._current().select(*self._table.columns)
+
+    def stage(self, rows: DataFrame, present: Column | None = None) -> Changes:
+        """Stage new values for some keys. A row that does not meet ``present`` removes its key."""
+        store = self._store
+        revised = rows.withColumns(
+            {"revision": F.lit(store.version + 1), "present": F.lit(True) if present is None else present}
+        )
+        folded = [store.stage(self._log, self._current())] if len(store.folders(self._log)) >= self._fold_after else []
+        return Changes(replace=folded, append=[store.stage(self._log, revised.select(*self._log.columns))])
+
+    def _current(self) -> DataFrame:
+        rows = self._store.read(self._log)
+        if len(self._store.folders(self._log)) > 1:
+            rows = first_per_key(rows, self._table.key, [F.desc("revision")])
+        return rows.where("present")
