@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The learned probability for a row that has the columns the features read; never null."""
-        terms = (_number(feature) * self.weights[name] for name, feature in self.features.items())
+        terms = (_number(self.features[name]) * weight for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
@@ -36,18 +37,22 @@ def fit(rows: DataFrame, features: Mapping[str, Column], label: Column) -> Logis
     """Learn the probability of a boolean label.
 
     Rows with equal features are counted into one weighted case first. With coarse features that leaves a small
-    table for the optimiser to iterate over, however many rows there are. Half a case of each outcome is added, so
-    that there is an answer even when the rows show only one outcome, or there are none.
+    table for the optimiser's few passes, however many rows there are. A feature that never varies gets no weight,
+    and where there is nothing to learn the model gives the smoothed overall rate.
     """
-    values = F.array(*map(_number, features.values()))
-    cases = rows.groupBy(values.alias("values"), label.cast("double").alias("label")).agg(F.count("*").alias("weight"))
-    prior = rows.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(0.5)
-    )
-    table = materialized(cases.union(prior).hint("rebalance", "values").sortWithinPartitions(*cases.columns), "cases")
-    learner = LogisticRegression(weightCol="weight", regParam=REGULARISATION)
-    model = learner.fit(table.withColumn("features", array_to_vector("values")))
-    weights = {name: round(float(weight), _WEIGHT_PLACES) for name, weight in zip(features, model.coefficients.toArray())}
+    names = {f"x{number}": name for number, name in enumerate(features)}
+    inputs = [_number(features[name]).alias(column) for column, name in names.items()]
+    cases = materialized(rows.groupBy(*inputs, label.cast("double").alias("label")).count(), "cases")
+    total, positives, *varies = cases.agg(
+        F.sum("count"), F.sum(F.col("count") * F.col("label")), *(F.min(column) < F.max(column) for column in names)
+    ).first()
+    useful = [column for column, varied in zip(names, varies) if varied]
+    if not useful or positives in (0, total):
+        return LogisticModel(features, {}, math.log((positives + 0.5) / (total - positives + 0.5)) if total else 0.0)
+
+    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=REGULARISATION)
+    model = learner.fit(cases.withColumn("features", array_to_vector(F.array(*useful))))
+    weights = {names[column]: round(float(weight), _WEIGHT_PLACES) for column, weight in zip(useful, model.coefficients)}
     return LogisticModel(features, weights, round(model.intercept, _WEIGHT_PLACES))
 
 

@@ -16,7 +16,7 @@ from winback.streaming import cart_alerts, delivery_health, event_ingest, hourly
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event deliveries turned into a typed table, redeliveries dropped and bad rows set aside."""
     source, store = TableFolder(spark, data_dir), Store.scratch(spark)
-    event_ingest.start(source.stream(EVENT_FEED), source.products, store).awaitTermination()
+    event_ingest.start(source.stream(EVENT_FEED), source, store).awaitTermination()
     return event_ingest.read(store)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from winback.domain import CART, PAIR, PURCHASE, REMOVE
 from winback.functions.events import is_event
-from winback.functions.times import HOUR, moment
+from winback.functions.times import HOUR, MICROSECOND, moment
 from winback.plans.execution import cached
 from winback.sources.schemas import PRICE, TIME, Table
 from winback.sources.store import Store
@@ -68,7 +68,7 @@ def _slots(events: DataFrame, patience: timedelta, lateness: timedelta | None) -
     moves_cart = is_event(CART, REMOVE, PURCHASE)
     pooled = events.withColumns({key: F.when(moves_cart, F.col(key)) for key in PAIR})
     windowed = with_instant(pooled, "event_ts", lateness).withColumn("window", windows(2 * patience, patience))
-    slot_micros = patience // timedelta(microseconds=1)
+    slot_micros = patience // MICROSECOND
     slot_no, time = F.floor(F.unix_micros("window.start") / slot_micros), F.col("event_ts")
     in_slot = F.unix_micros("instant") - F.unix_micros("window.start") < slot_micros
     extremes = windowed.groupBy(*PAIR, "window").agg(

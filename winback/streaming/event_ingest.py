@@ -13,6 +13,7 @@ from winback.sources import feeds
 from winback.sources.feeds import REJECTED_ROWS
 from winback.sources.schemas import EVENT_FEED, EVENT_FIELDS, Field, Table
 from winback.sources.store import Store
+from winback.sources.tables import Shop
 from winback.streaming.runner import Changes, start_stream
 
 INGESTED_EVENTS = Table(
@@ -20,7 +21,7 @@ INGESTED_EVENTS = Table(
 )
 
 
-def start(deliveries: DataFrame, products: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
+def start(deliveries: DataFrame, shop: Shop, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Append each valid row to ``ingested_events`` and each invalid one to ``rejected_rows``, once per row id.
 
     A redelivery may come any time later. Rather than hold every id as stream state, a batch looks its own ranges
@@ -33,7 +34,7 @@ def start(deliveries: DataFrame, products: DataFrame, store: Store, every: timed
         if earlier:
             rows = rows.join(stacked(earlier).where(within("row_id", spans_of(batch, "row_id"))), "row_id", "left_anti")
         ready = feeds.ready_to_store(feeds.screened(rows, EVENT_FIELDS), EVENT_FEED, EVENT_FIELDS)
-        ready = with_presence(ready, products, "product_id", "known_product")
+        ready = with_presence(ready, shop.products, "product_id", "known_product")
         return Changes(append=store.stage_split(ready, feeds.is_accepted(), INGESTED_EVENTS, REJECTED_ROWS))
 
     return start_stream(deliveries, store, stage_batch, every=every)

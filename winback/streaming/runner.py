@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from winback.functions.times import MICROSECOND, moment, periods_between
 from winback.sources.store import Staged, Store
 
 LAST_BATCH = "stream/last_batch"
 
+_EPOCH = datetime(1970, 1, 1)
+
 # State is kept for as long as a late row may come, which can be more than executors hold in memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -75,13 +78,13 @@ def with_instant(rows: DataFrame, time: str, lateness: timedelta | None) -> Data
     Without ``lateness`` no row is ever too late and state is kept for good. With it, state is dropped once the
     stream has moved that far past it, and so are the rows that come later still.
     """
-    instants = rows.withColumn("instant", F.timestamp_micros(F.lit(0)) + (F.col(time) - _local_epoch()))
+    instants = rows.withColumn("instant", F.timestamp_micros(periods_between(moment(_EPOCH), F.col(time), MICROSECOND)))
     return instants if lateness is None else instants.withWatermark("instant", _interval(lateness))
 
 
 def local_time(instant: Column) -> Column:
     """The local time that :func:`with_instant` made an instant from."""
-    return _local_epoch() + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return moment(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 
 def windows(length: timedelta, step: timedelta) -> Column:
@@ -89,9 +92,5 @@ def windows(length: timedelta, step: timedelta) -> Column:
     return F.window("instant", _interval(length), _interval(step))
 
 
-def _local_epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
-
-
 def _interval(duration: timedelta) -> str:
     return f"{duration // timedelta(milliseconds=1)} milliseconds"
