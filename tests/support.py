@@ -21,6 +21,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.domain import CART, CHECKOUT, PURCHASE, VIEW
+from winback.plans import skew
 from winback.sources import schemas
 from winback.sources.schemas import Table
 from winback.sources.store import Store
@@ -172,6 +173,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def treating_small_keys_as_hot(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the plans meant for huge ones: large keys count as hot and are cut into several slices."""
+    with (
+        patch.multiple(skew, SMALLEST_HOT_KEY=1, SAMPLED_SHARE=1.0),
+        session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}),
+    ):
+        yield
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -75,8 +75,8 @@ def test_all_unicode_white_space_is_stripped(spark):
 def test_time_arithmetic_ignores_daylight_saving(spark):
     moments = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 59, 59, 999999), datetime(1969, 12, 31, 23, 30)]
     time = F.col("a")
-    measures = F.struct(times.slot_start(time), times.seconds_between(time - F.lit(times.DAY), time), times.week_of(time))
+    measures = F.struct(times.slot(time, times.HOUR) % 24, times.seconds_between(time - F.lit(times.DAY), time), times.week_of(time))
     assert list(map(tuple, evaluate(spark, measures, "a timestamp_ntz", [(moment,) for moment in moments]))) == [
-        (moment.replace(minute=0, second=0, microsecond=0), 86400, moment.date() - timedelta(days=moment.weekday()))
+        (moment.hour, 86400, moment.date() - timedelta(days=moment.weekday()))
         for moment in moments
     ]

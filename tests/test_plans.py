@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from itertools import combinations
 from random import Random
@@ -9,15 +10,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, event, final_plan, rows_of, session_settings
+from tests.support import NOON, event, final_plan, rows_of, session_settings, treating_small_keys_as_hot
 from winback.domain import CART
 from winback.operators.carts import abandoned_together
 from winback.plans.execution import materialized, together
 from winback.plans.graphs import connected_components
 from winback.plans.joins import skew_safe_join, top_per_key
 from winback.plans.pruning import spans_of, within
-from winback.plans.ranking import cut_below, with_new_ids
+from winback.plans.ranking import cut_below, ranked, with_new_ids
 from winback.plans.services import Service, with_answers
+from winback.plans.skew import SLICE, HotKeys
 from winback.plans.tiles import tiled_pairs
 from winback.plans.timeline import as_of, steps_in_order, with_next
 
@@ -27,16 +29,24 @@ def crowded_events():
     """Few keys, few types and few distinct times, so that chains cross slices and ties abound."""
     random = Random(4)
     return [
-        event(random.choice("abcd"), NOON + timedelta(minutes=10 * random.randrange(24)), f"u{random.randrange(60)}")
+        event(random.choice("abcd"), NOON + timedelta(minutes=10 * random.randrange(24)), f"u{int(random.random() ** 3 * 60)}")
         for _ in range(900)
     ]
 
 
+@pytest.fixture(params=["no hot keys", "hot keys"])
+def hot_route(request, spark):
+    """Runs a test twice: as it is, and with its larger keys taking the route for hot ones."""
+    with treating_small_keys_as_hot(spark) if request.param == "hot keys" else nullcontext():
+        yield
+
+
 @pytest.mark.parametrize("looking_ahead", [False, True])
-def test_as_of_counts_what_a_nested_loop_counts(make_shop, crowded_events, looking_ahead):
+def test_as_of_counts_what_a_nested_loop_counts(hot_route, make_shop, crowded_events, looking_ahead):
     events = make_shop(user_events=crowded_events).events
     questions = events.select("event_id", "user_id", F.col("event_ts").alias("asked_at"))
-    answered = as_of(questions, events, ["user_id"], "asked_at", {"others": (F.sum, F.lit(1))}, looking_ahead)
+    hot = HotKeys.among(["user_id"], events)
+    answered = as_of(questions, events, ["user_id"], "asked_at", {"others": (F.sum, F.lit(1))}, hot, looking_ahead)
 
     def others(asking):
         times = [row["event_ts"] for row in crowded_events if row["user_id"] == asking["user_id"]]
@@ -45,17 +55,18 @@ def test_as_of_counts_what_a_nested_loop_counts(make_shop, crowded_events, looki
     assert rows_of(answered, "event_id", "others") == [(row["event_id"], others(row)) for row in crowded_events]
 
 
-def test_with_next_follows_time_and_id_across_slices(make_shop, crowded_events):
+def test_with_next_follows_time_and_id_across_slices(hot_route, make_shop, crowded_events):
     ordered = sorted(crowded_events, key=lambda row: (row["user_id"], row["event_ts"], row["event_id"]))
     expected = {
         row["event_id"]: following["event_id"] if following and following["user_id"] == row["user_id"] else None
         for row, following in zip(ordered, [*ordered[1:], None])
     }
-    linked = with_next(make_shop(user_events=crowded_events).events, ["user_id"], F.col("event_id"))
+    events = make_shop(user_events=crowded_events).events
+    linked = with_next(events, ["user_id"], F.col("event_id"), HotKeys.among(["user_id"], events))
     assert rows_of(linked) == sorted(expected.items())
 
 
-def test_steps_in_order_take_the_earliest_possible_event(make_shop, crowded_events):
+def test_steps_in_order_take_the_earliest_possible_event(hot_route, make_shop, crowded_events):
     expected = []
     for user_id in sorted({row["user_id"] for row in crowded_events}):
         own, times = [row for row in crowded_events if row["user_id"] == user_id], [datetime.min]
@@ -67,6 +78,22 @@ def test_steps_in_order_take_the_earliest_possible_event(make_shop, crowded_even
     assert rows_of(steps_in_order(make_shop(user_events=crowded_events).events, ["user_id"], list("abcd"))) == expected
 
 
+def test_a_key_of_identical_rows_is_found_and_cut_evenly(spark):
+    rows = spark.range(300_000).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        ordinary, sliced = HotKeys.among(["key"], rows).parts(rows, ["key", "id"])
+    assert ordinary.count() == 200_000
+    sizes = [size for _, size in sliced.groupBy(SLICE).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 25_000
+    assert not HotKeys.among(["key"], ordinary)
+
+
+def test_ranks_run_on_across_partitions(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = ranked(spark.range(1000), [F.desc("id")], "rank")
+    assert rows_of(numbered) == [(value, 1000 - value) for value in range(1000)]
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     rows = spark.range(60_000, numPartitions=8).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
     sizes = rows.groupBy("key").count()

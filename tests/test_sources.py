@@ -9,7 +9,6 @@ from unittest.mock import Mock
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward_shop import NAMES
 from tests.support import NOON, csv_records, event, final_plan, offer, rows_of, user

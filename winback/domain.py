@@ -38,3 +38,6 @@ ERROR_MARK = "\nERROR: "
 
 # Behaviour is summarised, and offers are made, per user and product.
 PAIR = ["user_id", "product_id"]
+
+# A session id alone can span two users, before and after signing in.
+SESSION = ["user_id", "session_id"]

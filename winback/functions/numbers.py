@@ -44,7 +44,7 @@ def rounded_percent(part: Column, whole: Column) -> Column:
 def round_double(value: Column) -> Column:
     """A double rounded half-even to 2 decimals by its true binary value.
 
-    ``bround`` rounds the printed digits instead, which takes 2.675 (stored as 2.67499...) for a tie, and
+    ``bround`` goes by the printed digits instead, which takes 2.675 (stored as 2.67499...) for a tie, and
     allocates a big decimal per row. Here the error of multiplying by 100 is recovered exactly (Dekker, 1971)
     and breaks such false ties.
     """

@@ -32,16 +32,11 @@ def periods_between(start: Column, end: Column, period: timedelta) -> Column:
     return F.call_function("div", end - start, F.lit(period))
 
 
-def slot(time: Column, width: timedelta = HOUR) -> Column:
+def slot(time: Column, width: timedelta) -> Column:
     """Number of the stretch of ``width`` that holds ``time``; stretches are aligned with midnight."""
     return periods_between(moment(datetime.min), time, width)
 
 
-def slot_start(time: Column, width: timedelta = HOUR) -> Column:
-    """``time`` rounded down to the start of its slot."""
-    return moment(datetime.min) + F.lit(width) * slot(time, width)
-
-
 def date_of(time: Column | str) -> Column:
     """The calendar date of a time."""
     return (F.col(time) if isinstance(time, str) else time).cast("date")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from winback.domain import ERROR_MARK, FAILED_SUFFIX
 from winback.functions.times import moment
+from winback.operators.behaviour import with_details
 from winback.operators.deliveries import log_entries
-from winback.operators.messages import outbox
+from winback.operators.messages import outbox, with_envelopes
 from winback.plans.execution import materialized
 from winback.plans.joins import stacked
 from winback.plans.pruning import spans_of, within
@@ -29,7 +30,12 @@ DISPATCH_LOG = Table(
 def dispatch(
     store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None, waves: int = 1
 ) -> DataFrame:
-    """Send the offers that the log does not have yet, and return their new log rows.
+    """Address stored offers by the current contacts and :func:`send` them."""
+    return send(store, with_envelopes(with_details(offers, store.users, store.products, "left")), logged_at, sender, waves)
+
+
+def send(store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None, waves: int = 1) -> DataFrame:
+    """Send the enveloped offers that the log does not have yet, and return their new log rows.
 
     The sender is called as ``client(offer_id=, channel=, address=, subject=, body=)`` and reports a failure by
     raising. Without a sender the messages are only logged. The log is published after each of ``waves`` even
@@ -39,7 +45,7 @@ def dispatch(
     if store.folders(DISPATCH_LOG):
         logged = store.read(DISPATCH_LOG).where(within("offer_id", spans_of(offers, "offer_id")))
         offers = offers.join(logged, "offer_id", "left_anti")
-    messages = outbox(offers, store.users, store.products)
+    messages = outbox(offers)
     shares = [messages]
     if waves > 1:
         messages = materialized(messages, "outbox")
@@ -47,7 +53,7 @@ def dispatch(
 
     entries = []
     for share in shares:
-        staged = store.stage(DISPATCH_LOG, _sent(share, logged_at, sender))
+        staged = store.stage(DISPATCH_LOG, _attempts(share, logged_at, sender))
         store.publish(append=[staged])
         entries.append(store.read_staged(staged))
     return stacked(entries)
@@ -60,7 +66,7 @@ def receipts(dispatch_log: DataFrame) -> DataFrame:
     )
 
 
-def _sent(messages: DataFrame, logged_at: datetime, sender: Service | None) -> DataFrame:
+def _attempts(messages: DataFrame, logged_at: datetime, sender: Service | None) -> DataFrame:
     tag, text = F.upper("channel"), F.col("body")
     if sender is not None:
         messages = with_answers(messages, sender, ["offer_id", "channel", "address", "subject", "body"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,27 +39,25 @@ def write_kpi_summary(folder: ReportFolder, lines: DataFrame) -> None:
 def export_reports(shop: Shop, folder: ReportFolder, settings: Settings = DEFAULTS) -> None:
     """Replace all four CSV reports, from one state of the tables and a single pass over the events."""
     with cached(pair_activity(shop.events).drop("first_ts", "last_ts")) as pairs:
-        export_from_activity(shop, pairs, folder, settings)
+        write_reports(folder, pairs, pair_summary(pairs, shop.users, shop.products), shop.offers, settings)
 
 
-def export_from_activity(shop: Shop, pairs: DataFrame, folder: ReportFolder, settings: Settings = DEFAULTS) -> None:
-    """Like :func:`export_reports`, for a caller that has the activity per pair cached or stored already."""
-    offers = shop.offers
-    segments = pair_segments(pair_summary(pairs, shop.users, shop.products), settings)
+def write_reports(folder: ReportFolder, pairs: DataFrame, summary: DataFrame, offers: DataFrame, settings: Settings) -> None:
+    """Write the four reports side by side, from the cached activity of all pairs and the summary of the known ones."""
 
     def write_from_totals() -> None:
         with cached(funnel.shopper_totals(merged_activity(pairs, "user_id"), settings)) as totals:
-            figures = kpis.all_figures(totals, campaigns.campaign_totals(offers), settings)
+            campaign_totals = campaigns.campaign_totals(offers)
             together(
-                shop.spark,
-                partial(write_funnel_summary, folder, funnel.funnel_stages(totals)),
-                partial(write_kpi_summary, folder, kpis.kpi_report(figures)),
+                folder.spark,
+                lambda: write_funnel_summary(folder, funnel.funnel_stages(totals)),
+                lambda: write_kpi_summary(folder, kpis.kpi_report(kpis.all_figures(totals, campaign_totals, settings))),
             )
 
     together(
-        shop.spark,
-        partial(folder.write, SEGMENTS, segments),
-        partial(write_offer_performance, folder, campaigns.offer_performance(offers)),
+        folder.spark,
+        lambda: folder.write(SEGMENTS, pair_segments(summary, settings)),
+        lambda: write_offer_performance(folder, campaigns.offer_performance(offers)),
         write_from_totals,
     )
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from winback.domain import CHANNELS, PAIR
 from winback.functions.times import moment
-from winback.jobs.dispatch import dispatch
-from winback.jobs.reports import export_from_activity
-from winback.operators.behaviour import activity, merged_activity, pair_activity, pair_summary
-from winback.operators.messages import with_messages
+from winback.jobs.dispatch import send
+from winback.jobs.reports import write_reports
+from winback.operators.behaviour import counts_before, is_known, pair_activity, with_details
+from winback.operators.messages import with_envelopes, with_messages
 from winback.operators.offers import on_every_channel, open_offers, run_summary
 from winback.plans.execution import cached, together
 from winback.plans.joins import first_per_key
@@ -28,12 +28,17 @@ from winback.plans.services import Service
 from winback.settings import DEFAULTS, Settings
 from winback.sources.csv_reports import ReportFolder
 from winback.sources.run_log import COMPLETED, RunLog
-from winback.sources.schemas import SENT_OFFERS
+from winback.sources.schemas import SENT_OFFERS, Field, Table
 from winback.sources.store import Staged, Store
 
 JOB = "retention"
 RUN_COUNTS = ("segmented_pairs", "offers", "offered_users", "rows_appended", "stored_rows")
 
+_RUNS_PER_PASS = 7
+
+# A run writes each offer's envelope beside it, so that sending needs no second look at users and products.
+_ENVELOPED_OFFERS = Table(SENT_OFFERS.name, (*SENT_OFFERS.fields, Field("recipient"), Field("subject", nullable=True)))
+
 
 @dataclass(frozen=True)
 class Campaign:
@@ -55,33 +60,35 @@ class Campaign:
 
 def run_retention(store: Store, run_at: datetime, campaign: Campaign = Campaign()) -> DataFrame:
     """Make an offer for every known pair without a purchase, and return the rows added to ``sent_offers``."""
-    with cached(pair_activity(store.events).drop("first_ts", "last_ts")) as pairs:
-        _run(store, run_at, pairs, campaign, campaign.reports)
+    pairs = pair_activity(store.events).drop("first_ts", "last_ts")
+    with cached(with_details(pairs, store.users, store.products, "left")) as pairs:
+        _run(store, run_at, pairs.where(is_known()), campaign, reported_pairs=pairs)
     return offers_of_run(store, run_at)
 
 
 def run_daily(store: Store, first_day: date, last_day: date, campaign: Campaign = Campaign()) -> DataFrame:
     """Do the daily runs of these days that are not completed yet, and return the log of all of them.
 
-    Each run sees the events before its own time. However many runs are due, the events are read once, counted by
-    the first run that sees them, and the reports are written once, by the last.
+    Each run sees the events before its own time. Up to a week of runs share one pass over the events, and only the
+    last run writes the reports.
     """
     days = (first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1))
     run_times = [datetime.combine(day, campaign.settings.daily_run_time) for day in days]
     due = [run_at for run_at in run_times if not store.marks.get(_mark(run_at), {}).get("completed")]
-    if due:
-        events = store.events.where(F.col("event_ts") < moment(due[-1]))
-        runs_missed = F.size(F.filter(F.array(*map(moment, due)), lambda run_at: run_at <= F.col("event_ts")))
-        with cached(activity(events, *PAIR, runs_missed.alias("first_run")).drop("first_ts", "last_ts")) as parts:
-            for number, run_at in enumerate(due):
-                pairs = merged_activity(parts.where(F.col("first_run") <= number), *PAIR)
-                _run(store, run_at, pairs, campaign, campaign.reports if run_at == due[-1] else None)
+    for start in range(0, len(due), _RUNS_PER_PASS):
+        runs = {f"run_{number}": run_at for number, run_at in enumerate(due[start : start + _RUNS_PER_PASS])}
+        events = store.events.where(F.col("event_ts") < moment(max(runs.values())))
+        counts = events.groupBy(*PAIR).agg(*(counts_before(run_at).alias(name) for name, run_at in runs.items()))
+        with cached(with_details(counts, store.users, store.products)) as known:
+            for name, run_at in runs.items():
+                summary = known.dropna(subset=name).select("*", f"{name}.*").drop(*runs)
+                _run(store, run_at, summary, campaign, reported_pairs=pair_activity(events) if run_at == due[-1] else None)
     return completed_runs(store, run_times)
 
 
-def offers_of_run(store: Store, run_at: datetime) -> DataFrame:
+def offers_of_run(store: Store, run_at: datetime, table: Table = SENT_OFFERS) -> DataFrame:
     """The rows that a run added to ``sent_offers``, as they were then; none if it has not stored any."""
-    return store.read_staged(Staged(SENT_OFFERS, store.marks.get(_mark(run_at), {}).get("folders", [])))
+    return store.read_staged(Staged(table, store.marks.get(_mark(run_at), {}).get("folders", [])))
 
 
 def completed_runs(store: Store, run_times: Sequence[datetime]) -> DataFrame:
@@ -91,26 +98,27 @@ def completed_runs(store: Store, run_times: Sequence[datetime]) -> DataFrame:
     return latest.select("run_at", *(F.col("counts")[name].alias(name) for name in RUN_COUNTS), "status")
 
 
-def _run(store: Store, run_at: datetime, pairs: DataFrame, campaign: Campaign, reports: ReportFolder | None) -> None:
+def _run(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign, reported_pairs: DataFrame | None) -> None:
     mark = _mark(run_at)
     with RunLog(store).attempt(JOB, run_at) as counts:
         if mark not in store.marks:
-            _append_offers(store, run_at, pairs, campaign)
+            _append_offers(store, run_at, summary, campaign)
         counts.update(store.marks[mark]["counts"])
-        steps = [partial(dispatch, store, offers_of_run(store, run_at), run_at, campaign.sender, campaign.waves)]
-        if reports is not None:
-            steps.append(partial(export_from_activity, store, pairs, reports, campaign.settings))
+        offers = offers_of_run(store, run_at, _ENVELOPED_OFFERS)
+        steps = [partial(send, store, offers, run_at, campaign.sender, campaign.waves)]
+        if campaign.reports is not None and reported_pairs is not None:
+            steps.append(partial(write_reports, campaign.reports, reported_pairs, summary, store.offers, campaign.settings))
         together(store.spark, *steps)
     store.publish(marks={mark: {**store.marks[mark], "completed": True}})
 
 
-def _append_offers(store: Store, run_at: datetime, pairs: DataFrame, campaign: Campaign) -> None:
-    summary, earlier = pair_summary(pairs, store.users, store.products), store.offers
-    offers = with_new_ids(open_offers(summary, campaign.settings), PAIR, earlier, "offer_id", block=len(CHANNELS))
-    rows = on_every_channel(with_messages(offers, campaign.model), run_at)
-    staged, totals, earlier_rows = together(
-        store.spark, partial(store.stage, SENT_OFFERS, rows), run_summary(summary).first, earlier.count
-    )
+def _append_offers(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign) -> None:
+    def stage_offers() -> Staged:
+        offers = with_new_ids(open_offers(summary, campaign.settings), PAIR, store.offers, "offer_id", block=len(CHANNELS))
+        rows = with_envelopes(on_every_channel(with_messages(offers, campaign.model), run_at))
+        return store.stage(SENT_OFFERS, rows.select(*_ENVELOPED_OFFERS.columns))
+
+    staged, totals, earlier_rows = together(store.spark, stage_offers, run_summary(summary).first, store.offers.count)
     counts = {**totals.asDict(), "stored_rows": earlier_rows + totals.rows_appended}
     store.publish(append=[staged], marks={_mark(run_at): {"folders": staged.folders, "counts": counts}})
 

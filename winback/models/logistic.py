@@ -42,16 +42,18 @@ def fit(rows: DataFrame, features: Mapping[str, Column], label: Column) -> Logis
     """
     names = {f"x{number}": name for number, name in enumerate(features)}
     inputs = [_number(features[name]).alias(column) for column, name in names.items()]
-    cases = materialized(rows.groupBy(*inputs, label.cast("double").alias("label")).count(), "cases")
+    cases = rows.groupBy(*inputs).agg(F.count("*").alias("count"), F.count_if(label).alias("positives"))
+    cases = materialized(cases, "cases")
     total, positives, *varies = cases.agg(
-        F.sum("count"), F.sum(F.col("count") * F.col("label")), *(F.min(column) < F.max(column) for column in names)
+        F.sum("count"), F.sum("positives"), *(F.min(column) < F.max(column) for column in names)
     ).first()
     useful = [column for column, varied in zip(names, varies) if varied]
     if not useful or positives in (0, total):
         return LogisticModel(features, {}, math.log((positives + 0.5) / (total - positives + 0.5)) if total else 0.0)
 
     learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=REGULARISATION)
-    model = learner.fit(cases.withColumn("features", array_to_vector(F.array(*useful))))
+    shares = {"features": array_to_vector(F.array(*useful)), "label": F.col("positives") / F.col("count")}
+    model = learner.fit(cases.withColumns(shares))
     weights = {names[column]: round(float(weight), _WEIGHT_PLACES) for column, weight in zip(useful, model.coefficients)}
     return LogisticModel(features, weights, round(model.intercept, _WEIGHT_PLACES))
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winback.domain import PAIR
-from winback.operators.visits import SESSION
+from winback.domain import PAIR, SESSION
 from winback.plans.execution import materialized, together
-from winback.plans.joins import skew_safe_join, stacked, top_per_key
-from winback.plans.ranking import magnitude_band
-from winback.plans.timeline import preceding, with_next
+from winback.plans.joins import stacked, top_per_key
+from winback.plans.ranking import ranked
+from winback.plans.skew import HotKeys
+from winback.plans.timeline import with_next
 
 # Smoothing of the affinity between two products. Pretended moves temper products with few real ones, and the
 # share that chance alone would explain is deducted, so that at most 1 / CHANCE_SHARE affinities per product remain.
@@ -25,17 +25,20 @@ def recommendations(history: DataFrame, products: DataFrame, count: int = 5) ->
     """For every user in ``history``, the best products that they have no event on, by ``place`` and ``score``.
 
     A product scores its mean affinity to those the user has seen, plus its share of all users' attention. Affinity
-    is learned from which products follow each other within sessions. The top places are exact although few
+    is learned from the order in which sessions first come across products. The top places are exact although few
     products are scored: one without affinity cannot beat the ``count`` most popular that the user has not seen.
     """
     catalogue = products.select("product_id")
-    seen, affinities = together(
-        history.sparkSession,
-        lambda: materialized(_seen_products(history), "seen"),
-        lambda: materialized(_affinities(history.join(catalogue, "product_id", "left_semi")), "affinities"),
-    )
-    charts = materialized(_charts(seen, catalogue), "charts")
+    sightings = history.groupBy(*SESSION, "product_id").agg(*(F.min(name).alias(name) for name in ("event_ts", "event_id")))
+    sightings = materialized(sightings, "sightings")
+
+    def seen_and_charts() -> tuple[DataFrame, DataFrame]:
+        seen = materialized(_seen_products(sightings), "seen")
+        return seen, _charts(seen, catalogue)
 
+    (seen, charts), affinities = together(
+        history.sparkSession, seen_and_charts, lambda: materialized(_affinities(sightings, catalogue), "affinities")
+    )
     related = seen.join(affinities, "product_id").select(
         "user_id", F.col("related").alias("product_id"), F.floor(F.col("affinity") / F.col("breadth") / _UNIT).alias("pull")
     )
@@ -46,32 +49,27 @@ def recommendations(history: DataFrame, products: DataFrame, count: int = 5) ->
     return top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], count).select("user_id", "place", "product_id", "score")
 
 
-def _seen_products(history: DataFrame) -> DataFrame:
+def _seen_products(sightings: DataFrame) -> DataFrame:
     """Each user's distinct products, with their number as ``breadth``."""
-    pairs = history.select(*PAIR).distinct()
-    return skew_safe_join(pairs, pairs.groupBy("user_id").agg(F.count("*").alias("breadth")), ["user_id"])
+    return HotKeys.among(["user_id"], sightings).with_totals(sightings.select(*PAIR).distinct(), {"breadth": F.count("*")})
 
 
-def _affinities(events: DataFrame) -> DataFrame:
+def _affinities(sightings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The smoothed share of a product's moves, in either direction, that involve the ``related`` product."""
-    moves = with_next(events, SESSION, F.col("product_id")).where(F.col("this") != F.col("next"))
+    listed = sightings.join(catalogue, "product_id", "left_semi")
+    moves = with_next(listed, SESSION, F.col("product_id"), HotKeys.among(SESSION, sightings)).dropna()
     both_ways = moves.select(F.stack(F.lit(2), "this", "next", "next", "this").alias("product_id", "related"))
     counted = both_ways.groupBy("product_id", "related").count()
-    totals = counted.groupBy("product_id").agg(F.sum("count").alias("moves"))
+    shared = HotKeys.among(["product_id"], sightings).with_totals(counted, {"moves": F.sum("count")})
     affinity = F.col("count") / (F.col("moves") + PRETENDED_MOVES) - CHANCE_SHARE
-    return skew_safe_join(counted, totals, ["product_id"]).where(affinity > 0).select("product_id", "related", affinity.alias("affinity"))
+    return shared.where(affinity > 0).select("product_id", "related", affinity.alias("affinity"))
 
 
 def _charts(seen: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every product's share of ``attention`` and its ``rank``, from 1, by number of users."""
-    audiences = catalogue.join(seen.groupBy("product_id").count(), "product_id", "left")
-    # A repeatable fraction of a user breaks ties, which also spreads the long tail over many bands.
-    fraction = F.pmod(F.xxhash64("product_id"), F.lit(1 << 30)) / (1 << 30)
-    users = F.col("users")
-    counted = audiences.select("product_id", (F.coalesce("count", F.lit(0)) + fraction).alias("users"), F.lit(1).alias("ahead"))
-    ranked = preceding(counted, [], -magnitude_band(users), [users.desc(), "product_id"], {"ahead": F.sum})
-    attention = users / F.greatest(seen.agg(F.count("*")).scalar(), F.lit(1))
-    return ranked.select("product_id", attention.alias("attention"), (F.coalesce("ahead", F.lit(0)) + 1).alias("rank"))
+    """Every product's ``rank`` by number of users, and its share of their ``attention``, which is never quite 0."""
+    audiences = catalogue.join(seen.groupBy("product_id").count(), "product_id", "left").fillna(0)
+    attention = (F.col("count") + 0.5) / (seen.count() + 1)
+    return ranked(audiences, [F.desc("count"), "product_id"], "rank").select("product_id", "rank", attention.alias("attention"))
 
 
 def _popular_candidates(seen: DataFrame, charts: DataFrame, count: int) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winback.domain import PAIR, PURCHASE, STAGE_COUNTS
@@ -13,14 +14,20 @@ from winback.functions.intent import has_bought
 from winback.functions.times import WEEK
 from winback.operators.behaviour import COUNTS
 from winback.operators.campaigns import pending_offers
-from winback.plans.timeline import as_of
+from winback.plans.joins import stacked
+from winback.plans.skew import HotKeys
+from winback.plans.timeline import as_of, preceding
+
+# Shares are decimals so that the difference of two running totals is exact.
+_SHARE = "decimal(28,16)"
 
 
 def purchases_after_offers(sent_offers: DataFrame, events: DataFrame, window: timedelta = WEEK) -> DataFrame:
     """The pending offers whose product the user bought within the window, each with the earliest such purchase."""
     pending = pending_offers(sent_offers).select("offer_id", *PAIR, "sent_at")
     first = {"purchase": (F.min, F.struct("event_ts", "event_id"))}
-    followed = as_of(pending, events.where(is_event(PURCHASE)), PAIR, "sent_at", first, looking_ahead=True)
+    purchases = events.where(is_event(PURCHASE))
+    followed = as_of(pending, purchases, PAIR, "sent_at", first, HotKeys.among(PAIR, pending, purchases), looking_ahead=True)
     return followed.where(F.col("purchase.event_ts") <= F.col("sent_at") + F.lit(window)).select(
         "offer_id",
         F.col("purchase.event_ts").alias("conversion_timestamp"),
@@ -35,7 +42,7 @@ def with_state_at_send(sent_offers: DataFrame, events: DataFrame) -> DataFrame:
     """
     measures = {name: (F.sum, is_event(stage).cast("bigint")) for stage, name in STAGE_COUNTS.items()}
     measures["last"] = (F.max, F.struct("event_ts", "event_id", "product_price"))
-    states = as_of(sent_offers, events, PAIR, "sent_at", measures).fillna(0, COUNTS)
+    states = as_of(sent_offers, events, PAIR, "sent_at", measures, HotKeys.among(PAIR, sent_offers, events)).fillna(0, COUNTS)
     return states.withColumns(
         {"last_event_ts": F.col("last.event_ts"), "last_price": F.col("last.product_price"), "already_bought": has_bought()}
     ).drop("last")
@@ -44,28 +51,33 @@ def with_state_at_send(sent_offers: DataFrame, events: DataFrame) -> DataFrame:
 def channel_revenue(events: DataFrame, sent_offers: DataFrame, window: timedelta = WEEK) -> DataFrame:
     """Share each purchase equally among the messages within the window before it, and total the shares by channel.
 
-    Purchases that no message preceded go to a row without a channel. Messages are counted rather than paired with
-    purchases: each adds one to a running count when it is sent and takes it back when its window closes.
+    Purchases that no message preceded go to a row without a channel. Messages are never paired with purchases.
+    Along a pair's timeline, a running count of open windows tells each purchase how many share it, and a message
+    earns whatever the running total of shares gains while its window is open.
     """
-    purchases = (
-        events.where(is_event(PURCHASE))
-        .groupBy(*PAIR, F.col("event_ts").alias("bought_at"))
-        .agg(F.count("*").alias("purchases"), F.sum("product_price").cast("double").alias("revenue"))
-    )
-    questions = purchases.join(sent_offers.select(*PAIR, "channel").distinct(), PAIR, "left")
-    edges = F.array(
-        F.struct(F.col("sent_at").alias("event_ts"), F.lit(1).alias("change")),
-        F.struct((F.col("sent_at") + F.lit(window)).alias("event_ts"), F.lit(-1).alias("change")),
+    purchases, sent_at = events.where(is_event(PURCHASE)), F.col("sent_at")
+    edges = F.stack(F.lit(2), sent_at, F.lit(1), sent_at + F.lit(window), F.lit(-1)).alias("event_ts", "change")
+    timeline = stacked(
+        [
+            purchases.select(*PAIR, "event_ts", "product_price", F.col("event_id").alias("row_id")),
+            sent_offers.select(*PAIR, "channel", F.col("offer_id").alias("row_id"), edges),
+        ]
     )
-    changes = sent_offers.select(*PAIR, "channel", F.inline(edges))
-    counted = as_of(questions, changes, [*PAIR, "channel"], "bought_at", {"touches": (F.sum, F.col("change"))})
+    change, touches = F.col("change"), F.col("touches")
+    is_purchase = change.isNull()
+    order = ["event_ts", ~is_purchase]
+    amounts = {"credited_purchases": F.lit(Decimal(1)), "credited_revenue": F.col("product_price")}
 
-    same_purchase = Window.partitionBy(*PAIR, "bought_at")
-    touches = F.coalesce("touches", F.lit(0))
-    # An untouched purchase still has a row per channel of its pair; together these rows must count once.
-    share = F.coalesce(F.try_divide(touches, F.sum(touches).over(same_purchase)), 1 / F.count("*").over(same_purchase))
-    shares = counted.withColumns({"share": share, "channel": F.when(touches > 0, F.col("channel"))}).where("share > 0")
-    return shares.groupBy("channel").agg(
-        F.sum(F.col("share") * F.col("purchases")).alias("credited_purchases"),
-        F.sum(F.col("share") * F.col("revenue")).alias("credited_revenue"),
-    )
+    def credits(part: DataFrame) -> DataFrame:
+        counted = preceding(part.withColumn("touches", change), PAIR, order, {"touches": F.sum})
+        shares = {name: F.when(is_purchase & (touches > 0), amount / touches).cast(_SHARE) for name, amount in amounts.items()}
+        totalled = preceding(counted.withColumns(shares), PAIR, order, dict.fromkeys(amounts, F.sum))
+        earned = [
+            F.when(is_purchase, amount).when(change > 0, -F.col(name)).otherwise(F.col(name)).alias(name)
+            for name, amount in amounts.items()
+        ]
+        return totalled.where(~is_purchase | (F.coalesce(touches, F.lit(0)) == 0)).select("channel", *earned)
+
+    parts = HotKeys.among(PAIR, purchases, sent_offers).parts(timeline, [*PAIR, *order, "row_id"])
+    channels = stacked(map(credits, parts)).groupBy("channel").agg(*(F.sum(name).cast("double").alias(name) for name in amounts))
+    return channels.where("credited_purchases > 0")

@@ -7,6 +7,8 @@ from pairs to users without the events being read again. Spark computes only the
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from winback.domain import CART, PAIR, PURCHASE, STAGE_COUNTS
 from winback.functions.events import is_event, of_event, revenue, stage_counts
 from winback.functions.intent import has_abandoned
 from winback.functions.numbers import money_sum
+from winback.functions.times import moment
 
 COUNTS = list(STAGE_COUNTS.values())
 
@@ -60,6 +63,18 @@ def pair_summary(pairs: DataFrame, users: DataFrame, products: DataFrame) -> Dat
     return with_details(pairs, users, products).select(*user, "product_id", *product, *COUNTS)
 
 
+def is_known() -> Column:
+    """Whether a left join of :func:`with_details` found both the user and the product."""
+    return F.col("name").isNotNull() & F.col("product_name").isNotNull()
+
+
+def counts_before(time: datetime) -> Column:
+    """Aggregate: a struct of the stage counts of the events before a time; null if the group had none by then."""
+    earlier = F.col("event_ts") < moment(time)
+    counts = [F.count_if(earlier & is_event(stage)).alias(name) for stage, name in STAGE_COUNTS.items()]
+    return F.when(F.min("event_ts") < moment(time), F.struct(*counts))
+
+
 def cart_abandoners(events: DataFrame) -> DataFrame:
     """The users who put something in the cart and never bought anything."""
     return user_activity(events.where(is_event(CART, PURCHASE))).where(has_abandoned()).select("user_id")

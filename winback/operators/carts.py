@@ -7,11 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from winback.domain import CART, CHECKOUT, PAIR, PURCHASE, REMOVE
+from winback.domain import CART, CHECKOUT, PAIR, PURCHASE, REMOVE, SESSION
 from winback.functions.events import any_event, is_event, of_event
 from winback.functions.times import DAY, WEEK, periods_between
 from winback.plans.execution import materialized
-from winback.plans.joins import skew_safe_join
+from winback.plans.skew import HotKeys
 from winback.plans.tiles import tiled_pairs
 from winback.plans.timeline import as_of, steps_in_order
 
@@ -77,7 +77,8 @@ def substitute_purchases(events: DataFrame, products: DataFrame, window: timedel
     left_behind = abandoned(events, *PAIR).join(catalogue, "product_id")
     purchases = events.where(is_event(PURCHASE)).join(catalogue, "product_id")
     first = {"bought": (F.min, F.struct("event_ts", "event_id", "product_id", "selling_price"))}
-    followed = as_of(left_behind, purchases, ["user_id", "category"], "carted_at", first, looking_ahead=True)
+    hot = HotKeys.among(["user_id"], events.where(is_event(CART, PURCHASE)))
+    followed = as_of(left_behind, purchases, ["user_id", "category"], "carted_at", first, hot, looking_ahead=True)
     return followed.where(F.col("bought.event_ts") <= F.col("carted_at") + F.lit(window)).select(
         *PAIR,
         "carted_at",
@@ -96,8 +97,8 @@ def abandoned_together(events: DataFrame) -> DataFrame:
     baskets yield only pairs that belong in the result, and the counts stay exact.
     """
     items = materialized(_basket_items(events), "baskets")
-    per_product = items.groupBy("product_id").agg(F.count("*").alias("baskets"), F.max("basket").alias("largest"))
-    prefixes = skew_safe_join(items, per_product, ["product_id"]).where(F.col("basket") != F.col("largest"))
+    per_product = {"baskets": F.count("*"), "largest": F.max("basket")}
+    prefixes = HotKeys.among(["product_id"], items).with_totals(items, per_product).where("basket != largest")
     size = F.col("basket.size")
     pairs = tiled_pairs(prefixes.where(size > 1), ["basket"], size, "product_id", _PRODUCTS_PER_TILE_SIDE)
 
@@ -122,7 +123,6 @@ def abandoned_together(events: DataFrame) -> DataFrame:
 
 def _basket_items(events: DataFrame) -> DataFrame:
     """Abandoned products with their ``basket``, a struct that sorts by the basket's size."""
-    session = ["user_id", "session_id"]
-    items = abandoned(events, *session, "product_id")
-    sizes = items.groupBy(*session).agg(F.count("*").alias("size"))
-    return skew_safe_join(items, sizes, session).select("product_id", F.struct("size", *session).alias("basket"))
+    hot = HotKeys.among(SESSION, events.where(is_event(CART)))
+    items = hot.with_totals(abandoned(events, *SESSION, "product_id"), {"size": F.count("*")})
+    return items.select("product_id", F.struct("size", *SESSION).alias("basket"))

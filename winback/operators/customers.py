@@ -14,8 +14,8 @@ from winback.functions.times import MICROSECOND, slot
 from winback.plans.execution import materialized
 from winback.plans.graphs import connected_components
 from winback.plans.joins import skew_safe_join
-from winback.plans.ranking import magnitude_band
-from winback.plans.timeline import preceding
+from winback.plans.ranking import ranked
+from winback.plans.skew import HotKeys
 
 GRADES = 5
 MIN_PHONE_DIGITS = 7
@@ -24,8 +24,8 @@ MIN_PHONE_DIGITS = 7
 def value_scores(events: DataFrame) -> DataFrame:
     """Grade every buyer from 1 to 5 on recency, frequency and spend, by exact quintile. Equal values grade equally.
 
-    Buyers are never ranked one by one. The distinct values of each measure are counted band by band to find the
-    four at which the grade steps up, and those twelve numbers grade everybody.
+    One parallel sort finds the four values of each measure at which the grade steps up, and those twelve numbers
+    grade everybody.
     """
     purchases = events.where(is_event(PURCHASE)).groupBy("user_id")
     buyers = purchases.agg(
@@ -34,30 +34,27 @@ def value_scores(events: DataFrame) -> DataFrame:
         money_sum("product_price").alias("spend"),
     )
     buyers = materialized(buyers, "buyers")
-    last, orders, spend = F.col("last_purchase"), F.col("order_count"), F.col("spend")
     measures = {
-        "recency_score": (slot(last, MICROSECOND), slot(last)),
-        "frequency_score": (orders, magnitude_band(orders)),
-        "spend_score": ((spend * 100).cast("bigint"), magnitude_band(spend)),
+        "recency_score": slot(F.col("last_purchase"), MICROSECOND),
+        "frequency_score": F.col("order_count"),
+        "spend_score": (F.col("spend") * 100).cast("bigint"),
     }
-    steps = _grade_steps(buyers, measures)
-    return buyers.withColumns(
-        {name: sum(((value > step).cast("int") for step in steps[name]), F.lit(1)) for name, (value, _) in measures.items()}
-    )
+    scores = {
+        name: sum(((value > step).cast("int") for step in steps), F.lit(1))
+        for (name, value), steps in zip(measures.items(), _grade_steps(buyers, list(measures.values())))
+    }
+    return buyers.withColumns(scores)
 
 
-def _grade_steps(buyers: DataFrame, measures: dict[str, tuple[Column, Column]]) -> dict[str, list[int]]:
-    """For each measure, given as a whole-number value and its band: the highest value of each grade but the best."""
-    readings = [
-        F.struct(F.lit(name).alias("measure"), value.alias("value"), band.alias("band"))
-        for name, (value, band) in measures.items()
-    ]
-    values = buyers.select(F.inline(F.array(*readings))).groupBy("measure", "band", "value").count()
-    smaller = preceding(values, ["measure"], F.col("band"), ["value"], {"count": F.sum}).fillna(0, "count")
+def _grade_steps(buyers: DataFrame, measures: list[Column]) -> list[list[int]]:
+    """For each whole-number measure, the highest value of every grade but the best."""
     population = buyers.count()
-    tops = [F.max(F.when(F.col("count") * GRADES < grade * population, F.col("value"))) for grade in range(1, GRADES)]
-    found = {name: steps for name, *steps in smaller.groupBy("measure").agg(*tops).collect()}
-    return {name: found.get(name, []) for name in measures}
+    last_ranks = [-(-population * grade // GRADES) for grade in range(1, GRADES) if population]
+    wanted = [[number * population + rank for rank in last_ranks] for number in range(len(measures))]
+    readings = buyers.select("user_id", F.posexplode(F.array(*measures)).alias("measure", "value"))
+    in_order = ranked(readings, ["measure", "value", "user_id"], "rank")
+    values = dict(in_order.where(F.col("rank").isin(sum(wanted, []))).select("rank", "value").collect())
+    return [[values[rank] for rank in ranks] for ranks in wanted]
 
 
 def linked_accounts(users: DataFrame) -> DataFrame:
@@ -67,8 +64,7 @@ def linked_accounts(users: DataFrame) -> DataFrame:
     # An email key has an @ and a phone key only digits, so the two kinds can share a column.
     keys = F.array(F.when(email.contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone))
     contacts = users.select(F.col("user_id").alias("node"), F.explode(keys).alias("contact")).dropna()
-    anchors = contacts.groupBy("contact").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
-    links = skew_safe_join(contacts, anchors.where("holders > 1"), ["contact"]).select("node", "other")
+    links = HotKeys.among(["contact"], contacts).with_totals(contacts, {"other": F.min("node")})
 
     members = connected_components(links).toDF("user_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

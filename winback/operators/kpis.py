@@ -11,10 +11,8 @@ from winback.domain import PURCHASE
 from winback.functions.events import is_event, revenue
 from winback.functions.numbers import fixed_places, ratio, rounded_percent, rounded_ratio
 from winback.operators.campaigns import CHANNEL_TOTALS
-from winback.plans.execution import materialized
 from winback.plans.joins import side_by_side
-from winback.plans.ranking import magnitude_band
-from winback.plans.timeline import preceding
+from winback.plans.ranking import ranked
 from winback.settings import DEFAULTS, Settings
 
 # The part of the revenue at risk that campaigns can be expected to win back.
@@ -120,15 +118,8 @@ def category_revenue(events: DataFrame) -> DataFrame:
 def ranked_category_revenue(events: DataFrame) -> DataFrame:
     """Revenue per category with its ``share`` of the total and its ``place``, ties by name.
 
-    Categories are free text, so there is no telling how many there are; they are ranked band by band.
+    Categories are free text, so there is no telling how many there are; they are ranked in parallel.
     """
-    earned = F.col("revenue")
-    categories = materialized(category_revenue(events), "categories")
-    counted = categories.withColumn("ahead", F.lit(1))
-    ranked = preceding(counted, [], -magnitude_band(earned), [earned.desc(), "category"], {"ahead": F.sum})
-    return ranked.select(
-        "category",
-        earned,
-        ratio(earned, categories.agg(F.sum("revenue")).scalar()).alias("share"),
-        (F.coalesce("ahead", F.lit(0)) + 1).cast("int").alias("place"),
-    )
+    categories = ranked(category_revenue(events), [F.desc("revenue"), "category"], "place")
+    share = ratio(F.col("revenue"), categories.agg(F.sum("revenue")).scalar())
+    return categories.select("category", "revenue", share.alias("share"), F.col("place").cast("int"))

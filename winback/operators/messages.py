@@ -53,16 +53,21 @@ def with_recorded_messages(offers: DataFrame, model_replies: DataFrame) -> DataF
     return _answer_or_template(offers.join(latest, PAIR, "left"), "reply").drop("reply")
 
 
-def outbox(sent_offers: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """What a sender needs for each offer on a supported channel. Only email has a subject."""
-    channel, to = F.col("channel"), recipient()
+def with_envelopes(offers: DataFrame) -> DataFrame:
+    """Add the ``recipient`` and, for email, the ``subject`` to offer rows that have their user's and product's details."""
+    return offers.withColumns({"recipient": recipient(), "subject": F.when(F.col("channel") == EMAIL, email_subject())})
+
+
+def outbox(enveloped: DataFrame) -> DataFrame:
+    """What a sender needs for each offer on a supported channel."""
+    channel, to = F.col("channel"), F.col("recipient")
     needs_prefix = (channel == WHATSAPP) & ~to.startswith(WHATSAPP_PREFIX)
-    return with_details(sent_offers.where(channel.isin(*CHANNELS)), users, products, "left").select(
+    return enveloped.where(channel.isin(*CHANNELS)).select(
         "offer_id",
         channel,
-        to.alias("recipient"),
+        to,
         F.when(needs_prefix, F.concat(F.lit(WHATSAPP_PREFIX), to)).otherwise(to).alias("address"),
-        F.when(channel == EMAIL, email_subject()).alias("subject"),
+        "subject",
         F.coalesce("message_text", F.lit("")).alias("body"),
     )
 

@@ -8,16 +8,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winback.domain import CHANNELS, CONVERTED, DISCOUNT, NUDGE, PAIR, PURCHASE, SKIP, STAGE_COUNTS, TIERS
+from winback.domain import CHANNELS, CONVERTED, DISCOUNT, NUDGE, PAIR, PURCHASE, SKIP, TIERS
 from winback.functions.events import is_event
 from winback.functions.intent import has_bought
 from winback.functions.numbers import round_double
 from winback.functions.pricing import is_affordable, margin_pct, net_price, proposed_discount, purchase_chance_pct
 from winback.functions.times import WEEK, moment
-from winback.operators.behaviour import pair_activity, with_details
+from winback.operators.behaviour import counts_before, pair_activity, with_details
 from winback.operators.segments import pair_segments
 from winback.settings import DEFAULTS, Settings
-from winback.sources.schemas import SENT_OFFERS, TIME
+from winback.sources.schemas import TIME
 
 
 def decisions(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,7 +50,7 @@ def open_offers(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def on_every_channel(offers: DataFrame, sent_at: datetime) -> DataFrame:
-    """``sent_offers`` rows for worded offers, whose ``offer_id`` starts a block of one id per channel."""
+    """Rows with the columns of ``sent_offers`` for worded offers, whose ``offer_id`` starts a block of one id per channel."""
     rows = offers.select("*", F.posexplode(F.lit(list(CHANNELS))).alias("channel_no", "channel"))
     fresh = {
         "offer_id": F.col("offer_id") + F.col("channel_no"),
@@ -58,7 +58,7 @@ def on_every_channel(offers: DataFrame, sent_at: datetime) -> DataFrame:
         "converted": F.lit(False),
         "conversion_timestamp": F.lit(None).cast(TIME),
     }
-    return rows.withColumns(fresh).select(*SENT_OFFERS.columns)
+    return rows.withColumns(fresh).drop("channel_no")
 
 
 def run_summary(summary: DataFrame) -> DataFrame:
@@ -137,18 +137,15 @@ def probability_backtest(
 ) -> DataFrame:
     """The chance that the rules gave open pairs at a past cut-off, beside the share bought within the horizon."""
     time = F.col("event_ts")
-    known_then = time < moment(cut_off)
     pairs = (
         events.where(time < moment(cut_off + horizon))
         .groupBy(*PAIR)
-        .agg(
-            *(F.count_if(known_then & is_event(stage)).alias(name) for stage, name in STAGE_COUNTS.items()),
-            F.bool_or(known_then).alias("seen"),
-            F.bool_or(~known_then & is_event(PURCHASE)).alias("bought"),
-        )
+        .agg(counts_before(cut_off).alias("past"), F.bool_or(is_event(PURCHASE)).alias("bought"))
+        .dropna(subset="past")
+        .select("past.*", "bought")
     )
     return (
-        _with_proposal(pairs.where(F.col("seen") & ~has_bought()), settings)
+        _with_proposal(pairs.where(~has_bought()), settings)
         .groupBy("intent_tier", F.col("chance_pct").alias("predicted_pct"))
         .agg(F.count("*").alias("pairs"), F.count_if("bought").alias("bought"))
         .withColumn("observed_pct", 100 * F.col("bought") / F.col("pairs"))

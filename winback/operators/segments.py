@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from winback.domain import PAIR, STAGE_COUNTS, STAGES, TIERS, VIEW
+from winback.domain import PAIR, STAGE_COUNTS, STAGES, TIERS
 from winback.functions.events import is_event
 from winback.functions.intent import pair_tier, user_tier
 from winback.operators.behaviour import COUNTS
 from winback.plans.joins import top_per_key
+from winback.plans.skew import HotKeys
 from winback.settings import DEFAULTS, Settings
 
 
@@ -39,12 +40,14 @@ def tier_distribution(segmented: DataFrame, grain: str) -> DataFrame:
 def tier_history(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The periods, ``valid_from`` to ``valid_to``, that each pair spent in each tier; the current one has no end.
 
-    A tier can change only at a pair's first few views or at its first event of another stage. The rest is
-    discarded before the shuffle, which leaves about a dozen rows to replay even for the busiest pair.
+    A tier can change only within a pair's first few events of each type. For a hot pair the rest is discarded
+    before the shuffle, which leaves a few dozen rows to replay.
     """
-    staged = events.select(*PAIR, "event_ts", F.when(is_event(*STAGES), F.col("event_type")).alias("event_type"))
-    earliest = top_per_key(staged, [*PAIR, "event_type"], ["event_ts"], settings.very_high_views)
-    deciding = earliest.where(is_event(VIEW) | (F.col("place") == 1))
+    deciding = events.select(*PAIR, "event_ts", F.when(is_event(*STAGES), F.col("event_type")).alias("event_type"))
+    if hot := HotKeys.among(PAIR, events):
+        ordinary, busy = hot.split(deciding)
+        earliest = top_per_key(busy, [*PAIR, "event_type"], ["event_ts"], settings.very_high_views)
+        deciding = ordinary.unionByName(earliest.drop("place"))
 
     in_time = Window.partitionBy(*PAIR).orderBy("event_ts")
     so_far = {name: F.count_if(is_event(stage)).over(in_time) for stage, name in STAGE_COUNTS.items()}

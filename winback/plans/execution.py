@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from winback.sources.files import scratch_folder
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     """Rows written to the shared checkpoint folder and read back: free of lineage, and safe from executor loss."""
     folder = scratch_folder(rows.sparkSession, purpose)

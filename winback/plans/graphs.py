@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winback.plans.execution import materialized
 from winback.plans.joins import skew_safe_join
 
-_ITERATIONS_PER_CUT = 5
+_ITERATIONS_PER_CUT = 7
+
+# Up to this many edges, some ten megabytes, are sent to the executors once instead of being joined by a shuffle.
+_MOST_BROADCAST_EDGES = 300_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,18 +51,26 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("points_down") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
-def propagate(edges: DataFrame, start: DataFrame, income: DataFrame, iterations: int) -> DataFrame:
-    """Repeat ``value(target) = income(target) + sum(weight * value(source))`` over edges, from the values ``start``.
+def with_node_ids(rows: DataFrame) -> DataFrame:
+    """Rows with a unique, non-negative ``node`` number each. Numbers shuffle far more cheaply than text keys."""
+    return materialized(rows.withColumn("node", F.monotonically_increasing_id()), "nodes")
+
+
+def propagate(edges: DataFrame, origins: Sequence[int], iterations: int) -> DataFrame:
+    """Repeat ``value(target) = sum(weight * value(source))`` over edges ``(source, target, weight)``.
 
-    Edges are ``(source, target, weight)`` and the other frames ``(node, value)``; an absent node is worth 0.
-    ``edges`` and ``income`` are read in every iteration, so they should be materialized. A node with very many
-    outgoing edges is split by the join, and one with very many incoming edges is summed before the shuffle.
+    The origins start at 1 and all other nodes at 0; the result has ``(node, value)`` for those that were reached.
+    A node with very many outgoing edges is split by the join, and one with very many incoming edges is summed
+    before the shuffle.
     """
-    values = start
+    edges = materialized(edges, "edges")
+    join_edges = F.broadcast(edges).join if edges.count() <= _MOST_BROADCAST_EDGES else partial(skew_safe_join, edges)
+    values = edges.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(origins)).cast("array<bigint>")).alias("source"), F.lit(1.0).alias("value")
+    )
+    flow = F.sum(F.col("weight") * F.col("value")).alias("value")
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_CUT == 0:
             values = materialized(values, "values")
-        flows = skew_safe_join(edges, values.withColumnRenamed("node", "source"), ["source"])
-        received = flows.select(F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value"))
-        values = received.unionByName(income).groupBy("node").agg(F.sum("value").alias("value"))
-    return values
+        values = join_edges(values, ["source"]).groupBy(F.col("target").alias("source")).agg(flow)
+    return values.toDF("node", "value")

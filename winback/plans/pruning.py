@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.functions.times import date_of, moment
-from winback.plans.ranking import magnitude_band
 
 Span = tuple[Any, Any]
 
@@ -25,7 +24,8 @@ def spans_of(rows: DataFrame, column: str) -> list[Span]:
     values are summarised per day or magnitude, and the widest gaps between them are left out.
     """
     value = F.col(column)
-    bucket = magnitude_band(value) if dict(rows.dtypes)[column] == "bigint" else date_of(value)
+    magnitude = F.floor(F.asinh(value) * 64)
+    bucket = magnitude if dict(rows.dtypes)[column] == "bigint" else date_of(value)
     summary = rows.dropna(subset=column).groupBy(bucket).agg(F.min(value), F.max(value)).collect()
     spans = sorted((low, high) for _, low, high in summary)
     if not spans:

@@ -1,4 +1,4 @@
-"""Ranks, cut-offs and new ids without a global sort."""
+"""Ranks, cut-offs and new ids, without sending all rows through one task."""
 
 from __future__ import annotations
 
@@ -7,14 +7,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from winback.plans.execution import materialized
+
 _ID_STRIPES = 65536
 _HISTOGRAM_BITS = 12
 
 
-def magnitude_band(value: Column) -> Column:
-    """A band number that never falls as ``value`` rises. Bands are 1.6 % wide, so there are a few thousand at most."""
-    number = value.cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 64)
+def ranked(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 along ``order``, which must tell them apart.
+
+    The rows are sorted in parallel and numbered within each partition. Adding the sizes of the partitions before,
+    of which there is one per task, makes the numbers global.
+    """
+    local = {"part_no": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    numbered = materialized(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(local), "ranks")
+    parts = numbered.groupBy("part_no").agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+    shifts = parts.select("part_no", (F.sum("rows").over(Window.orderBy("part_no")) - F.col("last")).alias("shift"))
+    return numbered.join(F.broadcast(shifts), "part_no").select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
 
 
 def with_new_ids(rows: DataFrame, identity: Sequence[str], stored: DataFrame, name: str, block: int = 1) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winback.plans.execution import shuffle_partitions
+
 
 def tiled_pairs(members: DataFrame, group: Sequence[str], size: Column, identity: str, tile_side: int) -> DataFrame:
     """Pairs of members of one group, as structs ``a`` and ``b`` with ``a`` lower in ``identity``.
@@ -21,7 +23,7 @@ def tiled_pairs(members: DataFrame, group: Sequence[str], size: Column, identity
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     tile = [*group, "low", "high"]
-    placed = placed.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
+    placed = placed.repartition(shuffle_partitions(members.sparkSession), *tile)
     left = placed.select(*tile, F.col("member").alias("a"), "partner")
     right = placed.select(*tile, F.col("member").alias("b"), "block")
     meets = (F.col("partner") == F.col("block")) & (F.col(f"a.{identity}") < F.col(f"b.{identity}"))

@@ -1,9 +1,7 @@
-"""Work that depends on the order of a key's rows, without ever handing all of them to one task.
+"""Work that depends on the order of a key's rows, without ever handing a hot key to one task.
 
-A window partitioned by user, session or pair would sort the whole guest account, or a robot, on a single core.
-Everything here works in two levels instead: first within slices of a key (an hour of its history), which spread
-over the cluster, then across slices, on a few summary rows from each. The second level is bounded by the calendar
-rather than by traffic.
+Ordinary keys take a single window. Hot keys are cut into slices and handled in two levels: first within each
+slice, then across slices, on a few summary rows from each.
 """
 
 from __future__ import annotations
@@ -15,35 +13,25 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from winback.functions.times import slot
 from winback.plans.joins import stacked
+from winback.plans.skew import SLICE, HotKeys
 
+# An aggregate that can be applied to its own results, such as ``F.sum``, ``F.min`` or ``F.max``.
 Merge = Callable[[Column | str], Column]
-"""An aggregate that can be applied to its own results, such as ``F.sum``, ``F.min`` or ``F.max``."""
 
 
-def preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slice_no: Column,
-    order: Sequence[Column | str],
-    merges: Mapping[str, Merge],
-    wanted: Column | None = None,
-) -> DataFrame:
+def preceding(part: DataFrame, keys: Sequence[str], order: Sequence[Column | str], merges: Mapping[str, Merge]) -> DataFrame:
     """Replace each column of ``merges`` by its aggregate over the key's earlier rows; null for the first row.
 
-    ``order`` must tell a key's rows apart, and ``slice_no`` must never fall along it. Each slice is opened by a
-    row that carries the total of the slices before it, so a window over one slice sees the whole past. With
-    ``wanted``, only the rows that meet it are returned, and slices without any are not opened.
+    ``part`` comes from :meth:`HotKeys.parts`. If it is sliced, each slice is opened by a row that carries the total
+    of the slices before it, so that a window over one slice sees the whole past.
     """
-    sliced = rows.withColumns({"slice_no": slice_no, "wanted": F.lit(True) if wanted is None else wanted})
-    totals = sliced.groupBy(*keys, "slice_no").agg(
-        F.bool_or("wanted").alias("opens"), *(merge(name).alias(name) for name, merge in merges.items())
-    )
-    openings = _over_earlier(totals, keys, ["slice_no"], merges).where("opens")
-    opened_order = [F.col("opens").isNull(), *order]
-    merged = _over_earlier(stacked([sliced, openings]), [*keys, "slice_no"], opened_order, merges)
-    return merged.where("wanted").select(*rows.columns)
+    if SLICE not in part.columns:
+        return _over_earlier(part, keys, order, merges)
+    totals = part.groupBy(*keys, SLICE).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    openings = _over_earlier(totals, keys, [SLICE], merges).withColumn("opens", F.lit(True))
+    is_own_row = F.col("opens").isNull()
+    return _over_earlier(stacked([part, openings]), [*keys, SLICE], [is_own_row, *order], merges).where(is_own_row).drop("opens")
 
 
 def as_of(
@@ -52,42 +40,39 @@ def as_of(
     keys: Sequence[str],
     asked_at: str,
     measures: Mapping[str, tuple[Merge, Column]],
+    hot: HotKeys,
     looking_ahead: bool = False,
 ) -> DataFrame:
     """Give each question the measures of its key's events strictly before (or after) the time ``asked_at``.
 
     A measure is an aggregate and the event expression it applies to; it is null without such events. Questions
-    and events are never paired up, so the work is linear however many of both a key has.
+    and events are sorted into one timeline rather than paired, so the work is linear however many of both a key has.
     """
-    happened = events.select(
-        *keys, F.col("event_ts").alias(asked_at), *(value.alias(name) for name, (_, value) in measures.items())
-    )
-    asked = questions.select(*keys, asked_at, F.lit(True).alias("asked"))
+    values = [value.alias(name) for name, (_, value) in measures.items()]
+    happened = events.select(*keys, F.col("event_ts").alias(asked_at), F.col("event_id").alias("tiebreak"), *values)
+    asked = questions.withColumns({"asked": F.lit(True), "tiebreak": F.xxhash64(*questions.columns)})
+    order = [F.desc(asked_at) if looking_ahead else asked_at, F.col("asked").isNull()]
     merges = {name: merge for name, (merge, _) in measures.items()}
-    moments = (
-        stacked([happened, asked])
-        .groupBy(*keys, asked_at)
-        .agg(F.bool_or("asked").alias("asked"), *(merge(name).alias(name) for name, merge in merges.items()))
-    )
-    time = F.col(asked_at)
-    slice_no, order = (-slot(time), time.desc()) if looking_ahead else (slot(time), time)
-    answers = preceding(moments, keys, slice_no, [order], merges, wanted=F.col("asked")).drop("asked")
-    return questions.join(answers, [*keys, asked_at], "left")
+    parts = hot.parts(stacked([asked, happened]), [*keys, *order, "tiebreak"])
+    return stacked(preceding(part, keys, order, merges).where("asked").select(*questions.columns, *measures) for part in parts)
 
 
-def with_next(events: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+def with_next(events: DataFrame, keys: Sequence[str], value: Column, hot: HotKeys) -> DataFrame:
     """Per event, its non-null ``value`` as ``this`` and that of its key's next event as ``next`` (null at the end).
 
-    Events follow each other by time, then id. Only the first and last of each slice meet at the second level.
+    Events follow each other by time, then id.
     """
     order = ["event_ts", "event_id"]
-    valued = events.select(*keys, *order, slot(F.col("event_ts")).alias("slice_no"), value.alias("this"))
-    in_slice = Window.partitionBy(*keys, "slice_no").orderBy(*order)
-    linked = valued.withColumns({"next": F.lead("this").over(in_slice), "opens": F.row_number().over(in_slice) == 1})
-    closes = F.col("next").isNull()
-    across_slices = F.lead("this").over(Window.partitionBy(*keys).orderBy(*order))
-    bridges = linked.where(F.col("opens") | closes).withColumn("across", across_slices).where(closes)
-    return linked.where(~closes).select("this", "next").union(bridges.select("this", "across"))
+    next_of_key = F.lead("this").over(Window.partitionBy(*keys).orderBy(*order))
+    ordinary, *sliced = hot.parts(events.select(*keys, *order, value.alias("this")), [*keys, *order])
+    links = [ordinary.select("this", next_of_key.alias("next"))]
+    for part in sliced:
+        in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+        linked = part.withColumns({"next": F.lead("this").over(in_slice), "opens": F.row_number().over(in_slice) == 1})
+        closes = F.col("next").isNull()
+        bridges = linked.where(F.col("opens") | closes).withColumn("across", next_of_key).where(closes)
+        links += [linked.where(~closes).select("this", "next"), bridges.select("this", F.col("across").alias("next"))]
+    return stacked(links)
 
 
 def steps_in_order(events: DataFrame, keys: Sequence[str], event_types: Sequence[str]) -> DataFrame:
@@ -97,20 +82,16 @@ def steps_in_order(events: DataFrame, keys: Sequence[str], event_types: Sequence
     event not before the previous step. Steps not taken are null; keys that take none are left out.
     """
     kind, time = F.col("event_type"), F.col("event_ts")
+    events = events.where(kind.isin(*event_types))
     candidates = (
-        events.where(kind.isin(*event_types))
-        .groupBy(*keys, kind, F.when(kind != event_types[0], time).alias("distinct_time"))
+        events.groupBy(*keys, kind, F.when(kind != event_types[0], time).alias("distinct_time"))
         .agg(F.min(time).alias("event_ts"))
-        .select(*keys, kind, time, slot(time).alias("slice_no"))
+        .drop("distinct_time")
     )
-    # Whichever step a key is waiting for when a slice begins, it takes only events of that step's own chain there.
-    chains = {f"from_{start}_": event_types[start:] for start in range(len(event_types))}
-    in_some_chain = reduce(
-        or_, ((kind == step) & (time == F.col(prefix + step)) for prefix, steps in chains.items() for step in steps)
-    )
-    contenders = _with_chains(candidates, [*keys, "slice_no"], chains).where(in_some_chain)
-    taken = _with_chains(contenders, keys, {"": event_types})
-    return taken.where(kind == event_types[0]).select(*keys, *event_types)
+    step_no = F.array_position(F.lit(list(event_types)), kind)
+    ordinary, *sliced = HotKeys.among(keys, events).parts(candidates, [*keys, time, step_no])
+    contenders = stacked([ordinary, *(_contenders(part, keys, event_types) for part in sliced)])
+    return _with_chains(contenders, keys, {"": event_types}).where(kind == event_types[0]).select(*keys, *event_types)
 
 
 def _over_earlier(
@@ -120,6 +101,14 @@ def _over_earlier(
     return rows.withColumns({name: merge(name).over(earlier) for name, merge in merges.items()})
 
 
+def _contenders(sliced: DataFrame, keys: Sequence[str], event_types: Sequence[str]) -> DataFrame:
+    """The few events of each slice that could be taken: one chain for each step that the key may be waiting for."""
+    kind, time = F.col("event_type"), F.col("event_ts")
+    chains = {f"from_{start}_": event_types[start:] for start in range(len(event_types))}
+    taken = [(kind == step) & (time == F.col(prefix + step)) for prefix, steps in chains.items() for step in steps]
+    return _with_chains(sliced, [*keys, SLICE], chains).where(reduce(or_, taken)).select(*keys, kind, time)
+
+
 def _with_chains(events: DataFrame, group: Sequence[str], chains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add a column ``<prefix><step>`` with the time at which the group takes each step of each chain."""
     whole_group, time = Window.partitionBy(*group), F.col("event_ts")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from winback.domain import STAGE_USERS, STAGES
 from winback.functions.events import is_event, revenue
 from winback.functions.numbers import MONEY
-from winback.functions.times import slot_start
+from winback.plans.execution import cached
 from winback.plans.joins import stacked
 from winback.plans.pruning import spans_of, within
 from winback.sources.schemas import TIME, Table
@@ -37,20 +37,15 @@ def start(events: DataFrame, store: Store, every: timedelta | None = None) -> St
     """
 
     def stage_batch(batch: DataFrame) -> Changes:
-        timed = batch.withColumn("hour_start", slot_start(F.col("event_ts")))
-        sightings = timed.where(is_event(*STAGES)).select(*COUNTED_USERS.columns).distinct()
-        if store.folders(COUNTED_USERS):
-            counted = store.read(COUNTED_USERS).where(within("hour_start", spans_of(timed, "hour_start")))
-            sightings = sightings.join(counted, COUNTED_USERS.columns, "left_anti")
-        newcomers = store.stage(COUNTED_USERS, sightings)
-
-        new_users = store.read_staged(newcomers).select(
-            "hour_start", *(is_event(stage).cast("bigint").alias(name) for stage, name in STAGE_USERS.items())
-        )
-        new_events = timed.groupBy("hour_start").agg(F.count("*").alias("event_count"), revenue())
-        hours = stacked([new_events, new_users, store.read(HOURLY_FUNNEL)]).groupBy("hour_start")
-        totals = hours.agg(*(F.sum(name).alias(name) for name in HOURLY_FUNNEL.columns[1:])).fillna(0)
-        return Changes(append=[newcomers], replace=[store.stage(HOURLY_FUNNEL, totals)])
+        timed = batch.withColumn("hour_start", F.window("event_ts", "1 hour")["start"])
+        with cached(timed.groupBy(*COUNTED_USERS.columns).agg(F.count("*").alias("event_count"), revenue())) as cells:
+            newcomers = store.stage(COUNTED_USERS, _newcomers(cells, store))
+            new_users = store.read_staged(newcomers).withColumns(
+                {name: is_event(stage).cast("bigint") for stage, name in STAGE_USERS.items()}
+            )
+            hours = stacked([cells, new_users, store.read(HOURLY_FUNNEL)]).groupBy("hour_start")
+            totals = hours.agg(*(F.sum(name).alias(name) for name in HOURLY_FUNNEL.columns[1:])).fillna(0)
+            return Changes(append=[newcomers], replace=[store.stage(HOURLY_FUNNEL, totals)])
 
     return start_stream(events, store, stage_batch, every=every)
 
@@ -58,3 +53,11 @@ def start(events: DataFrame, store: Store, every: timedelta | None = None) -> St
 def read(store: Store) -> DataFrame:
     """The hours as they stand."""
     return store.read(HOURLY_FUNNEL)
+
+
+def _newcomers(cells: DataFrame, store: Store) -> DataFrame:
+    sightings = cells.where(is_event(*STAGES)).select(*COUNTED_USERS.columns)
+    if not store.folders(COUNTED_USERS):
+        return sightings
+    counted = store.read(COUNTED_USERS).where(within("hour_start", spans_of(cells, "hour_start")))
+    return sightings.join(counted, COUNTED_USERS.columns, "left_anti")
