@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, rows_of, treating_small_keys_as_hot
+from tests.support import assert_matches_sql, event, rows_of, treating_small_keys_as_hot
 from tests.test_queries_against_sql import STATEMENTS
-from winback.domain import PAIR, SESSION
+from winback.domain import PAIR, SESSION, VIEW
 from winback.plans.skew import HotKeys
-from winback.queries import carts, funnels, offers, predictions, runs, segments
+from winback.queries import carts, funnels, loading, offers, predictions, runs, segments
 from winback.sources.tables import TableFolder
 
 
@@ -32,6 +32,7 @@ def test_the_awkward_shop_has_keys_for_both_routes(spark, folders, keys):
         carts.cart_recovery_curve,
         carts.substitute_purchases,
         carts.products_abandoned_together,
+        carts.visit_sessions,
         carts.markov_purchase_probability,
         carts.product_browse_rank,
     ],
@@ -46,3 +47,10 @@ def test_recommendations_are_the_same(spark, folders):
     plain = rows_of(predictions.product_recommendations(spark, folders["awkward"]))
     with treating_small_keys_as_hot(spark):
         assert rows_of(predictions.product_recommendations(spark, folders["awkward"])) == plain
+
+
+def test_a_heap_of_copies_is_audited(spark, make_shop):
+    events = [event(VIEW) for _ in range(50)] + [event(VIEW, user_id=f"u{number // 2}") for number in range(100)]
+    folder = make_shop(user_events=events).path
+    with treating_small_keys_as_hot(spark):
+        assert_matches_sql(loading.constraint_violations(spark, folder), folder, loading.CONSTRAINT_VIOLATIONS_SQL)

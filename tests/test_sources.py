@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -40,6 +41,13 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     assert Store(spark, tmp_path, 7).marks == {"version": 7}
 
 
+def test_a_copy_of_a_store_stands_on_its_own(spark, make_shop, tmp_path):
+    store = Store(spark, tmp_path / "original")
+    store.publish(append=[store.stage(USERS, make_shop(users=[user()]).users)])
+    users = Store(spark, shutil.copytree(tmp_path / "original", tmp_path / "a copy")).users
+    assert users.count() == 1 and not any("original" in file for file in users.inputFiles())
+
+
 def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.publish(marks={"by": "first"})

@@ -17,6 +17,7 @@ from winback.sources.schemas import EVENT_FEED, NOTIFICATION_LOG, SENT_OFFERS, U
 from winback.sources.store import Store
 from winback.streaming import cart_alerts, delivery_health, event_ingest, hourly_funnel, live_offers, offer_conversions
 from winback.streaming.live_table import LiveTable
+from winback.streaming.runner import merge_small_folders
 
 JOBS = {
     event_ingest: ([EVENT_FEED], streams.INGESTED_EVENTS_SQL),
@@ -80,3 +81,13 @@ def test_a_live_table_stays_right_across_folds(spark, tmp_path):
         expected |= {key: None if key == 2 * batch else batch for key in range(batch, batch + 3)}
         assert rows_of(live.read()) == [(key, score) for key, score in expected.items() if score is not None]
         assert len(store.folders(table)) <= 2
+
+
+def test_small_folders_are_merged_as_they_pile_up(spark, tmp_path):
+    table, store, folder_counts = Table.of("numbers", id="bigint"), Store(spark, tmp_path), []
+    for batch in range(10):
+        store.publish(append=[store.stage(table, spark.range(batch, batch + 1, numPartitions=1))])
+        merge_small_folders(store, table, at_once=3)
+        folder_counts.append(len(store.folders(table)))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(store.read(table)) == [(batch,) for batch in range(10)]

@@ -41,10 +41,11 @@ def load_deliveries(store: Store, user_feed: DataFrame, product_feed: DataFrame,
     Of several acceptable rows for one user or product the first is loaded. An event takes its row id as its id.
     Returns the ``outcome`` of every delivered row; those refused are kept in ``rejected_rows``.
     """
-    (users, refused_users), (products, refused_products) = together(
+    (users, refused_users), (products, refused_products), no_offers = together(
         store.spark,
         partial(_stage_keyed, store, user_feed, USER_FEED, USERS),
         partial(_stage_keyed, store, product_feed, PRODUCT_FEED, PRODUCTS),
+        partial(store.stage, SENT_OFFERS, SENT_OFFERS.empty(store.spark)),
     )
     checked = feeds.screened(event_feed.distinct(), EVENT_FIELDS)
     checked = feeds.refusing_orphans(checked, store.read_staged(users), store.read_staged(products))
@@ -52,7 +53,7 @@ def load_deliveries(store: Store, user_feed: DataFrame, product_feed: DataFrame,
     events, refused_events = store.stage_split(ready, feeds.is_accepted(), USER_EVENTS, REJECTED_ROWS)
 
     loaded, refused = [users, products, events], [refused_users, refused_products, refused_events]
-    _start_over(store, [*loaded, Staged(SENT_OFFERS), *refused])
+    _start_over(store, [*loaded, no_offers, *refused])
     outcome = F.coalesce("reason", F.lit(LOADED)).alias("outcome")
     return stacked(store.read_staged(part).select("feed", "row_id", outcome) for part in loaded + refused)
 

@@ -7,38 +7,37 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winback.domain import CHANNELS, DISCOUNT, EVENT_TYPES, NUDGE
+from winback.domain import CHANNELS, DISCOUNT, EVENT_TYPES, NUDGE, PAIR
 from winback.functions.events import is_event
-from winback.plans.joins import side_by_side, stacked, top_per_key, with_presence
+from winback.plans.joins import stacked, with_presence
+from winback.plans.skew import HotKeys
 from winback.sources.schemas import EVENT_FIELDS, Table
 
 
 def rule_violations(events: DataFrame, sent_offers: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """For each of nine rules on events and offers, the number of rows that break it and the lowest id among them."""
     kind, discount = F.col("message_type"), F.col("discount_applied")
-    event_rules = {
-        "event_unknown_user": ~F.col("known_user"),
-        "event_unknown_product": ~F.col("known_product"),
-        "event_unknown_type": ~is_event(*EVENT_TYPES),
-    }
     offer_rules = {
-        "offer_unknown_user": ~F.col("known_user"),
-        "offer_unknown_product": ~F.col("known_product"),
         "offer_unknown_channel": ~F.col("channel").isin(*CHANNELS),
         "offer_type_mismatch": ~(((kind == DISCOUNT) & (discount > 0)) | ((kind == NUDGE) & (discount == 0))),
         "offer_conversion_mismatch": F.col("converted") == F.col("conversion_timestamp").isNull(),
     }
 
-    def findings(rows: DataFrame, row_id: str, rules: Mapping[str, Column]) -> DataFrame:
-        looked_up = with_presence(with_presence(rows, products, "product_id", "known_product"), users, "user_id", "known_user")
-        found = [_finding(rule, F.count_if(broken), F.min(F.when(broken, F.col(row_id)))) for rule, broken in rules.items()]
-        return looked_up.agg(*found, F.count("*").alias(f"{row_id}s"))
+    def audited(rows: DataFrame, subject: str, own_rules: Mapping[str, Column]) -> DataFrame:
+        flags = [broken.alias(rule) for rule, broken in own_rules.items()]
+        alike = rows.groupBy(*PAIR, *flags).agg(F.count("*").alias("rows"), F.min(f"{subject}_id").alias("first_id"))
+        alike = with_presence(alike, products, "product_id", "known_product")
+        alike = with_presence(alike, users, "user_id", "known_user")
+        unknown = {f"{subject}_unknown_{party}": ~F.col(f"known_{party}") for party in ("user", "product")}
+        return _findings(alike, unknown | {rule: F.col(rule) for rule in own_rules})
 
-    report = side_by_side(
-        findings(events, "event_id", event_rules), findings(sent_offers, "offer_id", offer_rules), _originals(events)
+    return stacked(
+        [
+            audited(events, "event", {"event_unknown_type": ~is_event(*EVENT_TYPES)}),
+            _repeated_events(events),
+            audited(sent_offers, "offer", offer_rules),
+        ]
     )
-    repeated = _finding("event_repeated", F.col("event_ids") - F.col("originals"), F.col("first_repeat"))
-    return report.select(F.inline(F.array(*event_rules, repeated, *offer_rules)))
 
 
 def key_breaches(rows: DataFrame, table: Table) -> DataFrame:
@@ -50,17 +49,22 @@ def key_breaches(rows: DataFrame, table: Table) -> DataFrame:
     return checks.select(F.lit(table.name).alias("table_name"), "constraint", "violations")
 
 
-def _finding(rule: str, violations: Column, first_id: Column) -> Column:
-    return F.struct(F.lit(rule).alias("rule"), violations.alias("violations"), first_id.alias("first_id")).alias(rule)
+def _findings(groups: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """A row per rule, from groups of alike rows with their number of ``rows`` and ``first_id``."""
+    found = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.coalesce(F.sum(F.when(broken, F.col("rows"))), F.lit(0)).alias("violations"),
+            F.min(F.when(broken, F.col("first_id"))).alias("first_id"),
+        )
+        for rule, broken in rules.items()
+    ]
+    return groups.agg(F.array(*found).alias("found")).select(F.inline("found"))
 
 
-def _originals(events: DataFrame) -> DataFrame:
-    """The number of distinct events and the lowest id of a repeat, for which two copies of each event are enough."""
-    content = [field.name for field in EVENT_FIELDS]
-    # Leading with a hash lets the sort tell nearly all rows apart without comparing their text.
-    hashed = events.withColumn("content_hash", F.xxhash64(*content))
-    copies = top_per_key(hashed, ["content_hash", *content], ["event_id"], 2)
-    is_original = F.col("place") == 1
-    return copies.agg(
-        F.count_if(is_original).alias("originals"), F.min(F.when(~is_original, F.col("event_id"))).alias("first_repeat")
+def _repeated_events(events: DataFrame) -> DataFrame:
+    copies = HotKeys.among([field.name for field in EVENT_FIELDS], events)
+    repeats = copies.with_totals(events, {"original_id": F.min("event_id")}).where("event_id > original_id")
+    return repeats.agg(
+        F.lit("event_repeated").alias("rule"), F.count("*").alias("violations"), F.min("event_id").alias("first_id")
     )

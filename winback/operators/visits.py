@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from winback.domain import CART, EVENT_TYPES, PURCHASE, SESSION, VIEW
 from winback.functions.events import any_event, is_event, revenue
+from winback.functions.numbers import money_sum
 from winback.functions.times import slot
 from winback.plans.execution import materialized
 from winback.plans.graphs import propagate, with_node_ids
@@ -24,27 +25,35 @@ _POOL = -2
 def visits(events: DataFrame, silence: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each user's events cut into visits wherever more than ``silence`` passes, flagging visits that abandon a cart.
 
-    No visit can end inside a time slot as long as the silence. The cuts are therefore found on the first and last
-    time of each slot, of which even the guest account has only a few dozen a day.
+    No visit can end inside a time slot as long as the silence, so events are first summed per slot and product. For
+    a hot user the cuts are then found on whole slots, of which even the guest account has only a few dozen a day.
     """
-    slotted = events.withColumn("slot", slot(F.col("event_ts"), silence))
-    slots = slotted.groupBy("user_id", "slot").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    resumes = F.col("first") > F.lag("last").over(in_order) + F.lit(silence)
-    numbered = slots.withColumn("resumes", resumes).select("user_id", "slot", F.count_if("resumes").over(in_order).alias("visit"))
-    return (
-        slotted.join(numbered, ["user_id", "slot"])
-        .groupBy("user_id", "visit")
-        .agg(
-            F.min("event_ts").alias("started_at"),
-            F.max("event_ts").alias("ended_at"),
-            F.count("*").alias("event_count"),
+    touches = events.groupBy("user_id", slot(F.col("event_ts"), silence).alias("slot"), "product_id").agg(
+        F.min("event_ts").alias("started_at"),
+        F.max("event_ts").alias("ended_at"),
+        F.count("*").alias("event_count"),
+        revenue(),
+        any_event(CART).alias("carted"),
+        any_event(PURCHASE).alias("bought"),
+    )
+    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+
+    def summed_up(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy("user_id", "visit").agg(
+            *span,
+            F.sum("event_count").alias("event_count"),
             F.count_distinct("product_id").alias("product_count"),
-            revenue(),
-            (any_event(CART) & ~any_event(PURCHASE)).alias("abandoned"),
+            money_sum("revenue").alias("revenue"),
+            (F.bool_or("carted") & ~F.bool_or("bought")).alias("abandoned"),
         )
-        .drop("visit")
-    )
+
+    parts = []
+    if hot := HotKeys.among(["user_id"], events):
+        touches, busy = hot.split(touches)
+        slots = _with_visit_numbers(busy.groupBy("user_id", "slot").agg(*span), silence)
+        parts.append(busy.join(slots.select("user_id", "slot", "visit"), ["user_id", "slot"]))
+    parts.append(_with_visit_numbers(touches, silence))
+    return stacked(map(summed_up, parts)).drop("visit")
 
 
 def purchase_probabilities(events: DataFrame, steps: int = 10) -> DataFrame:
@@ -105,5 +114,13 @@ def browse_ranks(events: DataFrame, products: DataFrame, iterations: int = 20, d
     return nodes.join(ranks, "node").select(F.col("this").alias("product_id"), F.col("value").alias("browse_rank"))
 
 
+def _with_visit_numbers(spans: DataFrame, silence: timedelta) -> DataFrame:
+    """Number the visits of stretches of time that have no long silence within them."""
+    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("resumes", F.col("started_at") > quiet_since + F.lit(silence))
+    return marked.withColumn("visit", F.count_if("resumes").over(in_order))
+
+
 def _row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])

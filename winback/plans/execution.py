@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from winback.sources.files import scratch_folder
+from winback.sources.files import temporary_folder
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,8 +20,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     """Rows written to the shared checkpoint folder and read back: free of lineage, and safe from executor loss."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    folder = temporary_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,6 +8,7 @@ alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,10 +27,16 @@ SAMPLED_SHARE = 0.002
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, as hashes. There are at most two per shuffle partition."""
+    """The hot values of some key columns.
+
+    Attributes:
+        hashes: the hot values, hashed. There are at most two per shuffle partition.
+        slices: the number of half-filled shuffle partitions that their rows would make.
+    """
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
+    slices: int = 0
 
     @classmethod
     def among(cls, keys: Sequence[str], *tables: DataFrame) -> HotKeys:
@@ -39,8 +46,9 @@ class HotKeys:
         sizes = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
         large = sizes.where(F.col("count") >= SMALLEST_HOT_KEY * SAMPLED_SHARE)
         counts = dict(large.orderBy(F.desc("count"), "hash").limit(most + 1).collect())
-        total = counts.pop(None, 0)
-        return cls(keys, [key_hash for key_hash, count in counts.items() if count * most >= total])
+        half_a_partition = counts.pop(None, 1) / most
+        hot = {key_hash: count for key_hash, count in counts.items() if count >= half_a_partition}
+        return cls(keys, list(hot), math.ceil(sum(hot.values()) / half_a_partition))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -60,7 +68,8 @@ class HotKeys:
         if not self:
             return [rows]
         ordinary, hot = self.split(rows)
-        return [ordinary, materialized(hot.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), "slices")]
+        sliced = hot.repartitionByRange(self.slices, *order).withColumn(SLICE, F.spark_partition_id())
+        return [ordinary, materialized(sliced, "slices").repartitionById(self.slices, SLICE)]
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Give every row aggregates over all rows of its key. Those of the hot keys, being few, are broadcast."""

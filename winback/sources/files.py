@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from urllib.parse import urlparse
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -25,13 +27,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/winback-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new scratch folder that is removed again when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    made_here = _hadoop_path(spark, folder)
+    file_system = _file_system(spark, made_here)
+    file_system.mkdirs(made_here)
+    file_system.deleteOnExit(made_here)
+    return folder
+
+
 class SharedFolder:
     """A folder reached through Hadoop's file systems. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        given = _hadoop_path(spark, path)
+        self._file_system = _file_system(spark, given)
+        self.path: str = self._file_system.makeQualified(given).toString()
+
+    def resolve(self, name: str) -> str:
+        """The full path of a name. One that is a full path already stays as it is."""
+        return name if urlparse(name).scheme else f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
@@ -53,7 +70,15 @@ class SharedFolder:
         finally:
             stream.close()
         if self.exists(name) or not self._file_system.rename(draft, self._locate(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+            raise FileExistsError(self.resolve(name))
+
+    def _locate(self, name: str) -> JavaObject:
+        return _hadoop_path(self._spark, self.resolve(name))
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+
 
-    def _locate(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+def _file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
+    return path.getFileSystem(spark._jsc.hadoopConfiguration())

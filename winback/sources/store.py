@@ -26,7 +26,7 @@ from winback.sources.tables import Shop, TableFolder
 
 @dataclass(frozen=True)
 class Staged:
-    """Folders that are ready to become part of a table, and the schema they were written with."""
+    """Folders (relative to the store) that are ready to become part of a table, and the schema they were written with."""
 
     table: Table
     folders: Sequence[str] = ()
@@ -41,7 +41,7 @@ class Store(Shop):
 
     def __init__(self, spark: SparkSession, path: str, version: int | None = None) -> None:
         super().__init__(spark)
-        self._files = SharedFolder(spark, str(path))
+        self._files = SharedFolder(spark, path)
         self.path = self._files.path
         self.version = self._latest_version() if version is None else version
         listing = json.loads(self._files.read_text(_listing_name(self.version))) if self.version else {}
@@ -57,6 +57,7 @@ class Store(Shop):
     def working_copy(cls, source: TableFolder) -> Store:
         """A scratch store that starts as the source's four tables. It shares their files and never changes them."""
         store = cls.scratch(source.spark)
+        source = TableFolder(source.spark, SharedFolder(source.spark, source.path).path)
         store.publish(replace=[Staged(table, [source.location(table)]) for table in SHOP_TABLES])
         return store
 
@@ -70,7 +71,8 @@ class Store(Shop):
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows as written, with any audit columns beyond the table's own."""
         if staged.folders:
-            return self.spark.read.schema(staged.schema or staged.table.ddl).parquet(*staged.folders)
+            reader = self.spark.read.schema(staged.schema or staged.table.ddl)
+            return reader.parquet(*map(self._files.resolve, staged.folders))
         if staged.schema is None:
             return staged.table.empty(self.spark)
         return self.spark.createDataFrame([], staged.schema).limit(0)
@@ -79,7 +81,7 @@ class Store(Shop):
         """Write rows for a table. Columns that it does not declare are kept, and show only in ``read_staged``."""
         rows = _typed(rows, table)
         folder = self._new_folder(table)
-        rows.write.parquet(folder)
+        rows.write.parquet(self._files.resolve(folder))
         return Staged(table, [folder], rows.schema)
 
     def stage_split(self, rows: DataFrame, condition: Column, chosen: Table, rest: Table) -> tuple[Staged, Staged]:
@@ -87,12 +89,11 @@ class Store(Shop):
         rows = _typed(_typed(rows, chosen), rest)
         folder = self._new_folder(chosen)
         destination = F.when(condition, chosen.name).otherwise(rest.name)
-        rows.withColumn("into", destination).write.partitionBy("into").parquet(folder)
+        rows.withColumn("into", destination).write.partitionBy("into").parquet(self._files.resolve(folder))
 
         def written(table: Table) -> Staged:
             branch = f"{folder}/into={table.name}"
-            exists = self._files.exists(branch.removeprefix(f"{self.path}/"))
-            return Staged(table, [branch] if exists else [], rows.schema)
+            return Staged(table, [branch] if self._files.exists(branch) else [], rows.schema)
 
         return written(chosen), written(rest)
 
@@ -117,7 +118,8 @@ class Store(Shop):
             packed = changes.select(*key, F.struct(*new_values).alias("new"))
             updated = stored.where(F.col("folder_no").isin(touched)).join(packed, key, "left")
             target = self._new_folder(table)
-            _typed(updated.withColumns(new_values).drop("new"), table).write.partitionBy("folder_no").parquet(target)
+            writer = _typed(updated.withColumns(new_values).drop("new"), table).write.partitionBy("folder_no")
+            writer.parquet(self._files.resolve(target))
             for number in touched:
                 folders[number] = f"{target}/folder_no={number}"
         return Staged(table, folders)
@@ -140,7 +142,7 @@ class Store(Shop):
         self.version, self._folders, self.marks = self.version + 1, folders, all_marks
 
     def _new_folder(self, table: Table) -> str:
-        return f"{self.path}/{table.name}/{self.version + 1:08d}-{uuid4().hex}"
+        return f"{table.name}/{self.version + 1:08d}-{uuid4().hex}"
 
     def _latest_version(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last one without listing them all."""

@@ -55,7 +55,7 @@ def start(
             matches.append(_matches(new_offers, store.read(SEEN_PURCHASES).where(within("purchased_at", after)), window))
         return Changes(append=[*sides, store.stage(MATCHES, stacked(matches))])
 
-    return start_stream(arrivals, store, stage_batch, every=every)
+    return start_stream(arrivals, store, stage_batch, every=every, growing=[SEEN_OFFERS, SEEN_PURCHASES, MATCHES])
 
 
 def read(store: Store) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from winback.functions.times import MICROSECOND, moment, periods_between
+from winback.sources.schemas import Table
 from winback.sources.store import Staged, Store
 
 LAST_BATCH = "stream/last_batch"
@@ -42,11 +43,13 @@ def start_stream(
     stage_batch: Callable[[DataFrame], Changes],
     output_mode: str = "append",
     every: timedelta | None = None,
+    growing: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start a stream that runs ``every`` so often, or by default works off what has arrived and stops.
 
     Each batch's changes are published together with its number. Spark offers a batch again if it stopped before
     noting it as done; one that the store already has is then run for the sake of its state, and its output dropped.
+    The ``growing`` tables, to which every batch adds a folder, have their small folders merged as they pile up.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -55,6 +58,8 @@ def start_stream(
             return
         changes = stage_batch(batch)
         store.publish(changes.append, changes.replace, {**changes.marks, LAST_BATCH: number})
+        for table in growing:
+            merge_small_folders(store, table)
 
     writer = rows.writeStream.foreachBatch(apply).outputMode(output_mode)
     writer = writer.option("checkpointLocation", f"{store.path}/checkpoint")
@@ -72,6 +77,23 @@ def start_stream(
             conf.unset(name)
 
 
+def merge_small_folders(store: Store, table: Table, at_once: int = 32) -> None:
+    """Whenever a table's newest ``at_once`` folders each hold equally many batches, rewrite them as one.
+
+    The number of folders, and of times that a row is rewritten, then grows only with the logarithm of the batches.
+    """
+    mark, folders = f"{table.name}/batches_per_folder", store.folders(table)
+    merged = store.marks.get(mark, [])
+    batches = merged + [1] * (len(folders) - len(merged))
+    if len(batches) >= at_once and len(set(batches[-at_once:])) == 1:
+        tail = store.stage(table, store.read_staged(Staged(table, folders[-at_once:])))
+        store.publish(
+            replace=[Staged(table, [*folders[:-at_once], *tail.folders])],
+            marks={mark: [*batches[:-at_once], sum(batches[-at_once:])]},
+        )
+        merge_small_folders(store, table, at_once)
+
+
 def with_instant(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
     """Add a local time as the column ``instant``, which windows and watermarks can use.
 
