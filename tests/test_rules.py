@@ -8,11 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import journey, offer, product, rows_of, user
+from tests.support import NOON, journey, offer, product, rows_of, user
 from winback.functions.intent import user_tier
 from winback.functions.pricing import proposed_discount, purchase_chance_pct
 from winback.operators import kpis
 from winback.operators.campaigns import campaign_totals
+from winback.operators.dashboard import document
 from winback.operators.offers import decisions
 from winback.queries import carts, dashboard, funnels, segments
 from winback.queries.common import totals_of
@@ -152,3 +153,10 @@ def test_unknown_users_count_in_reports_but_get_no_offer(spark, make_shop):
     shop = make_shop(users=[user()], products=[product("p1", name="Twin"), product("p2", name="Twin")], user_events=events)
     assert rows_of(segments.user_product_summary(spark, shop.path)) == []
     assert rows_of(carts.top_abandoned_products(spark, shop.path)) == [(1, "Twin", 1)]
+
+
+def test_the_dashboard_pools_the_categories_that_it_has_no_room_for(make_shop):
+    sales = {"a": 1, "b": 4, "c": 2, "d": 3}
+    shop = make_shop(user_events=[row for name, count in sales.items() for row in journey("u1", purchases=count, product_category=name)])
+    lines = document(shop.events, shop.products, shop.offers, NOON, named_categories=2).first().revenue_by_category
+    assert list(map(tuple, lines)) == [("b", 400), ("d", 300), (None, 300)]

@@ -40,4 +40,4 @@ ERROR_MARK = "\nERROR: "
 PAIR = ["user_id", "product_id"]
 
 # A session id alone can span two users, before and after signing in.
-SESSION = ["user_id", "session_id"]
+SESSION = ["session_id", "user_id"]

@@ -76,7 +76,7 @@ def publish_dashboard(
     shop: Shop, folder: ReportFolder, generated_at: datetime, settings: Settings = DEFAULTS, model: Service | None = None
 ) -> DataFrame:
     """Replace the JSON document in the folder's ``dashboard``, and return it as a reader finds it."""
-    document = dashboard.document(dashboard.overview(shop.events, shop.products, shop.offers, settings), generated_at, model)
+    document = dashboard.document(shop.events, shop.products, shop.offers, generated_at, settings, model)
     location = f"{folder.path}/dashboard"
     document.write.json(location, mode="overwrite", ignoreNullFields=False)
     return shop.spark.read.schema(document.schema).json(location, mode="FAILFAST")

@@ -20,18 +20,17 @@ _SEED_TRIALS = 12
 def behaviour_clusters(users: DataFrame, clusters: int = 4, seed: int = 0, tolerance: float = 1e-3) -> DataFrame:
     """Give each user's activity a ``cluster_no``, by k-means on ln(1 + count) of the four stages.
 
-    Starting centres are the best of several trials on a small repeatable sample, which keeps a lone extreme such
-    as the guest account from claiming a cluster. They are then refined on all users, counted per distinct point,
-    until none moves by more than ``tolerance``. Clusters are numbered from the least active to the most.
+    Users are counted per distinct point first. Starting centres are the best of several trials on a small weighted
+    sample of the points, which keeps a lone extreme such as the guest account from claiming a cluster. They are
+    then refined on all points until none moves by more than ``tolerance``. Clusters are numbered from the least
+    active to the most.
     """
     counts = materialized(users.select("user_id", *COUNTS), "users")
-    sample = counts.orderBy(F.xxhash64(F.lit(seed), "user_id"), "user_id").limit(_SEED_SAMPLE).groupBy(*COUNTS).count()
-    seen = np.array(sorted(sample.collect()), dtype=float).reshape(-1, len(COUNTS) + 1)
-    if not len(seen):
-        return counts.withColumn("cluster_no", F.lit(0))
-    centres = _starting_centres(np.log1p(seen[:, :-1]), seen[:, -1], clusters, np.random.default_rng(seed))
-
     with cached(counts.groupBy(*COUNTS).count()) as points:
+        sample, weights = _weighted_sample(points, seed)
+        if not len(sample):
+            return counts.withColumn("cluster_no", F.lit(0))
+        centres = _starting_centres(sample, weights, clusters, np.random.default_rng(seed))
         for _ in range(MAX_ITERATIONS):
             previous, centres = centres, _cluster_means(points, centres)
             if np.abs(centres - previous).max() <= tolerance:
@@ -39,6 +38,15 @@ def behaviour_clusters(users: DataFrame, clusters: int = 4, seed: int = 0, toler
     return counts.withColumn("cluster_no", _nearest(centres[np.argsort(centres.sum(axis=1))]))
 
 
+def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A repeatable priority sample (Duffield et al., 2007) of counted points, with weights that stand in for the rest."""
+    lot = (F.pmod(F.xxhash64(F.lit(seed), *COUNTS), F.lit(2**32)) + 1) / 2**32
+    drawn = points.withColumn("priority", F.col("count") / lot).orderBy(F.desc("priority"), *COUNTS).take(_SEED_SAMPLE)
+    table = np.array(drawn, dtype=float).reshape(-1, len(COUNTS) + 2)
+    threshold = table[-1, -1] if len(table) == _SEED_SAMPLE else 0.0
+    return np.log1p(table[:, : len(COUNTS)]), np.maximum(table[:, len(COUNTS)], threshold)
+
+
 def _nearest(centres: np.ndarray) -> Column:
     """The number of the centre nearest to a row's point. The centres are one constant, so Spark compiles this once."""
     table = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")

@@ -2,63 +2,74 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.domain import STAGES
+from winback.functions.numbers import money_sum
 from winback.functions.times import moment
 from winback.operators.behaviour import user_activity
 from winback.operators.briefing import standard_cards, with_briefing_prompts, with_reply_cards
 from winback.operators.campaigns import campaign_totals, offer_performance
 from winback.operators.carts import top_abandoned_products
 from winback.operators.funnel import dropoff_pct, funnel_steps, shopper_totals
-from winback.operators.kpis import all_figures, category_revenue, dashboard_kpis
+from winback.operators.kpis import all_figures, dashboard_kpis, category_revenue
 from winback.plans.joins import side_by_side
 from winback.plans.services import Service, with_answers
 from winback.settings import DEFAULTS, Settings
 
-PANELS = ["funnel", "dropoffs", "offer_performance", "segments", "revenue_by_category", "top_abandoned_products"]
-
 
 def overview(events: DataFrame, products: DataFrame, sent_offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The row of all figures, with a column for each of the dashboard's panels.
-
-    The events are read once in full, once for purchases and once for carts and purchases. Only finished report
-    lines are gathered into lists.
-    """
-    tiers = offer_performance(sent_offers).withColumnsRenamed({"discount_tier": "tier", "messages_sent": "sent"})
-    abandoned = top_abandoned_products(events, products).select("product", F.col("abandon_count").alias("count"))
-    campaigns_and_lists = side_by_side(
-        campaign_totals(sent_offers),
-        _listed(tiers, F.col("tier"), "offer_performance"),
-        _listed(category_revenue(events), -F.col("revenue"), "revenue_by_category"),
-        _listed(abandoned, -F.col("count"), "top_abandoned_products"),
-    )
-    figures = all_figures(shopper_totals(user_activity(events), settings), campaigns_and_lists, settings)
+    """The row of all figures with the panels that a briefing draws on: funnel, drop-offs, segments and top products."""
+    abandoned = top_abandoned_products(events, products).withColumnRenamed("abandon_count", "count")
+    others = side_by_side(campaign_totals(sent_offers), _listed(abandoned, "place", "top_abandoned_products"))
+    figures = all_figures(shopper_totals(user_activity(events), settings), others, settings)
     steps = funnel_steps()
     stages = F.transform(steps, lambda step: F.struct(step["stage"].alias("stage"), step["users"].alias("users")))
     return figures.withColumns({"funnel": stages, "dropoffs": F.transform(F.slice(steps, 1, len(STAGES) - 1), _dropoff)})
 
 
-def document(overview_row: DataFrame, generated_at: datetime, model: Service | None = None) -> DataFrame:
-    """The dashboard's document. Its briefing is the model's, unless there is no model or no usable reply."""
-    briefing = standard_cards()
+def document(
+    events: DataFrame,
+    products: DataFrame,
+    sent_offers: DataFrame,
+    generated_at: datetime,
+    settings: Settings = DEFAULTS,
+    model: Service | None = None,
+    named_categories: int = 1000,
+) -> DataFrame:
+    """The dashboard's document. Its briefing is the model's, unless there is no model or no usable reply.
+
+    A document has to stay small, so any categories beyond the largest ``named_categories`` share one unnamed line.
+    """
+    figures, briefing = overview(events, products, sent_offers, settings), standard_cards()
     if model is not None:
-        answered = with_answers(with_briefing_prompts(overview_row), model, ["system_prompt", "user_prompt"])
-        overview_row, briefing = with_reply_cards(answered, "answer"), F.coalesce("cards", briefing)
-    return overview_row.select(
+        answered = with_answers(with_briefing_prompts(figures), replace(model, tasks=1), ["system_prompt", "user_prompt"])
+        figures, briefing = with_reply_cards(answered, "answer"), F.coalesce("cards", briefing)
+
+    tiers = offer_performance(sent_offers).withColumnsRenamed({"discount_tier": "tier", "messages_sent": "sent"})
+    name = F.when(F.col("place") <= named_categories, F.col("category")).alias("category")
+    categories = category_revenue(events).groupBy(name)
+    categories = categories.agg(money_sum("revenue").alias("revenue"), F.min("place").alias("place"))
+    return figures.select(
         moment(generated_at).alias("generated_at"),
         F.struct(*dashboard_kpis()).alias("kpis"),
-        *PANELS,
+        "funnel",
+        "dropoffs",
+        _listed(tiers.withColumn("order", F.col("tier")), "order").scalar().alias("offer_performance"),
+        "segments",
+        _listed(categories, "place").scalar().alias("revenue_by_category"),
+        "top_abandoned_products",
         briefing.alias("executive_briefing"),
     )
 
 
-def _listed(lines: DataFrame, order: Column, name: str) -> DataFrame:
-    """One row with a report's lines as an array, sorted by ``order`` and then by their own values."""
-    ordered = F.sort_array(F.collect_list(F.struct(order.alias("order"), F.struct("*").alias("line"))))
+def _listed(lines: DataFrame, order: str, name: str = "lines") -> DataFrame:
+    """One row with a short report's lines as an array, sorted by the column ``order``, which is left out of them."""
+    ordered = F.sort_array(F.collect_list(F.struct(order, F.struct(*lines.drop(order).columns).alias("line"))))
     return lines.agg(ordered["line"].alias(name))
 
 

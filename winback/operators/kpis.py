@@ -111,15 +111,11 @@ def health(shopper_totals: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def category_revenue(events: DataFrame) -> DataFrame:
-    """Revenue per ``category``, as named on the purchase itself."""
-    return events.where(is_event(PURCHASE)).groupBy(F.col("product_category").alias("category")).agg(revenue())
-
-
-def ranked_category_revenue(events: DataFrame) -> DataFrame:
     """Revenue per category with its ``share`` of the total and its ``place``, ties by name.
 
     Categories are free text, so there is no telling how many there are; they are ranked in parallel.
     """
-    categories = ranked(category_revenue(events), [F.desc("revenue"), "category"], "place")
+    purchases = events.where(is_event(PURCHASE)).groupBy(F.col("product_category").alias("category"))
+    categories = ranked(purchases.agg(revenue()), [F.desc("revenue"), "category"], "place")
     share = ratio(F.col("revenue"), categories.agg(F.sum("revenue")).scalar())
     return categories.select("category", "revenue", share.alias("share"), F.col("place").cast("int"))

@@ -97,7 +97,7 @@ FROM ({FIGURES_SQL})
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase revenue per category, with its share of the total and its place."""
-    return kpis.ranked_category_revenue(TableFolder(spark, data_dir).events)
+    return kpis.category_revenue(TableFolder(spark, data_dir).events)
 
 
 REVENUE_BY_CATEGORY_SQL = f"""
