@@ -14,10 +14,44 @@ from random import Random
 from tests.support import TICK, delivered, event, offer, product, user
 from winback.domain import CART, CHANNELS, CHECKOUT, PURCHASE, REMOVE, VIEW
 
-NAMES = ["", " padded ", 'Quote "me", please', "two\nlines", "back\\slash\r\n", "{name} 100% %s", "Émile 🙂", "ｚ", "twin", "twin"]
+NAMES = [
+    "",
+    " padded ",
+    'Quote "me", please',
+    "two\nlines",
+    "back\\slash\r\n",
+    "{name} 100% %s",
+    "Émile 🙂",
+    "ｚ",
+    "twin",
+    "twin",
+]
 CATEGORIES = ["Tools", "Tools", "tools", "Tools ", "", "Café", "🙂", "ｚ"]
-PRICES = [("50", "100"), ("72", "100"), ("76", "100"), ("68", "100"), ("80", "100"), ("5", "0"), ("9", "3"), ("3", "32")]
-DAYS = [(2, 20), (2, 27), (3, 2), (3, 9), (3, 10), (3, 11), (3, 16), (3, 18), (3, 24), (3, 25), (3, 30), (3, 31), (4, 1)]
+PRICES = [
+    ("50", "100"),
+    ("72", "100"),
+    ("76", "100"),
+    ("68", "100"),
+    ("80", "100"),
+    ("5", "0"),
+    ("9", "3"),
+    ("3", "32"),
+]
+DAYS = [
+    (2, 20),
+    (2, 27),
+    (3, 2),
+    (3, 9),
+    (3, 10),
+    (3, 11),
+    (3, 16),
+    (3, 18),
+    (3, 24),
+    (3, 25),
+    (3, 30),
+    (3, 31),
+    (4, 1),
+]
 MINUTES = [0, 20, 30, 60, 90, 120, 150, 180, 210, 9 * 60, 23 * 60 + 30]
 BAD_PRICES = ["tbd", "", " 12", "12.", "1.234", "1e3", "123456789", "12\n", "+5", "١٢"]
 BAD_TIMES = [
@@ -60,7 +94,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 def _time(random: Random, days: list[tuple[int, int]] = DAYS) -> datetime:
-    return datetime(2025, *random.choice(days)) + timedelta(minutes=random.choice(MINUTES)) + TICK * random.choice([0, 0, 0, 1, -1])
+    return datetime(2025, *random.choice(days)) + timedelta(minutes=random.choice(MINUTES)) + TICK * random.choice(
+        [0, 0, 0, 1, -1]
+    )
 
 
 def _pair(random: Random) -> tuple[str, str]:
@@ -69,7 +105,16 @@ def _pair(random: Random) -> tuple[str, str]:
 
 
 def _users(random: Random) -> list[dict]:
-    emails = ["", "junk", "junk", " Twin@shop.test ", "twin@SHOP.test", "É@shop.test", "é@shop.test", "\ttwin@shop.test"]
+    emails = [
+        "",
+        "junk",
+        "junk",
+        " Twin@shop.test ",
+        "twin@SHOP.test",
+        "É@shop.test",
+        "é@shop.test",
+        "\ttwin@shop.test",
+    ]
     phones = ["", "123456", "123456", "+1 (555) 010-0", "whatsapp:+15550100", "WhatsApp:5550199", "5550199"]
     return [
         user(
@@ -84,7 +129,12 @@ def _users(random: Random) -> list[dict]:
 
 def _products(random: Random) -> list[dict]:
     return [
-        product(f"p{number}", *PRICES[number % len(PRICES)], name=random.choice(NAMES), category=random.choice(CATEGORIES[:4]))
+        product(
+            f"p{number}",
+            *PRICES[number % len(PRICES)],
+            name=random.choice(NAMES),
+            category=random.choice(CATEGORIES[:4]),
+        )
         for number in range(16)
     ]
 
@@ -135,11 +185,17 @@ def _feed(random: Random, rows: list[dict], bad_values: dict[str, list[str]]) ->
 
 def _confirmations(random: Random, offers: list[dict]) -> list[dict]:
     rows = [
-        {"offer_id": sent["offer_id"], "converted_at": sent["sent_at"] + random.choice([-TICK, 0 * TICK, timedelta(days=2)])}
+        {
+            "offer_id": sent["offer_id"],
+            "converted_at": sent["sent_at"] + random.choice([-TICK, 0 * TICK, timedelta(days=2)]),
+        }
         for sent in random.choices(offers[:120], k=150)
     ]
     unknown = [{"offer_id": len(offers) + number, "converted_at": datetime(2025, 4, 2)} for number in range(1, 9000)]
-    return rows + unknown + [{"offer_id": None, "converted_at": datetime(2025, 4, 2)}, {"offer_id": 130, "converted_at": None}]
+    return rows + unknown + [
+        {"offer_id": None, "converted_at": datetime(2025, 4, 2)},
+        {"offer_id": 130, "converted_at": None},
+    ]
 
 
 def _log(random: Random, users: list[dict]) -> list[dict]:
@@ -176,7 +232,10 @@ def _journeys(random: Random) -> list[dict]:
     rows = [
         {
             "customer_id": random.choice([None, *(f"c{number}" for number in range(60))]),
-            **{label: random.choice([None, "a", "A"]) for label in ("customer_segment", "acquisition_channel", "campaign_name")},
+            **{
+                label: random.choice([None, "a", "A"])
+                for label in ("customer_segment", "acquisition_channel", "campaign_name")
+            },
             **{flag: random.choice([None, 0, 1, 1, 2]) for flag in flags},
             "website_visit_date": random.choice([None, date(2025, 2, 28), date(2025, 3, 1)]),
             "page_views": random.choice([None, -3, 4, 2**31 - 1]),

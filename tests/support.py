@@ -66,7 +66,9 @@ def event(event_type: str, at: datetime = NOON, user_id: str = "u1", product_id:
     }
 
 
-def journey(user_id: str, views: int = 0, carts: int = 0, checkouts: int = 0, purchases: int = 0, **changes) -> list[dict]:
+def journey(
+    user_id: str, views: int = 0, carts: int = 0, checkouts: int = 0, purchases: int = 0, **changes
+) -> list[dict]:
     """That many events of each funnel stage for one user."""
     kinds = [VIEW] * views + [CART] * carts + [CHECKOUT] * checkouts + [PURCHASE] * purchases
     return [event(kind, user_id=user_id, **changes) for kind in kinds]
@@ -199,7 +201,9 @@ def stopping_at_publish(number: int = 1, after: bool = False) -> Iterator[None]:
         if stops:
             raise Stop("killed")
 
-    with patch.object(Store, "publish", publish_or_stop), pytest.raises((Stop, StreamingQueryException), match="killed"):
+    with patch.object(Store, "publish", publish_or_stop), pytest.raises(
+        (Stop, StreamingQueryException), match="killed"
+    ):
         yield
 
 

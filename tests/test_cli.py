@@ -24,17 +24,24 @@ def winback(spark, capsys):
 
 def test_a_shops_daily_routine(spark, winback, folders, tmp_path, monkeypatch):
     monkeypatch.setenv("WINBACK_COST_EMAIL", "1000")
-    store, source, reports = ("--store", tmp_path / "store"), ("--source", folders["sample"]), ("--reports", tmp_path / "reports")
+    store, source, reports = ("--store", tmp_path / "store"), ("--source", folders["sample"]), (
+        "--reports",
+        tmp_path / "reports",
+    )
 
     assert "loaded" in winback("setup", *store, *source)
     assert "user_events" in winback("import", *store, *source)
     assert "inserted" in winback("merge", "users", *store, *source)
-    assert "completed" in winback("run", *store, *reports, "--at", "2025-04-01T09:00", "--sender", f"{__name__}:BUSY_GATEWAY")
+    assert "completed" in winback(
+        "run", *store, *reports, "--at", "2025-04-01T09:00", "--sender", f"{__name__}:BUSY_GATEWAY"
+    )
     tags = Store(spark, tmp_path / "store").read(DISPATCH_LOG).select("channel_tag").distinct()
     assert rows_of(tags) == [("EMAIL-FAILED",), ("SMS-FAILED",), ("WHATSAPP-FAILED",)]
 
     version = Store(spark, tmp_path / "store").version
-    assert "2025-04-01 09:00:00" in winback("daily", *store, *reports, "--first-day", "2025-04-01", "--last-day", "2025-04-01")
+    assert "2025-04-01 09:00:00" in winback(
+        "daily", *store, *reports, "--first-day", "2025-04-01", "--last-day", "2025-04-01"
+    )
     assert Store(spark, tmp_path / "store").version == version
 
     assert "WHATSAPP|" in winback("dispatch", *store, "--first-day", "2025-03-01")
@@ -57,7 +64,9 @@ def test_housekeeping_commands(winback, folders, tmp_path):
 
 def test_streams_and_queries(spark, winback, folders, tmp_path):
     assert "Low Intent" in winback("stream", "live-offers", "--store", tmp_path / "live", "--source", folders["sample"])
-    assert "Baseline" in winback("query", "funnels.funnel_analysis", "--source", folders["sample"], "--output", tmp_path / "out")
+    assert "Baseline" in winback(
+        "query", "funnels.funnel_analysis", "--source", folders["sample"], "--output", tmp_path / "out"
+    )
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
 
 

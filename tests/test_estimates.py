@@ -33,7 +33,8 @@ def test_reach(spark, folders, shop):
         folders[shop],
         """SELECT kind, date_trunc(kind, event_ts)::DATE, event_type, count(*), count(DISTINCT user_id)
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS kind FROM user_events)
-        WHERE event_type IN ('product_view', 'add_to_cart', 'checkout_started', 'purchase') GROUP BY ALL ORDER BY ALL""",
+        WHERE event_type IN ('product_view', 'add_to_cart', 'checkout_started', 'purchase')
+        GROUP BY ALL ORDER BY ALL""",
     )
     estimated = rows_of(estimates.approx_funnel_reach(spark, folders[shop]))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
@@ -91,7 +92,9 @@ def test_heavy_hitters(spark, folders, shop):
 
 def test_heavy_hitters_among_far_more_keys_than_the_sketch_tracks(spark):
     lot = F.col("id") % 10_000
-    user_id = F.when(lot < 3333, "guest").when(lot < 3383, "just in").when(lot < 3422, "just out").otherwise(F.hex("id"))
+    user_id = (
+        F.when(lot < 3333, "guest").when(lot < 3383, "just in").when(lot < 3422, "just out").otherwise(F.hex("id"))
+    )
     events = spark.range(300_000).select(user_id.alias("user_id"), F.hex(F.col("id") % 200).alias("product_id"))
     exact = Counter(key for row in events.collect() for key in zip(["user", "product"], row))
     check_heavy_hitters(sketches.heavy_hitters(events).collect(), exact)
@@ -101,7 +104,11 @@ def check_overlaps(rows, audiences):
     assert [row[:2] for row in rows] == sorted((a, b) for a in audiences for b in audiences if a < b)
     for a, b, either, both in rows:
         union = len(audiences[a] | audiences[b])
-        assert 0 <= both <= either and is_near(either, union, union) and is_near(both, len(audiences[a] & audiences[b]), union)
+        assert (
+            0 <= both <= either
+            and is_near(either, union, union)
+            and is_near(both, len(audiences[a] & audiences[b]), union)
+        )
 
 
 @pytest.mark.parametrize("shop", SHOPS)
@@ -113,14 +120,22 @@ def test_audience_overlap(spark, folders, shop):
 
 def test_overlap_of_large_audiences(spark):
     spans = {"a": (0, 200_000), "b": (150_000, 300_000), "c": (299_990, 300_020)}
-    carts = spark.createDataFrame([(name, *span) for name, span in spans.items()], "product_category string, first int, end int")
-    events = carts.selectExpr("product_category", f"'{CART}' AS event_type", "explode(sequence(first, end - 1)) AS user_id")
-    check_overlaps(rows_of(sketches.audience_overlap(events)), {name: set(range(*span)) for name, span in spans.items()})
+    carts = spark.createDataFrame(
+        [(name, *span) for name, span in spans.items()], "product_category string, first int, end int"
+    )
+    events = carts.selectExpr(
+        "product_category", f"'{CART}' AS event_type", "explode(sequence(first, end - 1)) AS user_id"
+    )
+    check_overlaps(
+        rows_of(sketches.audience_overlap(events)), {name: set(range(*span)) for name, span in spans.items()}
+    )
 
 
 def test_the_sample_is_exact_even_and_repeatable(spark, sample_data):
     folder = sample_data / "sf0.01"
-    pending = set(sql_rows(folder, "SELECT offer_id, user_id, product_id, channel FROM sent_offers WHERE NOT converted"))
+    pending = set(
+        sql_rows(folder, "SELECT offer_id, user_id, product_id, channel FROM sent_offers WHERE NOT converted")
+    )
     sample = rows_of(offers.pending_offer_sample(spark, str(folder)))
     assert len(set(sample)) == len(sample) == 3 * len(pending) // 10 and set(sample) <= pending
 

@@ -37,7 +37,9 @@ def test_doubles_round_as_python_rounds_them(spark, values):
 
 def test_numbers_are_written_without_exponents(spark):
     spelt = {10.0: "10.0", 7.5: "7.5", 0.0001: "0.0001", 12345678.9: "12345678.9", 1e7: "10000000.0", -0.25: "-0.25"}
-    assert evaluate(spark, numbers.plain_number(F.col("a")), "a double", [(value,) for value in spelt]) == list(spelt.values())
+    assert evaluate(spark, numbers.plain_number(F.col("a")), "a double", [(value,) for value in spelt]) == list(
+        spelt.values()
+    )
 
 
 def test_whole_amounts_round_to_even_and_get_commas(spark):
@@ -49,7 +51,11 @@ def test_whole_amounts_round_to_even_and_get_commas(spark):
 @pytest.mark.parametrize(
     ("data_type", "good", "bad"),
     [
-        ("decimal(10,2)", {"12": Decimal(12), "-0.5": Decimal("-0.5"), "99999999.99": Decimal("99999999.99")}, BAD_PRICES),
+        (
+            "decimal(10,2)",
+            {"12": Decimal(12), "-0.5": Decimal("-0.5"), "99999999.99": Decimal("99999999.99")},
+            BAD_PRICES,
+        ),
         ("timestamp_ntz", {"2025-03-09T02:30:00.5": datetime(2025, 3, 9, 2, 30, 0, 500000)}, BAD_TIMES),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025-1-1", "2025-01-01T", "2025"]),
         ("int", {"-007": -7}, ["1.0", "1234567890", "-", "1 "]),
@@ -57,7 +63,9 @@ def test_whole_amounts_round_to_even_and_get_commas(spark):
     ],
 )
 def test_only_the_exact_spelling_is_parsed(spark, data_type, good, bad):
-    values = evaluate(spark, text.parsed(F.col("a"), data_type), "a string", [(spelling,) for spelling in [*good, *bad]])
+    values = evaluate(
+        spark, text.parsed(F.col("a"), data_type), "a string", [(spelling,) for spelling in [*good, *bad]]
+    )
     assert values == [*good.values(), *[None] * len(bad)]
 
 
@@ -75,7 +83,9 @@ def test_all_unicode_white_space_is_stripped(spark):
 def test_time_arithmetic_ignores_daylight_saving(spark):
     moments = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 59, 59, 999999), datetime(1969, 12, 31, 23, 30)]
     time = F.col("a")
-    measures = F.struct(times.slot(time, times.HOUR) % 24, times.seconds_between(time - F.lit(times.DAY), time), times.week_of(time))
+    measures = F.struct(
+        times.slot(time, times.HOUR) % 24, times.seconds_between(time - F.lit(times.DAY), time), times.week_of(time)
+    )
     assert list(map(tuple, evaluate(spark, measures, "a timestamp_ntz", [(moment,) for moment in moments]))) == [
         (moment.hour, 86400, moment.date() - timedelta(days=moment.weekday()))
         for moment in moments

@@ -35,7 +35,10 @@ from winback.sources.schemas import CUSTOMER_JOURNEYS, EVENT_FEED, PRODUCT_FEED,
 from winback.sources.store import Store
 from winback.sources.tables import TableFolder
 
-JOURNEY = "c1,Made Up,Club,23-31,Coast,Banner,Spring,2025-01-31,3,1,1,0,0,12.5,60,Engaged,4,Retained,Add to Cart,Not Converted"
+JOURNEY = (
+    "c1,Made Up,Club,23-31,Coast,Banner,Spring,2025-01-31,3,1,1,0,0,12.5,60,"
+    "Engaged,4,Retained,Add to Cart,Not Converted"
+)
 
 
 def content(store):
@@ -45,7 +48,11 @@ def content(store):
 def test_setup_replaces_everything_at_once_or_not_at_all(spark, make_shop, make_store):
     store = make_store(users=[user("old")], sent_offers=[offer(1)])
     source = make_shop(
-        user_feed=[delivered(1, user(), name=None), delivered(2, user(name="First")), delivered(3, user(name="Second"))],
+        user_feed=[
+            delivered(1, user(), name=None),
+            delivered(2, user(name="First")),
+            delivered(3, user(name="Second")),
+        ],
         product_feed=[delivered(1, product())] * 2,
         event_feed=[delivered(7, event(VIEW)), delivered(8, event(VIEW)), delivered(9, event(VIEW, user_id="old"))],
     )
@@ -57,10 +64,17 @@ def test_setup_replaces_everything_at_once_or_not_at_all(spark, make_shop, make_
 
     loading.load_deliveries(store, *feeds)
     assert rows_of(store.users, "name") == [("First",)]
-    assert rows_of(store.events, "event_id", "event_ts", "product_price") == [(7, NOON, Decimal(100)), (8, NOON, Decimal(100))]
+    assert rows_of(store.events, "event_id", "event_ts", "product_price") == [
+        (7, NOON, Decimal(100)),
+        (8, NOON, Decimal(100)),
+    ]
     assert rows_of(store.offers) == []
     rejected = rows_of(store.read(REJECTED_ROWS))
-    assert [row[:3] for row in rejected] == [("event_feed", 9, "orphan"), ("user_feed", 1, "missing"), ("user_feed", 3, "duplicate_key")]
+    assert [row[:3] for row in rejected] == [
+        ("event_feed", 9, "orphan"),
+        ("user_feed", 1, "missing"),
+        ("user_feed", 3, "duplicate_key"),
+    ]
     assert json.loads(rejected[1][3]) == user(name=None)
 
     loaded = content(store)
@@ -69,7 +83,11 @@ def test_setup_replaces_everything_at_once_or_not_at_all(spark, make_shop, make_
 
 
 @pytest.mark.parametrize(
-    ("merge", "feed"), [(merging.upsert_users, USER_FEED), (merging.upsert_products, PRODUCT_FEED), (merging.append_events, EVENT_FEED)]
+    ("merge", "feed"), [
+        (merging.upsert_users, USER_FEED),
+        (merging.upsert_products, PRODUCT_FEED),
+        (merging.append_events, EVENT_FEED),
+    ]
 )
 def test_merging_again_changes_nothing(spark, folders, merge, feed):
     source = TableFolder(spark, folders["awkward"])
@@ -115,7 +133,10 @@ def test_pair_activity_counts_no_batch_twice(spark, folders, tmp_path):
 def test_audit_reports_broken_keys(make_store, caplog):
     store = make_store(users=[user(), user(), user("u2", email=None)], sent_offers=[offer(1, message_text=None)])
     assert audit(store).count() == 9
-    assert rows_of(store.read(KEY_BREACHES).where("violations > 0")) == [("users", "not_null_email", 1), ("users", "primary_key", 1)]
+    assert rows_of(store.read(KEY_BREACHES).where("violations > 0")) == [
+        ("users", "not_null_email", 1),
+        ("users", "primary_key", 1),
+    ]
     assert "users breaks primary_key in 1 rows" in caplog.text
 
 
@@ -153,9 +174,15 @@ def test_journey_lines_parse_as_with_pythons_csv_reader(spark, make_shop, sample
     lines = [with_cell(position, cell) for position in (0, 1, 7, 8, 13, 19) for cell in cells]
     lines += [JOURNEY + ",", JOURNEY.rpartition(",")[0], "," * 19, " ", JOURNEY.replace("Made Up", '""')]
     lines += [text for (text,) in sql_rows(sample_data / "sf0.01", "SELECT line_text FROM journey_lines")]
-    shop = make_shop(journey_lines=[{"line_id": number, "file_name": "a.csv", "line_text": text} for number, text in enumerate(lines)])
+    shop = make_shop(
+        journey_lines=[
+            {"line_id": number, "file_name": "a.csv", "line_text": text} for number, text in enumerate(lines)
+        ]
+    )
     assert rows_of(journey_csv_load(spark, shop.path)) == [
-        (number, *parse_journey_line(text)) for number, text in enumerate(lines) if text and not text.startswith("Customer ID,")
+        (number, *parse_journey_line(text)) for number, text in enumerate(lines) if text and not text.startswith(
+            "Customer ID,"
+        )
     ]
 
 

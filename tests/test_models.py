@@ -42,12 +42,15 @@ def test_purchase_propensity(spark, large):
     assert [(*row[:2], row[3]) for row in rows] == sql_rows(
         large.path,
         """SELECT user_id, product_id, bool_or(event_type = 'purchase' AND event_ts < '2025-04-01') FROM user_events
-        GROUP BY ALL HAVING min(event_ts) < '2025-03-25' AND NOT bool_or(event_type = 'purchase' AND event_ts < '2025-03-25')
+        GROUP BY ALL HAVING min(event_ts) < '2025-03-25'
+            AND NOT bool_or(event_type = 'purchase' AND event_ts < '2025-03-25')
         ORDER BY ALL""",
     )
     cut_off = datetime(2025, 3, 25)
     past = large.events.where(F.col("event_ts") < moment(cut_off)).repartition(5)
-    assert [row[:3] for row in rows_of(propensity.purchase_propensity(past, large.products, cut_off))] == [row[:3] for row in rows]
+    assert [row[:3] for row in rows_of(propensity.purchase_propensity(past, large.products, cut_off))] == [
+        row[:3] for row in rows
+    ]
 
 
 def test_offer_response(spark, large):
@@ -70,7 +73,9 @@ def test_churn(spark, large):
     assert [(len(rows),)] == sql_rows(large.path, recent)
 
     cut_off, status = date(2025, 3, 1), "customer_retention_status"
-    hidden = large.read(CUSTOMER_JOURNEYS).withColumn(status, F.when(F.col("website_visit_date") < cut_off, F.col(status)))
+    hidden = large.read(CUSTOMER_JOURNEYS).withColumn(
+        status, F.when(F.col("website_visit_date") < cut_off, F.col(status))
+    )
     assert {row[:3] for row in rows_of(churn.churn_scores(hidden.repartition(3), cut_off))} == {row[:3] for row in rows}
 
 
@@ -107,12 +112,16 @@ def test_recommendations_beat_the_bestseller_list(spark, large):
 def test_the_top_places_are_those_of_scoring_every_product(spark, folders):
     shop = TableFolder(spark, folders["sample"])
     everything = recommendations.recommendations(shop.events, shop.products, count=shop.products.count())
-    assert rows_of(recommendations.recommendations(shop.events, shop.products)) == rows_of(everything.where("place <= 5"))
+    assert rows_of(recommendations.recommendations(shop.events, shop.products)) == rows_of(
+        everything.where("place <= 5")
+    )
 
 
 def test_fewer_recommendations_only_when_fewer_products_are_left(make_shop):
     seen = {"all": range(8), "most": range(6), "unlisted": [99]}
-    events = [event(VIEW, user_id=name, product_id=f"p{number}") for name, numbers in seen.items() for number in numbers]
+    events = [
+        event(VIEW, user_id=name, product_id=f"p{number}") for name, numbers in seen.items() for number in numbers
+    ]
     shop = make_shop(products=[product(f"p{number}") for number in range(8)], user_events=events)
     places = Counter(row.user_id for row in recommendations.recommendations(shop.events, shop.products).collect())
     assert places == {"most": 2, "unlisted": 5}
@@ -120,13 +129,16 @@ def test_fewer_recommendations_only_when_fewer_products_are_left(make_shop):
 
 def test_forecast(spark, large):
     first_day, earned = date(2025, 3, 18), defaultdict(dict)
-    daily = "SELECT product_category, event_ts::DATE, sum(product_price) FROM user_events WHERE event_type = 'purchase' GROUP BY ALL"
+    daily = """SELECT product_category, event_ts::DATE, sum(product_price)
+        FROM user_events WHERE event_type = 'purchase' GROUP BY ALL"""
     for category, day, revenue in sql_rows(large.path, daily):
         earned[category][(day - first_day).days] = revenue
 
     rows = rows_of(predictions.revenue_forecast(spark, large.path))
     assert [(category, (day - first_day).days, actual) for category, day, _, actual in rows] == [
-        (category, day, earned[category].get(day, 0)) for category in sorted(earned) if min(earned[category]) < 0 for day in range(14)
+        (category, day, earned[category].get(day, 0)) for category in sorted(earned) if min(
+            earned[category]
+        ) < 0 for day in range(14)
     ]
     recent_mean = {category: sum(days.get(day, 0) for day in range(-28, 0)) / 28 for category, days in earned.items()}
     naive_error = sum(abs(float(recent_mean[category]) - float(actual)) for category, _, _, actual in rows)
@@ -145,13 +157,19 @@ def test_the_policy_discounts_only_where_discounts_work_and_are_affordable(spark
     )
     luck = F.pmod(F.xxhash64(number), F.lit(1000)) / 1000
     converted = luck < 0.1 + F.when(carted, discount / 75).otherwise(0)
-    offers = shoppers.withColumns({"discount_applied": discount, "sent_at": moment(datetime(2025, 3, 2)), "converted": converted})
+    offers = shoppers.withColumns(
+        {"discount_applied": discount, "sent_at": moment(datetime(2025, 3, 2)), "converted": converted}
+    )
     kind = F.when(carted, "add_to_cart").otherwise(VIEW)
-    events = shoppers.withColumns({"event_id": number, "event_type": kind, "event_ts": seen_at, "product_price": F.lit(100)})
+    events = shoppers.withColumns(
+        {"event_id": number, "event_type": kind, "event_ts": seen_at, "product_price": F.lit(100)}
+    )
     products = make_shop(products=[product("roomy", cost="30"), product("tight", cost="75")]).products
 
     policy = response.uplift_policy(offers, products, events, datetime(2025, 4, 1))
-    choices = policy.select(F.col("user_id").cast("int") % 2 == 0, "product_id", "discount_pct", F.col("uplift_15") > 0.1)
+    choices = policy.select(
+        F.col("user_id").cast("int") % 2 == 0, "product_id", "discount_pct", F.col("uplift_15") > 0.1
+    )
     assert rows_of(choices.distinct()) == [
         (False, "roomy", 0.0, False),
         (False, "tight", 0.0, False),

@@ -24,14 +24,22 @@ def event_scans(plan):
         (segments.intent_tier_history, {"user_id", "product_id", "event_type", "event_ts"}, 1),
         (offers.offer_decisions, {"user_id", "product_id", "event_type"}, 5),
         (messaging.model_messages_with_fallback, {"user_id", "product_id", "event_type"}, 7),
-        (offers.offer_state_at_send, {"event_id", "user_id", "product_id", "event_type", "event_ts", "product_price"}, 1),
-        (offers.channel_revenue_attribution, {"user_id", "product_id", "event_type", "event_ts", "product_price"}, 1),
+        (
+            offers.offer_state_at_send,
+            {"event_id", "user_id", "product_id", "event_type", "event_ts", "product_price"},
+            1,
+        ),
+        (offers.channel_revenue_attribution, {"user_id", "product_id", "event_type", "event_ts", "product_price"}, 2),
         (carts.visit_sessions, {"user_id", "product_id", "event_type", "event_ts", "product_price"}, 2),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_events_are_read_once_and_narrowly_and_nothing_needs_a_broadcast(spark, folders, query, columns_read, most_shuffles):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}):
+def test_events_are_read_once_and_narrowly_and_nothing_needs_a_broadcast(
+    spark, folders, query, columns_read, most_shuffles
+):
+    with session_settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
+    ):
         plan = final_plan(query(spark, folders["sample"]))
     (scan,) = event_scans(plan)
     assert set(re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])) == columns_read

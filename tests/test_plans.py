@@ -29,7 +29,11 @@ def crowded_events():
     """Few keys, few types and few distinct times, so that chains cross slices and ties abound."""
     random = Random(4)
     return [
-        event(random.choice("abcd"), NOON + timedelta(minutes=10 * random.randrange(24)), f"u{int(random.random() ** 3 * 60)}")
+        event(
+            random.choice("abcd"),
+            NOON + timedelta(minutes=10 * random.randrange(24)),
+            f"u{int(random.random() ** 3 * 60)}",
+        )
         for _ in range(900)
     ]
 
@@ -71,7 +75,11 @@ def test_steps_in_order_take_the_earliest_possible_event(hot_route, make_shop, c
     for user_id in sorted({row["user_id"] for row in crowded_events}):
         own, times = [row for row in crowded_events if row["user_id"] == user_id], [datetime.min]
         for kind in "abcd":
-            fitting = [row["event_ts"] for row in own if row["event_type"] == kind and times[-1] and row["event_ts"] >= times[-1]]
+            fitting = [
+                row["event_ts"]
+                for row in own
+                if row["event_type"] == kind and times[-1] and row["event_ts"] >= times[-1]
+            ]
             times.append(min(fitting, default=None))
         if times[1]:
             expected.append((user_id, *times[1:]))
@@ -79,7 +87,9 @@ def test_steps_in_order_take_the_earliest_possible_event(hot_route, make_shop, c
 
 
 def test_a_key_of_identical_rows_is_found_and_cut_evenly(spark):
-    rows = spark.range(300_000).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key"))
+    rows = spark.range(300_000).select(
+        "id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key")
+    )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         ordinary, sliced = HotKeys.among(["key"], rows).parts(rows, ["key", "id"])
     assert ordinary.count() == 200_000
@@ -95,7 +105,9 @@ def test_ranks_run_on_across_partitions(spark):
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
-    rows = spark.range(60_000, numPartitions=8).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(60_000, numPartitions=8).select(
+        "id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    )
     sizes = rows.groupBy("key").count()
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -140,9 +152,15 @@ def test_a_giant_basket_is_not_expanded_into_pairs(make_shop):
     def basket(user_id, products):
         return [event(CART, user_id=user_id, product_id=f"p{number:06d}") for number in products]
 
-    events = basket("robot", range(100_000)) + basket("crawler", range(99_997, 150_000)) + basket("person", [1, 2, 120_000])
-    together_twice = rows_of(abandoned_together(make_shop(user_events=events).events), "product_a", "product_b", "baskets")
-    assert together_twice == [(f"p{a:06d}", f"p{b:06d}", 2) for a, b in [(1, 2), *combinations(range(99_997, 100_000), 2)]]
+    events = basket("robot", range(100_000)) + basket("crawler", range(99_997, 150_000)) + basket(
+        "person", [1, 2, 120_000]
+    )
+    together_twice = rows_of(
+        abandoned_together(make_shop(user_events=events).events), "product_a", "product_b", "baskets"
+    )
+    assert together_twice == [
+        (f"p{a:06d}", f"p{b:06d}", 2) for a, b in [(1, 2), *combinations(range(99_997, 100_000), 2)]
+    ]
 
 
 def test_components_of_long_chains_and_a_large_star(spark):
@@ -170,11 +188,8 @@ def test_service_failures_stay_with_their_rows(spark):
 
     rows = spark.range(3)
     dividing = Service(lambda: lambda id: str(6 // id), tasks=2)
-    assert [(number, answer, bool(error)) for number, answer, error in rows_of(with_answers(rows, dividing, ["id"]))] == [
-        (0, None, True),
-        (1, "6", False),
-        (2, "3", False),
-    ]
+    outcomes = with_answers(rows, dividing, ["id"]).select("id", "answer", F.col("error").isNotNull())
+    assert rows_of(outcomes) == [(0, None, True), (1, "6", False), (2, "3", False)]
     assert rows_of(with_answers(rows, Service(refuse, tasks=2), ["id"]), "error") == [("ConnectionError",)] * 3
 
 

@@ -34,10 +34,18 @@ def shop(make_shop):
     return make_shop(
         users=[user("ann", name='Ann "A", Esq.'), user("bob", name="Bob"), user("cy")],
         products=[product()],
-        user_events=journey("ann", views=1, carts=1) + journey("bob", views=1) + journey("cy", views=1, carts=1, purchases=1),
+        user_events=journey("ann", views=1, carts=1) + journey("bob", views=1) + journey(
+            "cy", views=1, carts=1, purchases=1
+        ),
         sent_offers=[offer(41, user_id="ann", discount_applied=7.5)],
         offer_conversions=[
-            {"offer_id": offer_id, "converted_at": at} for offer_id, at in [(41, NOON - TICK), (41, NOON), (41, RUN_AT), (40, NOON), (41, None)]
+            {"offer_id": offer_id, "converted_at": at} for offer_id, at in [
+                (41, NOON - TICK),
+                (41, NOON),
+                (41, RUN_AT),
+                (40, NOON),
+                (41, None),
+            ]
         ],
     )
 
@@ -61,7 +69,13 @@ def test_a_run_stores_logs_and_reports(spark, shop, tmp_path):
     ]
     started, completed = RunLog(store).read().orderBy("logged_at").collect()
     assert (started.status, completed.status, completed.run_at) == ("started", "completed", RUN_AT)
-    assert completed.counts == {"segmented_pairs": 3, "offers": 2, "offered_users": 2, "rows_appended": 6, "stored_rows": 7}
+    assert completed.counts == {
+        "segmented_pairs": 3,
+        "offers": 2,
+        "offered_users": 2,
+        "rows_appended": 6,
+        "stored_rows": 7,
+    }
 
     assert csv_records(tmp_path / "funnel_summary") == [
         ["stage", "users", "dropoff_to_next_pct"],
@@ -75,7 +89,9 @@ def test_a_run_stores_logs_and_reports(spark, shop, tmp_path):
         ["5% Discount", "3", "0", "0.00"],
         ["Other", "1", "0", "0.00"],
     ]
-    assert ["ann", 'Ann "A", Esq.', "ann@shop.test", "Item p1", "High Intent", "1", "1", "0", "0"] in csv_records(tmp_path / "segments")
+    assert ["ann", 'Ann "A", Esq.', "ann@shop.test", "Item p1", "High Intent", "1", "1", "0", "0"] in csv_records(
+        tmp_path / "segments"
+    )
     values = [value for _, value in csv_records(tmp_path / "kpi_summary")]
     assert values == ["value", "100.00", "33.33", "50.00", "1587.30", "3", "1", "1", "0.0630", "3", "2", "2"]
 
@@ -162,7 +178,9 @@ def test_a_restarted_dispatch_sends_nothing_twice(spark, make_store, tmp_path):
     store = Store(spark, store.path)
     dispatch(store, store.offers, RUN_AT, sender)
     assert len(list(tmp_path.glob("sent-*"))) == 30
-    assert rows_of(store.read(DISPATCH_LOG), "offer_id", "channel_tag") == [(offer_id, "EMAIL") for offer_id in range(30)]
+    assert rows_of(store.read(DISPATCH_LOG), "offer_id", "channel_tag") == [
+        (offer_id, "EMAIL") for offer_id in range(30)
+    ]
 
 
 def test_write_back_keeps_offers_and_events_in_step(spark, shop):
@@ -172,12 +190,18 @@ def test_write_back_keeps_offers_and_events_in_step(spark, shop):
         conversions.write_back(store, confirmations)
     assert tables(Store(spark, store.path)) == before
 
-    assert rows_of(conversions.write_back(store, confirmations)) == [(41, True, NOON, True, "conv-41", Decimal(100), "Tools")]
+    assert rows_of(conversions.write_back(store, confirmations)) == [
+        (41, True, NOON, True, "conv-41", Decimal(100), "Tools")
+    ]
     assert rows_of(conversions.write_back(store, confirmations)) == [(41, True, NOON, False, None, None, None)]
     ((event_id, *purchase),) = rows_of(store.events.exceptAll(shop.events))
     assert purchase == ["ann", "conv-41", "p1", PURCHASE, NOON, Decimal(100), "Tools"]
     assert (event_id,) not in rows_of(shop.events, "event_id")
-    assert rows_of(store.read(conversions.REJECTED_CONFIRMATIONS), "reason") == [("before_sending",), ("missing",), ("unknown_offer",)]
+    assert rows_of(store.read(conversions.REJECTED_CONFIRMATIONS), "reason") == [
+        ("before_sending",),
+        ("missing",),
+        ("unknown_offer",),
+    ]
 
 
 def test_attribution_adds_no_event_and_is_done_once(make_store):
@@ -218,12 +242,17 @@ def test_chosen_steps_run_in_the_fixed_order(spark, shop, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("reply", "first_title"), [('```json\n[{"title": "From the model"}]\n```', "From the model"), ("Sorry!", "Revenue Performance")]
+    ("reply", "first_title"), [
+        ('```json\n[{"title": "From the model"}]\n```', "From the model"),
+        ("Sorry!", "Revenue Performance"),
+    ]
 )
 def test_the_dashboard_document(spark, shop, tmp_path, reply, first_title):
     # The replies are made up; the model answers only if the prompt carries the figures.
     def analyst(system_prompt, user_prompt):
-        assert "$100, or 0.2% of the $50,000 target" in user_prompt and '{"stage":"add_to_cart","users":2}' in user_prompt
+        assert (
+            "$100, or 0.2% of the $50,000 target" in user_prompt and '{"stage":"add_to_cart","users":2}' in user_prompt
+        )
         return reply
 
     reloaded = publish_dashboard(shop, ReportFolder(spark, tmp_path), RUN_AT, model=Service(lambda: analyst, tasks=1))
@@ -231,7 +260,13 @@ def test_the_dashboard_document(spark, shop, tmp_path, reply, first_title):
     assert datetime.fromisoformat(document.pop("generated_at")) == RUN_AT
     assert document.pop("executive_briefing")[0]["title"] == first_title
     assert document.pop("kpis") == reloaded.first().kpis.asDict() and len(reloaded.first().kpis) == 20
-    assert document.pop("dropoffs")[0] == {"from": VIEW, "to": "add_to_cart", "from_users": 3, "to_users": 2, "dropoff_pct": 33.33}
+    assert document.pop("dropoffs")[0] == {
+        "from": VIEW,
+        "to": "add_to_cart",
+        "from_users": 3,
+        "to_users": 2,
+        "dropoff_pct": 33.33,
+    }
     assert [stage["users"] for stage in document.pop("funnel")] == [3, 2, 0, 1]
     assert document == {
         "offer_performance": [{"tier": "Other", "sent": 1, "conversions": 0, "conversion_rate": 0.0}],

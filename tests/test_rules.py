@@ -19,7 +19,9 @@ from winback.queries import carts, dashboard, funnels, segments
 from winback.queries.common import totals_of
 from winback.settings import Settings
 
-SUMMARY = "view_count long, cart_count long, checkout_count long, purchase_count long, cost_price int, selling_price int"
+SUMMARY = (
+    "view_count long, cart_count long, checkout_count long, purchase_count long, cost_price int, selling_price int"
+)
 
 
 def decide(spark, rows, *columns, settings=Settings()):
@@ -46,7 +48,9 @@ def test_tiers_and_probabilities(spark):
 
 def test_discount_steps(spark):
     steps = {19: 15.0, 20: 10.0, 49: 10.0, 50: 5.0, 80: 5.0, 81: 0.0}
-    assert list(spark.range(1).select(*(proposed_discount(F.lit(chance)) for chance in steps)).first()) == list(steps.values())
+    assert list(spark.range(1).select(*(proposed_discount(F.lit(chance)) for chance in steps)).first()) == list(
+        steps.values()
+    )
 
 
 def test_an_unknown_tier_counts_as_low_intent(spark):
@@ -71,19 +75,30 @@ def test_margin_guard(spark):
 
 def test_thresholds_are_settings(spark):
     rows = [(3, 1, 1, 0, 50, 100), (3, 1, 1, 0, 60, 100)]
-    decided = decide(spark, rows, "intent_tier", "final_discount_pct", settings=Settings(very_high_views=3, margin_floor=40))
+    decided = decide(
+        spark, rows, "intent_tier", "final_discount_pct", settings=Settings(very_high_views=3, margin_floor=40)
+    )
     assert decided == [("Very High Intent", 15.0), ("Very High Intent", 0.0)]
 
 
 def test_settings_come_from_the_environment():
     environ = {"WINBACK_COST_SMS": "0.05", "WINBACK_DAILY_RUN_TIME": "07:30", "WINBACK_MARGIN_FLOOR": "25"}
     settings = Settings.from_environment(environ)
-    assert (settings.channel_costs["sms"], settings.daily_run_time, settings.margin_floor) == (Decimal("0.05"), time(7, 30), 25)
+    assert (settings.channel_costs["sms"], settings.daily_run_time, settings.margin_floor) == (
+        Decimal("0.05"),
+        time(7, 30),
+        25,
+    )
     assert Settings.from_environment({}) == Settings()
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"channel_costs": {"email": Decimal(1)}}, {"revenue_target": Decimal(-1)}, {"revenue_target": 0.5}, {"high_views": 0}]
+    "wrong", [
+        {"channel_costs": {"email": Decimal(1)}},
+        {"revenue_target": Decimal(-1)},
+        {"revenue_target": 0.5},
+        {"high_views": 0},
+    ]
 )
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
@@ -108,7 +123,9 @@ def test_kpis_of_a_shop_small_enough_to_count(spark, make_shop):
         + journey("leaver", carts=2, product_price=Decimal("0.25"))
         + journey("looker", views=1)
     )
-    shop = make_shop(user_events=events, sent_offers=[offer(1), offer(2, channel="sms", converted=True), offer(3, channel="fax")])
+    shop = make_shop(
+        user_events=events, sent_offers=[offer(1), offer(2, channel="sms", converted=True), offer(3, channel="fax")]
+    )
     assert dashboard.dashboard_kpis(spark, shop.path).first().asDict() == {
         "revenue": 30001.5,
         "revenue_target": 50000.0,
@@ -141,7 +158,12 @@ def test_kpis_of_a_shop_small_enough_to_count(spark, make_shop):
 
 @pytest.mark.parametrize(
     ("revenue", "score", "status"),
-    [(18120, 74, "Risk Detected"), (18125, 75, "Good Health"), (36875, 90, "Excellent Health"), (999999, 100, "Excellent Health")],
+    [
+        (18120, 74, "Risk Detected"),
+        (18125, 75, "Good Health"),
+        (36875, 90, "Excellent Health"),
+        (999999, 100, "Excellent Health"),
+    ],
 )
 def test_health_status_changes_at_exact_halves(spark, make_shop, revenue, score, status):
     shop = make_shop(user_events=journey("a", purchases=1, product_price=Decimal(revenue)))
@@ -150,13 +172,19 @@ def test_health_status_changes_at_exact_halves(spark, make_shop, revenue, score,
 
 def test_unknown_users_count_in_reports_but_get_no_offer(spark, make_shop):
     events = journey("stranger", carts=1) + journey("stranger", carts=1, product_id="p2")
-    shop = make_shop(users=[user()], products=[product("p1", name="Twin"), product("p2", name="Twin")], user_events=events)
+    shop = make_shop(
+        users=[user()], products=[product("p1", name="Twin"), product("p2", name="Twin")], user_events=events
+    )
     assert rows_of(segments.user_product_summary(spark, shop.path)) == []
     assert rows_of(carts.top_abandoned_products(spark, shop.path)) == [(1, "Twin", 1)]
 
 
 def test_the_dashboard_pools_the_categories_that_it_has_no_room_for(make_shop):
     sales = {"a": 1, "b": 4, "c": 2, "d": 3}
-    shop = make_shop(user_events=[row for name, count in sales.items() for row in journey("u1", purchases=count, product_category=name)])
+    shop = make_shop(
+        user_events=[
+            row for name, count in sales.items() for row in journey("u1", purchases=count, product_category=name)
+        ]
+    )
     lines = document(shop.events, shop.products, shop.offers, NOON, named_categories=2).first().revenue_by_category
     assert list(map(tuple, lines)) == [("b", 400), ("d", 300), (None, 300)]

@@ -82,7 +82,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 def test_archive_replaces_single_days_and_prunes_reads(spark, make_shop, tmp_path):
     archive, day, next_noon = EventArchive(spark, tmp_path / "archive"), NOON.date(), NOON + timedelta(days=1)
-    archive.write_days(make_shop(user_events=[event(VIEW), event(CART), event(CART, user_id="u2"), event(VIEW, next_noon)]).events)
+    archive.write_days(
+        make_shop(user_events=[event(VIEW), event(CART), event(CART, user_id="u2"), event(VIEW, next_noon)]).events
+    )
     archive.write_days(make_shop(user_events=[event(CART, next_noon, "u3")]).events)
     assert rows_of(archive.read(first_day=next_noon.date()), "user_id", "event_date") == [("u3", date(2025, 3, 21))]
 
@@ -110,17 +112,25 @@ def test_a_dump_is_restored_from_its_loose_types(spark, tmp_path):
     for table, row in loose.items():
         spark.createDataFrame([row], storage_form(table).ddl).write.parquet(f"{tmp_path}/{table.name}.parquet")
     dump = DatabaseDump(spark, tmp_path)
-    assert rows_of(dump.events) == [(1, "u", "", "p", VIEW, datetime(2025, 3, 9, 2, 30, 0, 1), Decimal("99999999.99"), "")]
+    assert rows_of(dump.events) == [
+        (1, "u", "", "p", VIEW, datetime(2025, 3, 9, 2, 30, 0, 1), Decimal("99999999.99"), "")
+    ]
     assert rows_of(dump.offers) == [(1, "u", "p", 7.5, "nudge", "sms", None, NOON, True, None)]
     assert dump.events.dtypes == USER_EVENTS.empty(spark).dtypes
 
 
 @pytest.mark.parametrize(
-    ("cuts", "values"), [([], [1]), ([0, 0, 10], [-5, 0, 9, 10, 11]), (["4000", "8000"], ["", "4000", "7fff-a", "Guest", "zz"])]
+    ("cuts", "values"), [
+        ([], [1]),
+        ([0, 0, 10], [-5, 0, 9, 10, 11]),
+        (["4000", "8000"], ["", "4000", "7fff-a", "Guest", "zz"]),
+    ]
 )
 def test_every_key_falls_into_exactly_one_range(cuts, values):
     matches = " + ".join(f"({condition})::INT" for condition in key_ranges("id", cuts))
-    assert duckdb.execute(f"SELECT {matches} FROM (SELECT unnest(?) AS id)", [values]).fetchall() == [(1,)] * len(values)
+    assert duckdb.execute(f"SELECT {matches} FROM (SELECT unnest(?) AS id)", [values]).fetchall() == [(1,)] * len(
+        values
+    )
 
 
 def test_a_database_table_is_read_over_several_connections(spark):

@@ -76,7 +76,9 @@ def test_a_live_table_stays_right_across_folds(spark, tmp_path):
     table, store = Table.of("scores", key=("id",), id="bigint", score="int"), Store(spark, tmp_path)
     live, expected = LiveTable(store, table, fold_after=2), {}
     for batch in range(5):
-        changes = live.stage(spark.range(batch, batch + 3).withColumn("score", F.lit(batch)), present=F.col("id") != 2 * batch)
+        changes = live.stage(
+            spark.range(batch, batch + 3).withColumn("score", F.lit(batch)), present=F.col("id") != 2 * batch
+        )
         store.publish(changes.append, changes.replace)
         expected |= {key: None if key == 2 * batch else batch for key in range(batch, batch + 3)}
         assert rows_of(live.read()) == [(key, score) for key, score in expected.items() if score is not None]

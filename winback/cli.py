@@ -43,7 +43,10 @@ STREAMS = {
     "hourly-funnel": (hourly_funnel, lambda source: [source.stream(schemas.USER_EVENTS)]),
     "cart-alerts": (cart_alerts, lambda source: [source.stream(schemas.USER_EVENTS)]),
     "live-offers": (live_offers, lambda source: [source.stream(schemas.USER_EVENTS), source]),
-    "offer-conversions": (offer_conversions, lambda source: map(source.stream, [schemas.SENT_OFFERS, schemas.USER_EVENTS])),
+    "offer-conversions": (
+        offer_conversions,
+        lambda source: map(source.stream, [schemas.SENT_OFFERS, schemas.USER_EVENTS]),
+    ),
     "delivery-health": (delivery_health, lambda source: [source.stream(schemas.NOTIFICATION_LOG)]),
 }
 
@@ -59,7 +62,11 @@ OPTIONS = {
     "--reports": {"required": True, "help": "folder for the reports"},
     "--archive": {"required": True, "help": "folder of the event archive"},
     "--output": {"help": "write the result to this new Parquet folder"},
-    "--kind": {"choices": SOURCE_KINDS, "default": "tables", "help": "typed Parquet tables, a database dump or a JDBC URL"},
+    "--kind": {
+        "choices": SOURCE_KINDS,
+        "default": "tables",
+        "help": "typed Parquet tables, a database dump or a JDBC URL",
+    },
     "--at": {"type": datetime.fromisoformat, "help": "the run time, which identifies the run (default: today's)"},
     "--first-day": {"type": date.fromisoformat, "required": True},
     "--last-day": {"type": date.fromisoformat, "help": "default: the last day whose run time has passed"},
@@ -143,7 +150,8 @@ def _dispatch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _writeback(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge confirmed conversions into the offers and add their purchases."""
     confirmations = TableFolder(spark, args.source).read(schemas.OFFER_CONVERSIONS)
-    return conversions.write_back(Store(spark, args.store), confirmations).groupBy("converted", "newly_converted").count()
+    offers = conversions.write_back(Store(spark, args.store), confirmations)
+    return offers.groupBy("converted", "newly_converted").count()
 
 
 @_command("attribute", "--store")

@@ -36,6 +36,9 @@ CHANNELS = (EMAIL, SMS, WHATSAPP)
 FAILED_SUFFIX = "-FAILED"
 ERROR_MARK = "\nERROR: "
 
+# The arguments that a language model is called with.
+PROMPTS = ["system_prompt", "user_prompt"]
+
 # Behaviour is summarised, and offers are made, per user and product.
 PAIR = ["user_id", "product_id"]
 

@@ -26,7 +26,9 @@ def audit(store: Store) -> DataFrame:
     """
     rules = rule_violations(store.events, store.offers, store.users, store.products)
     keys = stacked(key_breaches(store.read(table), table) for table in SHOP_TABLES)
-    findings = together(store.spark, partial(store.stage, RULE_VIOLATIONS, rules), partial(store.stage, KEY_BREACHES, keys))
+    findings = together(
+        store.spark, partial(store.stage, RULE_VIOLATIONS, rules), partial(store.stage, KEY_BREACHES, keys)
+    )
     store.publish(replace=findings)
     for table_name, constraint, violations in store.read(KEY_BREACHES).where("violations > 0").collect():
         _logger.error("%s breaks %s in %d rows", table_name, constraint, violations)

@@ -36,7 +36,11 @@ CONFIRMED_CONVERSIONS = Table.of(
 )
 REJECTED_CONFIRMATIONS = Table.of("rejected_confirmations", offer_id="bigint", converted_at=TIME, reason="string")
 ATTRIBUTED_CONVERSIONS = Table.of(
-    "attributed_conversions", key=("offer_id",), offer_id="bigint", conversion_timestamp=TIME, purchase_event_id="bigint"
+    "attributed_conversions",
+    key=("offer_id",),
+    offer_id="bigint",
+    conversion_timestamp=TIME,
+    purchase_event_id="bigint",
 )
 
 

@@ -24,7 +24,9 @@ from winback.sources.tables import Shop
 STEPS = ("setup", "run", "writeback", "export")
 
 
-def run_cycle(store: Store, source: Shop, run_at: datetime, campaign: Campaign, steps: Collection[str] = STEPS) -> DataFrame:
+def run_cycle(
+    store: Store, source: Shop, run_at: datetime, campaign: Campaign, steps: Collection[str] = STEPS
+) -> DataFrame:
     """Do the chosen steps, always in the order of ``STEPS``, and describe the store after each.
 
     A failed step stops the later ones. Started again with the same run time, the cycle skips what it has finished.

@@ -31,10 +31,13 @@ def dispatch(
     store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None, waves: int = 1
 ) -> DataFrame:
     """Address stored offers by the current contacts and :func:`send` them."""
-    return send(store, with_envelopes(with_details(offers, store.users, store.products, "left")), logged_at, sender, waves)
+    enveloped = with_envelopes(with_details(offers, store.users, store.products, "left"))
+    return send(store, enveloped, logged_at, sender, waves)
 
 
-def send(store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None, waves: int = 1) -> DataFrame:
+def send(
+    store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None, waves: int = 1
+) -> DataFrame:
     """Send the enveloped offers that the log does not have yet, and return their new log rows.
 
     The sender is called as ``client(offer_id=, channel=, address=, subject=, body=)`` and reports a failure by

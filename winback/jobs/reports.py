@@ -42,7 +42,9 @@ def export_reports(shop: Shop, folder: ReportFolder, settings: Settings = DEFAUL
         write_reports(folder, pairs, pair_summary(pairs, shop.users, shop.products), shop.offers, settings)
 
 
-def write_reports(folder: ReportFolder, pairs: DataFrame, summary: DataFrame, offers: DataFrame, settings: Settings) -> None:
+def write_reports(
+    folder: ReportFolder, pairs: DataFrame, summary: DataFrame, offers: DataFrame, settings: Settings
+) -> None:
     """Write the four reports side by side, from the cached activity of all pairs and the summary of the known ones."""
 
     def write_from_totals() -> None:
@@ -73,7 +75,11 @@ def report_inventory(folder: ReportFolder) -> DataFrame:
 
 
 def publish_dashboard(
-    shop: Shop, folder: ReportFolder, generated_at: datetime, settings: Settings = DEFAULTS, model: Service | None = None
+    shop: Shop,
+    folder: ReportFolder,
+    generated_at: datetime,
+    settings: Settings = DEFAULTS,
+    model: Service | None = None,
 ) -> DataFrame:
     """Replace the JSON document in the folder's ``dashboard``, and return it as a reader finds it."""
     document = dashboard.document(shop.events, shop.products, shop.offers, generated_at, settings, model)

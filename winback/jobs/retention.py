@@ -6,8 +6,9 @@ again finds the mark, keeps those offers, and sends only the messages that the l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -60,9 +61,10 @@ class Campaign:
 
 def run_retention(store: Store, run_at: datetime, campaign: Campaign = Campaign()) -> DataFrame:
     """Make an offer for every known pair without a purchase, and return the rows added to ``sent_offers``."""
-    pairs = pair_activity(store.events).drop("first_ts", "last_ts")
-    with cached(with_details(pairs, store.users, store.products, "left")) as pairs:
-        _run(store, run_at, pairs.where(is_known()), campaign, reported_pairs=pairs)
+    with _attempt(store, run_at):
+        activity = pair_activity(store.events).drop("first_ts", "last_ts")
+        with cached(with_details(activity, store.users, store.products, "left")) as pairs:
+            _run(store, run_at, pairs.where(is_known()), campaign, pairs)
     return offers_of_run(store, run_at)
 
 
@@ -76,13 +78,8 @@ def run_daily(store: Store, first_day: date, last_day: date, campaign: Campaign
     run_times = [datetime.combine(day, campaign.settings.daily_run_time) for day in days]
     due = [run_at for run_at in run_times if not store.marks.get(_mark(run_at), {}).get("completed")]
     for start in range(0, len(due), _RUNS_PER_PASS):
-        runs = {f"run_{number}": run_at for number, run_at in enumerate(due[start : start + _RUNS_PER_PASS])}
-        events = store.events.where(F.col("event_ts") < moment(max(runs.values())))
-        counts = events.groupBy(*PAIR).agg(*(counts_before(run_at).alias(name) for name, run_at in runs.items()))
-        with cached(with_details(counts, store.users, store.products)) as known:
-            for name, run_at in runs.items():
-                summary = known.dropna(subset=name).select("*", f"{name}.*").drop(*runs)
-                _run(store, run_at, summary, campaign, reported_pairs=pair_activity(events) if run_at == due[-1] else None)
+        runs = due[start : start + _RUNS_PER_PASS]
+        _run_in_one_pass(store, runs, campaign if runs[-1] == due[-1] else replace(campaign, reports=None))
     return completed_runs(store, run_times)
 
 
@@ -93,29 +90,50 @@ def offers_of_run(store: Store, run_at: datetime, table: Table = SENT_OFFERS) ->
 
 def completed_runs(store: Store, run_times: Sequence[datetime]) -> DataFrame:
     """The run log's completion entry, with its counts, for each of these runs that has one."""
-    entries = RunLog(store).read().where((F.col("job") == JOB) & (F.col("status") == COMPLETED))
-    latest = first_per_key(entries.where(F.col("run_at").isin(list(map(moment, run_times)))), ["run_at"], [F.desc("logged_at")])
+    is_wanted = (F.col("job") == JOB) & F.col("run_at").isin([moment(run_at) for run_at in run_times])
+    completions = RunLog(store).read().where(is_wanted & (F.col("status") == COMPLETED))
+    latest = first_per_key(completions, ["run_at"], [F.desc("logged_at")])
     return latest.select("run_at", *(F.col("counts")[name].alias(name) for name in RUN_COUNTS), "status")
 
 
-def _run(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign, reported_pairs: DataFrame | None) -> None:
+def _run_in_one_pass(store: Store, run_times: Sequence[datetime], campaign: Campaign) -> None:
+    """Count every pair as of each run time, side by side, and do the runs from that. The last one reports."""
+    columns = {run_at: f"run_{number}" for number, run_at in enumerate(run_times)}
+    events = store.events.where(F.col("event_ts") < moment(run_times[-1]))
+    counts = events.groupBy(*PAIR).agg(*(counts_before(run_at).alias(name) for run_at, name in columns.items()))
+    with cached(with_details(counts, store.users, store.products)) as known:
+        for run_at, name in columns.items():
+            with _attempt(store, run_at):
+                summary = known.dropna(subset=name).select("*", f"{name}.*").drop(*columns.values())
+                _run(store, run_at, summary, campaign, pair_activity(events) if run_at == run_times[-1] else None)
+
+
+@contextmanager
+def _attempt(store: Store, run_at: datetime) -> Iterator[None]:
+    """Log a run and, once its completion is in the log, mark it as completed."""
     mark = _mark(run_at)
     with RunLog(store).attempt(JOB, run_at) as counts:
-        if mark not in store.marks:
-            _append_offers(store, run_at, summary, campaign)
+        yield
         counts.update(store.marks[mark]["counts"])
-        offers = offers_of_run(store, run_at, _ENVELOPED_OFFERS)
-        steps = [partial(send, store, offers, run_at, campaign.sender, campaign.waves)]
-        if campaign.reports is not None and reported_pairs is not None:
-            steps.append(partial(write_reports, campaign.reports, reported_pairs, summary, store.offers, campaign.settings))
-        together(store.spark, *steps)
     store.publish(marks={mark: {**store.marks[mark], "completed": True}})
 
 
+def _run(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign, all_pairs: DataFrame | None) -> None:
+    """Store the offers for a summary of the known pairs, then send them and, given the activity of all, report."""
+    if _mark(run_at) not in store.marks:
+        _append_offers(store, run_at, summary, campaign)
+    offers = offers_of_run(store, run_at, _ENVELOPED_OFFERS)
+    steps = [partial(send, store, offers, run_at, campaign.sender, campaign.waves)]
+    if campaign.reports is not None and all_pairs is not None:
+        steps.append(partial(write_reports, campaign.reports, all_pairs, summary, store.offers, campaign.settings))
+    together(store.spark, *steps)
+
+
 def _append_offers(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign) -> None:
     def stage_offers() -> Staged:
-        offers = with_new_ids(open_offers(summary, campaign.settings), PAIR, store.offers, "offer_id", block=len(CHANNELS))
-        rows = with_envelopes(on_every_channel(with_messages(offers, campaign.model), run_at))
+        offers = open_offers(summary, campaign.settings)
+        numbered = with_new_ids(offers, PAIR, store.offers, "offer_id", block=len(CHANNELS))
+        rows = with_envelopes(on_every_channel(with_messages(numbered, campaign.model), run_at))
         return store.stage(SENT_OFFERS, rows.select(*_ENVELOPED_OFFERS.columns))
 
     staged, totals, earlier_rows = together(store.spark, stage_offers, run_summary(summary).first, store.offers.count)

@@ -15,7 +15,7 @@ LEVELS_PER_LABEL = 12
 
 
 def churn_scores(journeys: DataFrame, learn_until: date) -> DataFrame:
-    """The learned chance of churn for each distinct visit dated ``learn_until`` or later, beside whether it ``churned``.
+    """The learned chance of churn for each distinct visit from ``learn_until`` on, beside whether it ``churned``.
 
     The model learns from earlier visits with a known retention status.
     """
@@ -40,8 +40,8 @@ def churn_scores(journeys: DataFrame, learn_until: date) -> DataFrame:
 
 def _common_levels(visits: DataFrame) -> dict[str, list[str]]:
     """The labels that get a weight of their own. Rarer and unseen ones share the baseline."""
-    labels = visits.select([_tidy(column).alias(column) for column in LABEL_COLUMNS]).unpivot([], None, "label", "level")
-    counted = labels.dropna().groupBy("label", "level").count()
+    labels = visits.select([_tidy(column).alias(column) for column in LABEL_COLUMNS])
+    counted = labels.unpivot([], None, "label", "level").dropna().groupBy("label", "level").count()
     common = top_per_key(counted, ["label"], [F.desc("count"), "level"], LEVELS_PER_LABEL).collect()
     return {column: sorted(row.level for row in common if row.label == column) for column in LABEL_COLUMNS}
 

@@ -39,7 +39,7 @@ def behaviour_clusters(users: DataFrame, clusters: int = 4, seed: int = 0, toler
 
 
 def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A repeatable priority sample (Duffield et al., 2007) of counted points, with weights that stand in for the rest."""
+    """A repeatable priority sample (Duffield et al., 2007) of counted points, weighted to stand in for the rest."""
     lot = (F.pmod(F.xxhash64(F.lit(seed), *COUNTS), F.lit(2**32)) + 1) / 2**32
     drawn = points.withColumn("priority", F.col("count") / lot).orderBy(F.desc("priority"), *COUNTS).take(_SEED_SAMPLE)
     table = np.array(drawn, dtype=float).reshape(-1, len(COUNTS) + 2)
@@ -50,19 +50,24 @@ def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarr
 def _nearest(centres: np.ndarray) -> Column:
     """The number of the centre nearest to a row's point. The centres are one constant, so Spark compiles this once."""
     table = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
-    distances = F.transform(table, lambda centre: sum((F.log1p(name) - centre[axis]) ** 2 for axis, name in enumerate(COUNTS)))
+    distances = F.transform(
+        table, lambda centre: sum((F.log1p(name) - centre[axis]) ** 2 for axis, name in enumerate(COUNTS))
+    )
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _cluster_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     sums = [F.sum(F.rint(F.log1p(name) / _UNIT).cast("bigint") * F.col("count")) for name in COUNTS]
+    clusters = points.groupBy(_nearest(centres).alias("cluster_no")).agg(F.sum("count"), *sums).collect()
     means = centres.copy()
-    for number, members, *totals in points.groupBy(_nearest(centres).alias("cluster_no")).agg(F.sum("count"), *sums).collect():
+    for number, members, *totals in clusters:
         means[number] = np.array(totals) * _UNIT / members
     return means
 
 
-def _starting_centres(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+def _starting_centres(
+    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> np.ndarray:
     """The tightest of several k-means++ solutions for a weighted sample; fewer centres only for fewer points."""
 
     def distances(centres: np.ndarray) -> np.ndarray:

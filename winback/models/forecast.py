@@ -44,9 +44,13 @@ def revenue_forecast(events: DataFrame, first_day: date, days: int = 14) -> Data
         money_sum(F.when(is_recent, F.col("revenue"))).alias("recent"),
         F.array(*(money_sum(F.when(day_no == day, F.col("revenue"))) for day in range(days))).alias("actuals"),
     )
-    rows = categories.where("first_sale < 0").select("category", "recent", F.posexplode("actuals").alias("day_no", "actual"))
-    forecast = F.greatest(F.col("recent") * F.lit(per_unit.tolist())[day_no], F.lit(0.0))
-    return rows.select("category", F.date_add(F.lit(first_day), day_no).alias("forecast_date"), forecast.alias("forecast"), "actual")
+    ahead = categories.where("first_sale < 0").select("*", F.posexplode("actuals").alias("day_no", "actual"))
+    return ahead.select(
+        "category",
+        F.date_add(F.lit(first_day), day_no).alias("forecast_date"),
+        F.greatest(F.col("recent") * F.lit(per_unit.tolist())[day_no], F.lit(0.0)).alias("forecast"),
+        "actual",
+    )
 
 
 def _shop_forecast(revenue_by_day: dict, days: int) -> np.ndarray:

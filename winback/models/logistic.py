@@ -54,12 +54,14 @@ def fit(rows: DataFrame, features: Mapping[str, Column], label: Column) -> Logis
     learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=REGULARISATION)
     shares = {"features": array_to_vector(F.array(*useful)), "label": F.col("positives") / F.col("count")}
     model = learner.fit(cases.withColumns(shares))
-    weights = {names[column]: round(float(weight), _WEIGHT_PLACES) for column, weight in zip(useful, model.coefficients)}
+    weights = {
+        names[column]: round(float(weight), _WEIGHT_PLACES) for column, weight in zip(useful, model.coefficients)
+    }
     return LogisticModel(features, weights, round(model.intercept, _WEIGHT_PLACES))
 
 
 def coarse_log(amount: Column) -> Column:
-    """ln(1 + amount) in steps of a half, negative and null amounts counting as 0: a feature with few distinct values."""
+    """A feature with few distinct values: ln(1 + amount) in steps of a half; 0 for a negative or null amount."""
     return F.rint(F.log1p(F.greatest(amount.cast("double"), F.lit(0.0))) * 2) / 2
 
 

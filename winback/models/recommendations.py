@@ -12,8 +12,9 @@ from winback.plans.ranking import ranked
 from winback.plans.skew import HotKeys
 from winback.plans.timeline import with_next
 
-# Smoothing of the affinity between two products. Pretended moves temper products with few real ones, and the
-# share that chance alone would explain is deducted, so that at most 1 / CHANCE_SHARE affinities per product remain.
+# Smoothing of the affinity between two products: pretended moves temper products that have few real ones, and the
+# share of moves that chance alone would explain is deducted. Fewer than 1 / CHANCE_SHARE affinities per product
+# can stay positive.
 PRETENDED_MOVES = 5
 CHANCE_SHARE = 0.02
 
@@ -29,29 +30,36 @@ def recommendations(history: DataFrame, products: DataFrame, count: int = 5) ->
     products are scored: one without affinity cannot beat the ``count`` most popular that the user has not seen.
     """
     catalogue = products.select("product_id")
-    sightings = history.groupBy(*SESSION, "product_id").agg(*(F.min(name).alias(name) for name in ("event_ts", "event_id")))
-    sightings = materialized(sightings, "sightings")
+    firsts = [F.min("event_ts").alias("event_ts"), F.min("event_id").alias("event_id")]
+    sightings = materialized(history.groupBy(*SESSION, "product_id").agg(*firsts), "sightings")
 
     def seen_and_charts() -> tuple[DataFrame, DataFrame]:
-        seen = materialized(_seen_products(sightings), "seen")
+        seen = _seen_products(sightings)
         return seen, _charts(seen, catalogue)
 
     (seen, charts), affinities = together(
-        history.sparkSession, seen_and_charts, lambda: materialized(_affinities(sightings, catalogue), "affinities")
+        history.sparkSession, seen_and_charts, lambda: _affinities(sightings, catalogue)
     )
-    related = seen.join(affinities, "product_id").select(
-        "user_id", F.col("related").alias("product_id"), F.floor(F.col("affinity") / F.col("breadth") / _UNIT).alias("pull")
+
+    pull = F.floor(F.col("affinity") / F.col("breadth") / _UNIT)
+    related = seen.join(affinities, "product_id").select("user_id", "related", pull).toDF(*PAIR, "pull")
+    ruled_out = seen.select(*PAIR, F.lit(True).alias("ruled_out"))
+    scored = (
+        stacked([related, _popular_candidates(seen, charts, count), ruled_out])
+        .groupBy(*PAIR)
+        .agg(F.sum("pull").alias("pull"), F.count("ruled_out").alias("ruled_out"))
+        .where("ruled_out = 0")
+        .join(charts, "product_id")
+        .select(*PAIR, (F.coalesce("pull", F.lit(0)) * _UNIT + F.col("attention")).alias("score"))
     )
-    candidates = stacked([related, _popular_candidates(seen, charts, count), seen.select(*PAIR, F.lit(True).alias("seen"))])
-    unseen = candidates.groupBy(*PAIR).agg(F.sum("pull").alias("pull"), F.max("seen").alias("seen")).where("seen IS NULL")
-    score = F.coalesce("pull", F.lit(0)) * _UNIT + F.col("attention")
-    scored = unseen.join(charts, "product_id").select(*PAIR, score.alias("score"))
-    return top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], count).select("user_id", "place", "product_id", "score")
+    best = top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], count)
+    return best.select("user_id", "place", "product_id", "score")
 
 
 def _seen_products(sightings: DataFrame) -> DataFrame:
     """Each user's distinct products, with their number as ``breadth``."""
-    return HotKeys.among(["user_id"], sightings).with_totals(sightings.select(*PAIR).distinct(), {"breadth": F.count("*")})
+    hot = HotKeys.among(["user_id"], sightings)
+    return materialized(hot.with_totals(sightings.select(*PAIR).distinct(), {"breadth": F.count("*")}), "seen")
 
 
 def _affinities(sightings: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -62,14 +70,15 @@ def _affinities(sightings: DataFrame, catalogue: DataFrame) -> DataFrame:
     counted = both_ways.groupBy("product_id", "related").count()
     shared = HotKeys.among(["product_id"], sightings).with_totals(counted, {"moves": F.sum("count")})
     affinity = F.col("count") / (F.col("moves") + PRETENDED_MOVES) - CHANCE_SHARE
-    return shared.where(affinity > 0).select("product_id", "related", affinity.alias("affinity"))
+    affinities = shared.select("product_id", "related", affinity.alias("affinity")).where("affinity > 0")
+    return materialized(affinities, "affinities")
 
 
 def _charts(seen: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every product's ``rank`` by number of users, and its share of their ``attention``, which is never quite 0."""
     audiences = catalogue.join(seen.groupBy("product_id").count(), "product_id", "left").fillna(0)
-    attention = (F.col("count") + 0.5) / (seen.count() + 1)
-    return ranked(audiences, [F.desc("count"), "product_id"], "rank").select("product_id", "rank", attention.alias("attention"))
+    shares = audiences.select("product_id", ((F.col("count") + 0.5) / (seen.count() + 1)).alias("attention"))
+    return ranked(shares, [F.desc("attention"), "product_id"], "rank")
 
 
 def _popular_candidates(seen: DataFrame, charts: DataFrame, count: int) -> DataFrame:
@@ -77,7 +86,8 @@ def _popular_candidates(seen: DataFrame, charts: DataFrame, count: int) -> DataF
 
     Those lie within ``count`` ranks after the top of the charts or after a seen product that ranks ahead of them.
     """
-    in_the_way = seen.join(charts, "product_id").where(F.col("rank") < F.col("breadth") + count).select("user_id", "rank")
+    rank = F.col("rank")
+    in_the_way = seen.join(charts, "product_id").where(rank < F.col("breadth") + count).select("user_id", rank)
     tops = seen.select("user_id", F.lit(0).alias("rank")).distinct()
-    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count))
+    following = F.explode(F.sequence(rank + 1, rank + count))
     return in_the_way.union(tops).select("user_id", following.alias("rank")).join(charts, "rank").select(*PAIR)

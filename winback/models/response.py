@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from winback.domain import CHANNELS, DISCOUNT, NUDGE, PAIR
 from winback.functions.intent import has_bought
 from winback.functions.pricing import is_affordable, net_price
+from winback.functions.records import record
 from winback.functions.times import HOUR, WEEK, date_of, moment, periods_between
 from winback.models.logistic import LogisticModel, coarse_log, fit, indicators
 from winback.operators.attribution import with_state_at_send
@@ -25,8 +27,9 @@ def response_scores(sent_offers: DataFrame, products: DataFrame, events: DataFra
     The model learns from the earlier messages, and knows of any message only what had happened before it went out.
     """
     messages = sent_offers.select("offer_id", *PAIR, "discount_applied", "channel", "sent_at", "converted")
-    described = with_state_at_send(messages, events).join(products.select("product_id", "selling_price"), "product_id", "left")
-    described = materialized(described.drop(*PAIR), "messages")
+    prices = products.select("product_id", "selling_price")
+    described = with_state_at_send(messages, events).join(prices, "product_id", "left").drop(*PAIR)
+    described = materialized(described, "messages")
     features = {
         "discount": _depth(F.col("discount_applied")),
         **indicators("channel", F.col("channel"), CHANNELS),
@@ -53,35 +56,26 @@ def uplift_policy(
     plain nudge. Past discounts were not given at random, so the uplifts are causal only as far as the features
     explain who got which; confirm a new policy on a hold-out group.
     """
-    contacts = (
-        sent_offers.where(F.col("sent_at") < moment(run_at - settling))
-        .groupBy(*PAIR, date_of("sent_at").alias("day"), "discount_applied")
-        .agg(F.min("sent_at").alias("sent_at"), F.bool_or("converted").alias("converted"))
-    )
     history = events.where(F.col("event_ts") < moment(run_at))
-    lessons = with_state_at_send(contacts, history).where(~has_bought()).join(products, "product_id")
-    model = fit(lessons, _uplift_features(F.col("discount_applied")), F.col("converted"))
+    model = _learn_uplift(sent_offers.where(F.col("sent_at") < moment(run_at - settling)), products, history)
 
+    # The model sees each open pair as if it were contacted at the run time.
     pairs = pair_activity(history).where(~has_bought()).join(products, "product_id")
     pairs = pairs.withColumns({"sent_at": moment(run_at), "last_event_ts": F.col("last_ts")})
     levels = {f"{discount:g}".replace(".", "_"): F.lit(float(discount)) for discount in (0, *discounts)}
-    chances = {
-        f"chance_{name}": LogisticModel(_uplift_features(discount), model.weights, model.intercept).probability()
-        for name, discount in levels.items()
-    }
-    message_costs = float(sum(settings.channel_costs.values()))
-
-    def option(name: str, discount: Column) -> Column:
-        chance = F.col(f"chance_{name}")
-        profit = chance * (net_price(discount) - F.col("cost_price")) - message_costs
-        choice = F.struct(profit.alias("profit"), (-discount).alias("thrift"), discount.alias("discount"), chance.alias("chance"))
-        return F.when((discount == 0) | is_affordable(discount, settings.margin_floor), choice)
-
-    weighed = pairs.withColumns(chances).withColumn("best", F.array_max(F.array(*(option(*level) for level in levels.items()))))
-    return weighed.select(
+    chances = {name: replace(model, features=_uplift_features(level)).probability() for name, level in levels.items()}
+    pairs = pairs.withColumn("chances", record(**chances))
+
+    chance, message_costs = F.col("chances"), float(sum(settings.channel_costs.values()))
+    options = []
+    for name, discount in levels.items():
+        profit = chance[name] * (net_price(discount) - F.col("cost_price")) - message_costs
+        option = record(profit=profit, thrift=-discount, discount=discount, chance=chance[name])
+        options.append(F.when((discount == 0) | is_affordable(discount, settings.margin_floor), option))
+    return pairs.withColumn("best", F.array_max(F.array(*options))).select(
         *PAIR,
-        F.col("chance_0").alias("base_probability"),
-        *((F.col(f"chance_{name}") - F.col("chance_0")).alias(f"uplift_{name}") for name in levels if name != "0"),
+        chance["0"].alias("base_probability"),
+        *((chance[name] - chance["0"]).alias(f"uplift_{name}") for name in levels if name != "0"),
         F.col("best.discount").alias("discount_pct"),
         F.when(F.col("best.discount") > 0, DISCOUNT).otherwise(NUDGE).alias("message_type"),
         F.col("best.chance").alias("purchase_probability"),
@@ -89,6 +83,15 @@ def uplift_policy(
     )
 
 
+def _learn_uplift(sent_offers: DataFrame, products: DataFrame, events: DataFrame) -> LogisticModel:
+    """Learn from contacts, each being a day's messages about a product that the user had not bought yet."""
+    contacts = sent_offers.groupBy(*PAIR, date_of("sent_at").alias("day"), "discount_applied").agg(
+        F.min("sent_at").alias("sent_at"), F.bool_or("converted").alias("converted")
+    )
+    lessons = with_state_at_send(contacts, events).where(~has_bought()).join(products, "product_id")
+    return fit(lessons, _uplift_features(F.col("discount_applied")), F.col("converted"))
+
+
 def _shopper_features() -> dict[str, Column]:
     return {
         "idle": coarse_log(periods_between(F.col("last_event_ts"), F.col("sent_at"), HOUR) / 24),

@@ -27,7 +27,8 @@ def purchases_after_offers(sent_offers: DataFrame, events: DataFrame, window: ti
     pending = pending_offers(sent_offers).select("offer_id", *PAIR, "sent_at")
     first = {"purchase": (F.min, F.struct("event_ts", "event_id"))}
     purchases = events.where(is_event(PURCHASE))
-    followed = as_of(pending, purchases, PAIR, "sent_at", first, HotKeys.among(PAIR, pending, purchases), looking_ahead=True)
+    hot = HotKeys.among(PAIR, pending, purchases)
+    followed = as_of(pending, purchases, PAIR, "sent_at", first, hot, looking_ahead=True)
     return followed.where(F.col("purchase.event_ts") <= F.col("sent_at") + F.lit(window)).select(
         "offer_id",
         F.col("purchase.event_ts").alias("conversion_timestamp"),
@@ -42,10 +43,14 @@ def with_state_at_send(sent_offers: DataFrame, events: DataFrame) -> DataFrame:
     """
     measures = {name: (F.sum, is_event(stage).cast("bigint")) for stage, name in STAGE_COUNTS.items()}
     measures["last"] = (F.max, F.struct("event_ts", "event_id", "product_price"))
-    states = as_of(sent_offers, events, PAIR, "sent_at", measures, HotKeys.among(PAIR, sent_offers, events)).fillna(0, COUNTS)
-    return states.withColumns(
-        {"last_event_ts": F.col("last.event_ts"), "last_price": F.col("last.product_price"), "already_bought": has_bought()}
-    ).drop("last")
+    states = as_of(sent_offers, events, PAIR, "sent_at", measures, HotKeys.among(PAIR, sent_offers, events))
+    return states.fillna(0, COUNTS).select(
+        *sent_offers.columns,
+        *COUNTS,
+        F.col("last.event_ts").alias("last_event_ts"),
+        F.col("last.product_price").alias("last_price"),
+        has_bought().alias("already_bought"),
+    )
 
 
 def channel_revenue(events: DataFrame, sent_offers: DataFrame, window: timedelta = WEEK) -> DataFrame:
@@ -70,7 +75,9 @@ def channel_revenue(events: DataFrame, sent_offers: DataFrame, window: timedelta
 
     def credits(part: DataFrame) -> DataFrame:
         counted = preceding(part.withColumn("touches", change), PAIR, order, {"touches": F.sum})
-        shares = {name: F.when(is_purchase & (touches > 0), amount / touches).cast(_SHARE) for name, amount in amounts.items()}
+        shares = {
+            name: F.when(is_purchase & (touches > 0), amount / touches).cast(_SHARE) for name, amount in amounts.items()
+        }
         totalled = preceding(counted.withColumns(shares), PAIR, order, dict.fromkeys(amounts, F.sum))
         earned = [
             F.when(is_purchase, amount).when(change > 0, -F.col(name)).otherwise(F.col(name)).alias(name)
@@ -79,5 +86,9 @@ def channel_revenue(events: DataFrame, sent_offers: DataFrame, window: timedelta
         return totalled.where(~is_purchase | (F.coalesce(touches, F.lit(0)) == 0)).select("channel", *earned)
 
     parts = HotKeys.among(PAIR, purchases, sent_offers).parts(timeline, [*PAIR, *order, "row_id"])
-    channels = stacked(map(credits, parts)).groupBy("channel").agg(*(F.sum(name).cast("double").alias(name) for name in amounts))
+    channels = (
+        stacked(map(credits, parts))
+        .groupBy("channel")
+        .agg(*(F.sum(name).cast("double").alias(name) for name in amounts))
+    )
     return channels.where("credited_purchases > 0")

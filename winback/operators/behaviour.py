@@ -20,7 +20,13 @@ from winback.functions.times import moment
 
 COUNTS = list(STAGE_COUNTS.values())
 
-_MERGES = {**dict.fromkeys(COUNTS, F.sum), "revenue": money_sum, "cart_value": money_sum, "first_ts": F.min, "last_ts": F.max}
+_MERGES = {
+    **dict.fromkeys(COUNTS, F.sum),
+    "revenue": money_sum,
+    "cart_value": money_sum,
+    "first_ts": F.min,
+    "last_ts": F.max,
+}
 
 
 def activity(events: DataFrame, *keys: Column | str) -> DataFrame:
@@ -46,7 +52,9 @@ def user_activity(events: DataFrame) -> DataFrame:
 
 def merged_activity(parts: DataFrame, *keys: str) -> DataFrame:
     """Activity per key from finer or partial activity rows, for whichever measures they carry."""
-    return parts.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in _MERGES.items() if name in parts.columns))
+    return parts.groupBy(*keys).agg(
+        *(merge(name).alias(name) for name, merge in _MERGES.items() if name in parts.columns)
+    )
 
 
 def with_details(pairs: DataFrame, users: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:

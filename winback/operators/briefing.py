@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.functions.numbers import plain_number, whole_with_commas
+from winback.functions.records import record
 from winback.functions.text import fill, stripped
 
 CARD_FIELDS = ("icon", "title", "description", "impact", "confidence", "priority", "action")
@@ -55,7 +56,9 @@ STANDARD_CARDS = [
     },
 ]
 
-ANALYST_INSTRUCTIONS = "You advise the management of an online shop on its figures. Answer in valid JSON and nothing else."
+ANALYST_INSTRUCTIONS = (
+    "You advise the management of an online shop on its figures. Answer in valid JSON and nothing else."
+)
 BRIEFING_REQUEST = """Write the executive briefing for the shop described below.
 
 Sales
@@ -88,12 +91,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def standard_cards() -> Column:
     """The array of templated cards, from the row of all figures."""
     figures = _figures_as_text()
-
-    def card(spec: dict) -> Column:
-        values = {name: F.lit(value) for name, value in spec.items()} | {"description": fill(spec["description"], figures)}
-        return F.struct(*(values[name].alias(name) for name in CARD_FIELDS))
-
-    return F.array(*map(card, STANDARD_CARDS))
+    filled = [card | {"description": fill(card["description"], figures)} for card in STANDARD_CARDS]
+    return F.array(*(record(**{name: card[name] for name in CARD_FIELDS}) for card in filled))
 
 
 def standard_briefing(figures: DataFrame) -> DataFrame:
@@ -118,12 +117,14 @@ def with_reply_cards(rows: DataFrame, reply: str) -> DataFrame:
     loose_card = ", ".join(f"{name}: {'variant' if name == 'priority' else 'string'}" for name in CARD_FIELDS)
     rows = rows.withColumn("cards", F.from_json(payload, f"array<struct<{loose_card}>>", _STRICT_JSON))
     usable = _is_one_json_array(payload) & F.forall("cards", lambda card: card.isNotNull())
-    cards = F.transform(F.slice("cards", 1, CARDS_SHOWN), lambda card: card.withField("priority", _integer(card["priority"])))
+    cards = F.transform(
+        F.slice("cards", 1, CARDS_SHOWN), lambda card: card.withField("priority", _integer(card["priority"]))
+    )
     return rows.withColumn("cards", F.when(usable, cards)).drop("bare", "payload")
 
 
 def recorded_cards(model_replies: DataFrame) -> DataFrame:
-    """A row per card of each recorded briefing, or a single row 0 that says it was ``empty`` or needs the ``fallback``."""
+    """A row per card of each recorded briefing, or one row 0 that marks it as ``empty`` or for the ``fallback``."""
     cards, card = F.col("cards"), F.col("card")
     briefings = with_reply_cards(model_replies.where(F.col("kind") == "briefing"), "reply")
     outcome = F.when(cards.isNull(), "fallback").when(F.size(cards) == 0, "empty").otherwise("parsed")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from winback.domain import CHANNELS, EMAIL, PAIR, SMS, WHATSAPP
 from winback.functions.numbers import rounded_percent
 from winback.functions.pricing import discount_label, message_cost
+from winback.functions.records import record
 from winback.functions.times import date_of
 from winback.plans.ranking import cut_below
 from winback.settings import DEFAULTS, Settings
@@ -31,7 +32,8 @@ def offer_performance(sent_offers: DataFrame) -> DataFrame:
     tiers = sent_offers.groupBy(discount_label(F.col("discount_applied")).alias("discount_tier")).agg(
         F.count("*").alias("messages_sent"), F.count_if("converted").alias("conversions")
     )
-    return tiers.withColumn("conversion_rate", rounded_percent(F.col("conversions"), F.col("messages_sent")).cast("double"))
+    rate = rounded_percent(F.col("conversions"), F.col("messages_sent"))
+    return tiers.withColumn("conversion_rate", rate.cast("double"))
 
 
 def channel_costs(sent_offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,12 +41,12 @@ def channel_costs(sent_offers: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     def channel_row(channel: str) -> Column:
         used, unit_cost = F.col("channel") == channel, F.lit(settings.channel_costs[channel])
-        return F.struct(
-            F.lit(channel).alias("channel"),
-            F.count_if(used).alias("messages"),
-            unit_cost.cast("double").alias("unit_cost"),
-            (F.count_if(used) * unit_cost).cast("double").alias("total_cost"),
-            F.count_if(used & F.col("converted")).alias("conversions"),
+        return record(
+            channel=channel,
+            messages=F.count_if(used),
+            unit_cost=unit_cost.cast("double"),
+            total_cost=(F.count_if(used) * unit_cost).cast("double"),
+            conversions=F.count_if(used & F.col("converted")),
         )
 
     channels = sent_offers.agg(F.array(*map(channel_row, CHANNELS)).alias("rows")).select(F.inline("rows"))

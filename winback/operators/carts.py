@@ -39,7 +39,10 @@ def open_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     pairs = (
         events.where(is_event(CART, REMOVE, CHECKOUT, PURCHASE))
         .groupBy(*PAIR)
-        .agg(F.max(F.when(~is_event(CHECKOUT), move)).alias("last"), F.max(of_event(CHECKOUT, "event_ts")).alias("checkout_at"))
+        .agg(
+            F.max(F.when(~is_event(CHECKOUT), move)).alias("last"),
+            F.max(of_event(CHECKOUT, "event_ts")).alias("checkout_at"),
+        )
     )
     added_at, cart_price, no = F.col("last.event_ts"), F.col("last.product_price"), F.lit(False)
     items = pairs.where("last.adds").join(products, "product_id", "left")
@@ -103,22 +106,19 @@ def abandoned_together(events: DataFrame) -> DataFrame:
     pairs = tiled_pairs(prefixes.where(size > 1), ["basket"], size, "product_id", _PRODUCTS_PER_TILE_SIDE)
 
     # The basket that may have been missed is the smaller of the two products' largest; it holds one of them for sure.
-    to_look_up = {
-        "basket": F.least("a.largest", "b.largest"),
-        "product_id": F.when(F.col("a.largest") < F.col("b.largest"), F.col("b.product_id")).otherwise(F.col("a.product_id")),
-    }
+    the_other = F.expr("IF(a.largest < b.largest, b.product_id, a.product_id)")
+    to_look_up = {"basket": F.least("a.largest", "b.largest"), "product_id": the_other}
     candidates = pairs.groupBy("a", "b").count().withColumns(to_look_up)
-    checked = candidates.join(items.withColumn("missed", F.lit(1)), list(to_look_up), "left")
-    together = F.col("count") + F.coalesce("missed", F.lit(0))
-    all_baskets = items.agg(F.count_distinct("basket")).scalar()
-    return checked.where(together >= 2).select(
+    counted = candidates.join(items.withColumn("missed", F.lit(1)), list(to_look_up), "left").select(
         F.col("a.product_id").alias("product_a"),
         F.col("b.product_id").alias("product_b"),
-        together.alias("baskets"),
+        (F.col("count") + F.coalesce("missed", F.lit(0))).alias("baskets"),
         F.col("a.baskets").alias("baskets_a"),
         F.col("b.baskets").alias("baskets_b"),
-        (together.cast("double") * all_baskets / (F.col("a.baskets").cast("double") * F.col("b.baskets"))).alias("lift"),
     )
+    all_baskets = items.agg(F.count_distinct("basket").cast("double")).scalar()
+    lift = F.col("baskets") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return counted.where("baskets >= 2").withColumn("lift", lift)
 
 
 def _basket_items(events: DataFrame) -> DataFrame:

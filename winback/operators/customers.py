@@ -68,6 +68,10 @@ def linked_accounts(users: DataFrame) -> DataFrame:
 
     members = connected_components(links).toDF("user_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = users.select("user_id").join(members, "user_id", "left").withColumn("group_id", F.coalesce("group_id", "user_id"))
+    grouped = (
+        users.select("user_id")
+        .join(members, "user_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "user_id"))
+    )
     sized = skew_safe_join(grouped, sizes, ["group_id"], "left")
     return sized.select("user_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))

@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winback.domain import STAGES
+from winback.domain import PROMPTS, STAGES
 from winback.functions.numbers import money_sum
+from winback.functions.records import record
 from winback.functions.times import moment
 from winback.operators.behaviour import user_activity
 from winback.operators.briefing import standard_cards, with_briefing_prompts, with_reply_cards
@@ -22,14 +23,17 @@ from winback.plans.services import Service, with_answers
 from winback.settings import DEFAULTS, Settings
 
 
-def overview(events: DataFrame, products: DataFrame, sent_offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def overview(
+    events: DataFrame, products: DataFrame, sent_offers: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The row of all figures with the panels that a briefing draws on: funnel, drop-offs, segments and top products."""
     abandoned = top_abandoned_products(events, products).withColumnRenamed("abandon_count", "count")
     others = side_by_side(campaign_totals(sent_offers), _listed(abandoned, "place", "top_abandoned_products"))
     figures = all_figures(shopper_totals(user_activity(events), settings), others, settings)
     steps = funnel_steps()
-    stages = F.transform(steps, lambda step: F.struct(step["stage"].alias("stage"), step["users"].alias("users")))
-    return figures.withColumns({"funnel": stages, "dropoffs": F.transform(F.slice(steps, 1, len(STAGES) - 1), _dropoff)})
+    stages = F.transform(steps, lambda step: record(stage=step["stage"], users=step["users"]))
+    dropoffs = F.transform(F.slice(steps, 1, len(STAGES) - 1), _dropoff)
+    return figures.withColumns({"funnel": stages, "dropoffs": dropoffs})
 
 
 def document(
@@ -47,7 +51,7 @@ def document(
     """
     figures, briefing = overview(events, products, sent_offers, settings), standard_cards()
     if model is not None:
-        answered = with_answers(with_briefing_prompts(figures), replace(model, tasks=1), ["system_prompt", "user_prompt"])
+        answered = with_answers(with_briefing_prompts(figures), replace(model, tasks=1), PROMPTS)
         figures, briefing = with_reply_cards(answered, "answer"), F.coalesce("cards", briefing)
 
     tiers = offer_performance(sent_offers).withColumnsRenamed({"discount_tier": "tier", "messages_sent": "sent"})

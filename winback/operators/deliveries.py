@@ -47,7 +47,9 @@ def retry_queue(log: DataFrame) -> DataFrame:
         skew_safe_join(failures, delivered, same_message, "left")
         .where(is_open)
         .groupBy("channel", "recipient", "body")
-        .agg(F.count("*").alias("failures"), last["logged_at"].alias("last_failed_at"), last["error"].alias("last_error"))
+        .agg(
+            F.count("*").alias("failures"), last["logged_at"].alias("last_failed_at"), last["error"].alias("last_error")
+        )
     )
 
 
@@ -84,5 +86,7 @@ def channel_status(sent_offers: DataFrame, dispatch_log: DataFrame) -> DataFrame
     A channel that was not tried is null.
     """
     attempts = sent_offers.join(log_entries(dispatch_log).select("offer_id", "failed"), "offer_id", "left")
-    got_through = [F.bool_or(F.when(F.col("channel") == name, ~F.col("failed"))).alias(f"{name}_ok") for name in CHANNELS]
+    got_through = [
+        F.bool_or(F.when(F.col("channel") == name, ~F.col("failed"))).alias(f"{name}_ok") for name in CHANNELS
+    ]
     return attempts.groupBy(*PAIR, date_of("sent_at").alias("send_date")).agg(*got_through)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from winback.domain import PAIR, STAGE_COUNTS, STAGE_LABELS, STAGE_USERS, STAGES
 from winback.functions.intent import has_abandoned, user_tier
 from winback.functions.numbers import money_sum, plain_number, rounded_percent
+from winback.functions.records import record
 from winback.functions.text import fill, translated
 from winback.functions.times import seconds_between, week_of
 from winback.operators.behaviour import COUNTS, activity
@@ -49,16 +50,15 @@ def shopper_totals(users: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 def funnel_steps(counted_in: Mapping[str, str] = STAGE_USERS) -> Column:
     """An array with a struct per stage, holding its count and its neighbours', from one column per stage."""
     names = [*counted_in, None]
-    nobody = F.lit(None).cast("bigint")
-    counts = [nobody, *map(F.col, counted_in.values()), nobody]
+    counts = [None, *map(F.col, counted_in.values()), None]
     steps = [
-        F.struct(
-            F.lit(number).alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            counts[number].alias("users"),
-            counts[number - 1].alias("previous_users"),
-            F.lit(names[number]).cast("string").alias("next_stage"),
-            counts[number + 1].alias("next_users"),
+        record(
+            stage_no=number,
+            stage=stage,
+            users=counts[number],
+            previous_users=counts[number - 1],
+            next_stage=names[number],
+            next_users=counts[number + 1],
         )
         for number, stage in enumerate(counted_in, start=1)
     ]
@@ -113,12 +113,12 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
 
     def stage_row(number: int, stage: str) -> Column:
         waited = F.sum(f"{stage}_wait") if stage in waits else F.lit(None)
-        return F.struct(
-            F.lit(number).alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            F.coalesce(F.sum(stage), F.lit(0)).alias("pairs"),
-            F.count_if(F.col(stage) > 0).alias("users"),
-            F.try_divide(waited.cast("double"), F.sum(stage)).alias("mean_seconds"),
+        return record(
+            stage_no=number,
+            stage=stage,
+            pairs=F.coalesce(F.sum(stage), F.lit(0)),
+            users=F.count_if(F.col(stage) > 0),
+            mean_seconds=F.try_divide(waited.cast("double"), F.sum(stage)),
         )
 
     rows = F.array(*(stage_row(number, stage) for number, stage in enumerate(STAGES, start=1)))
@@ -130,7 +130,8 @@ def funnel_by_week_and_category(events: DataFrame) -> DataFrame:
 
     The events are reduced to one row per user, week and category before they are multiplied into the four scopes.
     """
-    cells = activity(events, "user_id", week_of("event_ts").alias("week_start"), F.col("product_category").alias("category"))
+    week, category = week_of("event_ts").alias("week_start"), F.col("product_category").alias("category")
+    cells = activity(events, "user_id", week, category)
     scopes = {"week_category": ["week_start", "category"], "week": ["week_start"], "category": ["category"], "all": []}
     grouped = cells.groupingSets([["user_id", *keys] for keys in scopes.values()], "user_id", "week_start", "category")
     per_user = grouped.agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from winback.domain import PURCHASE
 from winback.functions.events import is_event, revenue
 from winback.functions.numbers import fixed_places, ratio, rounded_percent, rounded_ratio
+from winback.functions.records import record
 from winback.operators.campaigns import CHANNEL_TOTALS
 from winback.plans.joins import side_by_side
 from winback.plans.ranking import ranked
@@ -68,14 +69,16 @@ def shopper_figures(shopper_totals: DataFrame, settings: Settings = DEFAULTS) ->
         "abandonment_rate": rounded_percent(abandoners, F.col("carters")),
     }
     recovery = {name: F.bround(F.col("revenue_at_risk") * share, 2) for name, share in RECOVERY_SHARES.items()}
-    return shopper_totals.withColumns(rates).withColumns({**recovery, "retention_rate": 100 - F.col("abandonment_rate")})
+    retention = {"retention_rate": 100 - F.col("abandonment_rate")}
+    return shopper_totals.withColumns(rates).withColumns(recovery | retention)
 
 
 def all_figures(shopper_totals: DataFrame, campaign_totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row with both totals and every KPI, which the reports below only select from and format."""
     cost = sum(F.col(name) * settings.channel_costs[channel] for channel, name in CHANNEL_TOTALS.items())
-    figures = shopper_figures(side_by_side(shopper_totals, campaign_totals), settings).withColumn("notification_cost", cost)
-    return figures.withColumn("roas", rounded_ratio(F.col("revenue"), F.col("notification_cost")))
+    totals = side_by_side(shopper_totals, campaign_totals).withColumn("notification_cost", cost)
+    roas = rounded_ratio(F.col("revenue"), F.col("notification_cost"))
+    return shopper_figures(totals, settings).withColumn("roas", roas)
 
 
 def dashboard_kpis() -> list[Column]:
@@ -91,7 +94,7 @@ def dashboard_kpis() -> list[Column]:
 def kpi_report(figures: DataFrame) -> DataFrame:
     """Eleven numbered lines of caption and formatted value."""
     lines = [
-        F.struct(F.lit(number).alias("kpi_no"), F.lit(caption).alias("kpi"), fixed_places(F.col(name), places).alias("value"))
+        record(kpi_no=number, kpi=caption, value=fixed_places(F.col(name), places))
         for number, (caption, name, places) in enumerate(REPORT_LINES, start=1)
     ]
     return figures.select(F.inline(F.array(*lines)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winback.domain import CHANNELS, EMAIL, PAIR, WHATSAPP
+from winback.domain import CHANNELS, EMAIL, PAIR, PROMPTS, WHATSAPP
 from winback.functions.text import stripped
 from winback.functions.wording import email_subject, system_prompt, template_message, user_prompt
 from winback.operators.behaviour import with_details
@@ -27,9 +27,7 @@ def template_messages(sent_offers: DataFrame, users: DataFrame, products: DataFr
 def prompts(sent_offers: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """One pair of prompts for all the channels and repeats of an offer, under the lowest of their ids."""
     distinct = sent_offers.groupBy(*PAIR, "message_type", "discount_applied").agg(F.min("offer_id").alias("offer_id"))
-    return _with_prompts(with_details(distinct, users, products, "left")).select(
-        "offer_id", *PAIR, "system_prompt", "user_prompt"
-    )
+    return _with_prompts(with_details(distinct, users, products, "left")).select("offer_id", *PAIR, *PROMPTS)
 
 
 def with_messages(offers: DataFrame, model: Service | None = None) -> DataFrame:
@@ -41,20 +39,19 @@ def with_messages(offers: DataFrame, model: Service | None = None) -> DataFrame:
     if model is None:
         answered = offers.withColumns(dict.fromkeys(["answer", "error"], F.lit(None).cast("string")))
     else:
-        asked = ["system_prompt", "user_prompt"]
-        answered = with_answers(_with_prompts(offers), model, asked).drop(*asked)
+        answered = with_answers(_with_prompts(offers), model, PROMPTS).drop(*PROMPTS)
     return _answer_or_template(answered, "answer").drop("answer", "model_text")
 
 
 def with_recorded_messages(offers: DataFrame, model_replies: DataFrame) -> DataFrame:
-    """Like :func:`with_messages`, from each pair's latest recorded reply, whose ``reply_id`` and ``model_text`` stay."""
+    """Like :func:`with_messages`, from each pair's latest recorded reply, adding ``reply_id`` and ``model_text``."""
     usable = model_replies.where((F.col("kind") == "message") & F.col("reply").isNotNull())
     latest = first_per_key(usable, PAIR, [F.desc("replied_at"), F.desc("reply_id")]).select(*PAIR, "reply_id", "reply")
     return _answer_or_template(offers.join(latest, PAIR, "left"), "reply").drop("reply")
 
 
 def with_envelopes(offers: DataFrame) -> DataFrame:
-    """Add the ``recipient`` and, for email, the ``subject`` to offer rows that have their user's and product's details."""
+    """Add the ``recipient`` and, for email, the ``subject`` to offer rows with user and product details."""
     return offers.withColumns({"recipient": recipient(), "subject": F.when(F.col("channel") == EMAIL, email_subject())})
 
 

@@ -13,6 +13,7 @@ from winback.functions.events import is_event
 from winback.functions.intent import has_bought
 from winback.functions.numbers import round_double
 from winback.functions.pricing import is_affordable, margin_pct, net_price, proposed_discount, purchase_chance_pct
+from winback.functions.records import record
 from winback.functions.times import WEEK, moment
 from winback.operators.behaviour import counts_before, pair_activity, with_details
 from winback.operators.segments import pair_segments
@@ -50,7 +51,7 @@ def open_offers(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def on_every_channel(offers: DataFrame, sent_at: datetime) -> DataFrame:
-    """Rows with the columns of ``sent_offers`` for worded offers, whose ``offer_id`` starts a block of one id per channel."""
+    """Worded offers as one ``sent_offers`` row per channel. Their ``offer_id`` starts a block of as many ids."""
     rows = offers.select("*", F.posexplode(F.lit(list(CHANNELS))).alias("channel_no", "channel"))
     fresh = {
         "offer_id": F.col("offer_id") + F.col("channel_no"),
@@ -88,12 +89,12 @@ def best_offer_per_user(
     unbought = pair_activity(events.where(F.col("event_ts") < moment(run_at))).where(~has_bought())
     resting = sent_offers.where(F.col("sent_at") >= moment(run_at - rest)).select(*PAIR).distinct()
     candidates = pair_segments(with_details(unbought.join(resting, PAIR, "left_anti"), users, products), settings)
-    preference = F.struct(
-        F.array_position(F.lit(list(TIERS)), F.col("intent_tier")).alias("tier_no"),
-        (moment(run_at) - F.col("last_ts")).alias("idle"),
-        "product_id",
-        "intent_tier",
-        F.col("last_ts").alias("last_seen"),
+    preference = record(
+        tier_no=F.array_position(F.lit(list(TIERS)), F.col("intent_tier")),
+        idle=moment(run_at) - F.col("last_ts"),
+        product_id=F.col("product_id"),
+        intent_tier=F.col("intent_tier"),
+        last_seen=F.col("last_ts"),
     )
     chosen = candidates.groupBy("user_id").agg(F.min(preference).alias("best"), F.count("*").alias("candidates"))
     return chosen.select("user_id", "best.product_id", "best.intent_tier", "best.last_seen", "candidates")
@@ -107,26 +108,27 @@ def margin_floor_scenarios(
     The scenarios travel as columns and become rows only after the last shuffle.
     """
     raw = F.col("raw_discount_pct")
+    passes = {floor: is_affordable(raw, floor) for floor in floors}
     given_away = F.col("selling_price") * raw.cast("int")
     per_user = (
         _with_proposal(summary.where(~has_bought()), settings)
         .groupBy("category", "user_id")
         .agg(
             F.count("*").alias("offers"),
-            *(F.count_if(is_affordable(raw, floor)).alias(f"passing_{floor}") for floor in floors),
-            *(F.sum(F.when(is_affordable(raw, floor), given_away).otherwise(0)).alias(f"value_{floor}") for floor in floors),
+            *(F.count_if(passes[floor]).alias(f"passing_{floor}") for floor in floors),
+            *(F.sum(F.when(passes[floor], given_away).otherwise(0)).alias(f"value_{floor}") for floor in floors),
         )
     )
 
     def scenario(floor: int) -> Column:
         passing = F.col(f"passing_{floor}")
-        return F.struct(
-            F.lit(floor).alias("margin_floor"),
-            "category",
-            F.sum(passing).alias("discount_offers"),
-            (F.sum("offers") - F.sum(passing)).alias("nudge_offers"),
-            F.count_if(passing > 0).alias("discounted_users"),
-            (F.sum(f"value_{floor}").cast("double") / 100).alias("discount_value"),
+        return record(
+            margin_floor=floor,
+            category=F.col("category"),
+            discount_offers=F.sum(passing),
+            nudge_offers=F.sum("offers") - F.sum(passing),
+            discounted_users=F.count_if(passing > 0),
+            discount_value=F.sum(f"value_{floor}").cast("double") / 100,
         )
 
     return per_user.groupBy("category").agg(F.array(*map(scenario, floors)).alias("rows")).select(F.inline("rows"))

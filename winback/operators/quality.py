@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from winback.domain import CHANNELS, DISCOUNT, EVENT_TYPES, NUDGE, PAIR
 from winback.functions.events import is_event
+from winback.functions.records import record
 from winback.plans.joins import stacked, with_presence
 from winback.plans.skew import HotKeys
 from winback.sources.schemas import EVENT_FIELDS, Table
@@ -52,10 +53,10 @@ def key_breaches(rows: DataFrame, table: Table) -> DataFrame:
 def _findings(groups: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """A row per rule, from groups of alike rows with their number of ``rows`` and ``first_id``."""
     found = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.coalesce(F.sum(F.when(broken, F.col("rows"))), F.lit(0)).alias("violations"),
-            F.min(F.when(broken, F.col("first_id"))).alias("first_id"),
+        record(
+            rule=rule,
+            violations=F.coalesce(F.sum(F.when(broken, F.col("rows"))), F.lit(0)),
+            first_id=F.min(F.when(broken, F.col("first_id"))),
         )
         for rule, broken in rules.items()
     ]

@@ -51,8 +51,11 @@ def tier_history(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     in_time = Window.partitionBy(*PAIR).orderBy("event_ts")
     so_far = {name: F.count_if(is_event(stage)).over(in_time) for stage, name in STAGE_COUNTS.items()}
-    tiers = pair_segments(deciding.withColumns(so_far), settings).withColumn("before", F.lag("intent_tier").over(in_time))
-    changes = tiers.where(~F.col("intent_tier").eqNullSafe(F.col("before")))
+    changes = (
+        pair_segments(deciding.withColumns(so_far), settings)
+        .withColumn("before", F.lag("intent_tier").over(in_time))
+        .where("intent_tier IS DISTINCT FROM before")
+    )
     return changes.select(
         *PAIR, F.col("event_ts").alias("valid_from"), F.lead("event_ts").over(in_time).alias("valid_to"), "intent_tier"
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.domain import CART, PAIR, PURCHASE, STAGES
 from winback.functions.events import is_event
+from winback.functions.records import record
 from winback.functions.times import date_of, seconds_between, week_of
 from winback.plans.execution import materialized
 from winback.plans.tiles import tiled_pairs
@@ -25,20 +26,24 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def daily_reach_sketches(events: DataFrame) -> DataFrame:
     """Per day and funnel stage, the exact number of events and a HyperLogLog sketch of their users."""
-    stages = events.where(is_event(*STAGES)).groupBy(date_of("event_ts").alias("day"), F.col("event_type").alias("stage"))
     # The sketch would ignore an id that is empty text, but not its hash.
     users = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_SIZE_LOG2)
-    return stages.agg(F.count("*").alias("event_count"), users.alias("users"))
+    return (
+        events.where(is_event(*STAGES))
+        .groupBy(date_of("event_ts").alias("day"), F.col("event_type").alias("stage"))
+        .agg(F.count("*").alias("event_count"), users.alias("users"))
+    )
 
 
 def reach_by_period(daily_sketches: DataFrame) -> DataFrame:
     """Events and estimated distinct users per stage for every day, week and month, from daily sketches alone."""
     periods = {"day": F.col("day"), "week": week_of("day"), "month": F.trunc("day", "month")}
-    rows = F.array(*(F.struct(F.lit(kind).alias("period_kind"), start.alias("period_start")) for kind, start in periods.items()))
+    rows = F.array(*(record(period_kind=kind, period_start=start) for kind, start in periods.items()))
+    users = F.hll_sketch_estimate(F.hll_union_agg("users"))
     return (
         daily_sketches.select("*", F.inline(rows))
         .groupBy("period_kind", "period_start", "stage")
-        .agg(F.sum("event_count").alias("event_count"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"))
+        .agg(F.sum("event_count").alias("event_count"), users.alias("approx_users"))
     )
 
 
@@ -62,11 +67,12 @@ def heavy_hitters(events: DataFrame, share: float = 0.005) -> DataFrame:
     reported_from = share - tolerance
     most_reported, tracked = math.ceil(1 / (reported_from - tolerance)), math.ceil(4 / tolerance)
 
-    def leaders(kind: str):
+    def leaders(kind: str) -> Column:
         top = F.call_function("approx_top_k", F.col(f"{kind}_id"), F.lit(most_reported), F.lit(tracked))
-        return F.struct(F.lit(kind).alias("key_kind"), top.alias("top"))
+        return record(key_kind=kind, top=top)
 
-    sketched = events.agg(F.array(leaders("user"), leaders("product")).alias("kinds"), F.count("*").alias("total_events"))
+    kinds = F.array(leaders("user"), leaders("product"))
+    sketched = events.agg(kinds.alias("kinds"), F.count("*").alias("total_events"))
     keys = sketched.select(F.inline("kinds"), "total_events").select(
         "key_kind", F.inline("top").alias("key_id", "approx_events"), "total_events"
     )
@@ -79,7 +85,8 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     Users are reduced to one theta sketch per category first. Only sketches are paired, one pair per result row.
     """
     carts = events.where(is_event(CART)).groupBy(F.col("product_category").alias("category"))
-    audiences = materialized(carts.agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_SIZE_LOG2).alias("users")), "audiences")
+    users = F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_SIZE_LOG2)
+    audiences = materialized(carts.agg(users.alias("users")), "audiences")
     either = F.theta_sketch_estimate(F.theta_union("a.users", "b.users", SKETCH_SIZE_LOG2))
     both = F.theta_sketch_estimate(F.theta_intersection("a.users", "b.users"))
     return tiled_pairs(audiences, [], F.lit(audiences.count()), "category", _SKETCHES_PER_TILE_SIDE).select(

@@ -48,15 +48,21 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     cells = (
         user_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
-        .agg(F.count("*").alias("active_users"), F.count_if(has_bought()).alias("buyers"), money_sum("revenue").alias("revenue"))
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(has_bought()).alias("buyers"),
+            money_sum("revenue").alias("revenue"),
+        )
     )
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))
-    sized = cells.select("cohort_week", "week_no", cohort_users.alias("cohort_users"), "active_users", "buyers", "revenue")
+    sized = cells.select(
+        "cohort_week", "week_no", cohort_users.alias("cohort_users"), "active_users", "buyers", "revenue"
+    )
     return sized.withColumn("retention", F.col("active_users") / F.col("cohort_users"))
 
 
 def checkout_anomalies(events: DataFrame, usual_days: int = 14, alarm_below: float = -3.0) -> DataFrame:
-    """Each day's share of checkouts that were paid, as a z-score against the days before, with an alarm if it is low."""
+    """Each day's share of paid checkouts, as a z-score against the days before, with an alarm if it is low."""
     started, checkouts, usual = F.min(of_event(CHECKOUT, "event_ts")), F.col("checkouts"), F.col("usual_rate")
     sessions = (
         events.where(is_event(CHECKOUT, PURCHASE))

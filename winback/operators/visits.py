@@ -1,25 +1,18 @@
-"""Visits, and where the click paths within sessions lead."""
+"""Visits: stretches of a user's activity without a long silence."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from winback.domain import CART, EVENT_TYPES, PURCHASE, SESSION, VIEW
-from winback.functions.events import any_event, is_event, revenue
+from winback.domain import CART, PURCHASE
+from winback.functions.events import any_event, revenue
 from winback.functions.numbers import money_sum
 from winback.functions.times import slot
-from winback.plans.execution import materialized
-from winback.plans.graphs import propagate, with_node_ids
 from winback.plans.joins import stacked
 from winback.plans.skew import HotKeys
-from winback.plans.timeline import with_next
-
-# Extra graph nodes: one that is always worth 1, and the rank that is about to be spread evenly.
-_CONSTANT = -1
-_POOL = -2
 
 
 def visits(events: DataFrame, silence: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -56,71 +49,9 @@ def visits(events: DataFrame, silence: timedelta = timedelta(minutes=30)) -> Dat
     return stacked(map(summed_up, parts)).drop("visit")
 
 
-def purchase_probabilities(events: DataFrame, steps: int = 10) -> DataFrame:
-    """The chance that a session at a product and event type reaches a purchase within ``steps`` more events.
-
-    Sessions are read as a Markov chain, with the observed moves between states as its transition probabilities.
-    All purchases are one absorbing state, from which worth flows back against the direction of the moves.
-    """
-    kind = F.col("event_type")
-    # No event type contains a space, so a state can be a single text.
-    state = F.when(kind == PURCHASE, kind).otherwise(F.concat_ws(" ", kind, "product_id"))
-    paths = with_next(events.where(is_event(*EVENT_TYPES)), SESSION, state, HotKeys.among(SESSION, events))
-    moves = materialized(paths.where(F.col("this") != PURCHASE).groupBy("this", "next").count(), "moves")
-    states = with_node_ids(moves.groupBy("this").agg(F.sum("count").alias("moves")))
-
-    bought = _row(events.sparkSession, next=PURCHASE, source=_CONSTANT)
-    arrivals = states.select("this", "node").toDF("next", "source").union(bought)
-    share = F.col("count") / F.col("moves")
-    edges = moves.join(arrivals, "next").join(states, "this").select("source", F.col("node").alias("target"), share.alias("weight"))
-    worth = propagate(edges.union(_row(events.sparkSession, source=_CONSTANT, target=_CONSTANT, weight=1.0)), [_CONSTANT], steps)
-
-    parts = F.split("this", " ", 2)
-    return states.join(worth, "node", "left").select(
-        parts[1].alias("product_id"),
-        parts[0].alias("event_type"),
-        "moves",
-        F.coalesce("value", F.lit(0.0)).alias("purchase_probability"),
-    )
-
-
-def browse_ranks(events: DataFrame, products: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank of every product over the moves from one viewed product to the next. Ranks sum to 1.
-
-    The rank that is spread evenly (the undamped share, and that of products which lead nowhere) goes through a
-    *pool* node. The pool receives it in the same iteration as those products do, so that no iteration has to stop
-    for a global sum. One extra iteration, from a full pool, hands out the starting ranks.
-    """
-    catalogue, spark = products.select("product_id"), events.sparkSession
-    views = events.where(is_event(VIEW)).join(catalogue, "product_id", "left_semi")
-    paths = with_next(views, SESSION, F.col("product_id"), HotKeys.among(SESSION, events))
-    moves = materialized(paths.where(F.col("this") != F.col("next")).groupBy("this", "next").count(), "moves")
-    departures = moves.groupBy("this").agg(F.sum("count").alias("departures"))
-    nodes = with_node_ids(catalogue.toDF("this").join(departures, "this", "left"))
-
-    targets = nodes.select(F.col("this").alias("next"), F.col("node").alias("target"), F.isnull("departures").alias("dead_end"))
-    followed = moves.join(nodes, "this").join(targets, "next")
-    followed = followed.withColumns({"source": F.col("node"), "weight": damping * F.col("count") / F.col("departures")})
-    spread = targets.withColumns({"source": F.lit(_POOL), "weight": F.lit(1 / max(nodes.count(), 1))})
-    also_to_pool = F.stack(F.lit(2), "target", "weight", F.lit(_POOL).cast("bigint"), F.when(F.col("dead_end"), damping * F.col("weight")))
-    edges = stacked(
-        [
-            stacked([followed, spread]).select("source", also_to_pool.alias("target", "weight")).dropna(),
-            _row(spark, source=_CONSTANT, target=_CONSTANT, weight=1.0),
-            _row(spark, source=_CONSTANT, target=_POOL, weight=1 - damping),
-        ]
-    )
-    ranks = propagate(edges, [_CONSTANT, _POOL], iterations + 1)
-    return nodes.join(ranks, "node").select(F.col("this").alias("product_id"), F.col("value").alias("browse_rank"))
-
-
 def _with_visit_numbers(spans: DataFrame, silence: timedelta) -> DataFrame:
     """Number the visits of stretches of time that have no long silence within them."""
     in_order = Window.partitionBy("user_id").orderBy("started_at")
     quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("resumes", F.col("started_at") > quiet_since + F.lit(silence))
     return marked.withColumn("visit", F.count_if("resumes").over(in_order))
-
-
-def _row(spark: SparkSession, **values: object) -> DataFrame:
-    return spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])

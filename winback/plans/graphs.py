@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winback.functions.records import constant_rows, record
 from winback.plans.execution import materialized
 from winback.plans.joins import skew_safe_join
 
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain in a logarithmic number of passes and never add links.
     """
     node, other = F.col("node"), F.col("other")
-    downward = links.where(node != other).select(F.greatest(node, other).alias("high"), F.least(node, other).alias("low"))
+    downward = links.where(node != other).select(F.greatest(node, other), F.least(node, other)).toDF("high", "low")
     edges = materialized(downward, "links")
     while not _is_star_forest(edges):
         edges = materialized(_small_star(_large_star(edges)), "links")
@@ -65,9 +66,7 @@ def propagate(edges: DataFrame, origins: Sequence[int], iterations: int) -> Data
     """
     edges = materialized(edges, "edges")
     join_edges = F.broadcast(edges).join if edges.count() <= _MOST_BROADCAST_EDGES else partial(skew_safe_join, edges)
-    values = edges.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(origins)).cast("array<bigint>")).alias("source"), F.lit(1.0).alias("value")
-    )
+    values = constant_rows(edges.sparkSession, *(record(source=origin, value=1.0) for origin in origins))
     flow = F.sum(F.col("weight") * F.col("value")).alias("value")
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_CUT == 0:

@@ -23,7 +23,8 @@ def ranked(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFra
     numbered = materialized(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(local), "ranks")
     parts = numbered.groupBy("part_no").agg(F.count("*").alias("rows"), F.max(name).alias("last"))
     shifts = parts.select("part_no", (F.sum("rows").over(Window.orderBy("part_no")) - F.col("last")).alias("shift"))
-    return numbered.join(F.broadcast(shifts), "part_no").select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
+    shifted = numbered.join(F.broadcast(shifts), "part_no")
+    return shifted.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
 
 
 def with_new_ids(rows: DataFrame, identity: Sequence[str], stored: DataFrame, name: str, block: int = 1) -> DataFrame:

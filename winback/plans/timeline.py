@@ -20,7 +20,9 @@ from winback.plans.skew import SLICE, HotKeys
 Merge = Callable[[Column | str], Column]
 
 
-def preceding(part: DataFrame, keys: Sequence[str], order: Sequence[Column | str], merges: Mapping[str, Merge]) -> DataFrame:
+def preceding(
+    part: DataFrame, keys: Sequence[str], order: Sequence[Column | str], merges: Mapping[str, Merge]
+) -> DataFrame:
     """Replace each column of ``merges`` by its aggregate over the key's earlier rows; null for the first row.
 
     ``part`` comes from :meth:`HotKeys.parts`. If it is sliced, each slice is opened by a row that carries the total
@@ -31,7 +33,8 @@ def preceding(part: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     totals = part.groupBy(*keys, SLICE).agg(*(merge(name).alias(name) for name, merge in merges.items()))
     openings = _over_earlier(totals, keys, [SLICE], merges).withColumn("opens", F.lit(True))
     is_own_row = F.col("opens").isNull()
-    return _over_earlier(stacked([part, openings]), [*keys, SLICE], [is_own_row, *order], merges).where(is_own_row).drop("opens")
+    merged = _over_earlier(stacked([part, openings]), [*keys, SLICE], [is_own_row, *order], merges)
+    return merged.where(is_own_row).drop("opens")
 
 
 def as_of(
@@ -47,6 +50,7 @@ def as_of(
 
     A measure is an aggregate and the event expression it applies to; it is null without such events. Questions
     and events are sorted into one timeline rather than paired, so the work is linear however many of both a key has.
+    ``hot`` may have been found on some of the key columns only, and on the tables that the two inputs come from.
     """
     values = [value.alias(name) for name, (_, value) in measures.items()]
     happened = events.select(*keys, F.col("event_ts").alias(asked_at), F.col("event_id").alias("tiebreak"), *values)
@@ -54,7 +58,9 @@ def as_of(
     order = [F.desc(asked_at) if looking_ahead else asked_at, F.col("asked").isNull()]
     merges = {name: merge for name, (merge, _) in measures.items()}
     parts = hot.parts(stacked([asked, happened]), [*keys, *order, "tiebreak"])
-    return stacked(preceding(part, keys, order, merges).where("asked").select(*questions.columns, *measures) for part in parts)
+    return stacked(
+        preceding(part, keys, order, merges).where("asked").select(*questions.columns, *measures) for part in parts
+    )
 
 
 def with_next(events: DataFrame, keys: Sequence[str], value: Column, hot: HotKeys) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winback.operators import carts, visits
+from winback.operators import carts, click_paths, visits
 from winback.queries.common import REVENUE_SQL
 from winback.sources.tables import TableFolder
 
@@ -60,7 +60,10 @@ SELECT *, (
     SELECT min(event_ts) FROM user_events e
     WHERE e.user_id = c.user_id AND e.product_id = c.product_id AND event_type = 'purchase' AND event_ts >= carted_at
 ) AS bought_at
-FROM (SELECT user_id, product_id, min(event_ts) AS carted_at FROM user_events WHERE event_type = 'add_to_cart' GROUP BY ALL) c
+FROM (
+    SELECT user_id, product_id, min(event_ts) AS carted_at
+    FROM user_events WHERE event_type = 'add_to_cart' GROUP BY ALL
+) c
 """
 
 
@@ -71,7 +74,8 @@ def cart_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CART_RECOVERY_CURVE_SQL = f"""
 WITH ended AS (
-    SELECT bought_at, epoch_us(coalesce(bought_at, (SELECT max(event_ts) FROM user_events))) - epoch_us(carted_at) AS took
+    SELECT bought_at,
+        epoch_us(coalesce(bought_at, (SELECT max(event_ts) FROM user_events))) - epoch_us(carted_at) AS took
     FROM ({CART_WAITS_SQL})
 ), days AS (
     SELECT (took // 86400000000)::INT AS day_no, count(bought_at) AS bought, count(*) - bought AS censored
@@ -114,8 +118,9 @@ WITH left_behind AS (
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS held FROM left_behind
 )
-SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets, a.held AS baskets_a,
-    b.held AS baskets_b, count(*) * (SELECT count(DISTINCT (user_id, session_id)) FROM items) / (a.held * b.held) AS lift
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets,
+    a.held AS baskets_a, b.held AS baskets_b,
+    count(*) * (SELECT count(DISTINCT (user_id, session_id)) FROM items) / (a.held * b.held) AS lift
 FROM items a JOIN items b ON a.user_id = b.user_id AND a.session_id = b.session_id AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.held, b.held
 HAVING count(*) >= 2
@@ -143,7 +148,7 @@ FROM numbered GROUP BY user_id, visit
 
 def markov_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """From observed click paths, the chance that a session at a product and stage buys within ten steps."""
-    return visits.purchase_probabilities(TableFolder(spark, data_dir).events)
+    return click_paths.purchase_probabilities(TableFolder(spark, data_dir).events)
 
 
 MARKOV_PURCHASE_PROBABILITY_SQL = """
@@ -169,7 +174,7 @@ SELECT * EXCLUDE (step) FROM worth WHERE step = 10
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by where browsing leads, to choose the popular picks that nudges promote."""
     shop = TableFolder(spark, data_dir)
-    return visits.browse_ranks(shop.events, shop.products)
+    return click_paths.browse_ranks(shop.events, shop.products)
 
 
 PRODUCT_BROWSE_RANK_SQL = """
@@ -187,7 +192,8 @@ WITH RECURSIVE moves AS (
         SELECT coalesce(sum(browse_rank), 0) FROM ranks ANTI JOIN edges ON source = product_id
     )) / (SELECT count(*) FROM products)
     FROM ranks LEFT JOIN (
-        SELECT target, sum(weight * browse_rank) AS received FROM edges JOIN ranks ON source = product_id GROUP BY target
+        SELECT target, sum(weight * browse_rank) AS received
+        FROM edges JOIN ranks ON source = product_id GROUP BY target
     ) ON target = product_id
     WHERE step < 20
 )

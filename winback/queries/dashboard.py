@@ -33,7 +33,8 @@ WITH shoppers AS (
 ), campaigns AS (
     SELECT count(*) AS total_offers_sent, count(*) FILTER (converted) AS total_conversions,
         count(*) FILTER (channel = 'email') AS emails_sent, count(*) FILTER (channel = 'sms') AS sms_sent,
-        count(*) FILTER (channel = 'whatsapp') AS whatsapp_sent, emails_sent + 10 * sms_sent + 20 * whatsapp_sent AS cost
+        count(*) FILTER (channel = 'whatsapp') AS whatsapp_sent,
+        emails_sent + 10 * sms_sent + 20 * whatsapp_sent AS cost
     FROM sent_offers
 ), rates AS (
     SELECT *, (revenue * 100)::BIGINT AS earned, earned - 5000000 AS gap,

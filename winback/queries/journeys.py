@@ -32,8 +32,9 @@ WITH counted AS (
                 count(DISTINCT customer_id) FILTER (purchase_completed = 1)]) AS customers
     FROM customer_journeys
 )
-SELECT a.*, CASE WHEN a.stage_no < 4 THEN {half_even_sql("10000 * (a.customers - b.customers)", "a.customers")} / 100 END
-    AS dropoff_to_next_pct
+SELECT a.*,
+    CASE WHEN a.stage_no < 4 THEN {half_even_sql("10000 * (a.customers - b.customers)", "a.customers")} / 100 END
+        AS dropoff_to_next_pct
 FROM counted a LEFT JOIN counted b ON b.stage_no = a.stage_no + 1
 """
 

@@ -70,7 +70,8 @@ SELECT 'product_feed', row_id, coalesce(fault, if(
 )) FROM p
 UNION ALL
 SELECT 'event_feed', row_id, coalesce(fault, if(
-    user_id IN (SELECT user_id FROM u WHERE fault IS NULL) AND product_id IN (SELECT product_id FROM p WHERE fault IS NULL),
+    user_id IN (SELECT user_id FROM u WHERE fault IS NULL)
+        AND product_id IN (SELECT product_id FROM p WHERE fault IS NULL),
     'loaded', 'orphan'
 )) FROM e
 """
@@ -175,7 +176,8 @@ SELECT 'offer_unknown_user', count(*), min(offer_id) FROM sent_offers ANTI JOIN
 UNION ALL
 SELECT 'offer_unknown_product', count(*), min(offer_id) FROM sent_offers ANTI JOIN products USING (product_id)
 UNION ALL
-SELECT 'offer_unknown_channel', count(*), min(offer_id) FROM sent_offers WHERE channel NOT IN ('email', 'sms', 'whatsapp')
+SELECT 'offer_unknown_channel', count(*), min(offer_id) FROM sent_offers
+WHERE channel NOT IN ('email', 'sms', 'whatsapp')
 UNION ALL
 SELECT 'offer_type_mismatch', count(*), min(offer_id) FROM sent_offers
 WHERE NOT (message_type = 'discount' AND discount_applied > 0 OR message_type = 'nudge' AND discount_applied = 0)

@@ -167,7 +167,8 @@ DELIVERY_RECONCILIATION_SQL = f"""
 WITH kept AS (
     SELECT sent_at::DATE AS send_date, channel, if(channel = 'email', email, phone) AS recipient, count(*) AS offers
     FROM sent_offers JOIN users USING (user_id)
-    WHERE channel IN ('email', 'sms', 'whatsapp') AND sent_at::DATE >= (SELECT min(logged_at)::DATE FROM notification_log)
+    WHERE channel IN ('email', 'sms', 'whatsapp')
+        AND sent_at::DATE >= (SELECT min(logged_at)::DATE FROM notification_log)
     GROUP BY ALL
 ), logged AS (
     SELECT logged_at::DATE AS send_date, lower(channel) AS channel, recipient,

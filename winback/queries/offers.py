@@ -77,7 +77,8 @@ WITH pairs AS (
     FROM user_events SEMI JOIN users USING (user_id) SEMI JOIN products USING (product_id)
     WHERE event_ts < TIMESTAMP '2025-04-01 09:00:00' GROUP BY ALL
 )
-SELECT user_id, product_id, {PAIR_TIER_SQL} AS intent_tier, last_seen, count(*) OVER (PARTITION BY user_id) AS candidates
+SELECT user_id, product_id, {PAIR_TIER_SQL} AS intent_tier, last_seen,
+    count(*) OVER (PARTITION BY user_id) AS candidates
 FROM pairs ANTI JOIN (FROM sent_offers WHERE sent_at >= TIMESTAMP '2025-03-25 09:00:00') USING (user_id, product_id)
 WHERE purchase_count = 0
 QUALIFY row_number() OVER (

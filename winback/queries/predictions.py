@@ -15,7 +15,9 @@ from winback.sources.schemas import CUSTOMER_JOURNEYS
 from winback.sources.tables import TableFolder
 
 
-def purchase_propensity_model(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 3, 25)) -> DataFrame:
+def purchase_propensity_model(
+    spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 3, 25)
+) -> DataFrame:
     """The learned chance that each pair open at the cut-off is bought within a week, and whether it was."""
     shop = TableFolder(spark, data_dir)
     return propensity.purchase_propensity(shop.events, shop.products, cut_off)

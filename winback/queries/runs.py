@@ -46,7 +46,8 @@ WITH runs AS (
         AS run_at
 ), pairs AS (
     SELECT run_at, user_id, product_id, NOT bool_or(event_type = 'purchase') AS is_open
-    FROM user_events SEMI JOIN users USING (user_id) SEMI JOIN products USING (product_id) JOIN runs ON event_ts < run_at
+    FROM user_events SEMI JOIN users USING (user_id) SEMI JOIN products USING (product_id)
+    JOIN runs ON event_ts < run_at
     GROUP BY ALL
 ), counted AS (
     SELECT run_at, count(user_id) AS segmented_pairs, count(*) FILTER (is_open) AS offers,
@@ -129,14 +130,16 @@ def full_cycle_run(
 
 FULL_CYCLE_RUN_SQL = f"""
 WITH confirmed AS (
-    SELECT user_id, purchase_price FROM ({CONVERSION_WRITEBACK_SQL}) JOIN sent_offers USING (offer_id) WHERE newly_converted
+    SELECT user_id, purchase_price
+    FROM ({CONVERSION_WRITEBACK_SQL}) JOIN sent_offers USING (offer_id) WHERE newly_converted
 ), stored_events AS (
     SELECT 1 AS since, user_id, event_type, product_price FROM user_events
     UNION ALL
     SELECT 3, user_id, 'purchase', purchase_price FROM confirmed WHERE purchase_price IS NOT NULL
 )
 SELECT step_no, step_name, count(since) AS event_rows,
-    (SELECT count(*) FROM sent_offers) + if(step_no >= 2, (SELECT 3 * count(*) FROM ({OPEN_OFFERS_SQL})), 0) AS offer_rows,
+    (SELECT count(*) FROM sent_offers) + if(step_no >= 2, (SELECT 3 * count(*) FROM ({OPEN_OFFERS_SQL})), 0)
+        AS offer_rows,
     (SELECT count(*) FROM sent_offers WHERE converted) + if(step_no >= 3, (SELECT count(*) FROM confirmed), 0)
         AS converted_offers,
     {REVENUE_SQL}, count(DISTINCT user_id) FILTER (event_type = 'purchase') AS purchasers

@@ -20,7 +20,9 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_ingest.read(store)
 
 
-INGESTED_EVENTS_SQL = f"SELECT *, product_id IN (SELECT product_id FROM products) AS known_product FROM ({VALID_EVENTS_SQL})"
+INGESTED_EVENTS_SQL = (
+    f"SELECT *, product_id IN (SELECT product_id FROM products) AS known_product FROM ({VALID_EVENTS_SQL})"
+)
 
 
 def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

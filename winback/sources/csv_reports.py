@@ -54,4 +54,5 @@ class ReportFolder:
 
     def header(self, report: Table) -> DataFrame:
         """One row with the ``header`` line that the report's files start with."""
-        return self.spark.read.text(self.location(report)).where("_metadata.file_block_start = 0").limit(1).toDF("header")
+        lines = self.spark.read.text(self.location(report))
+        return lines.where("_metadata.file_block_start = 0").limit(1).toDF("header")

@@ -59,7 +59,8 @@ class Database(Shop):
         key = table.fields[0]
         cuts = self._serial_cuts(table) if key.type == "bigint" else self._uuid_cuts()
         ranges = key_ranges(key.name, cuts)
-        return restored(self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=self.properties), table)
+        rows = self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=self.properties)
+        return restored(rows, table)
 
     def _serial_cuts(self, table: Table) -> list[int]:
         (key,) = table.key

@@ -26,7 +26,7 @@ from winback.sources.tables import Shop, TableFolder
 
 @dataclass(frozen=True)
 class Staged:
-    """Folders (relative to the store) that are ready to become part of a table, and the schema they were written with."""
+    """Folders (relative to the store) that are ready to join a table, and the schema they were written with."""
 
     table: Table
     folders: Sequence[str] = ()

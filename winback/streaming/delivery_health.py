@@ -29,14 +29,18 @@ DELIVERY_HEALTH = Table.of(
 )
 
 
-def start(log: DataFrame, store: Store, lateness: timedelta | None = None, every: timedelta | None = None) -> StreamingQuery:
+def start(
+    log: DataFrame, store: Store, lateness: timedelta | None = None, every: timedelta | None = None
+) -> StreamingQuery:
     """Count attempts and failures per channel in sliding windows, with an alarm where most of many attempts fail.
 
     A repeated log row counts once.
     """
     attempts, failures = F.col("attempts"), F.col("failures")
     entries = with_instant(log_entries(log), "logged_at", lateness)
-    distinct = entries.select("instant", "channel", "failed", "recipient", digest("message").alias("message")).dropDuplicates()
+    distinct = entries.select(
+        "instant", "channel", "failed", "recipient", digest("message").alias("message")
+    ).dropDuplicates()
     counts = distinct.groupBy(windows(WINDOW_LENGTH, WINDOW_STEP), "channel").agg(
         F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
     )

@@ -30,7 +30,9 @@ def start(deliveries: DataFrame, shop: Shop, store: Store, every: timedelta | No
 
     def stage_batch(batch: DataFrame) -> Changes:
         rows = batch.distinct()
-        earlier = [store.read(table).select("row_id") for table in (INGESTED_EVENTS, REJECTED_ROWS) if store.folders(table)]
+        earlier = [
+            store.read(table).select("row_id") for table in (INGESTED_EVENTS, REJECTED_ROWS) if store.folders(table)
+        ]
         if earlier:
             rows = rows.join(stacked(earlier).where(within("row_id", spans_of(batch, "row_id"))), "row_id", "left_anti")
         ready = feeds.ready_to_store(feeds.screened(rows, EVENT_FIELDS), EVENT_FEED, EVENT_FIELDS)

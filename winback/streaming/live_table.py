@@ -19,7 +19,9 @@ class LiveTable:
 
     def __init__(self, store: Store, table: Table, fold_after: int = 16) -> None:
         self._store, self._table, self._fold_after = store, table, fold_after
-        self._log = Table(table.name, (*table.fields, Field("revision", "bigint"), Field("present", "boolean")), table.key)
+        self._log = Table(
+            table.name, (*table.fields, Field("revision", "bigint"), Field("present", "boolean")), table.key
+        )
 
     def read(self) -> DataFrame:
         return self._current().select(*self._table.columns)

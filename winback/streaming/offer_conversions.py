@@ -52,7 +52,9 @@ def start(
             matches.append(_matches(store.read(SEEN_OFFERS).where(within("sent_at", before)), new_purchases, window))
         if store.folders(SEEN_PURCHASES):
             after = [(first, last + window) for first, last in spans_of(new_offers, "sent_at")]
-            matches.append(_matches(new_offers, store.read(SEEN_PURCHASES).where(within("purchased_at", after)), window))
+            matches.append(
+                _matches(new_offers, store.read(SEEN_PURCHASES).where(within("purchased_at", after)), window)
+            )
         return Changes(append=[*sides, store.stage(MATCHES, stacked(matches))])
 
     return start_stream(arrivals, store, stage_batch, every=every, growing=[SEEN_OFFERS, SEEN_PURCHASES, MATCHES])
