@@ -55,7 +55,10 @@ def test_a_shops_daily_routine(spark, winback, folders, tmp_path, monkeypatch):
 def test_housekeeping_commands(winback, folders, tmp_path):
     store = ("--store", tmp_path / "store")
     assert "setup" in winback("cycle", *store, "--source", folders["sample"], "--reports", tmp_path, "--steps", "setup")
-    assert "event_repeated" in winback("audit", *store)
+    findings = winback("audit", *store)
+    assert "event_repeated" in findings
+    from_query = winback("query", "loading.constraint_violations", "--source", tmp_path / "store")
+    assert sorted(from_query.splitlines()) == sorted(findings.splitlines())
     assert "count" in winback("summarise", "pair-activity", *store)
     assert "2025-03-31" in winback("archive", *store, "--archive", tmp_path / "archive", "--first-day", "2025-03-30")
     (tmp_path / "sheet.csv").write_text("too,few\n")

@@ -170,9 +170,9 @@ def test_journey_lines_parse_as_with_pythons_csv_reader(spark, make_shop, sample
         return line.getvalue().removesuffix("\r\n")
 
     # Cells that are damaged on purpose, tried in a text, date, integer and amount column and at both ends.
-    cells = [*NAMES, '"', '""', "#", "\\", 'a\\"', " 3", "3.0", "-0", "2025-02-30", "1,204.50", "x" * 100_000]
+    cells = [*NAMES, '"', '""', "#", "\\", 'a\\"', " 3", "3.0", "-0", "2025-02-30", "1,204.50", 'x"' * 50_000]
     lines = [with_cell(position, cell) for position in (0, 1, 7, 8, 13, 19) for cell in cells]
-    lines += [JOURNEY + ",", JOURNEY.rpartition(",")[0], "," * 19, " ", JOURNEY.replace("Made Up", '""')]
+    lines += [JOURNEY + ",", JOURNEY.rpartition(",")[0], "," * 19, "," * 50_000, " ", JOURNEY.replace("Made Up", '""')]
     lines += [text for (text,) in sql_rows(sample_data / "sf0.01", "SELECT line_text FROM journey_lines")]
     shop = make_shop(
         journey_lines=[

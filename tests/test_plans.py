@@ -163,7 +163,7 @@ def test_a_giant_basket_is_not_expanded_into_pairs(make_shop):
     ]
 
 
-def test_components_of_long_chains_and_a_large_star(spark):
+def test_components_of_long_chains_and_a_large_star(spark, hot_route):
     shuffled = Random(2).sample(range(2000), 2000)
     chains = [*zip(shuffled, shuffled[1:]), *((node, node + 1) for node in range(3000, 3300))]
     star = [(node, 9999) for node in range(5000, 9999)]

@@ -108,6 +108,17 @@ def test_a_stopped_run_ends_the_same_when_restarted(spark, shop):
         assert tables(store) == tables(undisturbed)
 
 
+def test_incremental_runs_decide_as_full_runs_do(shop):
+    def two_days(incremental):
+        store = Store.working_copy(shop)
+        run_retention(store, RUN_AT, incremental=incremental)
+        conversions.write_back(store, shop.read(OFFER_CONVERSIONS))
+        return rows_of(run_retention(store, RUN_AT + timedelta(days=1), incremental=incremental))
+
+    second_day = two_days(incremental=True)
+    assert second_day == two_days(incremental=False) and {row[1] for row in second_day} == {"bob"}
+
+
 def test_a_failed_run_is_logged(shop):
     store = Store.working_copy(shop)
     with stopping_at_publish():

@@ -73,6 +73,7 @@ OPTIONS = {
     "--model": {"type": _service, "metavar": "MODULE:NAME", "help": "a Service, or its connect function"},
     "--sender": {"type": _service, "metavar": "MODULE:NAME", "help": "a Service, or its connect function"},
     "--waves": {"type": int, "default": 1, "help": "send and log in this many shares"},
+    "--incremental": {"action": "store_true", "help": "keep a summary, and read only the events that are new to it"},
     "--batches": {"type": int, "default": 1, "help": "merge a backlog in this many batches"},
     "--steps": {"nargs": "+", "choices": STEPS, "default": STEPS},
     "--every": {"type": float, "metavar": "SECONDS", "help": "keep running; by default stop when caught up"},
@@ -122,11 +123,11 @@ def _journeys(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loading.load_journeys(Store(spark, args.store), read_lines(spark, args.source)).groupBy("outcome").count()
 
 
-@_command("run", *CAMPAIGN, "--at")
+@_command("run", *CAMPAIGN, "--at", "--incremental")
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Decide, store and send offers once, and write the reports."""
     store, run_at = Store(spark, args.store), _run_time(args)
-    run_retention(store, run_at, _campaign(spark, args))
+    run_retention(store, run_at, _campaign(spark, args), args.incremental)
     return completed_runs(store, [run_at])
 
 
@@ -215,7 +216,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command("query", "query", "--source", "--output")
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run any query on a folder of tables, which it leaves unchanged."""
+    """Run any query on a store or a folder of tables, which it leaves unchanged."""
     result = resolve_name(f"winback.queries.{args.query}")(spark, args.source)
     if not args.output:
         return result

@@ -19,6 +19,7 @@ from winback.domain import CHANNELS, PAIR
 from winback.functions.times import moment
 from winback.jobs.dispatch import send
 from winback.jobs.reports import write_reports
+from winback.jobs.summaries import update_pair_activity
 from winback.operators.behaviour import counts_before, is_known, pair_activity, with_details
 from winback.operators.messages import with_envelopes, with_messages
 from winback.operators.offers import on_every_channel, open_offers, run_summary
@@ -59,10 +60,16 @@ class Campaign:
     reports: ReportFolder | None = None
 
 
-def run_retention(store: Store, run_at: datetime, campaign: Campaign = Campaign()) -> DataFrame:
-    """Make an offer for every known pair without a purchase, and return the rows added to ``sent_offers``."""
+def run_retention(
+    store: Store, run_at: datetime, campaign: Campaign = Campaign(), incremental: bool = False
+) -> DataFrame:
+    """Make an offer for every known pair without a purchase, and return the rows added to ``sent_offers``.
+
+    An ``incremental`` run keeps the activity per pair in the store, and so reads only the events that are new to it.
+    """
     with _attempt(store, run_at):
-        activity = pair_activity(store.events).drop("first_ts", "last_ts")
+        activity = update_pair_activity(store, store.events) if incremental else pair_activity(store.events)
+        activity = activity.drop("first_ts", "last_ts")
         with cached(with_details(activity, store.users, store.products, "left")) as pairs:
             _run(store, run_at, pairs.where(is_known()), campaign, pairs)
     return offers_of_run(store, run_at)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winback.functions.records import constant_rows, record
-from winback.plans.execution import materialized
+from winback.plans.execution import materialized, together
 from winback.plans.joins import skew_safe_join
+from winback.plans.skew import HotKeys
 
 _ITERATIONS_PER_CUT = 7
 
@@ -24,32 +25,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves are left out. Alternating large-star and small-star steps (Kiveris et al., 2014) flatten a
     chain in a logarithmic number of passes and never add links.
     """
-    node, other = F.col("node"), F.col("other")
-    downward = links.where(node != other).select(F.greatest(node, other), F.least(node, other)).toDF("high", "low")
-    edges = materialized(downward, "links")
-    while not _is_star_forest(edges):
-        edges = materialized(_small_star(_large_star(edges)), "links")
-    return edges.toDF("node", "root")
+    downward = links.where("node != other").select(F.greatest("node", "other"), F.least("node", "other"))
+    edges = downward.toDF("node", "other")
+    while True:
+        edges = materialized(edges, "links")
+        ends = edges.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
+        is_flat, hot = together(links.sparkSession, partial(_is_flat, ends), partial(HotKeys.among, ["node"], ends))
+        if is_flat:
+            return edges.distinct().toDF("node", "root")
+        edges = _small_star(_large_star(ends, hot), hot)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Let every edge point past its low end, to the lowest node that this end points to."""
-    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return skew_safe_join(edges, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
+def _large_star(ends: DataFrame, hot: HotKeys) -> DataFrame:
+    """Point every node's higher neighbours at the lowest of it and its neighbours."""
+    upward = hot.with_totals(ends, {"lowest": F.min("other")}).where("other > node")
+    return upward.select("other", F.least("lowest", "node")).toDF("node", "other")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Hang every node, and all the nodes that it points to, on the lowest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return skew_safe_join(edges, lowest, ["high"]).select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
+    return hot.with_totals(edges, {"lowest": F.min("other")}).select(moved, "lowest").toDF("node", "other")
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that points down has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    degrees = ends.groupBy("node").agg(F.max("points_down").alias("points_down"), F.count("*").alias("edges"))
-    return degrees.where((F.col("points_down") == 1) & (F.col("edges") > 1)).isEmpty()
+def _is_flat(ends: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other neighbour."""
+    neighbours = ends.groupBy("node").agg(F.min("other").alias("lowest"), F.max("other").alias("highest"))
+    return neighbours.where("lowest < node AND lowest != highest").isEmpty()
 
 
 def with_node_ids(rows: DataFrame) -> DataFrame:

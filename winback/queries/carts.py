@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import carts, click_paths, visits
 from winback.queries.common import REVENUE_SQL
-from winback.sources.tables import TableFolder
+from winback.sources.store import open_shop
 
 ABANDONED_PAIRS_SQL = """
 SELECT user_id, product_id, max(event_ts) AS carted_at
@@ -18,7 +18,7 @@ GROUP BY ALL
 
 def top_abandoned_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five product names that most users left in the cart."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return carts.top_abandoned_products(shop.events, shop.products)
 
 
@@ -34,7 +34,7 @@ QUALIFY place <= 5
 
 def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lies in each cart now, and whether its price has dropped since."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return carts.open_carts(shop.events, shop.products)
 
 
@@ -69,7 +69,7 @@ FROM (
 
 def cart_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of carted products still unbought after each day, to time reminders by."""
-    return carts.recovery_curve(TableFolder(spark, data_dir).events)
+    return carts.recovery_curve(open_shop(spark, data_dir).events)
 
 
 CART_RECOVERY_CURVE_SQL = f"""
@@ -89,7 +89,7 @@ SELECT *, product(1 - bought / at_risk) OVER (ORDER BY day_no) AS unbought_share
 
 def substitute_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandoned products for which the user bought another of the same category within a week."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return carts.substitute_purchases(shop.events, shop.products)
 
 
@@ -107,7 +107,7 @@ QUALIFY row_number() OVER (PARTITION BY a.user_id, a.product_id ORDER BY event_t
 
 def products_abandoned_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are left behind in the same carts, as candidates for bundle offers."""
-    return carts.abandoned_together(TableFolder(spark, data_dir).events)
+    return carts.abandoned_together(open_shop(spark, data_dir).events)
 
 
 PRODUCTS_ABANDONED_TOGETHER_SQL = """
@@ -129,7 +129,7 @@ HAVING count(*) >= 2
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events cut into visits at 30 minutes of silence, marking those that abandon a cart."""
-    return visits.visits(TableFolder(spark, data_dir).events)
+    return visits.visits(open_shop(spark, data_dir).events)
 
 
 VISIT_SESSIONS_SQL = f"""
@@ -148,7 +148,7 @@ FROM numbered GROUP BY user_id, visit
 
 def markov_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """From observed click paths, the chance that a session at a product and stage buys within ten steps."""
-    return click_paths.purchase_probabilities(TableFolder(spark, data_dir).events)
+    return click_paths.purchase_probabilities(open_shop(spark, data_dir).events)
 
 
 MARKOV_PURCHASE_PROBABILITY_SQL = """
@@ -173,7 +173,7 @@ SELECT * EXCLUDE (step) FROM worth WHERE step = 10
 
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by where browsing leads, to choose the popular picks that nudges promote."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return click_paths.browse_ranks(shop.events, shop.products)
 
 

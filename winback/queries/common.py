@@ -10,8 +10,8 @@ from winback.operators.behaviour import pair_activity, pair_summary, user_activi
 from winback.operators.funnel import shopper_totals
 from winback.sources.csv_reports import ReportFolder
 from winback.sources.files import scratch_folder
-from winback.sources.store import Store
-from winback.sources.tables import Shop, TableFolder
+from winback.sources.store import Store, open_shop
+from winback.sources.tables import Shop
 
 # The run that queries prepare unless they are given another time.
 NEXT_RUN = datetime(2025, 4, 1, 9)
@@ -29,7 +29,7 @@ def totals_of(shop: Shop) -> DataFrame:
 
 def working_copy(spark: SparkSession, data_dir: str) -> Store:
     """A private store that starts as the folder's tables."""
-    return Store.working_copy(TableFolder(spark, data_dir))
+    return Store.working_copy(open_shop(spark, data_dir))
 
 
 def report_folder(spark: SparkSession, report_dir: str | None) -> ReportFolder:

@@ -21,7 +21,7 @@ from winback.queries.common import (
     totals_of,
 )
 from winback.sources.schemas import MODEL_REPLIES
-from winback.sources.tables import TableFolder
+from winback.sources.store import open_shop
 
 # Every figure as a whole number: amounts and percentages in hundredths, the message cost in thousandths.
 FIGURES_SQL = f"""
@@ -84,7 +84,7 @@ FROM ({FIGURES_SQL})
 
 def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business health score and status, from retention and revenue against target."""
-    return kpis.health(totals_of(TableFolder(spark, data_dir)))
+    return kpis.health(totals_of(open_shop(spark, data_dir)))
 
 
 HEALTH_SCORE_SQL = f"""
@@ -98,7 +98,7 @@ FROM ({FIGURES_SQL})
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase revenue per category, with its share of the total and its place."""
-    return kpis.category_revenue(TableFolder(spark, data_dir).events)
+    return kpis.category_revenue(open_shop(spark, data_dir).events)
 
 
 REVENUE_BY_CATEGORY_SQL = f"""
@@ -141,25 +141,25 @@ FROM ({FIGURES_SQL})
 
 def briefing_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompts that ask a language model for the executive briefing, given the KPIs and the dashboard's panels."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     overview = dashboard.overview(shop.events, shop.products, shop.offers)
     return briefing.with_briefing_prompts(overview).select("system_prompt", "user_prompt")
 
 
 def briefing_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's recorded briefings as insight cards, marking the replies that need the template instead."""
-    return briefing.recorded_cards(TableFolder(spark, data_dir).read(MODEL_REPLIES))
+    return briefing.recorded_cards(open_shop(spark, data_dir).read(MODEL_REPLIES))
 
 
 def dashboard_document(
     spark: SparkSession, data_dir: str, report_dir: str | None = None, generated_at: datetime = NEXT_RUN
 ) -> DataFrame:
     """Publish the dashboard's JSON document, read it back, and return each ``section`` with its ``content`` as JSON."""
-    document = publish_dashboard(TableFolder(spark, data_dir), report_folder(spark, report_dir), generated_at)
+    document = publish_dashboard(open_shop(spark, data_dir), report_folder(spark, report_dir), generated_at)
     sections = [F.to_json(name).alias(name) for name in document.drop("generated_at").columns]
     return document.select(*sections).unpivot([], None, "section", "content")
 
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return kpis.all_figures(totals_of(shop), campaign_totals(shop.offers))

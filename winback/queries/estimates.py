@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winback.jobs.summaries import update_daily_reach
 from winback.operators import sketches
-from winback.sources.store import Store
-from winback.sources.tables import TableFolder
+from winback.sources.store import Store, open_shop
 
 
 def approx_funnel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per funnel stage for every day, week and month, from stored daily sketches."""
-    return sketches.reach_by_period(update_daily_reach(Store.scratch(spark), TableFolder(spark, data_dir).events))
+    return sketches.reach_by_period(update_daily_reach(Store.scratch(spark), open_shop(spark, data_dir).events))
 
 
 def approx_time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the time from first cart to purchase, per category."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return sketches.time_to_purchase(shop.events, shop.products)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and products with half a percent of all traffic or more: shared logins, robots, bestsellers."""
-    return sketches.heavy_hitters(TableFolder(spark, data_dir).events)
+    return sketches.heavy_hitters(open_shop(spark, data_dir).events)
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the cart audiences of any two categories overlap."""
-    return sketches.audience_overlap(TableFolder(spark, data_dir).events)
+    return sketches.audience_overlap(open_shop(spark, data_dir).events)

@@ -8,12 +8,12 @@ from winback.jobs.reports import write_funnel_summary
 from winback.operators import behaviour, funnel, trends
 from winback.plans.execution import materialized
 from winback.queries.common import ABANDONERS_SQL, REVENUE_SQL, STAGE_USERS_SQL, half_even_sql, report_folder, totals_of
-from winback.sources.tables import TableFolder
+from winback.sources.store import open_shop
 
 
 def funnel_analysis(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Distinct users at each of the four stages, with drop-offs and labels; also written as ``funnel_summary``."""
-    stages = materialized(funnel.funnel_stages(totals_of(TableFolder(spark, data_dir))), "funnel")
+    stages = materialized(funnel.funnel_stages(totals_of(open_shop(spark, data_dir))), "funnel")
     write_funnel_summary(report_folder(spark, report_dir), stages)
     return stages
 
@@ -38,7 +38,7 @@ FROM dropped
 
 def funnel_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three moves between neighbouring stages: users on both sides, the loss, and the dashboard's caption."""
-    return funnel.funnel_dropoffs(totals_of(TableFolder(spark, data_dir)))
+    return funnel.funnel_dropoffs(totals_of(open_shop(spark, data_dir)))
 
 
 FUNNEL_DROPOFFS_SQL = f"""
@@ -52,7 +52,7 @@ FROM funnel a JOIN funnel b ON b.stage_no = a.stage_no + 1
 
 def cart_abandoners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who put something in the cart and never bought anything."""
-    return behaviour.cart_abandoners(TableFolder(spark, data_dir).events)
+    return behaviour.cart_abandoners(open_shop(spark, data_dir).events)
 
 
 CART_ABANDONERS_SQL = """
@@ -64,7 +64,7 @@ SELECT user_id FROM user_events WHERE event_type = 'purchase'
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs and users pass the stages in order, and how long each step takes."""
-    return funnel.ordered_funnel(TableFolder(spark, data_dir).events)
+    return funnel.ordered_funnel(open_shop(spark, data_dir).events)
 
 
 ORDERED_FUNNEL_SQL = """
@@ -90,7 +90,7 @@ GROUP BY ALL
 
 def category_funnel_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel users, abandoners and revenue per week and category, with exact totals for each and overall."""
-    return funnel.funnel_by_week_and_category(TableFolder(spark, data_dir).events)
+    return funnel.funnel_by_week_and_category(open_shop(spark, data_dir).events)
 
 
 CATEGORY_FUNNEL_BY_WEEK_SQL = f"""
@@ -104,7 +104,7 @@ HAVING count(*) > 0
 
 def rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily history of the headline KPIs over a trailing seven days."""
-    return trends.rolling_kpis(TableFolder(spark, data_dir).events)
+    return trends.rolling_kpis(open_shop(spark, data_dir).events)
 
 
 ROLLING_KPIS_SQL = f"""
@@ -125,7 +125,7 @@ FROM windows
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the users first seen in each week, how many return and buy in the weeks after."""
-    return trends.cohort_retention(TableFolder(spark, data_dir).events)
+    return trends.cohort_retention(open_shop(spark, data_dir).events)
 
 
 WEEKLY_COHORT_RETENTION_SQL = f"""
@@ -144,7 +144,7 @@ GROUP BY cohort_week, week_no, cohort_users
 
 def checkout_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of paid checkouts against the two weeks before, with an alarm where it is unusually low."""
-    return trends.checkout_anomalies(TableFolder(spark, data_dir).events)
+    return trends.checkout_anomalies(open_shop(spark, data_dir).events)
 
 
 CHECKOUT_ANOMALIES_SQL = """

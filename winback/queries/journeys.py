@@ -8,18 +8,17 @@ from winback.jobs.loading import load_journeys
 from winback.operators import journeys
 from winback.queries.common import half_even_sql
 from winback.sources.schemas import CUSTOMER_JOURNEYS, JOURNEY_LINES
-from winback.sources.store import Store
-from winback.sources.tables import TableFolder
+from winback.sources.store import Store, open_shop
 
 
 def journey_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journey CSV lines loaded into a typed table, with every line's outcome."""
-    return load_journeys(Store.scratch(spark), TableFolder(spark, data_dir).read(JOURNEY_LINES))
+    return load_journeys(Store.scratch(spark), open_shop(spark, data_dir).read(JOURNEY_LINES))
 
 
 def journey_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-stage funnel with drop-offs, over the journey sheet."""
-    return journeys.journey_funnel(TableFolder(spark, data_dir).read(CUSTOMER_JOURNEYS))
+    return journeys.journey_funnel(open_shop(spark, data_dir).read(CUSTOMER_JOURNEYS))
 
 
 JOURNEY_FUNNEL_SQL = f"""
@@ -41,7 +40,7 @@ FROM counted a LEFT JOIN counted b ON b.stage_no = a.stage_no + 1
 
 def journey_campaign_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, bounces, conversion and revenue by segment, channel and campaign, with all subtotals."""
-    return journeys.campaign_breakdown(TableFolder(spark, data_dir).read(CUSTOMER_JOURNEYS))
+    return journeys.campaign_breakdown(open_shop(spark, data_dir).read(CUSTOMER_JOURNEYS))
 
 
 JOURNEY_CAMPAIGN_BREAKDOWN_SQL = """

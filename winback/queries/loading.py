@@ -11,8 +11,7 @@ from winback.queries.common import REVENUE_SQL, STAGE_COUNTS_SQL, working_copy
 from winback.sources.event_archive import EventArchive
 from winback.sources.files import scratch_folder
 from winback.sources.schemas import EVENT_FEED, PRODUCT_FEED, USER_FEED
-from winback.sources.store import Store
-from winback.sources.tables import TableFolder
+from winback.sources.store import Store, open_shop
 
 SCREENED_USERS_SQL = """
 SELECT DISTINCT *,
@@ -55,7 +54,7 @@ FROM ({SCREENED_EVENTS_SQL}) WHERE fault IS NULL
 
 def store_setup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store filled from the three raw deliveries, with the outcome of every delivered row."""
-    source = TableFolder(spark, data_dir)
+    source = open_shop(spark, data_dir)
     return loading.load_deliveries(Store.scratch(spark), *map(source.read, (USER_FEED, PRODUCT_FEED, EVENT_FEED)))
 
 
@@ -79,7 +78,7 @@ SELECT 'event_feed', row_id, coalesce(fault, if(
 
 def user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table after merging the delivered account changes, with what happened to each row."""
-    return merging.upsert_users(working_copy(spark, data_dir), TableFolder(spark, data_dir).read(USER_FEED))
+    return merging.upsert_users(working_copy(spark, data_dir), open_shop(spark, data_dir).read(USER_FEED))
 
 
 USER_UPSERT_SQL = f"""
@@ -95,7 +94,7 @@ FROM (FROM latest UNION ALL FROM users ANTI JOIN latest USING (user_id)) m LEFT
 
 def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after merging the delivered price list, with old prices and what happened to each row."""
-    return merging.upsert_products(working_copy(spark, data_dir), TableFolder(spark, data_dir).read(PRODUCT_FEED))
+    return merging.upsert_products(working_copy(spark, data_dir), open_shop(spark, data_dir).read(PRODUCT_FEED))
 
 
 PRODUCT_UPSERT_SQL = f"""
@@ -114,7 +113,7 @@ LEFT JOIN products p ON p.product_id = m.product_id
 
 def event_feed_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered events that are valid and new, as appended to the event table."""
-    return merging.append_events(working_copy(spark, data_dir), TableFolder(spark, data_dir).read(EVENT_FEED))
+    return merging.append_events(working_copy(spark, data_dir), open_shop(spark, data_dir).read(EVENT_FEED))
 
 
 # Everything but the new event ids, which are the job's own choice.
@@ -129,7 +128,7 @@ QUALIFY row_id = min(row_id) OVER (PARTITION BY user_id, session_id, product_id,
 
 def incremental_pair_counts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The activity per pair, built up in a stored summary from successive batches of events."""
-    return update_pair_activity(Store.scratch(spark), TableFolder(spark, data_dir).events, batches).drop("cart_value")
+    return update_pair_activity(Store.scratch(spark), open_shop(spark, data_dir).events, batches).drop("cart_value")
 
 
 INCREMENTAL_PAIR_COUNTS_SQL = f"""
@@ -141,7 +140,7 @@ FROM user_events GROUP BY ALL
 def event_table_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events written to an archive divided by date, and the stock of that archive as read back."""
     archive = EventArchive(spark, scratch_folder(spark, "archive"))
-    archive.write_days(TableFolder(spark, data_dir).events)
+    archive.write_days(open_shop(spark, data_dir).events)
     return archive.stock()
 
 

@@ -16,7 +16,7 @@ from winback.plans.execution import materialized
 from winback.plans.services import Service
 from winback.queries.common import KNOWN_PAIRS_SQL, known_pairs, working_copy
 from winback.sources.schemas import MODEL_REPLIES, NOTIFICATION_LOG
-from winback.sources.tables import TableFolder
+from winback.sources.store import open_shop
 
 NAMED_OFFERS_SQL = """
 SELECT o.*, coalesce(u.name, 'Customer') AS name, u.email, u.phone, p.name AS listed_name,
@@ -43,7 +43,7 @@ FROM ({KNOWN_PAIRS_SQL}) WHERE purchase_count = 0
 
 def offer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount or nudge template filled in for each stored offer."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return messages.template_messages(shop.offers, shop.users, shop.products)
 
 
@@ -52,7 +52,7 @@ OFFER_MESSAGES_SQL = f"SELECT offer_id, {TEMPLATE_MESSAGE_SQL} AS message FROM (
 
 def offer_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language-model prompts for the stored offers, one for all channels and repeats of an offer."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return messages.prompts(shop.offers, shop.users, shop.products)
 
 
@@ -72,7 +72,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, product_id, message_type, disco
 
 def model_messages_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open offer's message: the model's latest recorded reply where there is one, else the template."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     worded = messages.with_recorded_messages(open_offers(known_pairs(shop)), shop.read(MODEL_REPLIES))
     return worded.select(*PAIR, "origin", "reply_id", "model_text", F.col("message_text").alias("message"))
 
@@ -94,7 +94,7 @@ def model_message_generation(spark: SparkSession, data_dir: str, model: Service
 
     The result is written out, so that reading it again does not call the model again.
     """
-    worded = messages.with_messages(open_offers(known_pairs(TableFolder(spark, data_dir))), model)
+    worded = messages.with_messages(open_offers(known_pairs(open_shop(spark, data_dir))), model)
     columns = [*PAIR, "message_type", "discount_applied", "origin", F.col("message_text").alias("message"), "error"]
     return materialized(worded.select(*columns), "messages")
 
@@ -135,7 +135,7 @@ FROM notification_log
 
 def delivery_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged messages that failed and have not been delivered since."""
-    return deliveries.retry_queue(TableFolder(spark, data_dir).read(NOTIFICATION_LOG))
+    return deliveries.retry_queue(open_shop(spark, data_dir).read(NOTIFICATION_LOG))
 
 
 DELIVERY_RETRY_QUEUE_SQL = rf"""
@@ -159,7 +159,7 @@ GROUP BY ALL
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stored offers and logged deliveries disagree, by day, channel and recipient."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return deliveries.reconciliation(shop.offers, shop.users, shop.read(NOTIFICATION_LOG))
 
 

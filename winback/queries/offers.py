@@ -19,12 +19,12 @@ from winback.queries.common import (
     known_pairs,
     report_folder,
 )
-from winback.sources.tables import TableFolder
+from winback.sources.store import open_shop
 
 
 def offer_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount engine's probability, discounts, message type and margins for every known pair."""
-    return offers.decisions(known_pairs(TableFolder(spark, data_dir))).select(
+    return offers.decisions(known_pairs(open_shop(spark, data_dir))).select(
         *PAIR,
         "purchase_probability",
         "raw_discount_pct",
@@ -55,7 +55,7 @@ FROM priced
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the next retention run would be, without running it."""
-    return offers.run_summary(known_pairs(TableFolder(spark, data_dir)))
+    return offers.run_summary(known_pairs(open_shop(spark, data_dir)))
 
 
 RUN_SUMMARY_SQL = f"""
@@ -67,7 +67,7 @@ FROM ({KNOWN_PAIRS_SQL})
 
 def capped_offer_selection(spark: SparkSession, data_dir: str, run_at: datetime = NEXT_RUN) -> DataFrame:
     """At most one product per user for the next run, passing over those offered in the last seven days."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return offers.best_offer_per_user(shop.events, shop.users, shop.products, shop.offers, run_at)
 
 
@@ -90,7 +90,7 @@ QUALIFY row_number() OVER (
 
 def margin_floor_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many offers would carry a discount, and what these could cost, under five different margin floors."""
-    return offers.margin_floor_scenarios(known_pairs(TableFolder(spark, data_dir)))
+    return offers.margin_floor_scenarios(known_pairs(open_shop(spark, data_dir)))
 
 
 MARGIN_FLOOR_SCENARIOS_SQL = f"""
@@ -106,7 +106,7 @@ GROUP BY ALL
 
 def probability_backtest(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 3, 25)) -> DataFrame:
     """The rule-based purchase probabilities at a cut-off against what was bought in the week after."""
-    return offers.probability_backtest(TableFolder(spark, data_dir).events, cut_off)
+    return offers.probability_backtest(open_shop(spark, data_dir).events, cut_off)
 
 
 PROBABILITY_BACKTEST_SQL = f"""
@@ -129,7 +129,7 @@ GROUP BY ALL
 
 def offer_performance(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Messages, conversions and conversion rate per discount tier; also written as ``offer_performance``."""
-    tiers = materialized(campaigns.offer_performance(TableFolder(spark, data_dir).offers), "tiers")
+    tiers = materialized(campaigns.offer_performance(open_shop(spark, data_dir).offers), "tiers")
     write_offer_performance(report_folder(spark, report_dir), tiers)
     return tiers
 
@@ -148,7 +148,7 @@ FROM (
 
 def channel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Email, SMS and WhatsApp compared by volume, cost and cost per conversion."""
-    return campaigns.channel_costs(TableFolder(spark, data_dir).offers)
+    return campaigns.channel_costs(open_shop(spark, data_dir).offers)
 
 
 CHANNEL_COSTS_SQL = """
@@ -162,7 +162,7 @@ GROUP BY channel, price
 
 def offer_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each discount level pays off in each category, and how it converts against plain nudges."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return campaigns.offer_profit(shop.offers, shop.products)
 
 
@@ -183,7 +183,7 @@ FROM levels l LEFT JOIN levels n ON n.category = l.category AND n.discount_appli
 
 def offer_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How conversion changes as a user is reminded of the same product again and again."""
-    return campaigns.offer_fatigue(TableFolder(spark, data_dir).offers)
+    return campaigns.offer_fatigue(open_shop(spark, data_dir).offers)
 
 
 OFFER_FATIGUE_SQL = """
@@ -203,7 +203,7 @@ FROM numbered GROUP BY contact_no
 
 def offer_state_at_send(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the user had done with the product when each offer went out, exposing offers for things already bought."""
-    shop, asked = TableFolder(spark, data_dir), [*PAIR, "sent_at"]
+    shop, asked = open_shop(spark, data_dir), [*PAIR, "sent_at"]
     return attribution.with_state_at_send(shop.offers.select("offer_id", *asked), shop.events).drop(*asked)
 
 
@@ -218,7 +218,7 @@ GROUP BY offer_id
 
 def channel_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases and revenue that each channel earned, every purchase being shared among the messages before it."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return attribution.channel_revenue(shop.events, shop.offers)
 
 
@@ -236,4 +236,4 @@ GROUP BY channel
 
 def pending_offer_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random 30 percent of the pending offers, as a test or hold-out group."""
-    return campaigns.pending_sample(TableFolder(spark, data_dir).offers, seed=seed)
+    return campaigns.pending_sample(open_shop(spark, data_dir).offers, seed=seed)

@@ -12,45 +12,45 @@ from winback.models import churn, clusters, forecast, propensity, recommendation
 from winback.operators.behaviour import user_activity
 from winback.queries.common import NEXT_RUN
 from winback.sources.schemas import CUSTOMER_JOURNEYS
-from winback.sources.tables import TableFolder
+from winback.sources.store import open_shop
 
 
 def purchase_propensity_model(
     spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 3, 25)
 ) -> DataFrame:
     """The learned chance that each pair open at the cut-off is bought within a week, and whether it was."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return propensity.purchase_propensity(shop.events, shop.products, cut_off)
 
 
 def offer_response_model(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 3, 1)) -> DataFrame:
     """The learned chance that each message sent since the cut-off converts, and whether it did."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return response.response_scores(shop.offers, shop.products, shop.events, cut_off)
 
 
 def discount_uplift_policy(spark: SparkSession, data_dir: str, run_at: datetime = NEXT_RUN) -> DataFrame:
     """How much each discount raises an open pair's chance to buy, and the most profitable one that is affordable."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return response.uplift_policy(shop.offers, shop.products, shop.events, run_at)
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in four learned cohorts of funnel activity."""
-    return clusters.behaviour_clusters(user_activity(TableFolder(spark, data_dir).events))
+    return clusters.behaviour_clusters(user_activity(open_shop(spark, data_dir).events))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 3, 18)) -> DataFrame:
     """Five unseen products for every user with events before the cut-off."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return recommendations.recommendations(shop.events.where(F.col("event_ts") < moment(cut_off)), shop.products)
 
 
 def journey_churn_model(spark: SparkSession, data_dir: str, cut_off: date = date(2025, 3, 1)) -> DataFrame:
     """The learned chance of churn for the journey sheet's visits since the cut-off, and whether they churned."""
-    return churn.churn_scores(TableFolder(spark, data_dir).read(CUSTOMER_JOURNEYS), cut_off)
+    return churn.churn_scores(open_shop(spark, data_dir).read(CUSTOMER_JOURNEYS), cut_off)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, cut_off: date = date(2025, 3, 18)) -> DataFrame:
     """Daily revenue per category forecast for the two weeks from the cut-off, beside the actual revenue."""
-    return forecast.revenue_forecast(TableFolder(spark, data_dir).events, cut_off)
+    return forecast.revenue_forecast(open_shop(spark, data_dir).events, cut_off)

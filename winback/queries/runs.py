@@ -13,8 +13,7 @@ from winback.jobs.retention import Campaign, run_daily, run_retention
 from winback.queries.common import KNOWN_PAIRS_SQL, NEXT_RUN, REVENUE_SQL, report_folder, working_copy
 from winback.queries.messaging import OPEN_OFFERS_SQL, TEMPLATE_MESSAGE_SQL
 from winback.sources.schemas import OFFER_CONVERSIONS
-from winback.sources.store import Store
-from winback.sources.tables import TableFolder
+from winback.sources.store import Store, open_shop
 
 
 def retention_run(
@@ -62,7 +61,7 @@ FROM counted
 
 def conversion_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer after the confirmed conversions are merged in, with the purchase event added for each."""
-    return conversions.write_back(working_copy(spark, data_dir), TableFolder(spark, data_dir).read(OFFER_CONVERSIONS))
+    return conversions.write_back(working_copy(spark, data_dir), open_shop(spark, data_dir).read(OFFER_CONVERSIONS))
 
 
 CONVERSION_WRITEBACK_SQL = """
@@ -101,7 +100,7 @@ FROM sent_offers o LEFT JOIN firsts USING (offer_id)
 def bi_export(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """The four CSV reports written, and the header and record count of each as read back."""
     folder = report_folder(spark, report_dir)
-    export_reports(TableFolder(spark, data_dir), folder)
+    export_reports(open_shop(spark, data_dir), folder)
     return report_inventory(folder)
 
 
@@ -125,7 +124,7 @@ def full_cycle_run(
 ) -> DataFrame:
     """Set-up, run, write-back and export on a new store, with the store's totals after each step."""
     campaign = Campaign(reports=report_folder(spark, report_dir))
-    return run_cycle(Store.scratch(spark), TableFolder(spark, data_dir), run_at, campaign)
+    return run_cycle(Store.scratch(spark), open_shop(spark, data_dir), run_at, campaign)
 
 
 FULL_CYCLE_RUN_SQL = f"""

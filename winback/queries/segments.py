@@ -9,12 +9,12 @@ from winback.operators.behaviour import user_activity
 from winback.plans.execution import materialized
 from winback.queries.common import KNOWN_PAIRS_SQL, PAIR_TIER_SQL, STAGE_COUNTS_SQL, known_pairs, report_folder
 from winback.sources.csv_reports import SEGMENTS
-from winback.sources.tables import TableFolder
+from winback.sources.store import open_shop
 
 
 def user_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each known user did with each known product, with contact and price details."""
-    return known_pairs(TableFolder(spark, data_dir))
+    return known_pairs(open_shop(spark, data_dir))
 
 
 USER_PRODUCT_SUMMARY_SQL = f"""
@@ -26,7 +26,7 @@ FROM ({KNOWN_PAIRS_SQL})
 
 def segments_export(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Every known pair with its intent tier; also written as the ``segments`` report."""
-    rows = segments.pair_segments(known_pairs(TableFolder(spark, data_dir))).select(*SEGMENTS.columns)
+    rows = segments.pair_segments(known_pairs(open_shop(spark, data_dir))).select(*SEGMENTS.columns)
     rows = materialized(rows, "segments")
     report_folder(spark, report_dir).write(SEGMENTS, rows)
     return rows
@@ -40,7 +40,7 @@ FROM ({KNOWN_PAIRS_SQL})
 
 def user_intent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's stage counts over all products, and the dashboard's user-level intent tier."""
-    return segments.user_segments(user_activity(TableFolder(spark, data_dir).events))
+    return segments.user_segments(user_activity(open_shop(spark, data_dir).events))
 
 
 USER_INTENT_SEGMENTS_SQL = f"""
@@ -55,7 +55,7 @@ FROM user_events GROUP BY user_id
 
 def intent_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and share of the four tiers, among users and among known pairs."""
-    shop = TableFolder(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     by_user = segments.tier_distribution(segments.user_segments(user_activity(shop.events)), "user")
     return by_user.union(segments.tier_distribution(segments.pair_segments(known_pairs(shop)), "pair"))
 
@@ -79,7 +79,7 @@ FROM counted
 
 def intent_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each pair entered and left each intent tier."""
-    return segments.tier_history(TableFolder(spark, data_dir).events)
+    return segments.tier_history(open_shop(spark, data_dir).events)
 
 
 INTENT_TIER_HISTORY_SQL = f"""
@@ -102,7 +102,7 @@ FROM changes
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer graded from 1 to 5 on recency, frequency and spend."""
-    return customers.value_scores(TableFolder(spark, data_dir).events)
+    return customers.value_scores(open_shop(spark, data_dir).events)
 
 
 CUSTOMER_VALUE_SCORES_SQL = """
@@ -120,7 +120,7 @@ FROM (
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped by shared emails and phones, however long the chain between them."""
-    return customers.linked_accounts(TableFolder(spark, data_dir).users)
+    return customers.linked_accounts(open_shop(spark, data_dir).users)
 
 
 LINKED_ACCOUNTS_SQL = """

@@ -17,6 +17,11 @@ LOADED = "loaded"
 BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 
+# A line of exactly the sheet's number of cells, each bare or quoted. Checking this first keeps lines away from
+# Spark's CSV parser that would fail the whole job, such as one with tens of thousands of commas.
+_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_WELL_SHAPED = rf"\A{_CELL}(?:,{_CELL}){{{len(CUSTOMER_JOURNEYS.fields) - 1}}}\z"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with one record per line, as ``journey_lines`` rows."""
@@ -31,13 +36,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The columns are null unless the line is loaded: it has exactly twenty fields, each empty or well spelt.
     """
     text = F.col("line_text")
-    all_text = ", ".join(f"{name} string" for name in [*CUSTOMER_JOURNEYS.columns, "misshapen"])
-    cells = F.from_csv(text, all_text, {"escape": '"', "columnNameOfCorruptRecord": "misshapen"})
+    all_text = ", ".join(f"{name} string" for name in CUSTOMER_JOURNEYS.columns)
+    cells = F.when(text.rlike(_WELL_SHAPED), F.from_csv(text, all_text, {"escape": '"'}))
     split = lines.where((text != "") & ~text.startswith(HEADER_START)).withColumn("cells", cells)
     typed = split.withColumns({f.name: parsed(F.col("cells")[f.name], f.type) for f in CUSTOMER_JOURNEYS.fields})
 
     not_text = [field.name for field in CUSTOMER_JOURNEYS.fields if field.type != "string"]
     misspelt = reduce(or_, (F.col("cells")[name].isNotNull() & F.col(name).isNull() for name in not_text))
-    outcome = F.when(F.col("cells.misshapen").isNotNull(), BAD_SHAPE).when(misspelt, BAD_VALUE).otherwise(LOADED)
+    outcome = F.when(F.col("cells").isNull(), BAD_SHAPE).when(misspelt, BAD_VALUE).otherwise(LOADED)
     values = [F.when(F.col("outcome") == LOADED, F.col(name)).alias(name) for name in CUSTOMER_JOURNEYS.columns]
     return typed.withColumn("outcome", outcome).select(*lines.columns, "outcome", *values)

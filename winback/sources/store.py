@@ -54,17 +54,20 @@ class Store(Shop):
         return cls(spark, scratch_folder(spark, "store"))
 
     @classmethod
-    def working_copy(cls, source: TableFolder) -> Store:
+    def working_copy(cls, source: TableFolder | Store) -> Store:
         """A scratch store that starts as the source's four tables. It shares their files and never changes them."""
         store = cls.scratch(source.spark)
-        source = TableFolder(source.spark, SharedFolder(source.spark, source.path).path)
-        store.publish(replace=[Staged(table, [source.location(table)]) for table in SHOP_TABLES])
+        store.publish(replace=[Staged(table, source.locations(table)) for table in SHOP_TABLES])
         return store
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up a table, oldest first."""
         return self._folders.get(table.name, [])
 
+    def locations(self, table: Table) -> list[str]:
+        """The full paths of a table's folders."""
+        return list(map(self._files.resolve, self.folders(table)))
+
     def read(self, table: Table) -> DataFrame:
         return self.read_staged(Staged(table, self.folders(table)))
 
@@ -155,6 +158,12 @@ class Store(Shop):
         return version
 
 
+def open_shop(spark: SparkSession, path: str) -> TableFolder | Store:
+    """The tables in a folder, be it a store or a plain folder of tables."""
+    is_store = SharedFolder(spark, path).exists(_listing_name(1))
+    return Store(spark, path) if is_store else TableFolder(spark, path)
+
+
 def _listing_name(version: int) -> str:
     return f"versions/{version:08d}.json"
 

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from winback.sources.files import SharedFolder
 from winback.sources.schemas import PRODUCTS, SENT_OFFERS, USER_EVENTS, USERS, Table
 
 
@@ -43,11 +44,12 @@ class TableFolder(Shop):
         super().__init__(spark)
         self.path = str(path).rstrip("/")
 
-    def location(self, table: Table) -> str:
-        return f"{self.path}/{table.name}.parquet"
+    def locations(self, table: Table) -> list[str]:
+        """The full path of a table's file or folder."""
+        return [SharedFolder(self.spark, self.path).resolve(f"{table.name}.parquet")]
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.location(table))
+        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
 
     def stream(self, table: Table, files_per_batch: int = 10_000) -> DataFrame:
         """A table as a stream of its files, those that arrive later included."""
