@@ -210,7 +210,11 @@ def _log(random: Random, users: list[dict]) -> list[dict]:
         }
         for _ in range(700)
     ]
-    return rows + random.choices(rows, k=100)
+    rare = [
+        {**row, "recipient": f"rare{number % 12}", "logged_at": _time(random, DAYS[3:])}
+        for number, row in enumerate(rows[:200])
+    ]
+    return rows + rare + random.choices(rows, k=100)
 
 
 def _replies(random: Random) -> list[dict]:
@@ -241,6 +245,8 @@ def _journeys(random: Random) -> list[dict]:
             "page_views": random.choice([None, -3, 4, 2**31 - 1]),
             "purchase_value": random.choice([None, float("nan"), float("inf"), float("-inf"), -2.5, 10.1]),
             "bounce_status": random.choice([None, "Bounced", "bounced", "Engaged"]),
+            "funnel_stage": random.choice([None, "Add to Cart", "PURCHASE COMPLETED"]),
+            "conversion_status": random.choice([None, "Converted", "converted", "Not Converted"]),
             "customer_feedback_score": random.choice([None, 1, 5, -(2**31)]),
             "customer_retention_status": random.choice([None, "Churned", "churned", "Retained"]),
         }

@@ -27,6 +27,7 @@ def test_the_awkward_shop_has_keys_for_both_routes(spark, folders, keys):
         segments.intent_tier_history,
         segments.customer_value_scores,
         segments.linked_accounts,
+        segments.sign_in_handovers,
         offers.offer_state_at_send,
         offers.channel_revenue_attribution,
         carts.cart_recovery_curve,

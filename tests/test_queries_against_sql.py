@@ -39,6 +39,7 @@ STATEMENTS = {
     segments.intent_tier_history: segments.INTENT_TIER_HISTORY_SQL,
     segments.customer_value_scores: segments.CUSTOMER_VALUE_SCORES_SQL,
     segments.linked_accounts: segments.LINKED_ACCOUNTS_SQL,
+    segments.sign_in_handovers: segments.SIGN_IN_HANDOVERS_SQL,
     offers.offer_decisions: offers.OFFER_DECISIONS_SQL,
     offers.run_summary: offers.RUN_SUMMARY_SQL,
     offers.capped_offer_selection: offers.CAPPED_OFFER_SELECTION_SQL,
@@ -48,6 +49,7 @@ STATEMENTS = {
     offers.channel_costs: offers.CHANNEL_COSTS_SQL,
     offers.offer_profit: offers.OFFER_PROFIT_SQL,
     offers.offer_fatigue: offers.OFFER_FATIGUE_SQL,
+    offers.repeated_sends: offers.REPEATED_SENDS_SQL,
     offers.offer_state_at_send: offers.OFFER_STATE_AT_SEND_SQL,
     offers.channel_revenue_attribution: offers.CHANNEL_REVENUE_ATTRIBUTION_SQL,
     messaging.offer_messages: messaging.OFFER_MESSAGES_SQL,
@@ -56,6 +58,7 @@ STATEMENTS = {
     messaging.notification_dispatch: messaging.NOTIFICATION_DISPATCH_SQL,
     messaging.notification_status: messaging.NOTIFICATION_STATUS_SQL,
     messaging.delivery_retry_queue: messaging.DELIVERY_RETRY_QUEUE_SQL,
+    messaging.dead_addresses: messaging.DEAD_ADDRESSES_SQL,
     messaging.delivery_reconciliation: messaging.DELIVERY_RECONCILIATION_SQL,
     dashboard.dashboard_kpis: dashboard.DASHBOARD_KPIS_SQL,
     dashboard.kpi_summary: dashboard.KPI_SUMMARY_SQL,
@@ -72,6 +75,7 @@ STATEMENTS = {
     carts.product_browse_rank: carts.PRODUCT_BROWSE_RANK_SQL,
     journeys.journey_funnel: journeys.JOURNEY_FUNNEL_SQL,
     journeys.journey_campaign_breakdown: journeys.JOURNEY_CAMPAIGN_BREAKDOWN_SQL,
+    journeys.journey_sheet_audit: journeys.JOURNEY_SHEET_AUDIT_SQL,
     streams.stream_event_ingest: streams.INGESTED_EVENTS_SQL,
     streams.stream_hourly_funnel: streams.HOURLY_FUNNEL_SQL,
     streams.stream_abandoned_cart_alerts: streams.CART_ALERTS_SQL,

@@ -96,6 +96,18 @@ def offer_fatigue(sent_offers: DataFrame) -> DataFrame:
     )
 
 
+def repeated_sends(sent_offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The days on which users got an offer more than once on one channel, as when a run ran twice, and the cost."""
+    repeats = F.col("count") - 1
+    copies = sent_offers.groupBy(date_of("sent_at").alias("send_date"), *PAIR, "channel").count()
+    days = copies.groupBy("send_date").agg(
+        F.sum("count").alias("messages"),
+        F.sum(repeats).alias("repeats"),
+        F.sum(repeats * message_cost(F.col("channel"), settings)).cast("double").alias("wasted_cost"),
+    )
+    return days.where("repeats > 0")
+
+
 def pending_offers(sent_offers: DataFrame) -> DataFrame:
     """The offers that have not converted."""
     return sent_offers.where(~F.col("converted"))

@@ -7,10 +7,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winback.domain import PURCHASE
+from winback.domain import PURCHASE, SESSION
 from winback.functions.events import is_event
 from winback.functions.numbers import money_sum
 from winback.functions.times import MICROSECOND, slot
+from winback.operators.behaviour import COUNTS, activity
 from winback.plans.execution import materialized
 from winback.plans.graphs import connected_components
 from winback.plans.joins import skew_safe_join
@@ -75,3 +76,16 @@ def linked_accounts(users: DataFrame) -> DataFrame:
     )
     sized = skew_safe_join(grouped, sizes, ["group_id"], "left")
     return sized.select("user_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+
+
+def handovers(events: DataFrame) -> DataFrame:
+    """What was done under an ``earlier_account`` in a session that ended under another ``user_id``.
+
+    This is typically browsing as the guest before signing in. Every other report credits it to the guest, whom no
+    message reaches.
+    """
+    accounts = activity(events, *SESSION).withColumnRenamed("user_id", "earlier_account")
+    ending = {"ending": F.max(F.struct("last_ts", F.col("earlier_account").alias("user_id")))}
+    sessions = HotKeys.among(["session_id"], events).with_totals(accounts, ending)
+    handed_over = sessions.where("earlier_account != ending.user_id")
+    return handed_over.select("session_id", "ending.user_id", "earlier_account", *COUNTS, "last_ts")

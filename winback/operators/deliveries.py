@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.domain import CHANNELS, EMAIL, ERROR_MARK, FAILED_SUFFIX, PAIR
@@ -53,6 +53,24 @@ def retry_queue(log: DataFrame) -> DataFrame:
     )
 
 
+def dead_addresses(log: DataFrame, days: int = 2) -> DataFrame:
+    """Recipients that a channel has failed to reach on at least ``days`` days since the last day that it did.
+
+    Counting days rather than attempts keeps one outage, with all its retries, from condemning an address.
+    """
+    address, day = ["channel", "recipient"], F.col("day")
+    tried = log_entries(log).groupBy(*address, date_of("logged_at").alias("day"))
+    last_reached = F.max(F.when(~F.col("in_vain"), day)).over(Window.partitionBy(*address))
+    return (
+        tried.agg(F.bool_and("failed").alias("in_vain"))
+        .withColumn("last_reached_on", last_reached)
+        .where("last_reached_on IS NULL OR day > last_reached_on")
+        .groupBy(*address, "last_reached_on")
+        .agg(F.count("*").alias("failed_days"), F.max(day).alias("last_failed_on"))
+        .where(F.col("failed_days") >= days)
+    )
+
+
 def reconciliation(sent_offers: DataFrame, users: DataFrame, log: DataFrame) -> DataFrame:
     """The days, channels and recipients, since the log began, with more or fewer deliveries than stored offers."""
     log_began = log.agg(date_of(F.min("logged_at")).cast("timestamp_ntz")).scalar()

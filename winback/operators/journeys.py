@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winback.operators.funnel import dropoff_pct, funnel_steps
 
+# The stages in order: the columns that flag them, and what ``funnel_stage`` calls them.
 STAGE_FLAGS = ("product_viewed", "add_to_cart", "checkout_started", "purchase_completed")
+STAGE_NAMES = ("Product Viewed", "Add to Cart", "Checkout Started", "Purchase Completed")
+
 CAMPAIGN_LABELS = ("customer_segment", "acquisition_channel", "campaign_name")
 
 
@@ -44,3 +49,21 @@ def campaign_breakdown(journeys: DataFrame) -> DataFrame:
     )
     conversion_rate = F.col("purchases") / F.col("visits")
     return levels.select("subtotal_level", *CAMPAIGN_LABELS, *measures, conversion_rate.alias("conversion_rate"))
+
+
+def sheet_audit(journeys: DataFrame) -> DataFrame:
+    """How many rows of the sheet break each of seven rules. Labels are compared in any case."""
+    flags = [F.col(flag) for flag in STAGE_FLAGS]
+    furthest = F.coalesce(*reversed([F.when(flag == 1, name.lower()) for flag, name in zip(flags, STAGE_NAMES)]))
+    rules = {
+        "no_customer": F.col("customer_id").isNull(),
+        "flag_not_0_or_1": (F.least(*flags) < 0) | (F.greatest(*flags) > 1),
+        "stage_skipped": F.greatest(*((before == 0) & (flag == 1) for before, flag in pairwise(flags))),
+        "stage_contradicts_flags": F.lower("funnel_stage") != furthest,
+        "status_contradicts_flags": (F.lower("conversion_status") == "converted") != (flags[-1] == 1),
+        "negative_value": F.least("page_views", "purchase_value", "session_duration") < 0,
+    }
+    copies = F.col("count")
+    violations = [F.sum(F.when(broken, copies)).alias(rule) for rule, broken in rules.items()]
+    totals = journeys.groupBy(*journeys.columns).count().agg(F.sum(copies - 1).alias("row_repeated"), *violations)
+    return totals.fillna(0).unpivot([], None, "rule", "violations")

@@ -54,3 +54,27 @@ FROM (SELECT DISTINCT * FROM customer_journeys)
 GROUP BY CUBE (customer_segment, acquisition_channel, campaign_name)
 HAVING count(*) > 0
 """
+
+
+def journey_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the journey sheet can be trusted: its repeats, impossible values and contradictions."""
+    return journeys.sheet_audit(open_shop(spark, data_dir).read(CUSTOMER_JOURNEYS))
+
+
+JOURNEY_SHEET_AUDIT_SQL = """
+UNPIVOT (
+    SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_journeys)) AS row_repeated,
+        count(*) - count(customer_id) AS no_customer,
+        count(*) FILTER (product_viewed NOT IN (0, 1) OR add_to_cart NOT IN (0, 1)
+            OR checkout_started NOT IN (0, 1) OR purchase_completed NOT IN (0, 1)) AS flag_not_0_or_1,
+        count(*) FILTER (product_viewed = 0 AND add_to_cart = 1 OR add_to_cart = 0 AND checkout_started = 1
+            OR checkout_started = 0 AND purchase_completed = 1) AS stage_skipped,
+        count(*) FILTER (lower(funnel_stage) <> CASE 1
+            WHEN purchase_completed THEN 'purchase completed' WHEN checkout_started THEN 'checkout started'
+            WHEN add_to_cart THEN 'add to cart' WHEN product_viewed THEN 'product viewed'
+        END) AS stage_contradicts_flags,
+        count(*) FILTER ((conversion_status ILIKE 'converted') <> (purchase_completed = 1)) AS status_contradicts_flags,
+        count(*) FILTER (page_views < 0 OR purchase_value < 0 OR session_duration < 0) AS negative_value
+    FROM customer_journeys
+) ON COLUMNS(*) INTO NAME rule VALUE violations
+"""

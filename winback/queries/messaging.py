@@ -157,6 +157,24 @@ GROUP BY ALL
 """
 
 
+def dead_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emails and phones that keep failing, as a list not to pay for sending to."""
+    return deliveries.dead_addresses(open_shop(spark, data_dir).read(NOTIFICATION_LOG))
+
+
+DEAD_ADDRESSES_SQL = f"""
+WITH entries AS ({LOG_ENTRIES_SQL}), reached AS (
+    SELECT channel, recipient, max(logged_at)::DATE AS last_reached_on FROM entries WHERE NOT failed GROUP BY ALL
+)
+SELECT channel, recipient, last_reached_on, count(DISTINCT logged_at::DATE) AS failed_days,
+    max(logged_at)::DATE AS last_failed_on
+FROM entries LEFT JOIN reached USING (channel, recipient)
+WHERE coalesce(logged_at::DATE > last_reached_on, true)
+GROUP BY ALL
+HAVING failed_days >= 2
+"""
+
+
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stored offers and logged deliveries disagree, by day, channel and recipient."""
     shop = open_shop(spark, data_dir)

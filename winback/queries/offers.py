@@ -201,6 +201,21 @@ FROM numbered GROUP BY contact_no
 """
 
 
+def repeated_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the same offer went out twice on a channel, and what the repeats cost."""
+    return campaigns.repeated_sends(open_shop(spark, data_dir).offers)
+
+
+REPEATED_SENDS_SQL = """
+SELECT sent_at::DATE AS send_date, count(*) AS messages, count(*) FILTER (copy > 1) AS repeats,
+    sum(CASE channel WHEN 'email' THEN 0.001 WHEN 'sms' THEN 0.01 WHEN 'whatsapp' THEN 0.02 ELSE 0 END)
+        FILTER (copy > 1)::DOUBLE AS wasted_cost
+FROM (SELECT *, row_number() OVER (PARTITION BY sent_at::DATE, user_id, product_id, channel) AS copy FROM sent_offers)
+GROUP BY ALL
+HAVING repeats > 0
+"""
+
+
 def offer_state_at_send(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the user had done with the product when each offer went out, exposing offers for things already bought."""
     shop, asked = open_shop(spark, data_dir), [*PAIR, "sent_at"]

@@ -140,3 +140,20 @@ WITH RECURSIVE contacts AS (
 )
 SELECT user_id, min(reached) AS group_id, count(*) AS group_size FROM reachable GROUP BY user_id
 """
+
+
+def sign_in_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shoppers did before signing in, beside the account that they then signed in to."""
+    return customers.handovers(open_shop(spark, data_dir).events)
+
+
+SIGN_IN_HANDOVERS_SQL = f"""
+SELECT session_id, last_user AS user_id, account AS earlier_account, {STAGE_COUNTS_SQL}, max(event_ts) AS last_ts
+FROM (
+    SELECT session_id, user_id AS account, event_type, event_ts,
+        first(user_id) OVER (PARTITION BY session_id ORDER BY event_ts DESC, user_id DESC) AS last_user
+    FROM user_events
+)
+WHERE account <> last_user
+GROUP BY ALL
+"""
