@@ -7,6 +7,7 @@ third of the rows. The damaged text is damaged on purpose.
 
 from __future__ import annotations
 
+import itertools
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
@@ -26,6 +27,7 @@ NAMES = [
     "twin",
     "twin",
 ]
+TRICKY_FOR_CSV = list(map("".join, itertools.product('a ,"\\#\r\n\t\0\N{BYTE ORDER MARK}', repeat=3)))
 CATEGORIES = ["Tools", "Tools", "tools", "Tools ", "", "Café", "🙂", "ｚ"]
 PRICES = [
     ("50", "100"),

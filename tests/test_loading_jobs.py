@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.awkward_shop import NAMES
+from tests.awkward_shop import NAMES, TRICKY_FOR_CSV
 from tests.support import (
     NOON,
     assert_matches_sql,
@@ -172,6 +172,7 @@ def test_journey_lines_parse_as_with_pythons_csv_reader(spark, make_shop, sample
     # Cells that are damaged on purpose, tried in a text, date, integer and amount column and at both ends.
     cells = [*NAMES, '"', '""', "#", "\\", 'a\\"', " 3", "3.0", "-0", "2025-02-30", "1,204.50", 'x"' * 50_000]
     lines = [with_cell(position, cell) for position in (0, 1, 7, 8, 13, 19) for cell in cells]
+    lines += [with_cell(position, cell) for position in (0, 19) for cell in TRICKY_FOR_CSV]
     lines += [JOURNEY + ",", JOURNEY.rpartition(",")[0], "," * 19, "," * 50_000, " ", JOURNEY.replace("Made Up", '""')]
     lines += [text for (text,) in sql_rows(sample_data / "sf0.01", "SELECT line_text FROM journey_lines")]
     shop = make_shop(

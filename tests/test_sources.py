@@ -11,7 +11,7 @@ from unittest.mock import Mock
 import duckdb
 import pytest
 
-from tests.awkward_shop import NAMES
+from tests.awkward_shop import NAMES, TRICKY_FOR_CSV
 from tests.support import NOON, csv_records, event, final_plan, offer, rows_of, user
 from winback.domain import CART, VIEW
 from winback.sources.csv_reports import KPI_SUMMARY, ReportFolder
@@ -97,7 +97,8 @@ def test_archive_replaces_single_days_and_prunes_reads(spark, make_shop, tmp_pat
 
 
 def test_any_text_survives_a_csv_report(spark, tmp_path):
-    folder, rows = ReportFolder(spark, tmp_path), [(name, name[::-1]) for name in [*NAMES, '"', "a\rb", "#", "kpi"]]
+    folder = ReportFolder(spark, tmp_path)
+    rows = [(text, text[::-1]) for text in [*NAMES, *TRICKY_FOR_CSV, '"', "kpi"]]
     folder.write(KPI_SUMMARY, spark.createDataFrame([("stale", "row")], KPI_SUMMARY.ddl))
     folder.write(KPI_SUMMARY, spark.createDataFrame(rows, KPI_SUMMARY.ddl))
     assert rows_of(folder.read(KPI_SUMMARY)) == sorted(rows)

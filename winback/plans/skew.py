@@ -21,7 +21,7 @@ from winback.plans.joins import stacked
 SLICE = "slice_no"
 
 # A key is hot if it fills half a shuffle partition by itself, unless it is too small for that to matter.
-SMALLEST_HOT_KEY = 20_000
+SMALLEST_HOT_KEY = 50_000
 SAMPLED_SHARE = 0.002
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import customers, segments
 from winback.operators.behaviour import user_activity
-from winback.plans.execution import materialized
 from winback.queries.common import KNOWN_PAIRS_SQL, PAIR_TIER_SQL, STAGE_COUNTS_SQL, known_pairs, report_folder
 from winback.sources.csv_reports import SEGMENTS
 from winback.sources.store import open_shop
@@ -25,11 +24,10 @@ FROM ({KNOWN_PAIRS_SQL})
 
 
 def segments_export(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Every known pair with its intent tier; also written as the ``segments`` report."""
-    rows = segments.pair_segments(known_pairs(open_shop(spark, data_dir))).select(*SEGMENTS.columns)
-    rows = materialized(rows, "segments")
-    report_folder(spark, report_dir).write(SEGMENTS, rows)
-    return rows
+    """Every known pair with its intent tier, written as the ``segments`` report and read back from it."""
+    folder = report_folder(spark, report_dir)
+    folder.write(SEGMENTS, segments.pair_segments(known_pairs(open_shop(spark, data_dir))))
+    return folder.read(SEGMENTS)
 
 
 SEGMENTS_EXPORT_SQL = f"""

@@ -28,6 +28,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Left to its default, the reader takes NUL for a second escape character and drops it from quoted values.
+_READING = {"multiLine": True, "charToEscapeQuoteEscaping": '"'}
+
 
 class ReportFolder:
     """The folder that a shop's CSV reports are published in."""
@@ -49,7 +52,7 @@ class ReportFolder:
 
     def read(self, report: Table) -> DataFrame:
         """A report's records. Reports hold no null text, so an empty text field is read as empty text."""
-        reader = self.spark.read.schema(report.ddl).options(multiLine=True, **_DIALECT)
+        reader = self.spark.read.schema(report.ddl).options(**_DIALECT, **_READING)
         return reader.csv(self.location(report), mode="FAILFAST").fillna("")
 
     def header(self, report: Table) -> DataFrame:

@@ -37,7 +37,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     all_text = ", ".join(f"{name} string" for name in CUSTOMER_JOURNEYS.columns)
-    cells = F.when(text.rlike(_WELL_SHAPED), F.from_csv(text, all_text, {"escape": '"'}))
+    cells = F.when(
+        text.rlike(_WELL_SHAPED), F.from_csv(text, all_text, {"escape": '"', "charToEscapeQuoteEscaping": '"'})
+    )
     split = lines.where((text != "") & ~text.startswith(HEADER_START)).withColumn("cells", cells)
     typed = split.withColumns({f.name: parsed(F.col("cells")[f.name], f.type) for f in CUSTOMER_JOURNEYS.fields})
 
