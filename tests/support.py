@@ -21,7 +21,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.domain import CART, CHECKOUT, PURCHASE, VIEW
-from winback.plans import skew
+from winback.plans import graphs, skew
 from winback.sources import schemas
 from winback.sources.schemas import Table
 from winback.sources.store import Store
@@ -177,9 +177,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 @contextmanager
 def treating_small_keys_as_hot(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the plans meant for huge ones: large keys count as hot and are cut into several slices."""
+    """Make small tables take the plans meant for huge ones: large keys are sliced, and no graph is broadcast."""
     with (
         patch.multiple(skew, SMALLEST_HOT_KEY=1, SAMPLED_SHARE=1.0),
+        patch.object(graphs, "MOST_BROADCAST_EDGES", 0),
         session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}),
     ):
         yield

@@ -121,6 +121,11 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         assert "skew=true" in final_plan(joined)
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError):
+        skew_safe_join(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"])
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     top = top_per_key(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 2)
     assert rows_of(top, "id") == [(0,), (1,), (2,), (3,)]

@@ -16,7 +16,7 @@ from winback.plans.skew import HotKeys
 _ITERATIONS_PER_CUT = 7
 
 # Up to this many edges, some ten megabytes, are sent to the executors once instead of being joined by a shuffle.
-_MOST_BROADCAST_EDGES = 300_000
+MOST_BROADCAST_EDGES = 300_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -67,8 +67,9 @@ def propagate(edges: DataFrame, origins: Sequence[int], iterations: int) -> Data
     before the shuffle.
     """
     edges = materialized(edges, "edges")
-    join_edges = F.broadcast(edges).join if edges.count() <= _MOST_BROADCAST_EDGES else partial(skew_safe_join, edges)
-    values = constant_rows(edges.sparkSession, *(record(source=origin, value=1.0) for origin in origins))
+    join_edges = F.broadcast(edges).join if edges.count() <= MOST_BROADCAST_EDGES else partial(skew_safe_join, edges)
+    ones = [record(source=F.lit(origin).cast("bigint"), value=1.0) for origin in origins]
+    values = constant_rows(edges.sparkSession, *ones)
     flow = F.sum(F.col("weight") * F.col("value")).alias("value")
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_CUT == 0:

@@ -17,6 +17,8 @@ def skew_safe_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     that. Joining on a hash of the keys as well gives the join shuffles of its own. Spark still broadcasts a side
     that it measures to be small.
     """
+    if any(rows.schema[key].dataType != per_key.schema[key].dataType for key in keys):
+        raise TypeError(f"{', '.join(keys)} must have the same type on both sides, or the hashes would differ")
     key_hash = F.hash(*keys)
     hashed_rows, hashed_per_key = rows.withColumn("key_hash", key_hash), per_key.withColumn("key_hash", key_hash)
     return hashed_rows.join(hashed_per_key, ["key_hash", *keys], how).drop("key_hash")

@@ -41,7 +41,7 @@ class HotKeys:
     @classmethod
     def among(cls, keys: Sequence[str], *tables: DataFrame) -> HotKeys:
         """Find the hot keys of these tables together, from a sample of their key columns."""
-        most = 2 * shuffle_partitions(tables[0].sparkSession)
+        most = _most_slices(tables[0])
         sample = stacked(table.select(*keys).sample(SAMPLED_SHARE, seed=0) for table in tables)
         sizes = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
         large = sizes.where(F.col("count") >= SMALLEST_HOT_KEY * SAMPLED_SHARE)
@@ -69,7 +69,7 @@ class HotKeys:
             return [rows]
         ordinary, hot = self.split(rows)
         sliced = hot.repartitionByRange(self.slices, *order).withColumn(SLICE, F.spark_partition_id())
-        return [ordinary, materialized(sliced, "slices").repartitionById(self.slices, SLICE)]
+        return [ordinary, materialized(sliced, "slices")]
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Give every row aggregates over all rows of its key. Those of the hot keys, being few, are broadcast."""
@@ -79,3 +79,15 @@ class HotKeys:
         ordinary, hot = self.split(rows)
         hot_totals = hot.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
         return ordinary.withColumns(windowed).unionByName(hot.join(F.broadcast(hot_totals), list(self.keys)))
+
+
+def slice_by_slice(sliced: DataFrame) -> DataFrame:
+    """Give each slice a task of its own.
+
+    The rows of a hot key compress so well that adaptive execution, which goes by bytes, would merge them again.
+    """
+    return sliced.repartitionById(_most_slices(sliced), SLICE)
+
+
+def _most_slices(rows: DataFrame) -> int:
+    return 2 * shuffle_partitions(rows.sparkSession)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.plans.joins import stacked
-from winback.plans.skew import SLICE, HotKeys
+from winback.plans.skew import SLICE, HotKeys, slice_by_slice
 
 # An aggregate that can be applied to its own results, such as ``F.sum``, ``F.min`` or ``F.max``.
 Merge = Callable[[Column | str], Column]
@@ -33,7 +33,7 @@ def preceding(
     totals = part.groupBy(*keys, SLICE).agg(*(merge(name).alias(name) for name, merge in merges.items()))
     openings = _over_earlier(totals, keys, [SLICE], merges).withColumn("opens", F.lit(True))
     is_own_row = F.col("opens").isNull()
-    merged = _over_earlier(stacked([part, openings]), [*keys, SLICE], [is_own_row, *order], merges)
+    merged = _over_earlier(slice_by_slice(stacked([part, openings])), [*keys, SLICE], [is_own_row, *order], merges)
     return merged.where(is_own_row).drop("opens")
 
 
@@ -74,7 +74,8 @@ def with_next(events: DataFrame, keys: Sequence[str], value: Column, hot: HotKey
     links = [ordinary.select("this", next_of_key.alias("next"))]
     for part in sliced:
         in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-        linked = part.withColumns({"next": F.lead("this").over(in_slice), "opens": F.row_number().over(in_slice) == 1})
+        within = {"next": F.lead("this").over(in_slice), "opens": F.row_number().over(in_slice) == 1}
+        linked = slice_by_slice(part).withColumns(within)
         closes = F.col("next").isNull()
         bridges = linked.where(F.col("opens") | closes).withColumn("across", next_of_key).where(closes)
         links += [linked.where(~closes).select("this", "next"), bridges.select("this", F.col("across").alias("next"))]
@@ -112,7 +113,8 @@ def _contenders(sliced: DataFrame, keys: Sequence[str], event_types: Sequence[st
     kind, time = F.col("event_type"), F.col("event_ts")
     chains = {f"from_{start}_": event_types[start:] for start in range(len(event_types))}
     taken = [(kind == step) & (time == F.col(prefix + step)) for prefix, steps in chains.items() for step in steps]
-    return _with_chains(sliced, [*keys, SLICE], chains).where(reduce(or_, taken)).select(*keys, kind, time)
+    chained = _with_chains(slice_by_slice(sliced), [*keys, SLICE], chains)
+    return chained.where(reduce(or_, taken)).select(*keys, kind, time)
 
 
 def _with_chains(events: DataFrame, group: Sequence[str], chains: Mapping[str, Sequence[str]]) -> DataFrame:
