@@ -38,9 +38,10 @@ def sample_data() -> Path:
 
 @pytest.fixture(scope="session")
 def folders(sample_data: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Three shops: the smallest sample, one built to hit every edge, and one without any rows."""
+    """Shops by name: the smallest and largest sample, one built to hit every edge, and one without any rows."""
     return {
         "sample": str(sample_data / "sf0.001"),
+        "large": str(sample_data / "sf0.1"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

@@ -20,7 +20,7 @@ from winback.queries.carts import CART_WAITS_SQL
 from winback.sources.store import Store
 from winback.sources.tables import TableFolder
 
-SHOPS = ["sample", "awkward", "empty"]
+SHOPS = ["sample", "large", "awkward", "empty"]
 
 
 def is_near(estimate, exact, scale):

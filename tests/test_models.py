@@ -23,8 +23,8 @@ from winback.sources.tables import TableFolder
 
 
 @pytest.fixture(scope="module")
-def large(spark, sample_data):
-    return TableFolder(spark, sample_data / "sf0.1")
+def large(spark, folders):
+    return TableFolder(spark, folders["large"])
 
 
 def check_scores(rows, least_auc):
@@ -79,7 +79,9 @@ def test_churn(spark, large):
     assert {row[:3] for row in rows_of(churn.churn_scores(hidden.repartition(3), cut_off))} == {row[:3] for row in rows}
 
 
-def test_clusters(spark, large):
+@pytest.mark.parametrize("seed_sample", [clusters.SEED_SAMPLE, 100])
+def test_clusters(spark, large, monkeypatch, seed_sample):
+    monkeypatch.setattr(clusters, "SEED_SAMPLE", seed_sample)
     rows = rows_of(predictions.behaviour_clusters(spark, large.path))
     points, labels = np.log1p([row[1:5] for row in rows]), np.array([row[5] for row in rows])
     assert set(labels) == {0, 1, 2, 3}

@@ -126,16 +126,17 @@ def test_a_failed_run_is_logged(shop):
     assert rows_of(RunLog(store).read(), "status", "error") == [("failed", "killed"), ("started", None)]
 
 
-def test_daily_runs_catch_up_after_a_stop(spark, make_store, tmp_path):
+@pytest.mark.parametrize("runs_per_pass", [1, 7])
+def test_daily_runs_catch_up_after_a_stop(spark, make_store, tmp_path, runs_per_pass):
     events = [event(VIEW, NOON - TICK), event(PURCHASE, NOON)]
     store = make_store(users=[user()], products=[product()], user_events=events)
     campaign = Campaign(Settings(daily_run_time=time(12)), reports=ReportFolder(spark, tmp_path))
     days = date(2025, 3, 19), date(2025, 3, 21)
     with stopping_at_publish(5):
-        run_daily(store, *days, campaign)
+        run_daily(store, *days, campaign, runs_per_pass)
 
     store = Store(spark, store.path)
-    assert rows_of(run_daily(store, *days, campaign)) == [
+    assert rows_of(run_daily(store, *days, campaign, runs_per_pass)) == [
         (NOON - timedelta(days=1), 0, 0, 0, 0, 0, "completed"),
         (NOON, 1, 1, 1, 3, 3, "completed"),
         (NOON + timedelta(days=1), 1, 0, 0, 0, 3, "completed"),

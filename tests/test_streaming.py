@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_tables
-from tests.support import NOON, TICK, add_file, assert_matches_sql, event, rows_of, stopping_at_publish
+from tests.support import NOON, TICK, add_file, assert_matches_sql, delivered, event, rows_of, stopping_at_publish
 from winback.domain import CART, PURCHASE, VIEW
 from winback.functions.times import HOUR
 from winback.queries import streams
+from winback.sources.feeds import REJECTED_ROWS
 from winback.sources.schemas import EVENT_FEED, NOTIFICATION_LOG, SENT_OFFERS, USER_EVENTS, Table
 from winback.sources.store import Store
 from winback.streaming import cart_alerts, delivery_health, event_ingest, hourly_funnel, live_offers, offer_conversions
@@ -72,6 +73,15 @@ def test_an_alert_falls_due_and_a_late_purchase_withdraws_it(spark, make_shop, t
     assert alerts_after(event(PURCHASE, NOON + HOUR)) == alerts_left
 
 
+def test_a_bad_row_is_quarantined_once_however_often_it_comes(spark, make_shop, tmp_path):
+    bad = delivered(1, event(VIEW), product_price="tbd")
+    shop, store = make_shop(event_feed=[bad, bad]), Store(spark, tmp_path / "store")
+    add_file(shop.path, EVENT_FEED, [bad])
+    event_ingest.start(shop.stream(EVENT_FEED, files_per_batch=1), shop, store).awaitTermination()
+    assert rows_of(store.read(REJECTED_ROWS), "row_id", "reason") == [(1, "malformed")]
+    assert event_ingest.read(store).isEmpty()
+
+
 def test_a_live_table_stays_right_across_folds(spark, tmp_path):
     table, store = Table.of("scores", key=("id",), id="bigint", score="int"), Store(spark, tmp_path)
     live, expected = LiveTable(store, table, fold_after=2), {}

@@ -36,8 +36,6 @@ from winback.sources.store import Staged, Store
 JOB = "retention"
 RUN_COUNTS = ("segmented_pairs", "offers", "offered_users", "rows_appended", "stored_rows")
 
-_RUNS_PER_PASS = 7
-
 # A run writes each offer's envelope beside it, so that sending needs no second look at users and products.
 _ENVELOPED_OFFERS = Table(SENT_OFFERS.name, (*SENT_OFFERS.fields, Field("recipient"), Field("subject", nullable=True)))
 
@@ -75,17 +73,19 @@ def run_retention(
     return offers_of_run(store, run_at)
 
 
-def run_daily(store: Store, first_day: date, last_day: date, campaign: Campaign = Campaign()) -> DataFrame:
+def run_daily(
+    store: Store, first_day: date, last_day: date, campaign: Campaign = Campaign(), runs_per_pass: int = 7
+) -> DataFrame:
     """Do the daily runs of these days that are not completed yet, and return the log of all of them.
 
-    Each run sees the events before its own time. Up to a week of runs share one pass over the events, and only the
-    last run writes the reports.
+    Each run sees the events before its own time. Up to ``runs_per_pass`` runs share one pass over the events, and
+    only the last run writes the reports.
     """
     days = (first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1))
     run_times = [datetime.combine(day, campaign.settings.daily_run_time) for day in days]
     due = [run_at for run_at in run_times if not store.marks.get(_mark(run_at), {}).get("completed")]
-    for start in range(0, len(due), _RUNS_PER_PASS):
-        runs = due[start : start + _RUNS_PER_PASS]
+    for start in range(0, len(due), runs_per_pass):
+        runs = due[start : start + runs_per_pass]
         _run_in_one_pass(store, runs, campaign if runs[-1] == due[-1] else replace(campaign, reports=None))
     return completed_runs(store, run_times)
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from winback.operators.behaviour import COUNTS
 from winback.plans.execution import cached, materialized
 
+SEED_SAMPLE = 4096
+SEED_TRIALS = 12
 MAX_ITERATIONS = 50
 
 # Coordinates are summed as whole numbers of this unit, so the centres do not depend on the order of addition.
 _UNIT = 1e-6
-_SEED_SAMPLE = 4096
-_SEED_TRIALS = 12
 
 
 def behaviour_clusters(users: DataFrame, clusters: int = 4, seed: int = 0, tolerance: float = 1e-3) -> DataFrame:
@@ -41,9 +41,9 @@ def behaviour_clusters(users: DataFrame, clusters: int = 4, seed: int = 0, toler
 def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A repeatable priority sample (Duffield et al., 2007) of counted points, weighted to stand in for the rest."""
     lot = (F.pmod(F.xxhash64(F.lit(seed), *COUNTS), F.lit(2**32)) + 1) / 2**32
-    drawn = points.withColumn("priority", F.col("count") / lot).orderBy(F.desc("priority"), *COUNTS).take(_SEED_SAMPLE)
+    drawn = points.withColumn("priority", F.col("count") / lot).orderBy(F.desc("priority"), *COUNTS).take(SEED_SAMPLE)
     table = np.array(drawn, dtype=float).reshape(-1, len(COUNTS) + 2)
-    threshold = table[-1, -1] if len(table) == _SEED_SAMPLE else 0.0
+    threshold = table[-1, -1] if len(table) == SEED_SAMPLE else 0.0
     return np.log1p(table[:, : len(COUNTS)]), np.maximum(table[:, len(COUNTS)], threshold)
 
 
@@ -84,4 +84,4 @@ def _starting_centres(
             centres = np.divide(members @ points, sizes, out=centres, where=sizes > 0)
         return centres
 
-    return min((trial() for _ in range(_SEED_TRIALS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    return min((trial() for _ in range(SEED_TRIALS)), key=lambda centres: weights @ distances(centres).min(axis=1))
