@@ -114,7 +114,7 @@ def test_appended_events_get_fresh_ids_however_late_they_are(make_shop, make_sto
         delivered(5, event(CART), event_ts="2025-03-20T12:00:00.000"),
     ]
     appended = merging.append_events(store, make_shop(event_feed=feed).read(EVENT_FEED))
-    assert rows_of(appended, "row_id") == [(3,), (4,)]
+    assert rows_of(appended, "row_id", "event_id") == [(3, stored["event_id"] + 2), (4, stored["event_id"] + 3)]
     assert len(set(rows_of(store.events, "event_id"))) == store.events.count() == 4
 
 

@@ -86,6 +86,12 @@ def test_steps_in_order_take_the_earliest_possible_event(hot_route, make_shop, c
     assert rows_of(steps_in_order(make_shop(user_events=crowded_events).events, ["user_id"], list("abcd"))) == expected
 
 
+def test_every_row_gets_its_keys_total_even_if_the_key_is_null(spark, hot_route):
+    rows = spark.range(100).withColumn("key", F.when(F.col("id") >= 40, F.floor(F.col("id") / 2)))
+    totalled = HotKeys.among(["key"], rows).with_totals(rows, {"size": F.count("*")})
+    assert rows_of(totalled, "id", "size") == [(number, 40 if number < 40 else 2) for number in range(100)]
+
+
 def test_a_key_of_identical_rows_is_found_and_cut_evenly(spark):
     rows = spark.range(300_000).select(
         "id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from winback.plans.execution import cached, together
 from winback.plans.joins import first_per_key
 from winback.plans.pruning import spans_of, within
-from winback.plans.ranking import with_new_ids
+from winback.plans.ranking import highest_id, ranked
 from winback.sources import feeds
 from winback.sources.feeds import REJECTED_ROWS
 from winback.sources.schemas import (
@@ -41,7 +41,8 @@ def upsert_products(store: Store, delivery: DataFrame) -> DataFrame:
 def append_events(store: Store, delivery: DataFrame) -> DataFrame:
     """Append the acceptable events that the store does not hold yet. Returns them, with their ``row_id``.
 
-    Of the stored events only those around the delivery's own times are read, however long the history is.
+    Of the stored events only those around the delivery's own times are compared, however long the history is. New
+    ids rise in delivery order, because they decide the order of events that happened at the same time.
     """
     checked = feeds.refusing_orphans(feeds.screened(delivery, EVENT_FIELDS), store.users, store.products)
     with cached(feeds.ready_to_store(checked, EVENT_FEED, EVENT_FIELDS)) as ready:
@@ -49,7 +50,9 @@ def append_events(store: Store, delivery: DataFrame) -> DataFrame:
         nearby = store.events.where(within("event_ts", spans_of(valid, "event_ts")))
         held = nearby.join(valid, SAME_EVENT, "left_semi").select(*SAME_EVENT).distinct()
         unseen = first_per_key(valid, SAME_EVENT, ["row_id"]).join(held, SAME_EVENT, "left_anti")
-        numbered = with_new_ids(unseen, ["row_id"], store.events, "event_id").select("row_id", *USER_EVENTS.columns)
+        event_id = highest_id(store.events, "event_id") + F.col("place")
+        numbered = ranked(unseen, ["row_id"], "place").withColumn("event_id", event_id)
+        numbered = numbered.select("row_id", *USER_EVENTS.columns)
         appended, refused = _stage_with_refusals(store, USER_EVENTS, numbered, ready)
     store.publish(append=[appended, refused])
     return store.read_staged(appended)

@@ -42,14 +42,15 @@ def recommendations(history: DataFrame, products: DataFrame, count: int = 5) ->
     )
 
     pull = F.floor(F.col("affinity") / F.col("breadth") / _UNIT)
-    related = seen.join(affinities, "product_id").select("user_id", "related", pull).toDF(*PAIR, "pull")
-    ruled_out = seen.select(*PAIR, F.lit(True).alias("ruled_out"))
+    # Candidates go by their rank in the charts, which is far shorter than a product id.
+    affinities = affinities.join(charts.withColumnRenamed("product_id", "related"), "related")
+    related = seen.join(affinities, "product_id").select("user_id", "rank", pull.alias("pull"))
     scored = (
-        stacked([related, _popular_candidates(seen, charts, count), ruled_out])
-        .groupBy(*PAIR)
-        .agg(F.sum("pull").alias("pull"), F.count("ruled_out").alias("ruled_out"))
-        .where("ruled_out = 0")
-        .join(charts, "product_id")
+        stacked([related, _seen_and_popular(seen, charts, count)])
+        .groupBy("user_id", "rank")
+        .agg(F.sum("pull").alias("pull"), F.count_if("is_seen").alias("times_seen"))
+        .where("times_seen = 0")
+        .join(charts, "rank")
         .select(*PAIR, (F.coalesce("pull", F.lit(0)) * _UNIT + F.col("attention")).alias("score"))
     )
     best = top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], count)
@@ -81,13 +82,14 @@ def _charts(seen: DataFrame, catalogue: DataFrame) -> DataFrame:
     return ranked(shares, [F.desc("attention"), "product_id"], "rank")
 
 
-def _popular_candidates(seen: DataFrame, charts: DataFrame, count: int) -> DataFrame:
-    """Pairs that include each user's ``count`` most popular unseen products.
+def _seen_and_popular(seen: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """Per user, the ranks of what ``is_seen``, and further ranks that include the ``count`` best unseen ones.
 
     Those lie within ``count`` ranks after the top of the charts or after a seen product that ranks ahead of them.
     """
     rank = F.col("rank")
-    in_the_way = seen.join(charts, "product_id").where(rank < F.col("breadth") + count).select("user_id", rank)
-    tops = seen.select("user_id", F.lit(0).alias("rank")).distinct()
-    following = F.explode(F.sequence(rank + 1, rank + count))
-    return in_the_way.union(tops).select("user_id", following.alias("rank")).join(charts, "rank").select(*PAIR)
+    last = F.when(rank < F.col("breadth") + count, rank + count).otherwise(rank)
+    from_seen = seen.join(charts, "product_id").select("user_id", rank, last.alias("last"))
+    from_top = seen.select("user_id", F.lit(0), F.lit(count)).distinct()
+    runs = from_seen.union(from_top).select("user_id", F.posexplode(F.sequence(rank, "last")).alias("offset", "rank"))
+    return runs.select("user_id", rank, (F.col("offset") == 0).alias("is_seen"))

@@ -77,8 +77,10 @@ class HotKeys:
         if not self:
             return rows.withColumns(windowed)
         ordinary, hot = self.split(rows)
-        hot_totals = hot.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
-        return ordinary.withColumns(windowed).unionByName(hot.join(F.broadcast(hot_totals), list(self.keys)))
+        # As a struct, a key with nulls still joins to its own totals, just as it is a window partition of its own.
+        hot = hot.withColumn("hot_key", F.struct(*self.keys))
+        hot_totals = hot.groupBy("hot_key").agg(*(total.alias(name) for name, total in totals.items()))
+        return ordinary.withColumns(windowed).unionByName(hot.join(F.broadcast(hot_totals), "hot_key").drop("hot_key"))
 
 
 def slice_by_slice(sliced: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def _slots(events: DataFrame, patience: timedelta, lateness: timedelta | None) -
     slot_micros = patience // MICROSECOND
     slot_no, time = F.floor(F.unix_micros("window.start") / slot_micros), F.col("event_ts")
     in_slot = F.unix_micros("instant") - F.unix_micros("window.start") < slot_micros
-    extremes = windowed.groupBy(*PAIR, "window").agg(
+    relevant = windowed.where(moves_cart | in_slot)
+    extremes = relevant.groupBy(*PAIR, "window").agg(
         F.max(F.when(in_slot & is_event(CART), F.struct(time, "product_price"))).alias("cart"),
         F.max(F.when(in_slot & is_event(REMOVE, PURCHASE), time)).alias("last_emptied"),
         F.min(F.when(~in_slot, time)).alias("next_move"),
