@@ -10,8 +10,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, event, final_plan, rows_of, session_settings, treating_small_keys_as_hot
+from tests.support import NOON, event, final_plan, product, rows_of, session_settings, treating_small_keys_as_hot, user
 from winback.domain import CART
+from winback.operators.behaviour import with_details
 from winback.operators.carts import abandoned_together
 from winback.plans.execution import materialized, together
 from winback.plans.graphs import connected_components
@@ -23,6 +24,15 @@ from winback.plans.skew import SLICE, HotKeys
 from winback.plans.tiles import tiled_pairs
 from winback.plans.timeline import as_of, steps_in_order, with_next
 
+# Makes Spark treat small joins as it treats large ones.
+LARGE_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 @pytest.fixture
 def crowded_events():
@@ -115,18 +125,23 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         "id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     )
     sizes = rows.groupBy("key").count()
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, small_cluster):
+    with session_settings(spark, LARGE_JOINS):
         joined = skew_safe_join(rows, sizes, ["key"]).groupBy("key").agg(F.max("id"), F.max("count"))
         assert "skew=true" in final_plan(joined)
 
 
+def test_the_guest_and_a_bestseller_are_split_when_details_are_looked_up(spark, make_shop):
+    shop = make_shop(users=[user(str(n)) for n in range(100)], products=[product(str(n)) for n in range(100)])
+    number = F.col("id")
+    rows = spark.range(60_000, numPartitions=8).select(
+        F.when(number % 3 == 0, 0).otherwise(number % 100).cast("string").alias("user_id"),
+        F.when(number % 3 == 1, 0).otherwise(number % 97).cast("string").alias("product_id"),
+        F.md5(number.cast("string")).alias("message_text"),
+    )
+    with session_settings(spark, LARGE_JOINS):
+        assert final_plan(with_details(rows, shop.users, shop.products, "left")).count("skew=true") == 2
+
+
 def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
     with pytest.raises(TypeError):
         skew_safe_join(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"])

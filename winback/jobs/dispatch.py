@@ -30,24 +30,29 @@ DISPATCH_LOG = Table(
 def dispatch(
     store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None, waves: int = 1
 ) -> DataFrame:
-    """Address stored offers by the current contacts and :func:`send` them."""
-    enveloped = with_envelopes(with_details(offers, store.users, store.products, "left"))
+    """Address the offers that the log does not have yet by the current contacts, and :func:`send` them."""
+    enveloped = with_envelopes(with_details(unsent(store, offers), store.users, store.products, "left"))
     return send(store, enveloped, logged_at, sender, waves)
 
 
+def unsent(store: Store, offers: DataFrame) -> DataFrame:
+    """The offers without an entry in the log, of which only the ranges of their ids are read."""
+    if not store.folders(DISPATCH_LOG):
+        return offers
+    logged = store.read(DISPATCH_LOG).where(within("offer_id", spans_of(offers, "offer_id")))
+    return offers.join(logged, "offer_id", "left_anti")
+
+
 def send(
     store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None, waves: int = 1
 ) -> DataFrame:
-    """Send the enveloped offers that the log does not have yet, and return their new log rows.
+    """Send offers that have their envelopes, and return their new log rows.
 
     The sender is called as ``client(offer_id=, channel=, address=, subject=, body=)`` and reports a failure by
     raising. Without a sender the messages are only logged. The log is published after each of ``waves`` even
     shares, so a restart repeats one wave at most; a sender that must never repeat itself should pass ``offer_id``
     to its gateway as the idempotency key.
     """
-    if store.folders(DISPATCH_LOG):
-        logged = store.read(DISPATCH_LOG).where(within("offer_id", spans_of(offers, "offer_id")))
-        offers = offers.join(logged, "offer_id", "left_anti")
     messages = outbox(offers)
     shares = [messages]
     if waves > 1:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winback.plans.execution import cached, together
-from winback.plans.joins import first_per_key
+from winback.plans.joins import first_per_key, skew_safe_join
 from winback.plans.pruning import spans_of, within
 from winback.plans.ranking import highest_id, ranked
 from winback.sources import feeds
@@ -48,7 +48,8 @@ def append_events(store: Store, delivery: DataFrame) -> DataFrame:
     with cached(feeds.ready_to_store(checked, EVENT_FEED, EVENT_FIELDS)) as ready:
         valid = ready.where(feeds.is_accepted()).select(*EVENT_FEED.columns)
         nearby = store.events.where(within("event_ts", spans_of(valid, "event_ts")))
-        held = nearby.join(valid, SAME_EVENT, "left_semi").select(*SAME_EVENT).distinct()
+        delivered = valid.select(*SAME_EVENT).distinct()
+        held = skew_safe_join(nearby.select(*SAME_EVENT), delivered, SAME_EVENT, "left_semi").distinct()
         unseen = first_per_key(valid, SAME_EVENT, ["row_id"]).join(held, SAME_EVENT, "left_anti")
         event_id = highest_id(store.events, "event_id") + F.col("place")
         numbered = ranked(unseen, ["row_id"], "place").withColumn("event_id", event_id)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from winback.domain import CHANNELS, PAIR
 from winback.functions.times import moment
-from winback.jobs.dispatch import send
+from winback.jobs.dispatch import send, unsent
 from winback.jobs.reports import write_reports
 from winback.jobs.summaries import update_pair_activity
 from winback.operators.behaviour import counts_before, is_known, pair_activity, with_details
@@ -127,16 +127,17 @@ def _attempt(store: Store, run_at: datetime) -> Iterator[None]:
 
 def _run(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign, all_pairs: DataFrame | None) -> None:
     """Store the offers for a summary of the known pairs, then send them and, given the activity of all, report."""
-    if _mark(run_at) not in store.marks:
-        _append_offers(store, run_at, summary, campaign)
-    offers = offers_of_run(store, run_at, _ENVELOPED_OFFERS)
+    if _mark(run_at) in store.marks:
+        offers = unsent(store, offers_of_run(store, run_at, _ENVELOPED_OFFERS))
+    else:
+        offers = _append_offers(store, run_at, summary, campaign)
     steps = [partial(send, store, offers, run_at, campaign.sender, campaign.waves)]
     if campaign.reports is not None and all_pairs is not None:
         steps.append(partial(write_reports, campaign.reports, all_pairs, summary, store.offers, campaign.settings))
     together(store.spark, *steps)
 
 
-def _append_offers(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign) -> None:
+def _append_offers(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign) -> DataFrame:
     def stage_offers() -> Staged:
         offers = open_offers(summary, campaign.settings)
         numbered = with_new_ids(offers, PAIR, store.offers, "offer_id", block=len(CHANNELS))
@@ -146,6 +147,7 @@ def _append_offers(store: Store, run_at: datetime, summary: DataFrame, campaign:
     staged, totals, earlier_rows = together(store.spark, stage_offers, run_summary(summary).first, store.offers.count)
     counts = {**totals.asDict(), "stored_rows": earlier_rows + totals.rows_appended}
     store.publish(append=[staged], marks={_mark(run_at): {"folders": staged.folders, "counts": counts}})
+    return store.read_staged(staged)
 
 
 def _mark(run_at: datetime) -> str:

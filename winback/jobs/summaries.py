@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from winback.domain import PAIR
 from winback.functions.numbers import MONEY
 from winback.operators.behaviour import COUNTS, merged_activity, pair_activity
-from winback.operators.sketches import daily_reach_sketches
+from winback.operators.sketches import daily_reach_sketches, merged_reach
 from winback.sources.schemas import TIME, Table
 from winback.sources.store import Store
 
@@ -48,8 +48,7 @@ def update_pair_activity(store: Store, events: DataFrame, batches: int = 1) -> D
 def update_daily_reach(store: Store, events: DataFrame, batches: int = 1) -> DataFrame:
     """Like :func:`update_pair_activity`, for the sketch of users per day and funnel stage."""
     for batch, marks in _pending(store, DAILY_REACH, events, batches):
-        days = store.read(DAILY_REACH).unionByName(daily_reach_sketches(batch)).groupBy(*DAILY_REACH.key)
-        merged = days.agg(F.sum("event_count").alias("event_count"), F.hll_union_agg("users").alias("users"))
+        merged = merged_reach(store.read(DAILY_REACH).unionByName(daily_reach_sketches(batch)))
         store.publish(replace=[store.stage(DAILY_REACH, merged)], marks=marks)
     return store.read(DAILY_REACH)
 

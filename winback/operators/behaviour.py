@@ -60,7 +60,8 @@ def merged_activity(parts: DataFrame, *keys: str) -> DataFrame:
 def with_details(pairs: DataFrame, users: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Add the user's name and contacts and the product's ``product_name``, prices and category.
 
-    An inner join leaves out pairs of an unknown user or product; a left join keeps them with nulls.
+    An inner join leaves out pairs of an unknown user or product; a left join keeps them with nulls. Both tables grow
+    with the shop, so Spark is left to broadcast them while they are small, and to split a hot key once they are not.
     """
     return pairs.join(products.withColumnRenamed("name", "product_name"), "product_id", how).join(users, "user_id", how)
 

@@ -17,6 +17,8 @@ from winback.plans.timeline import steps_in_order
 
 # 2^14 registers or samples give distinct counts a standard error of about 0.8 %.
 SKETCH_SIZE_LOG2 = 14
+
+_MERGE_LANES = 512
 _SKETCHES_PER_TILE_SIDE = 8
 
 # Quantiles are off by at most one in this many ranks.
@@ -28,13 +30,19 @@ def daily_reach_sketches(events: DataFrame) -> DataFrame:
     """Per day and funnel stage, the exact number of events and a HyperLogLog sketch of their users."""
     # The sketch would ignore an id that is empty text, but not its hash.
     users = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_SIZE_LOG2)
-    return (
+    return merged_reach(
         events.where(is_event(*STAGES))
-        .groupBy(date_of("event_ts").alias("day"), F.col("event_type").alias("stage"))
+        .groupBy(date_of("event_ts").alias("day"), F.col("event_type").alias("stage"), _lane())
         .agg(F.count("*").alias("event_count"), users.alias("users"))
     )
 
 
+def merged_reach(sketches: DataFrame) -> DataFrame:
+    """One sketch per day and stage, from several."""
+    days = sketches.groupBy("day", "stage")
+    return days.agg(F.sum("event_count").alias("event_count"), F.hll_union_agg("users").alias("users"))
+
+
 def reach_by_period(daily_sketches: DataFrame) -> DataFrame:
     """Events and estimated distinct users per stage for every day, week and month, from daily sketches alone."""
     periods = {"day": F.col("day"), "week": week_of("day"), "month": F.trunc("day", "month")}
@@ -67,12 +75,19 @@ def heavy_hitters(events: DataFrame, share: float = 0.005) -> DataFrame:
     reported_from = share - tolerance
     most_reported, tracked = math.ceil(1 / (reported_from - tolerance)), math.ceil(4 / tolerance)
 
+    def sketch(kind: str) -> Column:
+        return F.expr(f"approx_top_k_accumulate({kind}_id, {tracked})").alias(f"{kind}s")
+
     def leaders(kind: str) -> Column:
-        top = F.call_function("approx_top_k", F.col(f"{kind}_id"), F.lit(most_reported), F.lit(tracked))
+        top = F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}s, {tracked}), {most_reported})")
         return record(key_kind=kind, top=top)
 
-    kinds = F.array(leaders("user"), leaders("product"))
-    sketched = events.agg(kinds.alias("kinds"), F.count("*").alias("total_events"))
+    kinds = ("user", "product")
+    lanes = events.groupBy(_lane()).agg(F.count("*").alias("events"), *map(sketch, kinds))
+    # Spark cannot combine no sketches at all; a constant key makes that case a result without rows.
+    sketched = lanes.groupBy(F.lit("all")).agg(
+        F.array(*map(leaders, kinds)).alias("kinds"), F.sum("events").alias("total_events")
+    )
     keys = sketched.select(F.inline("kinds"), "total_events").select(
         "key_kind", F.inline("top").alias("key_id", "approx_events"), "total_events"
     )
@@ -84,9 +99,10 @@ def audience_overlap(events: DataFrame) -> DataFrame:
 
     Users are reduced to one theta sketch per category first. Only sketches are paired, one pair per result row.
     """
-    carts = events.where(is_event(CART)).groupBy(F.col("product_category").alias("category"))
-    users = F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_SIZE_LOG2)
-    audiences = materialized(carts.agg(users.alias("users")), "audiences")
+    carts = events.where(is_event(CART)).groupBy(F.col("product_category").alias("category"), _lane())
+    lanes = carts.agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_SIZE_LOG2).alias("users"))
+    merged = lanes.groupBy("category").agg(F.theta_union_agg("users", SKETCH_SIZE_LOG2).alias("users"))
+    audiences = materialized(merged, "audiences")
     either = F.theta_sketch_estimate(F.theta_union("a.users", "b.users", SKETCH_SIZE_LOG2))
     both = F.theta_sketch_estimate(F.theta_intersection("a.users", "b.users"))
     return tiled_pairs(audiences, [], F.lit(audiences.count()), "category", _SKETCHES_PER_TILE_SIDE).select(
@@ -95,3 +111,12 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         either.alias("approx_either"),
         F.least(both, either).alias("approx_both"),
     )
+
+
+def _lane() -> Column:
+    """An extra grouping key for a first merge of sketches.
+
+    Every input partition yields a sketch of up to a few hundred kilobytes, which is too much for one task to merge
+    when there are a million partitions.
+    """
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
