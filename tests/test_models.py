@@ -138,9 +138,10 @@ def test_forecast(spark, large):
 
     rows = rows_of(predictions.revenue_forecast(spark, large.path))
     assert [(category, (day - first_day).days, actual) for category, day, _, actual in rows] == [
-        (category, day, earned[category].get(day, 0)) for category in sorted(earned) if min(
-            earned[category]
-        ) < 0 for day in range(14)
+        (category, day, earned[category].get(day, 0))
+        for category in sorted(earned)
+        if min(earned[category]) < 0
+        for day in range(14)
     ]
     recent_mean = {category: sum(days.get(day, 0) for day in range(-28, 0)) / 28 for category, days in earned.items()}
     naive_error = sum(abs(float(recent_mean[category]) - float(actual)) for category, _, _, actual in rows)

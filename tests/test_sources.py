@@ -140,3 +140,12 @@ def test_a_database_table_is_read_over_several_connections(spark):
     events = Database(session, "jdbc:made-up:shop", connections=4).events
     assert events.dtypes == USER_EVENTS.empty(spark).dtypes
     assert session.read.jdbc.call_args.kwargs["predicates"] == key_ranges("event_id", [26, 51, 76])
+
+
+def test_the_database_sign_in_comes_from_the_environment(spark):
+    session = Mock(**{"read.jdbc.return_value": USERS.empty(spark)})
+    # A made-up account.
+    Database.from_environment(session, "jdbc:made-up:shop", {"WINBACK_DB_USER": "reader"}).read(USERS)
+    request = session.read.jdbc.call_args.kwargs
+    assert request["properties"]["user"] == "reader" and "password" not in request["properties"]
+    assert request["predicates"][:2] == ["user_id < '0800'", "user_id >= '0800' AND user_id < '1000'"]

@@ -35,7 +35,7 @@ MERGES = {
     "events": (merging.append_events, schemas.EVENT_FEED, "event_type"),
 }
 SUMMARIES = {"pair-activity": summaries.update_pair_activity, "daily-reach": summaries.update_daily_reach}
-SOURCE_KINDS = {"tables": TableFolder, "dump": DatabaseDump, "jdbc": Database}
+SOURCE_KINDS = {"tables": TableFolder, "dump": DatabaseDump, "jdbc": Database.from_environment}
 
 # Each stream's module, and the inputs that it takes from a folder of tables.
 STREAMS = {

@@ -6,6 +6,7 @@ event's time ``timestamp``. Either way the tables come out with the store's name
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,12 @@ class Database(Shop):
         self.properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **(properties or {})}
         self.connections = connections
 
+    @classmethod
+    def from_environment(cls, spark: SparkSession, url: str, environ: Mapping[str, str] = os.environ) -> Database:
+        """Sign in by ``WINBACK_DB_USER`` and ``WINBACK_DB_PASSWORD``, which keeps them off the command line."""
+        variables = {"user": "WINBACK_DB_USER", "password": "WINBACK_DB_PASSWORD"}
+        return cls(spark, url, {name: environ[variable] for name, variable in variables.items() if variable in environ})
+
     def read(self, table: Table) -> DataFrame:
         key = table.fields[0]
         cuts = self._serial_cuts(table) if key.type == "bigint" else self._uuid_cuts()

@@ -38,9 +38,8 @@ def start(
     """
     attempts, failures = F.col("attempts"), F.col("failures")
     entries = with_instant(log_entries(log), "logged_at", lateness)
-    distinct = entries.select(
-        "instant", "channel", "failed", "recipient", digest("message").alias("message")
-    ).dropDuplicates()
+    entries = entries.select("instant", "channel", "failed", "recipient", digest("message").alias("message"))
+    distinct = entries.dropDuplicates()
     counts = distinct.groupBy(windows(WINDOW_LENGTH, WINDOW_STEP), "channel").agg(
         F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
     )
