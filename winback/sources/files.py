@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,15 +15,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, inside the shared folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without the setting. It uses the working folder that Spark keeps for
+    the application and removes when it stops.
     """
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="winback-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{SparkFiles.getRootDirectory()}"
     return f"{shared.rstrip('/')}/winback-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
