@@ -39,10 +39,10 @@ RULES = (
     Rule("hex", "[0-9a-f]{32,}"),
     # The published shapes of widely used credentials.
     Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\\s]*+-----END [A-Z ]{1,40}-----)?"),
-    Rule("github_token", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
-    Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
+    Rule("github_token", r"(?<!\w)gh[opsur]_[A-Za-z0-9]{36,}"),
+    Rule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("stripe_key", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
+    Rule("google_key", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}"),
     Rule("url_password", r"://[^\s:@/]++:[^\s@/]{3,}+@"),
 )
