@@ -6,83 +6,68 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 600
-_LEARNING_RATE = 0.1
+_STEPS = 400
+_LEARNING_RATE = 0.05
 
 
 @dataclass(frozen=True)
 class Bags:
-    """Bags of instances with binary features. Instances without any feature are only counted.
+    """``count`` bags of instances with binary features. Instances without any feature are left out.
 
     Attributes:
-        sizes: the number of instances in each bag.
-        bag: the bag of each instance that has a feature.
-        instance, feature: one entry for each feature of such an instance.
+        bag: the bag of each instance.
+        instance, feature: one entry for each feature of an instance.
     """
 
-    sizes: np.ndarray
+    count: int
     bag: np.ndarray
     instance: np.ndarray
     feature: np.ndarray
 
-    def plain_counts(self) -> np.ndarray:
-        """The number of instances without a feature in each bag."""
-        return self.sizes - np.bincount(self.bag, minlength=len(self.sizes))
-
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """An instance is positive with ``p = sigmoid(bias + weights of its features)``, a bag with ``1 - prod(1 - p)``.
+    """An instance is positive with ``p = 1 - exp(-sum of its features' weights)``, a bag with ``1 - prod(1 - p)``.
 
     Attributes:
-        leak: the logit of one more instance in every bag, which takes up the labels that no feature explains.
+        leak: the weight of one more instance in every bag, which takes up the labels that no feature explains.
     """
 
     weights: np.ndarray
-    bias: float
     leak: float
 
     @classmethod
-    def fit(cls, bags: Bags, labels: np.ndarray, features: int, penalty: float = 1.5) -> NoisyOr:
-        """Maximise the likelihood of the bags' labels by projected Adam steps.
+    def fit(cls, bags: Bags, labels: np.ndarray, features: int, lasso: float = 0.5, ridge: float = 1.0) -> NoisyOr:
+        """Maximise the penalised likelihood of the bags' labels, which is concave, by projected Adam steps.
 
-        Weights cannot be negative, so padding cannot hide an instance. Each costs ``penalty * log(1 + weight)``, which
-        keeps the few features that explain the labels at full strength and drops those that merely accompany them.
+        Weights cannot be negative, so padding cannot hide an instance. The ridge shares credit among features that
+        come together, so that each also counts alone; the lasso drops those that merely accompany them.
         """
-        values = np.concatenate([np.ones(features), [-8.0, -5.0]])
+        values = np.append(np.full(features, 0.1), -4.0)
         mean, spread = np.zeros_like(values), np.zeros_like(values)
         for step in range(1, _STEPS + 1):
-            gradient = cls(values[:-2], *values[-2:])._gradient(bags, labels)
-            gradient[:-2] += penalty / (1 + values[:-2])
+            model = cls(values[:-1], np.exp(values[-1]))
+            by_weight, by_leak = model._gradient(bags, labels)
+            # One pretended negative bag keeps the leak small where there are no labels at all.
+            gradient = np.append(by_weight + lasso + ridge * model.weights, (by_leak + 1) * model.leak)
             mean += 0.1 * (gradient - mean)
             spread += 0.01 * (gradient**2 - spread)
             values -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1.0)
-            values[:-2] = np.maximum(values[:-2], 0)
-        return cls(values[:-2], float(values[-2]), float(values[-1]))
+            values[:-1] = np.maximum(values[:-1], 0)
+        return cls(values[:-1], float(np.exp(values[-1])))
 
     def scores(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each bag, and of each instance that has a feature."""
-        logits = self._logits(bags)
-        return -np.expm1(-self._hazards(bags, logits)), _sigmoid(logits)
-
-    def _logits(self, bags: Bags) -> np.ndarray:
-        return self.bias + np.bincount(bags.instance, self.weights[bags.feature], len(bags.bag))
-
-    def _hazards(self, bags: Bags, logits: np.ndarray) -> np.ndarray:
-        """``-log`` of the chance that a bag is negative, which is a sum over its instances."""
-        featured = np.bincount(bags.bag, np.logaddexp(0, logits), len(bags.sizes))
-        return featured + bags.plain_counts() * np.logaddexp(0, self.bias) + np.logaddexp(0, self.leak)
-
-    def _gradient(self, bags: Bags, labels: np.ndarray) -> np.ndarray:
-        """That of the negative log-likelihood, for the weights, the bias and the leak."""
-        logits = self._logits(bags)
-        hazards = self._hazards(bags, logits)
+        """The probability of each bag and of each instance."""
+        of_bags, of_instances = self._hazards(bags)
+        return -np.expm1(-of_bags), -np.expm1(-of_instances)
+
+    def _hazards(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+        """``-log(1 - p)`` of bags and instances, in which noisy-or is a sum."""
+        of_instances = np.bincount(bags.instance, self.weights[bags.feature], len(bags.bag))
+        return np.bincount(bags.bag, of_instances, bags.count) + self.leak, of_instances
+
+    def _gradient(self, bags: Bags, labels: np.ndarray) -> tuple[np.ndarray, float]:
+        """That of the negative log-likelihood, for the weights and the leak."""
+        hazards, _ = self._hazards(bags)
         by_bag = np.where(labels, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_instance = by_bag[bags.bag] * _sigmoid(logits)
-        by_weight = np.bincount(bags.feature, by_instance[bags.instance], len(self.weights))
-        by_bias = by_instance.sum() + (by_bag * bags.plain_counts()).sum() * _sigmoid(self.bias)
-        return np.concatenate([by_weight, [by_bias, by_bag.sum() * _sigmoid(self.leak)]])
-
-
-def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
+        return np.bincount(bags.feature, by_bag[bags.bag][bags.instance], len(self.weights)), by_bag.sum()

@@ -56,16 +56,16 @@ def train_toxicity(
             bags, _ = _Sentences(texts).bags(features)
             bounds = np.searchsorted(bags.bag[bags.instance], np.arange(len(texts) + 1))
             opens = np.diff(bags.instance, prepend=-1) > 0
-            yield as_structs(size=bags.sizes, opens=as_lists(bounds, opens), feature=as_lists(bounds, bags.feature))
+            yield as_structs(opens=as_lists(bounds, opens), feature=as_lists(bounds, bags.feature))
 
-    describe = F.arrow_udf(sentence_features, "size long, opens array<boolean>, feature array<int>")
+    describe = F.arrow_udf(sentence_features, "opens array<boolean>, feature array<int>")
     rows = with_fields(sample, describe("text")).drop("text").toArrow().sort_by("doc_id")
     opens = pc.list_flatten(rows["opens"]).to_numpy()
     bag = pc.list_parent_indices(rows["opens"]).to_numpy()[opens]
-    bags = Bags(rows["size"].to_numpy(), bag, np.cumsum(opens) - 1, pc.list_flatten(rows["feature"]).to_numpy())
+    bags = Bags(len(rows), bag, np.cumsum(opens) - 1, pc.list_flatten(rows["feature"]).to_numpy())
     fitted = NoisyOr.fit(bags, rows["label"].to_numpy(), len(features))
     used = np.flatnonzero(fitted.weights)
-    return ToxicityModel(tuple(features[index] for index in used), NoisyOr(fitted.weights[used], fitted.bias, fitted.leak))
+    return ToxicityModel(tuple(features[index] for index in used), NoisyOr(fitted.weights[used], fitted.leak))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5) -> DataFrame:
@@ -136,7 +136,7 @@ class _Sentences:
         entries = np.unique(np.concatenate(entries))
         numbers, instance = np.unique(entries >> 32, return_inverse=True)
         bag = np.searchsorted(self._bounds, numbers, "right") - 1
-        return Bags(np.diff(self._bounds), bag, instance, entries.astype(np.int32)), numbers
+        return Bags(len(self._bounds) - 1, bag, instance, entries.astype(np.int32)), numbers
 
     def byte_spans(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self._words.starts[self._first_words[numbers]], self._words.ends[self._first_words[numbers + 1] - 1]
