@@ -52,11 +52,11 @@ class DecisionList:
     default: bool = True
 
     @classmethod
-    def learn(cls, features: Features, labels: np.ndarray, min_covered: int = 2) -> DecisionList:
+    def learn(cls, features: Features, labels: np.ndarray, min_support: float = 0.002) -> DecisionList:
         """Cover the rarer label rule by rule. Rows should come in random order; without any, the verdict is true.
 
         A rule is grown on two thirds of the rows that are still uncovered and pruned on the other third. Learning
-        ends at the first rule that is wrong on half of those it covers there, or is right on under ``min_covered``.
+        ends at the first rule that is mostly wrong there, or is right on less than the share ``min_support`` of rows.
         """
         default = bool(2 * labels.sum() >= len(labels))
         is_target, rules = labels != default, []
@@ -65,11 +65,10 @@ class DecisionList:
             grown = _grow(_rows(features, ~held_back), is_target[~held_back])
             if not grown:
                 break
-            options = [Rule(grown[:length], not default) for length in range(1, len(grown) + 1)]
-            worth = [_worth(rule.covers(features)[held_back], is_target[held_back]) for rule in options]
-            rule = options[np.argmax(worth)] if any(worth) else options[-1]
+            rule = _pruned(Rule(grown, not default), _rows(features, held_back), is_target[held_back])
             covered = rule.covers(features)
-            if max(worth) < 0 or _worth(covered, is_target) <= 0 or is_target[covered].sum() < min_covered:
+            is_sound = _worth(covered & held_back, is_target) >= 0 and _worth(covered, is_target) > 0
+            if not is_sound or is_target[covered].sum() < max(2, min_support * len(labels)):
                 break
             rules.append(rule)
             features, is_target = _rows(features, ~covered), is_target[~covered]
@@ -99,6 +98,17 @@ def _worth(covered: np.ndarray, is_target: np.ndarray) -> float:
     return (2 * is_target[covered].sum() - covered.sum()) / (covered.sum() + 2)
 
 
+def _pruned(rule: Rule, features: Features, is_target: np.ndarray) -> Rule:
+    """The shortest beginning of the rule that does within a standard error as well as the best on held-back rows."""
+    options = [Rule(rule.conditions[:length], rule.verdict) for length in range(1, len(rule.conditions) + 1)]
+    covers = [option.covers(features) for option in options]
+    worth = np.array([_worth(covered, is_target) for covered in covers])
+    if worth.max() <= 0:
+        return rule
+    error = np.sqrt((1 - worth.max() ** 2) / (covers[worth.argmax()].sum() + 2))
+    return options[np.argmax(worth >= worth.max() - error)]
+
+
 def _grow(features: Features, is_target: np.ndarray) -> tuple[Condition, ...]:
     """Add the best condition until only targets are covered or none gains anything."""
     conditions = []
