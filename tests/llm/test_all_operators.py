@@ -63,7 +63,8 @@ def test_every_odd_row_gets_a_result(spark, name):
     label = F.nullif(F.col("doc_id") % 3, F.lit(2))
     roles = {"quality": label, "toxic": label, "item_id": F.col("doc_id"), "html": F.col("text"), "url": F.col("text")}
     rows = rows.withColumns(roles | {name: F.lit(None).cast("date") for name in CLASHING})
-    assert_same_rows(([row.doc_id] for row in OPERATORS[name](rows).drop("text", *roles).collect()), rows_of(rows, "doc_id"))
+    results = OPERATORS[name](rows).drop("text", *roles).collect()
+    assert_same_rows(([row.doc_id] for row in results), rows_of(rows, "doc_id"))
 
 
 @pytest.mark.parametrize("query", [*STATEMENTS, *OTHER_QUERIES], ids=lambda query: query.__name__)

@@ -24,11 +24,11 @@ FURNITURE = """<head><title>Site</title><style>p{}</style><script>x="</p><p>no"<
     "article",
     [
         "<article><h1>Title</h1><p>One &amp;\n <b>t</b>wo.<p> Three </article>",
-        "<ARTICLE><header><h1><a href='/x>y'>Title</a></h1></header>One &#38; two.<br/>Three<footer>Tags</footer></ARTICLE>",
+        "<ARTICLE><header><h1><a href='>'>Title</a></h1></header>One &#38; two.<br/>Three<footer>Tags</ARTICLE>",
         "<div class=x><h1>Title</h1><div class='post-body'><p>One &amp;&nbsp;two.</p><p>Three</p></div></div>",
         "<main><h1>Title</h1><p>One & two.<span class=ad>Buy</span><p class=promo>Buy<p>Three<!-- <p>no --></main>",
-        "<div><p>Title<div hidden>no</div><p>One & two.<button>Share</button><div style='display: none'>no</div>Three</div>",
-        "<form><div class=sidebar-wrap><main><ol><li>Title<li>One & two.</ol><h2 id=comments>Three</h2></main></div></form>",
+        "<div><p>Title<div hidden>no</div><p>One & two.<button>Go</button><p style='display: none'>no</p>Three</div>",
+        "<form><div class=sidebar-wrap><main><ol><li>Title<li>One & two.</ol><h2 id=comments>Three</h2></main></form>",
         "<div><section>Title</section><section>One & two.</section><section>Three</section></div>",
     ],
 )

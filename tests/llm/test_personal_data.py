@@ -37,7 +37,7 @@ def test_the_basic_kinds_are_the_plain_patterns_matches(spark, tmp_path, folders
     found = rows_of(queries.personal_data(spark, write_corpus(tmp_path, documents=enumerate(texts))))
     for text, (_, *counts, digest, spans) in zip(texts, found, strict=True):
         by_kind = [
-            [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text or "") if is_valid(match[0])]
+            [f"{kind}:{hit.start()}:{hit.end()}" for hit in re.finditer(pattern, text or "") if is_valid(hit[0])]
             for kind, (pattern, is_valid) in BASE.items()
         ]
         base = ",".join(sum(by_kind, []))
@@ -63,10 +63,11 @@ def test_checksums_confirm_and_context_scores(spark):
         "call +1 (555) 010-0199": [("phone", "+1 (555) 010-0199", 0.9)],
     }
     found = find_personal_data(frame(spark, enumerate(cases))).select("text", "spans").collect()
-    assert {text: [(kind, text[start:end], score) for kind, start, end, score in spans] for text, spans in found} == cases
+    quoted = {text: [(kind, text[start:end], score) for kind, start, end, score in spans] for text, spans in found}
+    assert quoted == cases
 
 
 def test_very_long_runs_neither_overflow_nor_crawl(spark):
-    texts = ["7" * 1_000_000, "a" * 1_000_000 + " b@c.d", "a@b" + ".c" * 300_000, "+1 " * 100_000, "12,1.1.1.1;" * 30_000]
+    texts = ["7" * 10**6, "a" * 10**6 + " b@c.d", "a@b" + ".c" * 300_000, "+1 " * 100_000, "12,1.1.1.1;" * 30_000]
     found = find_personal_data(frame(spark, enumerate(texts))).selectExpr("doc_id", "size(spans)")
     assert rows_of(found) == list(enumerate([0, 1, 1, 0, 30_000]))

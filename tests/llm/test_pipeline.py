@@ -36,7 +36,7 @@ def test_clean_and_odd_rows_pass_unchanged_whatever_their_columns_are_called(spa
 
 
 def test_the_length_follows_the_text(spark, tmp_path):
-    docs = frame(spark, [(number, f"é{number}\nmenu") for number in range(10)]).withColumn("n_chars", F.lit(7).cast("long"))
+    docs = frame(spark, [(number, f"é{number}\nmenu") for number in range(10)]).withColumn("n_chars", F.lit(7))
     kept = corpus_pipeline.drop_boilerplate(spark, docs, write_corpus(tmp_path))
     assert rows_of(kept) == [(number, f"é{number}", 2) for number in range(10)]
 

@@ -49,7 +49,7 @@ def test_a_stored_index_joined_by_a_shuffle_misses_no_match_of_any_rule(spark, m
     docs = frame(spark, [(None if number % 7 == 0 else number // 2, text) for number, text in enumerate(texts)])
     rules = [Rule(rule.kind, rule.pattern) for rule in RULES]
     for text, spans in find_secrets(docs, rules, trigram_index.build_index(docs)).select("text", "spans").collect():
-        matches = [(rule.kind, *match.span()) for rule in rules for match in re.finditer(rule.pattern, text or "", re.A)]
+        matches = [(rule.kind, *hit.span()) for rule in rules for hit in re.finditer(rule.pattern, text or "", re.A)]
         assert list(map(tuple, spans)) == sorted(matches, key=lambda match: match[1])
 
 

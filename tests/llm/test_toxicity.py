@@ -29,7 +29,8 @@ def corpus():
 
 def test_sentences_are_located_from_document_labels_alone(spark, corpus):
     docs, labels = corpus
-    model = train_toxicity(frame(spark, docs + docs[:50]), frame(spark, [*labels, (5, 1, None), (None, 1, 1)], "labels"))
+    labels = frame(spark, [*labels, (5, 1, None), (None, 1, 1)], "labels")
+    model = train_toxicity(frame(spark, docs + docs[:50]), labels)
     calm = ". ".join(" ".join(prose(Random(seed), 8, vocabulary=300)) for seed in range(5000))
     texts = ["Très bien. You “GROBNIK” v1.2, go!\nFine\nsuch snarfery", calm, f"{calm}. A grobnik.", None]
     scored = rows_of(score_toxicity(frame(spark, enumerate(texts)), model), "doc_id", "score", "toxic_sentences")

@@ -118,7 +118,7 @@ def _last_parts(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     """What the token's own bytes merge into short of the token. Only if these are two can any merge produce it."""
     parts = [token[index : index + 1] for index in range(len(token))]
     while len(parts) > 2:
-        known = [(ranks[left + right], index) for index, (left, right) in enumerate(pairwise(parts)) if left + right in ranks]
+        known = [(ranks[pair], index) for index, pair in enumerate(map(b"".join, pairwise(parts))) if pair in ranks]
         if not known:
             break
         _, index = min(known)

@@ -113,7 +113,7 @@ def _grow(features: Features, is_target: np.ndarray) -> tuple[Condition, ...]:
     """Add the best condition until only targets are covered or none gains anything."""
     conditions = []
     while not is_target.all():
-        splits = (_best_split(name, above, values, is_target) for name, values in features.items() for above in (True, False))
+        splits = (_best_split(name, above, features[name], is_target) for name in features for above in (True, False))
         (gain, _), condition = max(splits, key=operator.itemgetter(0))
         if gain <= 0:
             break

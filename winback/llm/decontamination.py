@@ -103,7 +103,8 @@ def _with_neighbours(postings: DataFrame, reach: int) -> DataFrame:
 
 
 def _occurrences(postings: DataFrame, prefixes: DataFrame) -> DataFrame:
-    start, offset, before, needed = F.col("position") - F.col("offset"), F.col("offset"), F.col("before"), F.col("needed")
+    offset, before, needed = F.col("offset"), F.col("before"), F.col("needed")
+    start = F.col("position") - offset
     fits_length = (start >= 0) & (start + F.col("length") <= F.col("n_words")) & (F.size("nearby") >= needed)
     most_overlap = F.least(before, offset) + F.least(F.size("nearby") - before, F.size("expected") - offset)
     aligned = F.transform("nearby", lambda near: record(offset=near["position"] - start, token=near["token"]))

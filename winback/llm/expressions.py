@@ -80,7 +80,8 @@ def located_matches(text: Column, pattern: str, context: int = 0) -> Column:
 
 def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _running_totals(steps: Column) -> Column:

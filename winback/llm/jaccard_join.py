@@ -97,7 +97,8 @@ class JaccardJoin:
         prefixes = self._sets.where(length > 0).select("node", "size", length.alias("length"), prefix.alias("prefix"))
         prefixes = prefixes.join(self._classes.where("listed").select("node"), "node")
         entries = prefixes.select("node", "size", "length", F.posexplode("prefix").alias("place", "shingle"))
-        entries = entries.withColumn("indexed", (F.col("length") - F.col("place")) * (needed + scale) >= 2 * needed * size)
+        remaining = F.col("length") - F.col("place")
+        entries = entries.withColumn("indexed", remaining * (needed + scale) >= 2 * needed * size)
         led = entries.groupBy("shingle").agg(
             F.count("*").alias("sets"),
             F.min(F.when(F.col("indexed"), F.col("node"))).alias("leader"),

@@ -13,7 +13,8 @@ _CONTAINERS = frozenset("article center div main section td".split())
 _LISTS = frozenset("dl ol table ul".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BLOCKS = _CONTAINERS | _LISTS | _FURNITURE | frozenset(
-    "address blockquote caption dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 li p pre summary th tr".split()
+    """address blockquote caption dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 li p pre summary th
+    tr""".split()
 )
 _CONTROLS = frozenset("audio button canvas label noscript object select svg template video".split())
 _WITHOUT_CONTENT = frozenset("area base body col embed head html img input link meta param source track wbr".split())
@@ -153,7 +154,8 @@ class Page:
 
     def _best(self) -> _Element | None:
         """The container with the highest score, widened to its article or to a parent that adds little but a title."""
-        candidates = [each for each in self._elements if not each.is_noise and (each.tag in _CONTAINERS or not each.parent)]
+        body, *inner = self._elements
+        candidates = [body, *(each for each in inner if each.tag in _CONTAINERS and not each.is_noise)]
         best = max(candidates, key=lambda each: each.score * (1 + each.is_content + 2 * (each.tag == "article")))
         if best.score <= 0:
             return None

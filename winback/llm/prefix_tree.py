@@ -134,7 +134,8 @@ def join_tile(rows: pa.Table, threshold: Fraction, every_pair: bool) -> pa.Table
             pairs += [(member.node, other.node, similarity) for other, similarity in search(member)]
         if stored:
             tree.insert(member)
-    return pa.Table.from_pylist([dict(zip(LINKS.names, link)) for link in (pairs if every_pair else tree.stars())], LINKS)
+    links = pairs if every_pair else tree.stars()
+    return pa.Table.from_pylist([dict(zip(LINKS.names, link)) for link in links], LINKS)
 
 
 def _first_shingle(bits: int) -> int:

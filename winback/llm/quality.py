@@ -15,6 +15,8 @@ MIN_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 REPEAT_WIDTH = 3
 
+_SENTENCE_END = r"""[.!?。]["')]?\s*$"""
+
 
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Documents with counts over their whole text, all of them 0 for a null or empty one.
@@ -32,7 +34,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
-            "n_closed_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(r"""[.!?。]["')]?\s*$"""))),
+            "n_closed_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(_SENTENCE_END))),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_digits": F.regexp_count(text, F.lit("[0-9]")),
@@ -70,7 +72,11 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """
     features, failed = _features(), _fails_base()
     return with_statistics(docs).withColumns(
-        {"base_failed": failed, "kept": ~failed & rules.verdict(features), "rule": F.when(~failed, rules.reason(features))}
+        {
+            "base_failed": failed,
+            "kept": ~failed & rules.verdict(features),
+            "rule": F.when(~failed, rules.reason(features)),
+        }
     )
 
 
@@ -102,7 +108,8 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            return (entry["run"] == F.get(ordered, index + 1)["run"]) | (entry["run"] == F.get(ordered, index - 1)["run"])
+            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
+            return (entry["run"] == before["run"]) | (entry["run"] == after["run"])
 
         starts = F.sort_array(F.filter(ordered, has_twin)["start"])
         return covered_length(F.transform(starts, lambda start: record(start=start, end=start + REPEAT_WIDTH)))

@@ -148,7 +148,8 @@ class _Sentences:
         features = coded.indices.to_numpy().reshape(len(spellings), -1)[:, self._words.codes]
         entries = np.sort(owners(self._words.bounds).astype(np.int64) << 32 | features, axis=None)
         entries = entries[np.diff(entries, prepend=-1) > 0]
-        counts = np.bincount(2 * entries.astype(np.int32) + is_toxic[entries >> 32], minlength=2 * len(coded.dictionary))
+        cells = 2 * entries.astype(np.int32) + is_toxic[entries >> 32]
+        counts = np.bincount(cells, minlength=2 * len(coded.dictionary))
         return pa.record_batch({"feature": coded.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
 
     def _spellings(self) -> list[pa.Array]:

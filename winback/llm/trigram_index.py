@@ -64,7 +64,7 @@ def search(index: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
     def has_any(trigrams: Iterable[bytes]) -> Column:
         return F.col("trigram").isin(sorted(map(int.from_bytes, trigrams)))
 
-    unions = (F.bit_or(F.when(has_any(clause), F.col("bitmap")).otherwise(0)).alias(names[clause]) for clause in clauses)
+    unions = (F.bit_or(F.when(has_any(each), F.col("bitmap")).otherwise(0)).alias(names[each]) for each in clauses)
     united = index.where(has_any(frozenset().union(*clauses))).groupBy("segment").agg(*unions)
     intersections = (reduce(Column.bitwiseAND, map(F.col, sorted(map(names.get, query)))) for query in queries)
     candidates = united.select("segment", F.array(*intersections).alias("bitmaps"))
