@@ -1,6 +1,6 @@
 """From raw documents to training tokens: drop toxic documents, common lines, near copies and benchmark leaks; encode.
 
-A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``, ``labels`` and
+A stage is a function of ``(spark, docs, sf_dir)``, where the folder ``sf_dir`` holds the ``documents``, ``labels`` and
 ``benchmark`` tables. All but the last return the columns that they were given.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER
@@ -52,7 +52,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that have no ten consecutive words of a benchmark item. Null and empty texts stay."""
-    return restored(find_contamination(set_aside(docs), read_table(spark, sf_dir, "benchmark")).where("NOT contaminated"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return restored(find_contamination(set_aside(docs), benchmark).where("NOT contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
