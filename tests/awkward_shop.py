@@ -92,6 +92,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "notification_log": _log(random, users),
         "model_replies": _replies(random),
         "customer_journeys": _journeys(random),
+        "discount_trial": _trial(random),
     }
 
 
@@ -255,3 +256,16 @@ def _journeys(random: Random) -> list[dict]:
         for _ in range(150)
     ]
     return rows + rows[:20]
+
+
+def _trial(random: Random) -> list[dict]:
+    arms = [(True, 0.0), (True, 5.0), (False, 0.0), (False, 10.0)]
+    return [
+        {
+            "trial_id": number,
+            **dict(zip(["user_id", "product_id", "held_out", "discount_applied"], _pair(random) + random.choice(arms))),
+            "assigned_at": _time(random),
+            "bought": random.choice([None, True, False, False]),
+        }
+        for number in range(400)
+    ]

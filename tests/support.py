@@ -30,6 +30,15 @@ ALL_TABLES = [value for value in vars(schemas).values() if isinstance(value, Tab
 NOON = datetime(2025, 3, 20, 12)
 TICK = timedelta(microseconds=1)
 
+# Makes Spark treat small joins as it treats large ones.
+LARGE_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -90,6 +99,12 @@ def offer(offer_id: int, at: datetime = NOON, user_id: str = "u1", product_id: s
     }
 
 
+def logged(tag: str, at: datetime = NOON, to: str = "u1@shop.test", text: str = "Message 1", error: str = "") -> dict:
+    """An entry of the notification log, which failed if it has an error."""
+    failure = {"channel_tag": f"{tag}-FAILED", "message": f"{text}\nERROR: {error}"} if error else {}
+    return {"logged_at": at, "channel_tag": tag, "recipient": to, "message": text, **failure}
+
+
 def delivered(row_id: int, row: Mapping[str, object], **changes: object) -> dict:
     """A typed row as the text of a raw delivery."""
     text = {name: value.isoformat() if isinstance(value, datetime) else str(value) for name, value in row.items()}
@@ -160,6 +175,23 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Fills a list with the final physical plans of all that the block runs, written tables included."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        status = spark._jsparkSession.sharedState().statusStore()
+        latest = status.executionsList(max(0, status.executionsCount() - 50), 50)
+        return [latest.apply(number) for number in range(latest.size())]
+
+    earlier, plans = max((run.executionId() for run in executions()), default=-1), []
+    with session_settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": 1000}):
+        yield plans
+    recent = (run.physicalPlanDescription() for run in executions() if run.executionId() > earlier)
+    plans += [plan.partition("== Initial Plan ==")[0] for plan in recent]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -10,9 +10,10 @@ from unittest.mock import Mock
 
 import duckdb
 import pytest
+from pyspark import SparkFiles
 
 from tests.awkward_shop import NAMES, TRICKY_FOR_CSV
-from tests.support import NOON, csv_records, event, final_plan, offer, rows_of, user
+from tests.support import NOON, csv_records, event, executed_plans, final_plan, offer, rows_of, user
 from winback.domain import CART, VIEW
 from winback.sources.csv_reports import KPI_SUMMARY, ReportFolder
 from winback.sources.database import Database, DatabaseDump, key_ranges, storage_form
@@ -56,16 +57,34 @@ def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
     assert Store(spark, tmp_path).marks == {"by": "first"}
 
 
-def test_an_update_rewrites_only_the_folders_that_hold_its_keys(spark, make_shop, make_store):
-    store = make_store(sent_offers=[offer(1)])
-    for ids in ([2, 3], [4]):
-        store.publish(append=[store.stage(SENT_OFFERS, make_shop(sent_offers=list(map(offer, ids))).offers)])
-    before = store.folders(SENT_OFFERS)
+def test_an_update_rewrites_only_the_dates_that_hold_its_keys(spark, make_store):
+    store = make_store(sent_offers=[offer(number, NOON + timedelta(days=number // 2)) for number in range(1, 5)])
 
-    changes = spark.createDataFrame([(3, True), (99, True)], "offer_id bigint, converted boolean")
-    store.publish(replace=[store.stage_update(SENT_OFFERS, changes)])
-    assert [old == new for old, new in zip(before, store.folders(SENT_OFFERS))] == [True, False, True]
-    assert rows_of(store.offers, "offer_id", "converted") == [(1, False), (2, False), (3, True), (4, False)]
+    def folders_after_converting(offer_id):
+        changes = store.offers.where(f"offer_id = {offer_id}").selectExpr("offer_id", "sent_at", "true AS converted")
+        store.publish(replace=[store.stage_update(SENT_OFFERS, changes)])
+        return set(store.folders(SENT_OFFERS))
+
+    divided = folders_after_converting(1)
+    (rewritten,) = divided - folders_after_converting(3)
+    assert len(divided) == 3 and rewritten.endswith("2025-03-21")
+    assert rows_of(store.offers, "offer_id", "converted") == [(1, True), (2, False), (3, True), (4, False)]
+
+
+def test_the_highest_id_is_kept_as_a_mark(spark, make_shop, make_store):
+    store = make_store(sent_offers=[offer(7)])
+    assert store.highest_id(SENT_OFFERS) == 7
+    store.publish(append=[store.stage(SENT_OFFERS, make_shop(sent_offers=[offer(9)]).offers)])
+    with executed_plans(spark) as plans:
+        assert Store(spark, store.path).highest_id(SENT_OFFERS) == 9
+    assert plans == []
+
+
+def test_a_local_session_without_the_setting_uses_sparks_own_folder(spark):
+    unset = {"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+    local = Mock(**unset, **{"sparkContext.master": "local[2]"})
+    assert scratch_folder(local, "links").startswith(f"file:{SparkFiles.getRootDirectory()}/")
+    local.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder():

@@ -19,7 +19,7 @@ from winback.plans.execution import together
 from winback.plans.joins import skew_safe_join
 from winback.plans.ranking import with_new_ids
 from winback.sources.schemas import PRICE, SENT_OFFERS, TIME, USER_EVENTS, Table
-from winback.sources.store import Store
+from winback.sources.store import Store, gathered
 
 SESSION_PREFIX = "conv-"
 
@@ -59,17 +59,18 @@ def write_back(store: Store, confirmations: DataFrame, confirmable: DataFrame |
     )
     judged = skew_safe_join(confirmations, named, ["offer_id"], "left").withColumn("reason", fault)
     invalid = judged.dropna(subset="reason").select(*REJECTED_CONFIRMATIONS.columns)
-    confirmed, rejected = together(
+    confirmed, rejected, highest_event_id = together(
         store.spark,
         partial(store.stage, CONFIRMED_CONVERSIONS, _new_conversions(judged, store.products)),
         partial(store.stage, REJECTED_CONFIRMATIONS, invalid.subtract(store.read(REJECTED_CONFIRMATIONS))),
+        partial(store.highest_id, USER_EVENTS),
     )
 
     conversions = store.read_staged(confirmed)
     updated, purchases = together(
         store.spark,
         partial(store.stage_update, SENT_OFFERS, _offer_changes(conversions)),
-        partial(store.stage, USER_EVENTS, _purchase_events(conversions, store.events)),
+        partial(store.stage, USER_EVENTS, gathered(USER_EVENTS, _purchase_events(conversions, highest_event_id))),
     )
     store.publish(replace=[updated], append=[confirmed, rejected, purchases])
 
@@ -82,15 +83,21 @@ def attribute(store: Store, window: timedelta = WEEK) -> DataFrame:
 
     Returns every offer's state, with the ``purchase_event_id`` that converted it just now.
     """
+    purchases = convert_bought_offers(store, window).select("offer_id", "purchase_event_id")
+    return _offer_states(store).join(purchases, "offer_id", "left")
+
+
+def convert_bought_offers(store: Store, window: timedelta = WEEK) -> DataFrame:
+    """Like :func:`attribute`, returning only the offers that converted just now, with their pair."""
     attributed = store.stage(ATTRIBUTED_CONVERSIONS, purchases_after_offers(store.offers, store.events, window))
     conversions = store.read_staged(attributed)
     store.publish(replace=[store.stage_update(SENT_OFFERS, _offer_changes(conversions))], append=[attributed])
-    return _offer_states(store).join(conversions.select("offer_id", "purchase_event_id"), "offer_id", "left")
+    return conversions
 
 
 def _new_conversions(judged: DataFrame, products: DataFrame) -> DataFrame:
     effective = judged.where(F.col("reason").isNull() & ~F.col("converted"))
-    earliest = effective.groupBy("offer_id", *PAIR).agg(F.min("converted_at").alias("conversion_timestamp"))
+    earliest = effective.groupBy("offer_id", *PAIR, "sent_at").agg(F.min("converted_at").alias("conversion_timestamp"))
     session = F.when(F.col("selling_price").isNotNull(), F.concat(F.lit(SESSION_PREFIX), "offer_id"))
     return earliest.join(products, "product_id", "left").select(
         *earliest.columns,
@@ -100,8 +107,8 @@ def _new_conversions(judged: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _purchase_events(conversions: DataFrame, stored_events: DataFrame) -> DataFrame:
-    numbered = with_new_ids(conversions.dropna(subset="purchase_session_id"), ["offer_id"], stored_events, "event_id")
+def _purchase_events(conversions: DataFrame, highest_id: int) -> DataFrame:
+    numbered = with_new_ids(conversions.dropna(subset="purchase_session_id"), ["offer_id"], highest_id, "event_id")
     return numbered.select(
         "event_id",
         "user_id",
@@ -115,7 +122,7 @@ def _purchase_events(conversions: DataFrame, stored_events: DataFrame) -> DataFr
 
 
 def _offer_changes(conversions: DataFrame) -> DataFrame:
-    return conversions.select("offer_id", F.lit(True).alias("converted"), "conversion_timestamp")
+    return conversions.select("offer_id", "sent_at", F.lit(True).alias("converted"), "conversion_timestamp")
 
 
 def _offer_states(store: Store) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from winback.plans.execution import cached, together
 from winback.plans.joins import first_per_key, skew_safe_join
-from winback.plans.pruning import spans_of, within
-from winback.plans.ranking import highest_id, ranked
+from winback.plans.ranking import ranked
 from winback.sources import feeds
 from winback.sources.feeds import REJECTED_ROWS
 from winback.sources.schemas import (
@@ -23,7 +22,7 @@ from winback.sources.schemas import (
     USERS,
     Table,
 )
-from winback.sources.store import Staged, Store
+from winback.sources.store import Staged, Store, parts_of
 
 SAME_EVENT = ["user_id", "session_id", "product_id", "event_type", "event_ts"]
 
@@ -41,17 +40,17 @@ def upsert_products(store: Store, delivery: DataFrame) -> DataFrame:
 def append_events(store: Store, delivery: DataFrame) -> DataFrame:
     """Append the acceptable events that the store does not hold yet. Returns them, with their ``row_id``.
 
-    Of the stored events only those around the delivery's own times are compared, however long the history is. New
+    Of the stored events only those of the delivery's own dates are compared, however long the history is. New
     ids rise in delivery order, because they decide the order of events that happened at the same time.
     """
     checked = feeds.refusing_orphans(feeds.screened(delivery, EVENT_FIELDS), store.users, store.products)
     with cached(feeds.ready_to_store(checked, EVENT_FEED, EVENT_FIELDS)) as ready:
         valid = ready.where(feeds.is_accepted()).select(*EVENT_FEED.columns)
-        nearby = store.events.where(within("event_ts", spans_of(valid, "event_ts")))
+        nearby = store.read_parts(USER_EVENTS, parts_of(USER_EVENTS, valid))
         delivered = valid.select(*SAME_EVENT).distinct()
         held = skew_safe_join(nearby.select(*SAME_EVENT), delivered, SAME_EVENT, "left_semi").distinct()
         unseen = first_per_key(valid, SAME_EVENT, ["row_id"]).join(held, SAME_EVENT, "left_anti")
-        event_id = highest_id(store.events, "event_id") + F.col("place")
+        event_id = store.highest_id(USER_EVENTS) + F.col("place")
         numbered = ranked(unseen, ["row_id"], "place").withColumn("event_id", event_id)
         numbered = numbered.select("row_id", *USER_EVENTS.columns)
         appended, refused = _stage_with_refusals(store, USER_EVENTS, numbered, ready)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from winback.domain import PAIR
 from winback.functions.numbers import MONEY
 from winback.operators.behaviour import COUNTS, merged_activity, pair_activity
 from winback.operators.sketches import daily_reach_sketches, merged_reach
+from winback.plans.execution import materialized
+from winback.plans.pruning import within
 from winback.sources.schemas import TIME, Table
-from winback.sources.store import Store
+from winback.sources.store import Staged, Store, gathered, parts_of
 
 PAIR_ACTIVITY = Table.of(
     "pair_activity",
@@ -34,17 +38,37 @@ def applied_batches(store: Store, summary: Table) -> list[tuple[int, int]]:
 
 
 def update_pair_activity(store: Store, events: DataFrame, batches: int = 1) -> DataFrame:
-    """Merge the events that are newer, by id, than the stored activity per pair into it, and return it.
+    """Merge events into the stored activity per pair, and return it.
 
-    Events that it already contains are skipped, so the same ones may be offered again. A long backlog can be cut
-    into ``batches``, each of which is kept once it is merged.
+    A batch stands for the whole range from its lowest id to its highest. Batches may come in any order, and events in a
+    range that is applied already are skipped, so the same ones may be offered again. A long backlog can be cut into
+    ``batches``, each of which is kept once it is merged.
     """
     for batch, marks in _pending(store, PAIR_ACTIVITY, events, batches):
-        merged = merged_activity(store.read(PAIR_ACTIVITY).unionByName(pair_activity(batch)), *PAIR)
-        store.publish(replace=[store.stage(PAIR_ACTIVITY, merged)], marks=marks)
+        store.publish(replace=[stage_activity(store, PAIR_ACTIVITY, pair_activity(batch))], marks=marks)
     return store.read(PAIR_ACTIVITY)
 
 
+def stage_activity(
+    store: Store, table: Table, added: DataFrame, completed: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
+) -> Staged:
+    """A table of activity per pair with more activity added, to publish as a replacement.
+
+    Only the buckets of the added pairs are rewritten. The stored rows are joined to them rather than aggregated with
+    them, so they are not shuffled as long as Spark measures the addition to be small enough to broadcast.
+    ``completed`` gives the changed pairs any further columns of the table.
+    """
+    table = store.bucketed(table)
+    if not store.folders(table):
+        return store.stage(table, gathered(table, completed(added).select(*table.columns)))
+    added = materialized(added, "activity")
+    parts = parts_of(table, added)
+    stored, keys = store.read_parts(table, parts), added.select(*PAIR)
+    merged = merged_activity(stored.join(keys, PAIR, "left_semi").select(*added.columns).union(added), *PAIR)
+    changed = gathered(table, completed(merged).select(*table.columns))
+    return store.stage_parts(table, parts, stored.join(keys, PAIR, "left_anti").unionByName(changed))
+
+
 def update_daily_reach(store: Store, events: DataFrame, batches: int = 1) -> DataFrame:
     """Like :func:`update_pair_activity`, for the sketch of users per day and funnel stage."""
     for batch, marks in _pending(store, DAILY_REACH, events, batches):
@@ -57,7 +81,7 @@ def _pending(store: Store, summary: Table, events: DataFrame, batches: int) -> l
     """The events that a summary lacks, cut into even ranges of ids, each with the marks that record its merge."""
     event_id, applied = F.col("event_id"), applied_batches(store, summary)
     if applied:
-        events = events.where(event_id > applied[-1][1])
+        events = events.where(~within("event_id", applied))
     first, last = events.agg(F.min(event_id), F.max(event_id)).first()
     if first is None:
         return []

@@ -30,7 +30,7 @@ def purchases_after_offers(sent_offers: DataFrame, events: DataFrame, window: ti
     hot = HotKeys.among(PAIR, pending, purchases)
     followed = as_of(pending, purchases, PAIR, "sent_at", first, hot, looking_ahead=True)
     return followed.where(F.col("purchase.event_ts") <= F.col("sent_at") + F.lit(window)).select(
-        "offer_id",
+        *pending.columns,
         F.col("purchase.event_ts").alias("conversion_timestamp"),
         F.col("purchase.event_id").alias("purchase_event_id"),
     )

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -41,4 +39,6 @@ def within(column: str, spans: Sequence[Span]) -> Column:
     def literal(bound: Any) -> Column:
         return F.lit(bound) if isinstance(bound, int) else moment(bound)
 
-    return reduce(or_, (F.col(column).between(literal(low), literal(high)) for low, high in spans), F.lit(False))
+    if len(spans) > 1:
+        return within(column, spans[: len(spans) // 2]) | within(column, spans[len(spans) // 2 :])
+    return F.col(column).between(*map(literal, spans[0])) if spans else F.lit(False)

@@ -27,13 +27,8 @@ def ranked(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFra
     return shifted.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
 
 
-def highest_id(stored: DataFrame, name: str) -> Column:
-    """The highest id in a table, or 0 if that is higher: new ids start above it."""
-    return stored.agg(F.greatest(F.max(name), F.lit(0))).scalar()
-
-
-def with_new_ids(rows: DataFrame, identity: Sequence[str], stored: DataFrame, name: str, block: int = 1) -> DataFrame:
-    """Give each row, in the column ``name``, the first of ``block`` ids of its own above all those in ``stored``.
+def with_new_ids(rows: DataFrame, identity: Sequence[str], highest: int, name: str, block: int = 1) -> DataFrame:
+    """Give each row, in the column ``name``, the first of ``block`` ids of its own above ``highest``.
 
     Rows are hashed into stripes by ``identity``, which must tell them apart, and numbered within each stripe. The
     ids depend on the rows alone, so a retried task hands out the same ones, and they are nearly gapless in bulk.
@@ -41,7 +36,7 @@ def with_new_ids(rows: DataFrame, identity: Sequence[str], stored: DataFrame, na
     striped = rows.withColumn("stripe", F.pmod(F.xxhash64(*identity), F.lit(_ID_STRIPES)))
     depth = F.row_number().over(Window.partitionBy("stripe").orderBy(*identity)).cast("bigint") - 1
     numbered = striped.withColumn(name, depth * _ID_STRIPES + F.col("stripe")).drop("stripe")
-    return numbered.withColumn(name, highest_id(stored, name) + 1 + F.col(name) * block)
+    return numbered.withColumn(name, highest + 1 + F.col(name) * block)
 
 
 def cut_below(rows: DataFrame, value: Column, how_many: Callable[[int], int]) -> int | None:

@@ -53,6 +53,11 @@ class SharedFolder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
 
+    def subfolders(self, name: str) -> list[str]:
+        """The names of the folders directly inside one, if it exists."""
+        entries = self._file_system.listStatus(self._locate(name)) if self.exists(name) else []
+        return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._locate(name))
         try:

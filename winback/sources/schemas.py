@@ -22,16 +22,21 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, columns and primary key."""
+    """A table's name, columns and primary key.
+
+    Attributes:
+        divided_by: an SQL expression, such as a date. The store keeps the rows of each value in a *part* of their own.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
+    divided_by: str | None = None
 
     @classmethod
-    def of(cls, table_name: str, /, key: tuple[str, ...] = (), **types: str) -> Table:
+    def of(cls, table_name: str, /, key: tuple[str, ...] = (), divided_by: str | None = None, **types: str) -> Table:
         """A table without constraints on its columns, which are given as ``name=type``."""
-        return cls(table_name, tuple(Field(name, kind, nullable=True) for name, kind in types.items()), key)
+        return cls(table_name, tuple(Field(name, kind, nullable=True) for name, kind in types.items()), key, divided_by)
 
     @property
     def columns(self) -> list[str]:
@@ -75,7 +80,9 @@ EVENT_FIELDS = (
     Field("product_price", PRICE),
     Field("product_category", max_length=100),
 )
-USER_EVENTS = Table("user_events", (Field("event_id", "bigint"), *EVENT_FIELDS), key=("event_id",))
+USER_EVENTS = Table(
+    "user_events", (Field("event_id", "bigint"), *EVENT_FIELDS), key=("event_id",), divided_by="date(event_ts)"
+)
 SENT_OFFERS = Table(
     "sent_offers",
     (
@@ -91,6 +98,7 @@ SENT_OFFERS = Table(
         Field("conversion_timestamp", TIME, nullable=True),
     ),
     key=("offer_id",),
+    divided_by="date(sent_at)",
 )
 SHOP_TABLES = (USERS, PRODUCTS, USER_EVENTS, SENT_OFFERS)
 
@@ -119,6 +127,17 @@ MODEL_REPLIES = Table.of(
     reply="string",
     failure="string",
 )
+DISCOUNT_TRIAL = Table.of(
+    "discount_trial",
+    key=("trial_id",),
+    trial_id="bigint",
+    user_id="string",
+    product_id="string",
+    assigned_at=TIME,
+    held_out="boolean",
+    discount_applied="double",
+    bought="boolean",
+)
 JOURNEY_LINES = Table.of("journey_lines", key=("line_id",), line_id="bigint", file_name="string", line_text="string")
 CUSTOMER_JOURNEYS = Table.of(
     "customer_journeys",

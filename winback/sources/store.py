@@ -4,14 +4,17 @@ A job first *stages* its output in new folders with ordinary Spark writes, then
 small JSON file. Until then readers see the earlier content, so a job can stop anywhere without leaving two tables
 out of step. *Marks* published along with the data tell a restarted job what is done. Nothing is overwritten or
 deleted.
+
+Large tables are written with Spark's ``partitionBy``, events and offers by date, so that a job reads and replaces only
+the parts that it touches.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 from uuid import uuid4
 
@@ -20,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from winback.sources.files import SharedFolder, scratch_folder
-from winback.sources.schemas import SHOP_TABLES, Table
-from winback.sources.tables import Shop, TableFolder
+from winback.sources.schemas import NOTIFICATION_LOG, SHOP_TABLES, Table
+from winback.sources.tables import ParquetShop, TableFolder
+
+_PART = "part"
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,7 @@ class Staged:
     schema: StructType | None = None
 
 
-class Store(Shop):
+class Store(ParquetShop):
     """One version of the store: the latest, unless another is asked for. It moves on only by its own publishing.
 
     A store has one writer at a time. Publishing over somebody else's newer version raises ``FileExistsError``.
@@ -47,6 +52,7 @@ class Store(Shop):
         listing = json.loads(self._files.read_text(_listing_name(self.version))) if self.version else {}
         self._folders: dict[str, list[str]] = listing.get("folders", {})
         self.marks: dict[str, Any] = listing.get("marks", {})
+        self._holding_back = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -54,10 +60,14 @@ class Store(Shop):
         return cls(spark, scratch_folder(spark, "store"))
 
     @classmethod
-    def working_copy(cls, source: TableFolder | Store) -> Store:
-        """A scratch store that starts as the source's four tables. It shares their files and never changes them."""
+    def working_copy(cls, source: ParquetShop, *further: Table) -> Store:
+        """A scratch store that starts as the source's four tables and any ``further`` ones.
+
+        It shares their files and never changes them. A copy of a store also knows what that store has sent.
+        """
+        tables = [*SHOP_TABLES, *further, *([NOTIFICATION_LOG] if isinstance(source, Store) else [])]
         store = cls.scratch(source.spark)
-        store.publish(replace=[Staged(table, source.locations(table)) for table in SHOP_TABLES])
+        store.publish(replace=[Staged(table, source.locations(table)) for table in tables])
         return store
 
     def folders(self, table: Table) -> list[str]:
@@ -65,12 +75,31 @@ class Store(Shop):
         return self._folders.get(table.name, [])
 
     def locations(self, table: Table) -> list[str]:
-        """The full paths of a table's folders."""
         return list(map(self._files.resolve, self.folders(table)))
 
     def read(self, table: Table) -> DataFrame:
         return self.read_staged(Staged(table, self.folders(table)))
 
+    def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts of a divided table. The files of its other parts are not even listed."""
+        folders = [folder for folder in self.folders(table) if _part_of(folder) in (None, *parts)]
+        return self.read_staged(Staged(table, folders)).where(_part(table).isin(list(parts)))
+
+    def highest_id(self, table: Table) -> int:
+        """The id above which new ones start. It is looked up once, and from then on kept as a mark."""
+        if _id_mark(table) not in self.marks:
+            self.marks[_id_mark(table)] = self._highest_id_in(Staged(table, self.folders(table)))
+        return self.marks[_id_mark(table)]
+
+    def id_marks(self, *tables: Table) -> dict[str, int]:
+        """The marks with which another store goes on from this one's ids."""
+        return {_id_mark(table): self.highest_id(table) for table in tables}
+
+    def bucketed(self, table: Table) -> Table:
+        """A table divided by a hash of its key, into two parts per core of the cluster that first writes it."""
+        buckets = self.marks.setdefault(f"{table.name}/buckets", 2 * self.spark.sparkContext.defaultParallelism)
+        return Table(table.name, table.fields, table.key, f"pmod(xxhash64({', '.join(table.key)}), {buckets})")
+
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows as written, with any audit columns beyond the table's own."""
         if staged.folders:
@@ -84,52 +113,51 @@ class Store(Shop):
         """Write rows for a table. Columns that it does not declare are kept, and show only in ``read_staged``."""
         rows = _typed(rows, table)
         folder = self._new_folder(table)
-        rows.write.parquet(self._files.resolve(folder))
-        return Staged(table, [folder], rows.schema)
+        writer = rows.withColumn(_PART, _part(table)).write.partitionBy(_PART) if table.divided_by else rows.write
+        writer.parquet(self._files.resolve(folder))
+        return Staged(table, self._files.subfolders(folder) if table.divided_by else [folder], rows.schema)
 
     def stage_split(self, rows: DataFrame, condition: Column, chosen: Table, rest: Table) -> tuple[Staged, Staged]:
         """In one pass, write the rows that meet a condition for one table and the rest for another."""
         rows = _typed(_typed(rows, chosen), rest)
         folder = self._new_folder(chosen)
         destination = F.when(condition, chosen.name).otherwise(rest.name)
-        rows.withColumn("into", destination).write.partitionBy("into").parquet(self._files.resolve(folder))
+        part = F.when(condition, _part(chosen)).otherwise(_part(rest))
+        writer = rows.withColumns({"into": destination, _PART: part}).write.partitionBy("into", _PART)
+        writer.parquet(self._files.resolve(folder))
 
         def written(table: Table) -> Staged:
-            branch = f"{folder}/into={table.name}"
-            return Staged(table, [branch] if self._files.exists(branch) else [], rows.schema)
+            return Staged(table, self._files.subfolders(f"{folder}/into={table.name}"), rows.schema)
 
         return written(chosen), written(rest)
 
+    def stage_parts(self, table: Table, parts: Collection[str], rows: DataFrame) -> Staged:
+        """The whole table with ``rows`` in place of some parts, to publish as a replacement.
+
+        The other parts keep their files. Undivided files, which a working copy can start with, are divided on the way.
+        """
+        if not parts:
+            return Staged(table, self.folders(table))
+        if undivided := [folder for folder in self.folders(table) if _part_of(folder) is None]:
+            others = self.read_staged(Staged(table, undivided)).where(~_part(table).isin(list(parts)))
+            rows = rows.select(*table.columns).union(gathered(table, others))
+        kept = [folder for folder in self.folders(table) if _part_of(folder) not in (None, *parts)]
+        return Staged(table, [*kept, *self.stage(table, rows.select(*table.columns)).folders])
+
     def stage_update(self, table: Table, changes: DataFrame) -> Staged:
-        """The whole table with the non-null values of ``changes`` (one row per key) set, to publish as a replacement.
+        """The whole table with the non-null values of ``changes`` set, to publish as a replacement.
 
-        Only the folders that hold a changed key are rewritten, each to a folder of its own. Changes to recent
-        rows therefore leave the bulk of the history alone.
+        ``changes`` has one row per key, and the column that the table is divided by, which it must leave as it is.
         """
-        key, folders = list(table.key), list(self.folders(table))
-        if not folders:
-            return Staged(table)
-        numbered = [
-            self.read_staged(Staged(table, [folder])).withColumn("folder_no", F.lit(number))
-            for number, folder in enumerate(folders)
-        ]
-        stored = reduce(DataFrame.unionByName, numbered)
-        holders = stored.join(changes, key, "left_semi").select("folder_no").distinct()
-        touched = [row.folder_no for row in holders.collect()]
-        if touched:
-            new_values = {name: F.coalesce(f"new.{name}", name) for name in changes.columns if name not in key}
-            packed = changes.select(*key, F.struct(*new_values).alias("new"))
-            updated = stored.where(F.col("folder_no").isin(touched)).join(packed, key, "left")
-            target = self._new_folder(table)
-            writer = _typed(updated.withColumns(new_values).drop("new"), table).write.partitionBy("folder_no")
-            writer.parquet(self._files.resolve(target))
-            for number in touched:
-                folders[number] = f"{target}/folder_no={number}"
-        return Staged(table, folders)
+        key, parts = list(table.key), parts_of(table, changes)
+        new_values = {name: F.coalesce(f"new.{name}", name) for name in changes.columns if name not in key}
+        packed = changes.select(*key, F.struct(*new_values).alias("new"))
+        updated = self.read_parts(table, parts).join(packed, key, "left").withColumns(new_values).drop("new")
+        return self.stage_parts(table, parts, gathered(table, updated))
 
     def publish(
         self,
-        append: Iterable[Staged] = (),
+        append: Sequence[Staged] = (),
         replace: Iterable[Staged] = (),
         marks: Mapping[str, Any] | None = None,
         afresh: bool = False,
@@ -141,8 +169,29 @@ class Store(Shop):
         for staged in append:
             folders[staged.table.name] = [*folders.get(staged.table.name, []), *staged.folders]
         all_marks = {**({} if afresh else self.marks), **(marks or {})}
-        self._files.create_text(_listing_name(self.version + 1), json.dumps({"folders": folders, "marks": all_marks}))
-        self.version, self._folders, self.marks = self.version + 1, folders, all_marks
+        for staged in append:
+            if (mark := _id_mark(staged.table)) in all_marks:
+                all_marks[mark] = max(all_marks[mark], self._highest_id_in(staged))
+        if not self._holding_back:
+            listing = json.dumps({"folders": folders, "marks": all_marks})
+            self._files.create_text(_listing_name(self.version + 1), listing)
+            self.version += 1
+        self._folders, self.marks = folders, all_marks
+
+    @contextmanager
+    def publishing_once(self) -> Iterator[None]:
+        """Let the jobs in the block build on each other, while other readers see all of their changes or none."""
+        before, self._holding_back = (self._folders, dict(self.marks)), True
+        try:
+            yield
+            self._holding_back = False
+            self.publish()
+        except BaseException:
+            (self._folders, self.marks), self._holding_back = before, False
+            raise
+
+    def _highest_id_in(self, staged: Staged) -> int:
+        return self.read_staged(staged).agg(F.greatest(F.max(*staged.table.key), F.lit(0))).first()[0]
 
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/{self.version + 1:08d}-{uuid4().hex}"
@@ -158,12 +207,35 @@ class Store(Shop):
         return version
 
 
-def open_shop(spark: SparkSession, path: str) -> TableFolder | Store:
+def open_shop(spark: SparkSession, path: str) -> ParquetShop:
     """The tables in a folder, be it a store or a plain folder of tables."""
     is_store = SharedFolder(spark, path).exists(_listing_name(1))
     return Store(spark, path) if is_store else TableFolder(spark, path)
 
 
+def parts_of(table: Table, rows: DataFrame) -> list[str]:
+    """The parts of a divided table that rows belong to. There are only as many as days or buckets."""
+    return [part for (part,) in rows.select(_part(table)).distinct().collect()]
+
+
+def gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows brought together by part, so that each part gets few files. Spark still splits a large one."""
+    return rows.withColumn(_PART, _part(table)).hint("rebalance", _PART).drop(_PART) if table.divided_by else rows
+
+
+def _part(table: Table) -> Column:
+    return F.coalesce(F.expr(table.divided_by or "NULL").cast("string"), F.lit("other"))
+
+
+def _part_of(folder: str) -> str | None:
+    name, _, part = folder.rpartition("/")[2].partition("=")
+    return part if name == _PART else None
+
+
+def _id_mark(table: Table) -> str:
+    return f"{table.name}/highest_id"
+
+
 def _listing_name(version: int) -> str:
     return f"versions/{version:08d}.json"
 

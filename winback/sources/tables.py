@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winback.sources.files import SharedFolder
+from winback.sources.files import SharedFolder, temporary_folder
 from winback.sources.schemas import PRODUCTS, SENT_OFFERS, USER_EVENTS, USERS, Table
 
 
@@ -37,7 +38,25 @@ class Shop(ABC):
         return self.read(SENT_OFFERS)
 
 
-class TableFolder(Shop):
+class ParquetShop(Shop):
+    """A shop whose tables are Parquet files, which can be shared and streamed."""
+
+    @abstractmethod
+    def locations(self, table: Table) -> list[str]:
+        """The full paths of a table's files or folders."""
+
+    def stream(self, table: Table, files_per_batch: int = 10_000) -> DataFrame:
+        """A table as a stream of the files in its present locations, those that arrive there later included."""
+        locations = self.locations(table) or [SharedFolder(self.spark, temporary_folder(self.spark, "empty")).path]
+        roots, paths = zip(*(re.fullmatch(r"(\w+:(?://[^/]*)?)/(.*)", location).groups() for location in locations))
+        if len(set(roots)) > 1:
+            raise ValueError(f"{table.name} lies on several file systems and cannot be read as one stream")
+        reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+        # A stream must name one folder or pattern; the braces make a pattern of any files and folders.
+        return reader.parquet(f"{roots[0]}/{{{','.join(paths)}}}")
+
+
+class TableFolder(ParquetShop):
     """A folder with one ``<table>.parquet`` file or folder per table."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -45,14 +64,7 @@ class TableFolder(Shop):
         self.path = str(path).rstrip("/")
 
     def locations(self, table: Table) -> list[str]:
-        """The full path of a table's file or folder."""
         return [SharedFolder(self.spark, self.path).resolve(f"{table.name}.parquet")]
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
-
-    def stream(self, table: Table, files_per_batch: int = 10_000) -> DataFrame:
-        """A table as a stream of its files, those that arrive later included."""
-        reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-        # A stream must name a folder or a pattern; the braces make a pattern that fits a single file too.
-        return reader.parquet(f"{self.path}/{{{table.name}.parquet}}")
