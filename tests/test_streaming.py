@@ -3,23 +3,36 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_tables
-from tests.support import NOON, TICK, add_file, assert_matches_sql, delivered, event, rows_of, stopping_at_publish
+from tests.support import (
+    NOON,
+    TICK,
+    add_file,
+    assert_matches_sql,
+    delivered,
+    event,
+    logged,
+    product,
+    rows_of,
+    stopping_at_publish,
+    user,
+)
 from winback.domain import CART, PURCHASE, VIEW
-from winback.functions.times import HOUR
+from winback.functions.times import DAY, HOUR
+from winback.jobs.loading import import_tables
 from winback.queries import streams
 from winback.sources.feeds import REJECTED_ROWS
-from winback.sources.schemas import EVENT_FEED, NOTIFICATION_LOG, SENT_OFFERS, USER_EVENTS, Table
+from winback.sources.schemas import EVENT_FEED, NOTIFICATION_LOG, SENT_OFFERS, USER_EVENTS
 from winback.sources.store import Store
+from winback.sources.tables import TableFolder
 from winback.streaming import cart_alerts, delivery_health, event_ingest, hourly_funnel, live_offers, offer_conversions
-from winback.streaming.live_table import LiveTable
-from winback.streaming.runner import merge_small_folders
 
+BATCHES = 17
 JOBS = {
     event_ingest: ([EVENT_FEED], streams.INGESTED_EVENTS_SQL),
     hourly_funnel: ([USER_EVENTS], streams.HOURLY_FUNNEL_SQL),
@@ -39,11 +52,15 @@ def test_order_batches_and_stops_do_not_matter(spark, make_shop, tmp_path, job):
 
     def deliver(third):
         for table, rows in shuffled.items():
-            add_file(shop.path, table, rows[third::3])
+            for batch in range(third, BATCHES, 3):
+                add_file(shop.path, table, rows[batch::BATCHES])
 
     def catch_up():
         lookups = [shop] if job in (event_ingest, live_offers) else []
-        job.start(*map(shop.stream, streamed), *lookups, Store(spark, tmp_path / "store")).awaitTermination()
+        inputs = [shop.stream(table, files_per_batch=1) for table in streamed]
+        running = job.start(*inputs, *lookups, Store(spark, tmp_path / "store"))
+        running.awaitTermination()
+        assert not any(progress["stateOperators"] for progress in running.recentProgress)
 
     deliver(0)
     with stopping_at_publish(after=True):
@@ -55,22 +72,21 @@ def test_order_batches_and_stops_do_not_matter(spark, make_shop, tmp_path, job):
     catch_up()
 
     store = Store(spark, tmp_path / "store")
-    assert store.version == 3
+    assert store.version == len(list(Path(shop.path, f"{streamed[0].name}.parquet").iterdir())) > BATCHES
     assert_matches_sql(job.read(store), shop.path, statement)
 
 
-@pytest.mark.parametrize(("lateness", "alerts_left"), [(None, 0), (timedelta(days=1), 1)])
-def test_an_alert_falls_due_and_a_late_purchase_withdraws_it(spark, make_shop, tmp_path, lateness, alerts_left):
+def test_an_alert_falls_due_and_a_late_purchase_withdraws_it(spark, make_shop, tmp_path):
     shop, store = make_shop(), Store(spark, tmp_path / "store")
 
     def alerts_after(*events):
         add_file(shop.path, USER_EVENTS, events)
-        cart_alerts.start(shop.stream(USER_EVENTS), store, lateness=lateness).awaitTermination()
+        cart_alerts.start(shop.stream(USER_EVENTS), store).awaitTermination()
         return cart_alerts.read(store).count()
 
     assert alerts_after(event(CART), event(VIEW, NOON + HOUR - TICK, "u2")) == 0
     assert alerts_after(event(VIEW, NOON + timedelta(days=5), "u2")) == 1
-    assert alerts_after(event(PURCHASE, NOON + HOUR)) == alerts_left
+    assert alerts_after(event(PURCHASE, NOON + HOUR)) == 0
 
 
 def test_a_bad_row_is_quarantined_once_however_often_it_comes(spark, make_shop, tmp_path):
@@ -82,24 +98,31 @@ def test_a_bad_row_is_quarantined_once_however_often_it_comes(spark, make_shop,
     assert event_ingest.read(store).isEmpty()
 
 
-def test_a_live_table_stays_right_across_folds(spark, tmp_path):
-    table, store = Table.of("scores", key=("id",), id="bigint", score="int"), Store(spark, tmp_path)
-    live, expected = LiveTable(store, table, fold_after=2), {}
-    for batch in range(5):
-        changes = live.stage(
-            spark.range(batch, batch + 3).withColumn("score", F.lit(batch)), present=F.col("id") != 2 * batch
-        )
-        store.publish(changes.append, changes.replace)
-        expected |= {key: None if key == 2 * batch else batch for key in range(batch, batch + 3)}
-        assert rows_of(live.read()) == [(key, score) for key, score in expected.items() if score is not None]
-        assert len(store.folders(table)) <= 2
-
-
-def test_small_folders_are_merged_as_they_pile_up(spark, tmp_path):
-    table, store, folder_counts = Table.of("numbers", id="bigint"), Store(spark, tmp_path), []
-    for batch in range(10):
-        store.publish(append=[store.stage(table, spark.range(batch, batch + 1, numPartitions=1))])
-        merge_small_folders(store, table, at_once=3)
-        folder_counts.append(len(store.folders(table)))
-    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert rows_of(store.read(table)) == [(batch,) for batch in range(10)]
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (cart_alerts, cart_alerts.CART_TIMERS),
+        (live_offers, live_offers.LIVE_PAIRS),
+        (delivery_health, delivery_health.DELIVERY_HEALTH),
+    ],
+    ids=["cart_alerts", "live_offers", "delivery_health"],
+)
+def test_a_late_row_rewrites_only_its_own_part(spark, make_shop, tmp_path, job, table):
+    shop, store = make_shop(users=[user()], products=[product()]), Store(spark, tmp_path / "store")
+    (streamed,), _ = JOBS[job]
+
+    def folders_after(*times):
+        rows = [{**event(CART, time, f"u{time.day}"), **logged("SMS", time)} for time in times]
+        add_file(shop.path, streamed, rows)
+        job.start(shop.stream(streamed), *[shop] * (job is live_offers), store).awaitTermination()
+        return set(store.folders(table))
+
+    before = folders_after(*(NOON + DAY * number for number in range(6)))
+    after = folders_after(NOON + TICK)
+    assert len(before) > 2 and len(before - after) == len(after - before) == 1
+
+
+def test_a_store_can_be_streamed(spark, folders, tmp_path):
+    import_tables(Store(spark, tmp_path), TableFolder(spark, folders["awkward"]))
+    assert_matches_sql(streams.stream_hourly_funnel(spark, tmp_path), folders["awkward"], streams.HOURLY_FUNNEL_SQL)
+    assert streams.stream_delivery_health(spark, tmp_path).isEmpty()

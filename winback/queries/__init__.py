@@ -1,7 +1,7 @@
 """Every analysis and job as a function of ``(spark, data_dir)`` over a folder of Parquet tables.
 
-Except for the streams, the folder may also be a store. It is never changed: jobs run against a
-private store in the session's checkpoint folder.
+The folder may also be a store. It is never changed: jobs run against a private store in the
+session's checkpoint folder. A query whose result depends on the shop's ``settings`` takes them.
 Where plain SQL can state a result, it stands beside the function as a ``*_SQL`` constant (DuckDB
 dialect), and the tests hold the Spark result to it.
 """

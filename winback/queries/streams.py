@@ -8,14 +8,13 @@ from winback.queries.common import REVENUE_SQL, STAGE_USERS_SQL
 from winback.queries.loading import VALID_EVENTS_SQL
 from winback.queries.messaging import LOG_ENTRIES_SQL, OPEN_OFFERS_SQL
 from winback.sources.schemas import EVENT_FEED, NOTIFICATION_LOG, SENT_OFFERS, USER_EVENTS
-from winback.sources.store import Store
-from winback.sources.tables import TableFolder
+from winback.sources.store import Store, open_shop
 from winback.streaming import cart_alerts, delivery_health, event_ingest, hourly_funnel, live_offers, offer_conversions
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event deliveries turned into a typed table, redeliveries dropped and bad rows set aside."""
-    source, store = TableFolder(spark, data_dir), Store.scratch(spark)
+    source, store = open_shop(spark, data_dir), Store.scratch(spark)
     event_ingest.start(source.stream(EVENT_FEED), source, store).awaitTermination()
     return event_ingest.read(store)
 
@@ -28,7 +27,7 @@ INGESTED_EVENTS_SQL = (
 def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per stage and revenue for each hour, corrected as late events come in."""
     store = Store.scratch(spark)
-    hourly_funnel.start(TableFolder(spark, data_dir).stream(USER_EVENTS), store).awaitTermination()
+    hourly_funnel.start(open_shop(spark, data_dir).stream(USER_EVENTS), store).awaitTermination()
     return hourly_funnel.read(store)
 
 
@@ -41,7 +40,7 @@ FROM user_events GROUP BY ALL
 def stream_abandoned_cart_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every carted product that was then left alone for an hour."""
     store = Store.scratch(spark)
-    cart_alerts.start(TableFolder(spark, data_dir).stream(USER_EVENTS), store).awaitTermination()
+    cart_alerts.start(open_shop(spark, data_dir).stream(USER_EVENTS), store).awaitTermination()
     return cart_alerts.read(store)
 
 
@@ -61,7 +60,7 @@ WHERE alert_at <= (SELECT max(event_ts) FROM user_events) AND NOT EXISTS (
 
 def stream_live_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open pair's tier and offer, kept current as events arrive and withdrawn on purchase."""
-    source, store = TableFolder(spark, data_dir), Store.scratch(spark)
+    source, store = open_shop(spark, data_dir), Store.scratch(spark)
     live_offers.start(source.stream(USER_EVENTS), source, store).awaitTermination()
     return live_offers.read(store)
 
@@ -74,7 +73,7 @@ FROM ({OPEN_OFFERS_SQL})
 
 def stream_offer_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer matched with each purchase of its pair in the seven days after it."""
-    source, store = TableFolder(spark, data_dir), Store.scratch(spark)
+    source, store = open_shop(spark, data_dir), Store.scratch(spark)
     offer_conversions.start(source.stream(SENT_OFFERS), source.stream(USER_EVENTS), store).awaitTermination()
     return offer_conversions.read(store)
 
@@ -89,7 +88,7 @@ WHERE event_type = 'purchase' AND sent_at < event_ts AND event_ts <= sent_at + I
 def stream_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and an alarm per channel in sliding 15-minute windows of the notification log."""
     store = Store.scratch(spark)
-    delivery_health.start(TableFolder(spark, data_dir).stream(NOTIFICATION_LOG), store).awaitTermination()
+    delivery_health.start(open_shop(spark, data_dir).stream(NOTIFICATION_LOG), store).awaitTermination()
     return delivery_health.read(store)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,85 +10,79 @@ from pyspark.sql.streaming import StreamingQuery
 
 from winback.domain import CART, PAIR, PURCHASE, REMOVE
 from winback.functions.events import is_event
-from winback.functions.times import HOUR, MICROSECOND, moment
-from winback.plans.execution import cached
+from winback.functions.times import HOUR, moment, slot
+from winback.plans.execution import cached, materialized
 from winback.sources.schemas import PRICE, TIME, Table
-from winback.sources.store import Store
-from winback.streaming.live_table import LiveTable
-from winback.streaming.runner import Changes, start_stream, windows, with_instant
+from winback.sources.store import Store, gathered, parts_of
+from winback.streaming.runner import Changes, start_stream
 
+# Per pair and time slot as long as the patience: the last cart, and what could have disturbed it. No earlier cart of a
+# slot can have been left alone, and only that slot and the next can disturb the last.
 CART_TIMERS = Table.of(
     "cart_timers",
-    key=(*PAIR, "slot_no"),
+    key=(*PAIR, "slot_start"),
+    divided_by="date(slot_start)",
     user_id="string",
     product_id="string",
-    slot_no="bigint",
-    carted_at=TIME,
+    slot_start=TIME,
+    cart=f"struct<event_ts:{TIME},product_price:{PRICE}>",
+    last_emptied=TIME,
+    next_move=TIME,
     alert_at=TIME,
-    cart_price=PRICE,
 )
 CLOCK = "stream/latest_event"
 
 
 def start(
-    events: DataFrame,
-    store: Store,
-    patience: timedelta = HOUR,
-    lateness: timedelta | None = None,
-    every: timedelta | None = None,
+    events: DataFrame, store: Store, patience: timedelta = HOUR, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep a timer for every cart that no purchase, removal or further cart follows within ``patience``.
 
-    A late event that disproves a timer removes it. A timer becomes an alert once the latest event has reached it.
+    A timer becomes an alert once the latest event has reached it, and a late event that disproves it removes it. A
+    slot's extremes can be merged in any order, so a batch reads and rewrites only the dates of its own slots.
     """
-    timers = LiveTable(store, CART_TIMERS)
 
     def stage_batch(batch: DataFrame) -> Changes:
-        with cached(batch) as slots:
-            changes = timers.stage(slots.dropna(subset="carted_at"), present=F.col("left_alone"))
-            (latest,) = slots.agg(F.max("latest")).first()
-        return replace(changes, marks={CLOCK: max(latest or datetime.min, _clock(store)).isoformat()})
+        with cached(batch.select(*PAIR, "event_type", "event_ts", "product_price")) as arrived:
+            added = materialized(_timers(_slots(arrived, patience), patience), "timers")
+            (latest,) = arrived.agg(F.max("event_ts")).first()
+        dates, key = parts_of(CART_TIMERS, added), list(CART_TIMERS.key)
+        stored = store.read_parts(CART_TIMERS, dates)
+        merged = _timers(stored.join(added, key, "left_semi").unionByName(added), patience)
+        timers = stored.join(added, key, "left_anti").unionByName(gathered(CART_TIMERS, merged))
+        clock = max(latest or datetime.min, _clock(store))
+        return Changes(replace=[store.stage_parts(CART_TIMERS, dates, timers)], marks={CLOCK: clock.isoformat()})
 
-    return start_stream(_slots(events, patience, lateness), store, stage_batch, "update", every)
+    return start_stream(events, store, stage_batch, every)
 
 
 def read(store: Store) -> DataFrame:
     """The alerts that are due."""
-    return LiveTable(store, CART_TIMERS).read().where(F.col("alert_at") <= moment(_clock(store))).drop("slot_no")
+    due = store.read(CART_TIMERS).where(F.col("alert_at") <= moment(_clock(store)))
+    return due.selectExpr(*PAIR, "cart.event_ts AS carted_at", "alert_at", "cart.product_price AS cart_price")
 
 
-def _slots(events: DataFrame, patience: timedelta, lateness: timedelta | None) -> DataFrame:
-    """Per pair and time slot as long as ``patience``: its last cart, and whether that was left alone.
-
-    No earlier cart of a slot can be, and only this slot and the next can disturb the last. So a window of two
-    slots needs just three extremes as state, in whatever order events come. Events that do not move a cart are
-    pooled under a null pair, where they only advance the clock.
-    """
-    moves_cart = is_event(CART, REMOVE, PURCHASE)
-    pooled = events.withColumns({key: F.when(moves_cart, F.col(key)) for key in PAIR})
-    windowed = with_instant(pooled, "event_ts", lateness).withColumn("window", windows(2 * patience, patience))
-    slot_micros = patience // MICROSECOND
-    slot_no, time = F.floor(F.unix_micros("window.start") / slot_micros), F.col("event_ts")
-    in_slot = F.unix_micros("instant") - F.unix_micros("window.start") < slot_micros
-    relevant = windowed.where(moves_cart | in_slot)
-    extremes = relevant.groupBy(*PAIR, "window").agg(
-        F.max(F.when(in_slot & is_event(CART), F.struct(time, "product_price"))).alias("cart"),
-        F.max(F.when(in_slot & is_event(REMOVE, PURCHASE), time)).alias("last_emptied"),
-        F.min(F.when(~in_slot, time)).alias("next_move"),
-        F.max(time).alias("latest"),
+def _slots(events: DataFrame, patience: timedelta) -> DataFrame:
+    """What each move of a cart means for its own slot and for the one before."""
+    time, is_own = F.col("event_ts"), F.col("back") == 0
+    moves = events.where(is_event(CART, REMOVE, PURCHASE)).withColumn("back", F.explode(F.lit([0, 1])))
+    return moves.select(
+        *PAIR,
+        (moment(datetime.min) + F.lit(patience) * (slot(time, patience) - F.col("back"))).alias("slot_start"),
+        F.when(is_own & is_event(CART), F.struct(time, "product_price")).alias("cart"),
+        F.when(is_own & ~is_event(CART), time).alias("last_emptied"),
+        F.when(~is_own, time).alias("next_move"),
     )
+
+
+def _timers(slots: DataFrame, patience: timedelta) -> DataFrame:
+    """Slots merged by key, with an ``alert_at`` where the cart was left alone."""
+    merges = {"cart": F.max, "last_emptied": F.max, "next_move": F.min}
+    merged = slots.groupBy(*CART_TIMERS.key).agg(*(merge(name).alias(name) for name, merge in merges.items()))
     carted_at = F.col("cart.event_ts")
     alert_at = carted_at + F.lit(patience)
     disturbed = (F.col("last_emptied") >= carted_at) | (F.col("next_move") <= alert_at)
-    return extremes.select(
-        *PAIR,
-        slot_no.alias("slot_no"),
-        carted_at.alias("carted_at"),
-        alert_at.alias("alert_at"),
-        F.col("cart.product_price").alias("cart_price"),
-        (~F.coalesce(disturbed, F.lit(False))).alias("left_alone"),
-        "latest",
-    )
+    return merged.withColumn("alert_at", F.when(disturbed, None).otherwise(alert_at))
 
 
 def _clock(store: Store) -> datetime:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from winback.operators.deliveries import digest, log_entries
+from winback.plans.execution import cached
 from winback.sources.schemas import TIME, Table
-from winback.sources.store import Store
-from winback.streaming.live_table import LiveTable
-from winback.streaming.runner import local_time, start_stream, windows, with_instant
+from winback.sources.store import Store, gathered, parts_of
+from winback.streaming.runner import Changes, interval, start_stream
 
 WINDOW_LENGTH = timedelta(minutes=15)
 WINDOW_STEP = timedelta(minutes=5)
@@ -21,33 +21,60 @@ ATTEMPTS_FOR_ALARM = 10
 DELIVERY_HEALTH = Table.of(
     "delivery_health",
     key=("window_start", "channel"),
+    divided_by="date(window_start)",
     window_start=TIME,
     channel="string",
     attempts="bigint",
     failures="bigint",
     alarm="boolean",
 )
+COUNTED_ENTRIES = Table.of(
+    "counted_entries",
+    divided_by="date(logged_at)",
+    logged_at=TIME,
+    channel="string",
+    failed="boolean",
+    recipient="string",
+    message="binary",
+)
 
 
-def start(
-    log: DataFrame, store: Store, lateness: timedelta | None = None, every: timedelta | None = None
-) -> StreamingQuery:
+def start(log: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Count attempts and failures per channel in sliding windows, with an alarm where most of many attempts fail.
 
-    A repeated log row counts once.
+    A repeated log row counts once, however late it comes: a batch is compared with the counted entries of its own
+    dates. Its new entries are added to the windows of those dates, and no other date is read or written.
     """
-    attempts, failures = F.col("attempts"), F.col("failures")
-    entries = with_instant(log_entries(log), "logged_at", lateness)
-    entries = entries.select("instant", "channel", "failed", "recipient", digest("message").alias("message"))
-    distinct = entries.dropDuplicates()
-    counts = distinct.groupBy(windows(WINDOW_LENGTH, WINDOW_STEP), "channel").agg(
-        F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
-    )
-    alarm = (attempts >= ATTEMPTS_FOR_ALARM) & (2 * failures > attempts)
-    health = counts.withColumns({"window_start": local_time(F.col("window.start")), "alarm": alarm})
-    return start_stream(health, store, LiveTable(store, DELIVERY_HEALTH).stage, "update", every)
+
+    def stage_batch(batch: DataFrame) -> Changes:
+        entries = log_entries(batch).withColumn("message", digest("message")).select(*COUNTED_ENTRIES.columns)
+        with cached(entries):
+            unseen = entries.subtract(store.read_parts(COUNTED_ENTRIES, parts_of(COUNTED_ENTRIES, entries)))
+            staged = store.stage(COUNTED_ENTRIES, gathered(COUNTED_ENTRIES, unseen))
+        added = _in_windows(store.read_staged(staged))
+        dates = parts_of(DELIVERY_HEALTH, added)
+        windows = _totals(added.unionByName(store.read_parts(DELIVERY_HEALTH, dates).drop("alarm")))
+        return Changes([staged], [store.stage_parts(DELIVERY_HEALTH, dates, gathered(DELIVERY_HEALTH, windows))])
+
+    return start_stream(log, store, stage_batch, every)
 
 
 def read(store: Store) -> DataFrame:
     """The windows as they stand."""
-    return LiveTable(store, DELIVERY_HEALTH).read()
+    return store.read(DELIVERY_HEALTH)
+
+
+def _in_windows(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("window", F.window("logged_at", interval(WINDOW_LENGTH), interval(WINDOW_STEP))).select(
+        F.col("window.start").alias("window_start"),
+        "channel",
+        F.lit(1).alias("attempts"),
+        F.col("failed").cast("int").alias("failures"),
+    )
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    attempts, failures = F.sum("attempts"), F.sum("failures")
+    alarm = (attempts >= ATTEMPTS_FOR_ALARM) & (2 * failures > attempts)
+    windows = counts.groupBy(*DELIVERY_HEALTH.key)
+    return windows.agg(attempts.alias("attempts"), failures.alias("failures"), alarm.alias("alarm"))

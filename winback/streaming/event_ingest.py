@@ -39,7 +39,7 @@ def start(deliveries: DataFrame, shop: Shop, store: Store, every: timedelta | No
         ready = with_presence(ready, shop.products, "product_id", "known_product")
         return Changes(append=store.stage_split(ready, feeds.is_accepted(), INGESTED_EVENTS, REJECTED_ROWS))
 
-    return start_stream(deliveries, store, stage_batch, every=every, growing=[INGESTED_EVENTS, REJECTED_ROWS])
+    return start_stream(deliveries, store, stage_batch, every)
 
 
 def read(store: Store) -> DataFrame:

@@ -47,7 +47,7 @@ def start(events: DataFrame, store: Store, every: timedelta | None = None) -> St
             totals = hours.agg(*(F.sum(name).alias(name) for name in HOURLY_FUNNEL.columns[1:])).fillna(0)
             return Changes(append=[newcomers], replace=[store.stage(HOURLY_FUNNEL, totals)])
 
-    return start_stream(events, store, stage_batch, every=every, growing=[COUNTED_USERS])
+    return start_stream(events, store, stage_batch, every)
 
 
 def read(store: Store) -> DataFrame:

@@ -8,26 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from winback.domain import PAIR
-from winback.functions.intent import has_bought
-from winback.operators.behaviour import COUNTS, pair_activity, with_details
+from winback.domain import DISCOUNT, NUDGE, PAIR
+from winback.jobs.summaries import stage_activity
+from winback.operators.behaviour import COUNTS, is_known, pair_activity, with_details
 from winback.operators.offers import decisions
 from winback.settings import DEFAULTS, Settings
 from winback.sources.schemas import TIME, Table
 from winback.sources.store import Store
 from winback.sources.tables import Shop
-from winback.streaming.live_table import LiveTable
 from winback.streaming.runner import Changes, start_stream
 
-LIVE_OFFERS = Table.of(
-    "live_offers",
+LIVE_PAIRS = Table.of(
+    "live_pairs",
     key=tuple(PAIR),
     user_id="string",
     product_id="string",
+    **dict.fromkeys(COUNTS, "bigint"),
+    last_ts=TIME,
     intent_tier="string",
     final_discount_pct="double",
     message_type="string",
-    last_seen=TIME,
 )
 
 
@@ -36,18 +36,21 @@ def start(
 ) -> StreamingQuery:
     """Decide anew, by the batch run's own rules, for every pair that a batch touches.
 
-    The state is five numbers per pair. Its purchase count never falls, so a withdrawn offer never comes back.
+    A pair's counts are stored beside its offer. Its purchase count never falls, so a withdrawn offer never comes back.
     """
-    offers = LiveTable(store, LIVE_OFFERS)
 
-    def stage_batch(changed_pairs: DataFrame) -> Changes:
-        decided = decisions(with_details(changed_pairs, shop.users, shop.products), settings)
-        return offers.stage(decided, present=~has_bought())
+    def decided(pairs: DataFrame) -> DataFrame:
+        offers = decisions(with_details(pairs, shop.users, shop.products, "left"), settings)
+        return offers.withColumn("message_type", F.when(is_known(), F.col("message_type")))
 
-    counts = pair_activity(events).select(*PAIR, *COUNTS, F.col("last_ts").alias("last_seen"))
-    return start_stream(counts, store, stage_batch, "update", every)
+    def stage_batch(batch: DataFrame) -> Changes:
+        added = pair_activity(batch).select(*PAIR, *COUNTS, "last_ts")
+        return Changes(replace=[stage_activity(store, LIVE_PAIRS, added, decided)])
+
+    return start_stream(events, store, stage_batch, every)
 
 
 def read(store: Store) -> DataFrame:
     """The offers that stand."""
-    return LiveTable(store, LIVE_OFFERS).read()
+    offers = store.read(LIVE_PAIRS).where(F.col("message_type").isin(DISCOUNT, NUDGE))
+    return offers.selectExpr(*PAIR, "intent_tier", "final_discount_pct", "message_type", "last_ts AS last_seen")

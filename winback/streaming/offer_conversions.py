@@ -57,7 +57,7 @@ def start(
             )
         return Changes(append=[*sides, store.stage(MATCHES, stacked(matches))])
 
-    return start_stream(arrivals, store, stage_batch, every=every, growing=[SEEN_OFFERS, SEEN_PURCHASES, MATCHES])
+    return start_stream(arrivals, store, stage_batch, every)
 
 
 def read(store: Store) -> DataFrame:

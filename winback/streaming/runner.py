@@ -4,29 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from winback.functions.times import MICROSECOND, moment, periods_between
-from winback.sources.schemas import Table
 from winback.sources.store import Staged, Store
 
 LAST_BATCH = "stream/last_batch"
 
-_EPOCH = datetime(1970, 1, 1)
-
-# State is kept for as long as a late row may come, which can be more than executors hold in memory.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Changes:
@@ -38,81 +25,24 @@ class Changes:
 
 
 def start_stream(
-    rows: DataFrame,
-    store: Store,
-    stage_batch: Callable[[DataFrame], Changes],
-    output_mode: str = "append",
-    every: timedelta | None = None,
-    growing: Sequence[Table] = (),
+    rows: DataFrame, store: Store, stage_batch: Callable[[DataFrame], Changes], every: timedelta | None = None
 ) -> StreamingQuery:
     """Start a stream that runs ``every`` so often, or by default works off what has arrived and stops.
 
     Each batch's changes are published together with its number. Spark offers a batch again if it stopped before
-    noting it as done; one that the store already has is then run for the sake of its state, and its output dropped.
-    The ``growing`` tables, to which every batch adds a folder, have their small folders merged as they pile up.
+    noting it as done; one that the store already has is then passed over. No row may be dropped as late, so stream
+    state could never be let go. The jobs hold none, and look up what they need in the parts of stored tables.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        if number <= store.marks.get(LAST_BATCH, -1):
-            batch.write.format("noop").mode("append").save()
-            return
-        changes = stage_batch(batch)
-        store.publish(changes.append, changes.replace, {**changes.marks, LAST_BATCH: number})
-        for table in growing:
-            merge_small_folders(store, table)
-
-    writer = rows.writeStream.foreachBatch(apply).outputMode(output_mode)
-    writer = writer.option("checkpointLocation", f"{store.path}/checkpoint")
-    trigger = {"processingTime": _interval(every)} if every else {"availableNow": True}
-
-    # A stream copies the session's settings as it starts, so they need changing for that moment only.
-    conf = rows.sparkSession.conf
-    defaults = {name: value for name, value in _STATE_ON_DISK.items() if conf.get(name, None) is None}
-    for name, value in defaults.items():
-        conf.set(name, value)
-    try:
-        return writer.trigger(**trigger).start()
-    finally:
-        for name in defaults:
-            conf.unset(name)
-
-
-def merge_small_folders(store: Store, table: Table, at_once: int = 32) -> None:
-    """Whenever a table's newest ``at_once`` folders each hold equally many batches, rewrite them as one.
-
-    The number of folders, and of times that a row is rewritten, then grows only with the logarithm of the batches.
-    """
-    mark, folders = f"{table.name}/batches_per_folder", store.folders(table)
-    merged = store.marks.get(mark, [])
-    batches = merged + [1] * (len(folders) - len(merged))
-    if len(batches) >= at_once and len(set(batches[-at_once:])) == 1:
-        tail = store.stage(table, store.read_staged(Staged(table, folders[-at_once:])))
-        store.publish(
-            replace=[Staged(table, [*folders[:-at_once], *tail.folders])],
-            marks={mark: [*batches[:-at_once], sum(batches[-at_once:])]},
-        )
-        merge_small_folders(store, table, at_once)
-
-
-def with_instant(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
-    """Add a local time as the column ``instant``, which windows and watermarks can use.
-
-    Without ``lateness`` no row is ever too late and state is kept for good. With it, state is dropped once the
-    stream has moved that far past it, and so are the rows that come later still.
-    """
-    instants = rows.withColumn("instant", F.timestamp_micros(periods_between(moment(_EPOCH), F.col(time), MICROSECOND)))
-    return instants if lateness is None else instants.withWatermark("instant", _interval(lateness))
-
-
-def local_time(instant: Column) -> Column:
-    """The local time that :func:`with_instant` made an instant from."""
-    return moment(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
-
+        if number > store.marks.get(LAST_BATCH, -1):
+            changes = stage_batch(batch)
+            store.publish(changes.append, changes.replace, {**changes.marks, LAST_BATCH: number})
 
-def windows(length: timedelta, step: timedelta) -> Column:
-    """The overlapping windows that ``instant`` lies in."""
-    return F.window("instant", _interval(length), _interval(step))
+    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.path}/checkpoint")
+    return writer.trigger(**({"processingTime": interval(every)} if every else {"availableNow": True})).start()
 
 
-def _interval(duration: timedelta) -> str:
+def interval(duration: timedelta) -> str:
+    """A duration as windows and triggers take it."""
     return f"{duration // timedelta(milliseconds=1)} milliseconds"
