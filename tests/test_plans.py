@@ -10,7 +10,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, event, final_plan, product, rows_of, session_settings, treating_small_keys_as_hot, user
+from tests.support import (
+    LARGE_JOINS,
+    NOON,
+    event,
+    final_plan,
+    product,
+    rows_of,
+    session_settings,
+    treating_small_keys_as_hot,
+    user,
+)
 from winback.domain import CART
 from winback.operators.behaviour import with_details
 from winback.operators.carts import abandoned_together
@@ -19,20 +29,11 @@ from winback.plans.graphs import connected_components
 from winback.plans.joins import skew_safe_join, top_per_key
 from winback.plans.pruning import spans_of, within
 from winback.plans.ranking import cut_below, ranked, with_new_ids
-from winback.plans.services import Service, with_answers
+from winback.plans.services import Service, waves, with_answers
 from winback.plans.skew import SLICE, HotKeys
 from winback.plans.tiles import tiled_pairs
 from winback.plans.timeline import as_of, steps_in_order, with_next
 
-# Makes Spark treat small joins as it treats large ones.
-LARGE_JOINS = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-}
-
 
 @pytest.fixture
 def crowded_events():
@@ -154,11 +155,11 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 
 def test_new_ids_are_fresh_and_independent_of_layout(spark):
-    rows, stored = spark.range(100_000).toDF("name"), spark.range(-5, 77)
-    ids = dict(with_new_ids(rows, ["name"], stored, "id", block=3).collect())
+    rows = spark.range(100_000).toDF("name")
+    ids = dict(with_new_ids(rows, ["name"], 76, "id", block=3).collect())
     assert len({first + offset for first in ids.values() for offset in range(3)}) == 300_000
     assert min(ids.values()) > 76
-    assert dict(with_new_ids(rows.repartition(5), ["name"], stored, "id", block=3).collect()) == ids
+    assert dict(with_new_ids(rows.repartition(5), ["name"], 76, "id", block=3).collect()) == ids
 
 
 @pytest.mark.parametrize("wanted", [1, 2, 500, 1002])
@@ -219,6 +220,22 @@ def test_service_failures_stay_with_their_rows(spark):
     assert rows_of(with_answers(rows, Service(refuse, tasks=2), ["id"]), "error") == [("ConnectionError",)] * 3
 
 
+def test_a_failed_connection_is_tried_again(spark, tmp_path):
+    def connect():
+        if not (tmp_path / "tried").exists():
+            (tmp_path / "tried").touch()
+            raise ConnectionError
+        return lambda id: "sent"
+
+    assert rows_of(with_answers(spark.range(2), Service(connect, tasks=1), ["id"]), "answer") == [("sent",)] * 2
+
+
+def test_waves_are_bounded_by_rows_and_lose_none(spark):
+    shares = [rows_of(wave) for wave in waves(spark.range(1000), Service(print, tasks=2, rows_per_task=100), ["id"])]
+    assert len(shares) == 5 and max(map(len, shares)) < 250
+    assert sorted(sum(shares, [])) == rows_of(spark.range(1000))
+
+
 def test_a_failed_action_is_raised_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

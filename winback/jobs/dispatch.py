@@ -12,12 +12,10 @@ from winback.functions.times import moment
 from winback.operators.behaviour import with_details
 from winback.operators.deliveries import log_entries
 from winback.operators.messages import outbox, with_envelopes
-from winback.plans.execution import materialized
-from winback.plans.joins import stacked
 from winback.plans.pruning import spans_of, within
-from winback.plans.services import Service, with_answers
+from winback.plans.services import Service, waves, with_answers
 from winback.sources.schemas import NOTIFICATION_LOG, Field, Table
-from winback.sources.store import Store
+from winback.sources.store import Staged, Store
 
 # The store's notification log, which also knows the offer behind each entry.
 DISPATCH_LOG = Table(
@@ -27,12 +25,13 @@ DISPATCH_LOG = Table(
 )
 
 
-def dispatch(
-    store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None, waves: int = 1
-) -> DataFrame:
-    """Address the offers that the log does not have yet by the current contacts, and :func:`send` them."""
+def dispatch(store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None) -> DataFrame:
+    """Address the offers that the log does not have yet by the current contacts, and :func:`send` them.
+
+    An offer whose send failed is in the log, and is left to :func:`winback.jobs.redelivery.redeliver`.
+    """
     enveloped = with_envelopes(with_details(unsent(store, offers), store.users, store.products, "left"))
-    return send(store, enveloped, logged_at, sender, waves)
+    return send(store, enveloped, logged_at, sender)
 
 
 def unsent(store: Store, offers: DataFrame) -> DataFrame:
@@ -43,28 +42,20 @@ def unsent(store: Store, offers: DataFrame) -> DataFrame:
     return offers.join(logged, "offer_id", "left_anti")
 
 
-def send(
-    store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None, waves: int = 1
-) -> DataFrame:
+def send(store: Store, offers: DataFrame, logged_at: datetime, sender: Service | None = None) -> DataFrame:
     """Send offers that have their envelopes, and return their new log rows.
 
     The sender is called as ``client(offer_id=, channel=, address=, subject=, body=)`` and reports a failure by
-    raising. Without a sender the messages are only logged. The log is published after each of ``waves`` even
-    shares, so a restart repeats one wave at most; a sender that must never repeat itself should pass ``offer_id``
-    to its gateway as the idempotency key.
+    raising. Each call is logged at its own time. Without a sender the messages are only logged, at ``logged_at``.
+    The log is published after each wave, so a restart repeats one wave at most; a sender that must never repeat itself
+    should pass ``offer_id`` to its gateway as the idempotency key.
     """
-    messages = outbox(offers)
-    shares = [messages]
-    if waves > 1:
-        messages = materialized(messages, "outbox")
-        shares = [messages.where(F.pmod(F.xxhash64("offer_id"), F.lit(waves)) == wave) for wave in range(waves)]
-
-    entries = []
-    for share in shares:
-        staged = store.stage(DISPATCH_LOG, _attempts(share, logged_at, sender))
+    folders = []
+    for wave in waves(outbox(offers), sender, ["offer_id"]) if sender else [outbox(offers)]:
+        staged = store.stage(DISPATCH_LOG, _attempts(wave, logged_at, sender))
         store.publish(append=[staged])
-        entries.append(store.read_staged(staged))
-    return stacked(entries)
+        folders += staged.folders
+    return store.read_staged(Staged(DISPATCH_LOG, folders))
 
 
 def receipts(dispatch_log: DataFrame) -> DataFrame:
@@ -75,11 +66,11 @@ def receipts(dispatch_log: DataFrame) -> DataFrame:
 
 
 def _attempts(messages: DataFrame, logged_at: datetime, sender: Service | None) -> DataFrame:
-    tag, text = F.upper("channel"), F.col("body")
+    time, tag, text = moment(logged_at), F.upper("channel"), F.col("body")
     if sender is not None:
         messages = with_answers(messages, sender, ["offer_id", "channel", "address", "subject", "body"])
-        failed = F.col("error").isNotNull()
+        time, failed = F.col("called_at"), F.col("error").isNotNull()
         tag = F.when(failed, F.concat(tag, F.lit(FAILED_SUFFIX))).otherwise(tag)
         text = F.when(failed, F.concat(text, F.lit(ERROR_MARK), "error")).otherwise(text)
-    logged = messages.withColumns({"logged_at": moment(logged_at), "channel_tag": tag, "message": text})
+    logged = messages.withColumns({"logged_at": time, "channel_tag": tag, "message": text})
     return logged.select(*DISPATCH_LOG.columns)

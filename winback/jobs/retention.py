@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from winback.domain import CHANNELS, PAIR
 from winback.functions.times import moment
+from winback.jobs.copywriting import write_messages
 from winback.jobs.dispatch import send, unsent
 from winback.jobs.reports import write_reports
 from winback.jobs.summaries import update_pair_activity
-from winback.operators.behaviour import counts_before, is_known, pair_activity, with_details
-from winback.operators.messages import with_envelopes, with_messages
+from winback.operators.behaviour import COUNTS, counts_before, is_known, measures, pair_activity, with_details
+from winback.operators.messages import with_envelopes
 from winback.operators.offers import on_every_channel, open_offers, run_summary
 from winback.plans.execution import cached, together
 from winback.plans.joins import first_per_key
@@ -47,14 +48,12 @@ class Campaign:
     Attributes:
         model: writes the messages; templates are used without one.
         sender: delivers the messages; they are only logged without one.
-        waves: the number of shares in which messages are sent and logged.
         reports: where the CSV reports go; none are written without it.
     """
 
     settings: Settings = DEFAULTS
     model: Service | None = None
     sender: Service | None = None
-    waves: int = 1
     reports: ReportFolder | None = None
 
 
@@ -103,16 +102,24 @@ def completed_runs(store: Store, run_times: Sequence[datetime]) -> DataFrame:
     return latest.select("run_at", *(F.col("counts")[name].alias(name) for name in RUN_COUNTS), "status")
 
 
+def finished_run_marks(store: Store) -> dict[str, dict]:
+    """The marks by which another store knows not to repeat the runs that this one has completed."""
+    runs = {name: run for name, run in store.marks.items() if name.startswith(f"{JOB}/")}
+    return {name: {**run, "folders": []} for name, run in runs.items() if run.get("completed")}
+
+
 def _run_in_one_pass(store: Store, run_times: Sequence[datetime], campaign: Campaign) -> None:
     """Count every pair as of each run time, side by side, and do the runs from that. The last one reports."""
     columns = {run_at: f"run_{number}" for number, run_at in enumerate(run_times)}
     events = store.events.where(F.col("event_ts") < moment(run_times[-1]))
-    counts = events.groupBy(*PAIR).agg(*(counts_before(run_at).alias(name) for run_at, name in columns.items()))
-    with cached(with_details(counts, store.users, store.products)) as known:
+    as_of_runs = (counts_before(run_at).alias(name) for run_at, name in columns.items())
+    activity = events.groupBy(*PAIR).agg(*measures(), *as_of_runs).drop("first_ts", "last_ts")
+    with cached(with_details(activity, store.users, store.products, "left")) as pairs:
         for run_at, name in columns.items():
             with _attempt(store, run_at):
-                summary = known.dropna(subset=name).select("*", f"{name}.*").drop(*columns.values())
-                _run(store, run_at, summary, campaign, pair_activity(events) if run_at == run_times[-1] else None)
+                known = pairs.where(is_known()).dropna(subset=name).drop(*COUNTS)
+                summary = known.select("*", f"{name}.*").drop(*columns.values())
+                _run(store, run_at, summary, campaign, pairs if run_at == run_times[-1] else None)
 
 
 @contextmanager
@@ -131,7 +138,7 @@ def _run(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign,
         offers = unsent(store, offers_of_run(store, run_at, _ENVELOPED_OFFERS))
     else:
         offers = _append_offers(store, run_at, summary, campaign)
-    steps = [partial(send, store, offers, run_at, campaign.sender, campaign.waves)]
+    steps = [partial(send, store, offers, run_at, campaign.sender)]
     if campaign.reports is not None and all_pairs is not None:
         steps.append(partial(write_reports, campaign.reports, all_pairs, summary, store.offers, campaign.settings))
     together(store.spark, *steps)
@@ -140,8 +147,8 @@ def _run(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign,
 def _append_offers(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign) -> DataFrame:
     def stage_offers() -> Staged:
         offers = open_offers(summary, campaign.settings)
-        numbered = with_new_ids(offers, PAIR, store.offers, "offer_id", block=len(CHANNELS))
-        rows = with_envelopes(on_every_channel(with_messages(numbered, campaign.model), run_at))
+        numbered = with_new_ids(offers, PAIR, store.highest_id(SENT_OFFERS), "offer_id", block=len(CHANNELS))
+        rows = with_envelopes(on_every_channel(write_messages(store, numbered, run_at, campaign.model), run_at))
         return store.stage(SENT_OFFERS, rows.select(*_ENVELOPED_OFFERS.columns))
 
     staged, totals, earlier_rows = together(store.spark, stage_offers, run_summary(summary).first, store.offers.count)

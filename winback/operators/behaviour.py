@@ -17,6 +17,7 @@ from winback.functions.events import is_event, of_event, revenue, stage_counts
 from winback.functions.intent import has_abandoned
 from winback.functions.numbers import money_sum
 from winback.functions.times import moment
+from winback.plans.joins import skew_safe_join
 
 COUNTS = list(STAGE_COUNTS.values())
 
@@ -29,15 +30,20 @@ _MERGES = {
 }
 
 
-def activity(events: DataFrame, *keys: Column | str) -> DataFrame:
-    """Activity per key, over known and unknown users and products alike. Repeated events count each time."""
-    return events.groupBy(*keys).agg(
+def measures() -> list[Column]:
+    """The aggregates that turn a group of events into its activity."""
+    return [
         *stage_counts(),
         revenue(),
         money_sum(of_event(CART, "product_price")).alias("cart_value"),
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
-    )
+    ]
+
+
+def activity(events: DataFrame, *keys: Column | str) -> DataFrame:
+    """Activity per key, over known and unknown users and products alike. Repeated events count each time."""
+    return events.groupBy(*keys).agg(*measures())
 
 
 def pair_activity(events: DataFrame) -> DataFrame:
@@ -61,9 +67,11 @@ def with_details(pairs: DataFrame, users: DataFrame, products: DataFrame, how: s
     """Add the user's name and contacts and the product's ``product_name``, prices and category.
 
     An inner join leaves out pairs of an unknown user or product; a left join keeps them with nulls. Both tables grow
-    with the shop, so Spark is left to broadcast them while they are small, and to split a hot key once they are not.
+    with the shop, so Spark is left to broadcast them while they are small, and to split a hot key once they are not,
+    even where an aggregate by user follows.
     """
-    return pairs.join(products.withColumnRenamed("name", "product_name"), "product_id", how).join(users, "user_id", how)
+    priced = pairs.join(products.withColumnRenamed("name", "product_name"), "product_id", how)
+    return skew_safe_join(priced, users, ["user_id"], how)
 
 
 def pair_summary(pairs: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ from winback.domain import CHANNELS, EMAIL, ERROR_MARK, FAILED_SUFFIX, PAIR
 from winback.functions.times import date_of
 from winback.plans.joins import skew_safe_join, stacked
 
+# Errors that speak of the gateway or the way to it, and say nothing about the address.
+PASSING_ERRORS = r"(?i)\((429|50[0-4])\)|too many requests|rate limit|service unavailable|time(d )?out|connection"
+
+SAME_MESSAGE = ["channel", "recipient", "body_digest"]
+
 
 def recipient() -> Column:
     """Where ``channel`` reaches a user: their ``email`` or ``phone`` as stored, or empty text if they are unknown."""
@@ -37,14 +42,13 @@ def log_entries(log: DataFrame) -> DataFrame:
 
 def retry_queue(log: DataFrame) -> DataFrame:
     """The messages that failed and have not reached the same recipient on the same channel since."""
-    same_message = ["channel", "recipient", "body_digest"]
     entries = log_entries(log).withColumn("body_digest", digest("body"))
-    delivered = entries.where(~F.col("failed")).groupBy(*same_message).agg(F.max("logged_at").alias("delivered_at"))
-    failures = entries.where("failed").select(*same_message, "body", "logged_at", "error").distinct()
+    delivered = entries.where(~F.col("failed")).groupBy(*SAME_MESSAGE).agg(F.max("logged_at").alias("delivered_at"))
+    failures = entries.where("failed").select(*SAME_MESSAGE, "body", "logged_at", "error").distinct()
     is_open = F.coalesce(F.col("logged_at") > F.col("delivered_at"), F.lit(True))
     last = F.max(F.struct("logged_at", "error"))
     return (
-        skew_safe_join(failures, delivered, same_message, "left")
+        skew_safe_join(failures, delivered, SAME_MESSAGE, "left")
         .where(is_open)
         .groupBy("channel", "recipient", "body")
         .agg(
@@ -53,24 +57,32 @@ def retry_queue(log: DataFrame) -> DataFrame:
     )
 
 
-def dead_addresses(log: DataFrame, days: int = 2) -> DataFrame:
-    """Recipients that a channel has failed to reach on at least ``days`` days since the last day that it did.
+def dead_addresses(log: DataFrame, days: int = 2, passing_errors: str = PASSING_ERRORS) -> DataFrame:
+    """Recipients that a channel has failed to reach on at least ``days`` days since the moment that it last did.
 
-    Counting days rather than attempts keeps one outage, with all its retries, from condemning an address.
+    Rate limits, outages, timeouts and lost connections (``passing_errors``) do not count against an address, and an
+    empty recipient is none. Counting days rather than attempts keeps one burst of retries from condemning an address.
     """
-    address, day = ["channel", "recipient"], F.col("day")
-    tried = log_entries(log).groupBy(*address, date_of("logged_at").alias("day"))
-    last_reached = F.max(F.when(~F.col("in_vain"), day)).over(Window.partitionBy(*address))
+    address, time = ["channel", "recipient"], F.col("logged_at")
+    refused = F.col("failed") & ~F.coalesce(F.col("error").rlike(passing_errors), F.lit(False))
+    tried = log_entries(log).where("recipient != ''").groupBy(*address, date_of(time))
     return (
-        tried.agg(F.bool_and("failed").alias("in_vain"))
-        .withColumn("last_reached_on", last_reached)
-        .where("last_reached_on IS NULL OR day > last_reached_on")
-        .groupBy(*address, "last_reached_on")
-        .agg(F.count("*").alias("failed_days"), F.max(day).alias("last_failed_on"))
+        tried.agg(F.max(F.when(~F.col("failed"), time)).alias("reached"), F.max(F.when(refused, time)).alias("refused"))
+        .withColumn("reached", F.max("reached").over(Window.partitionBy(*address)))
+        .where("refused > reached OR refused IS NOT NULL AND reached IS NULL")
+        .groupBy(*address, date_of("reached").alias("last_reached_on"))
+        .agg(F.count("*").alias("failed_days"), date_of(F.max("refused")).alias("last_failed_on"))
         .where(F.col("failed_days") >= days)
     )
 
 
+def as_logged(sent_offers: DataFrame, users: DataFrame) -> DataFrame:
+    """The offers to known users on the three channels, with the ``SAME_MESSAGE`` columns of their log entries."""
+    addressed = sent_offers.where(F.col("channel").isin(*CHANNELS))
+    addressed = addressed.withColumn("body_digest", digest(F.coalesce("message_text", F.lit("")))).drop("message_text")
+    return addressed.join(users, "user_id").withColumns({"recipient": recipient(), "channel": F.upper("channel")})
+
+
 def reconciliation(sent_offers: DataFrame, users: DataFrame, log: DataFrame) -> DataFrame:
     """The days, channels and recipients, since the log began, with more or fewer deliveries than stored offers."""
     log_began = log.agg(date_of(F.min("logged_at")).cast("timestamp_ntz")).scalar()
@@ -98,13 +110,20 @@ def reconciliation(sent_offers: DataFrame, users: DataFrame, log: DataFrame) ->
     return counts.where(F.col("stored") != F.col("delivered"))
 
 
-def channel_status(sent_offers: DataFrame, dispatch_log: DataFrame) -> DataFrame:
+def channel_status(sent_offers: DataFrame, users: DataFrame, log: DataFrame) -> DataFrame:
     """Per pair and day of sending, whether its offer got through: ``email_ok``, ``sms_ok`` and ``whatsapp_ok``.
 
-    A channel that was not tried is null.
+    An offer was tried if a log entry names its ``offer_id``, or has its channel, recipient and text on the day that it
+    was sent. It got through if such an entry succeeded, or if that message did later. An untried channel is null.
     """
-    attempts = sent_offers.join(log_entries(dispatch_log).select("offer_id", "failed"), "offer_id", "left")
-    got_through = [
-        F.bool_or(F.when(F.col("channel") == name, ~F.col("failed"))).alias(f"{name}_ok") for name in CHANNELS
+    entries = log_entries(log).withColumns({"body_digest": digest("body"), "day": date_of("logged_at")})
+    days = entries.groupBy(*SAME_MESSAGE, "day").agg(F.bool_or(~F.col("failed")).alias("ok"))
+    by_text = days.withColumn("ok", F.bool_or("ok").over(Window.partitionBy(*SAME_MESSAGE).orderBy(F.desc("day"))))
+    offers = sent_offers.withColumn("day", date_of("sent_at"))
+    outcomes = [
+        skew_safe_join(as_logged(offers, users), by_text, [*SAME_MESSAGE, "day"]),
+        offers.join(entries.select("offer_id", (~F.col("failed")).alias("ok")), "offer_id", "left"),
     ]
-    return attempts.groupBy(*PAIR, date_of("sent_at").alias("send_date")).agg(*got_through)
+    got_through = [F.bool_or(F.when(F.lower("channel") == name, F.col("ok"))).alias(f"{name}_ok") for name in CHANNELS]
+    attempts = stacked(part.select(*PAIR, F.col("day").alias("send_date"), "channel", "ok") for part in outcomes)
+    return attempts.groupBy(*PAIR, "send_date").agg(*got_through)

@@ -11,7 +11,6 @@ from winback.functions.wording import email_subject, system_prompt, template_mes
 from winback.operators.behaviour import with_details
 from winback.operators.deliveries import recipient
 from winback.plans.joins import first_per_key
-from winback.plans.services import Service, with_answers
 
 MODEL = "model"
 TEMPLATE = "template"
@@ -27,19 +26,16 @@ def template_messages(sent_offers: DataFrame, users: DataFrame, products: DataFr
 def prompts(sent_offers: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """One pair of prompts for all the channels and repeats of an offer, under the lowest of their ids."""
     distinct = sent_offers.groupBy(*PAIR, "message_type", "discount_applied").agg(F.min("offer_id").alias("offer_id"))
-    return _with_prompts(with_details(distinct, users, products, "left")).select("offer_id", *PAIR, *PROMPTS)
+    return with_prompts(with_details(distinct, users, products, "left")).select("offer_id", *PAIR, *PROMPTS)
 
 
-def with_messages(offers: DataFrame, model: Service | None = None) -> DataFrame:
-    """Add ``message_text``, its ``origin`` and the model's ``error``, if any, to open offers.
+def with_prompts(offers: DataFrame) -> DataFrame:
+    """Add the ``system_prompt`` and ``user_prompt`` that ask a model for each offer's message."""
+    return offers.withColumns({"system_prompt": system_prompt(), "user_prompt": user_prompt()})
+
 
-    The model is called as ``client(system_prompt=..., user_prompt=...)``. Without a model, or where a call fails,
-    the template is used, so every offer gets a message.
-    """
-    if model is None:
-        answered = offers.withColumns(dict.fromkeys(["answer", "error"], F.lit(None).cast("string")))
-    else:
-        answered = with_answers(_with_prompts(offers), model, PROMPTS).drop(*PROMPTS)
+def with_messages(answered: DataFrame) -> DataFrame:
+    """Turn each offer's ``answer`` from the model, or else the template, into ``message_text`` and its ``origin``."""
     return _answer_or_template(answered, "answer").drop("answer", "model_text")
 
 
@@ -69,10 +65,6 @@ def outbox(enveloped: DataFrame) -> DataFrame:
     )
 
 
-def _with_prompts(offers: DataFrame) -> DataFrame:
-    return offers.withColumns({"system_prompt": system_prompt(), "user_prompt": user_prompt()})
-
-
 def _answer_or_template(offers: DataFrame, answer: str) -> DataFrame:
     origin = F.when(F.col(answer).isNull(), TEMPLATE).otherwise(MODEL)
     trimmed = offers.withColumns({"origin": origin, "model_text": stripped(F.col(answer))})

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
+
+from winback.plans.execution import materialized
+from winback.sources.files import SharedFolder, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -18,21 +25,43 @@ class Service:
     Attributes:
         connect: run once per task; returns the thread-safe function that is called with each row's arguments.
         calls_per_task: calls that one task waits on at a time.
-        tasks: tasks to spread the rows over; by default one per core of the cluster.
+        tasks: tasks that call at the same time; by default one per core of the cluster.
+        rows_per_task: about how many rows a task gets, and so how many calls a lost task repeats.
+        reconnect_after: the seconds to wait before each further attempt to connect.
     """
 
     connect: Callable[[], Callable[..., str | None]]
     calls_per_task: int = 8
     tasks: int | None = None
+    rows_per_task: int = 1000
+    reconnect_after: Sequence[float] = (0.2, 1.0, 3.0)
+
+
+def waves(rows: DataFrame, service: Service, key: Sequence[str]) -> Iterator[DataFrame]:
+    """Rows cut, by a hash of their unique ``key``, into shares that each fill the service's tasks once.
+
+    A job that stores each wave's answers before it starts the next repeats one wave at most after a stop.
+    """
+    spark, rows = rows.sparkSession, materialized(rows, "calls")
+    count = math.ceil(rows.count() / (_tasks(rows, service) * service.rows_per_task))
+    if count <= 1:
+        yield from [rows] * count
+        return
+    folder = SharedFolder(spark, temporary_folder(spark, "waves"))
+    numbered = rows.withColumn("wave", F.pmod(F.xxhash64(*key), F.lit(count))).hint("rebalance", "wave")
+    numbered.write.partitionBy("wave").parquet(folder.resolve("rows"))
+    for wave in folder.subfolders("rows"):
+        yield spark.read.schema(rows.schema).parquet(folder.resolve(wave))
 
 
-def with_answers(rows: DataFrame, service: Service, arguments: Sequence[str]) -> DataFrame:
-    """Add the service's ``answer`` to each row's ``arguments`` (passed by name), or the ``error`` that it raised.
+def with_answers(wave: DataFrame, service: Service, arguments: Sequence[str]) -> DataFrame:
+    """Add the service's ``answer`` to each row's ``arguments`` (passed by name) or its ``error``, and ``called_at``.
 
     One failure never stops other rows. Spark repeats the calls whenever it recomputes the result, so write it
     out before using it twice.
     """
-    connect, calls_per_task, arguments = service.connect, service.calls_per_task, list(arguments)
+    connect, calls_per_task, pauses = service.connect, service.calls_per_task, service.reconnect_after
+    arguments = list(arguments)
 
     # Nested, so that it is sent to the executors by value and they need not have this package installed.
     def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,18 +71,26 @@ def with_answers(rows: DataFrame, service: Service, arguments: Sequence[str]) ->
             except Exception as error:
                 return None, str(error) or type(error).__name__
 
-        client, no_client = outcome(connect, {})
+        for pause in (0, *pauses):
+            time.sleep(pause)
+            client, no_client = outcome(connect, {})
+            if not no_client:
+                break
 
-        def call(values: dict) -> tuple[object, str | None]:
-            return (None, no_client) if no_client else outcome(client, values)
+        def call(values: dict) -> tuple[str | None, str | None, datetime]:
+            called_at = datetime.now()
+            answer, error = (None, no_client) if no_client else outcome(client, values)
+            return answer if isinstance(answer, str) else None, error, called_at
 
+        added = pa.struct({"answer": pa.string(), "error": pa.string(), "called_at": pa.timestamp("us")})
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                outcomes = list(pool.map(call, batch.select(arguments).to_pylist()))
-                answers = pa.array([answer if isinstance(answer, str) else None for answer, _ in outcomes], pa.string())
-                errors = pa.array([error for _, error in outcomes], pa.string())
-                yield batch.append_column("answer", answers).append_column("error", errors)
-
-    schema = StructType([*rows.schema, StructField("answer", StringType()), StructField("error", StringType())])
-    tasks = service.tasks or rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks).mapInArrow(call_service, schema)
+                outcomes = pa.array(list(pool.map(call, batch.select(arguments).to_pylist())), added)
+                yield pa.record_batch([*batch.columns, *outcomes.flatten()], [*batch.schema.names, *added.names])
+
+    schema = StructType(list(wave.schema)).add("answer", StringType()).add("error", StringType())
+    return wave.repartition(_tasks(wave, service)).mapInArrow(call_service, schema.add("called_at", TimestampNTZType()))
+
+
+def _tasks(rows: DataFrame, service: Service) -> int:
+    return service.tasks or rows.sparkSession.sparkContext.defaultParallelism

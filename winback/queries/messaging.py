@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from winback.domain import PAIR
 from winback.functions.wording import DISCOUNT_INSTRUCTIONS, NUDGE_INSTRUCTIONS
-from winback.jobs.dispatch import dispatch, receipts
-from winback.operators import deliveries, messages
+from winback.jobs.copywriting import write_messages
+from winback.jobs.dispatch import DISPATCH_LOG, dispatch, receipts
+from winback.jobs.redelivery import redeliver
+from winback.operators import deliveries, message_rules, messages
 from winback.operators.offers import open_offers
-from winback.plans.execution import materialized
 from winback.plans.services import Service
-from winback.queries.common import KNOWN_PAIRS_SQL, known_pairs, working_copy
+from winback.queries.common import KNOWN_PAIRS_SQL, NEXT_RUN, known_pairs, working_copy
+from winback.settings import DEFAULTS, Settings
 from winback.sources.schemas import MODEL_REPLIES, NOTIFICATION_LOG
-from winback.sources.store import open_shop
+from winback.sources.store import Store, open_shop
 
 NAMED_OFFERS_SQL = """
 SELECT o.*, coalesce(u.name, 'Customer') AS name, u.email, u.phone, p.name AS listed_name,
@@ -70,10 +72,10 @@ QUALIFY row_number() OVER (PARTITION BY user_id, product_id, message_type, disco
 """
 
 
-def model_messages_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_messages_with_fallback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each open offer's message: the model's latest recorded reply where there is one, else the template."""
     shop = open_shop(spark, data_dir)
-    worded = messages.with_recorded_messages(open_offers(known_pairs(shop)), shop.read(MODEL_REPLIES))
+    worded = messages.with_recorded_messages(open_offers(known_pairs(shop), settings), shop.read(MODEL_REPLIES))
     return worded.select(*PAIR, "origin", "reply_id", "model_text", F.col("message_text").alias("message"))
 
 
@@ -89,18 +91,23 @@ FROM ({OPEN_OFFERS_SQL}) LEFT JOIN latest USING (user_id, product_id)
 """
 
 
-def model_message_generation(spark: SparkSession, data_dir: str, model: Service | None = None) -> DataFrame:
+def model_message_generation(
+    spark: SparkSession, data_dir: str, model: Service | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A message from the language model for every open offer, or the template and the error where a call fails.
 
-    The result is written out, so that reading it again does not call the model again.
+    The answers are stored, so that reading the result again does not call the model again.
     """
-    worded = messages.with_messages(open_offers(known_pairs(open_shop(spark, data_dir))), model)
+    offers = open_offers(known_pairs(open_shop(spark, data_dir)), settings)
     columns = [*PAIR, "message_type", "discount_applied", "origin", F.col("message_text").alias("message"), "error"]
-    return materialized(worded.select(*columns), "messages")
+    return write_messages(Store.scratch(spark), offers, NEXT_RUN, model).select(*columns)
 
 
 def notification_dispatch(spark: SparkSession, data_dir: str, sender: Service | None = None) -> DataFrame:
-    """Every stored offer addressed for its channel, handed to the sender (if there is one) and logged."""
+    """Every stored offer addressed for its channel, handed to the sender (if there is one) and logged.
+
+    On a store, the offers that its log has already are left out.
+    """
     store = working_copy(spark, data_dir)
     return receipts(dispatch(store, store.offers, datetime.now(), sender))
 
@@ -115,21 +122,33 @@ FROM ({NAMED_OFFERS_SQL}) WHERE channel IN ('email', 'sms', 'whatsapp')
 """
 
 
-def notification_status(spark: SparkSession, data_dir: str, sender: Service | None = None) -> DataFrame:
-    """Dispatch the stored offers and tell, per pair and day, on which of the three channels they got through."""
-    store = working_copy(spark, data_dir)
-    return deliveries.channel_status(store.offers, dispatch(store, store.offers, datetime.now(), sender))
+LOG_ENTRIES_SQL = r"""
+SELECT DISTINCT *, channel_tag LIKE '%-FAILED' AS failed, regexp_replace(channel_tag, '-FAILED$', '') AS channel,
+    failed AND regexp_matches(message, '\nERROR: ') AS splits,
+    if(splits, regexp_extract(message, '(?s)^(.*)\nERROR: (.*)$', 1), message) AS body,
+    if(splits, regexp_extract(message, '(?s)^(.*)\nERROR: (.*)$', 2), NULL) AS reason
+FROM notification_log
+"""
 
 
-NOTIFICATION_STATUS_SQL = """
-SELECT user_id, product_id, sent_at::DATE AS send_date, nullif(bool_or(channel = 'email'), false) AS email_ok,
-    nullif(bool_or(channel = 'sms'), false) AS sms_ok, nullif(bool_or(channel = 'whatsapp'), false) AS whatsapp_ok
-FROM sent_offers GROUP BY ALL
-"""
+def notification_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair and day, on which of the three channels the log shows its offer to have got through. Nothing is sent."""
+    shop = open_shop(spark, data_dir)
+    return deliveries.channel_status(shop.offers, shop.users, shop.read(DISPATCH_LOG))
 
-LOG_ENTRIES_SQL = """
-SELECT DISTINCT *, channel_tag LIKE '%-FAILED' AS failed, regexp_replace(channel_tag, '-FAILED$', '') AS channel
-FROM notification_log
+
+NOTIFICATION_STATUS_SQL = f"""
+WITH outcomes AS (
+    SELECT user_id, product_id, sent_at::DATE AS send_date, o.channel,
+        if(bool_or(logged_at::DATE = sent_at::DATE), bool_or(NOT failed), NULL) AS ok
+    FROM ({NAMED_OFFERS_SQL}) o
+    LEFT JOIN ({LOG_ENTRIES_SQL}) e ON e.channel = upper(o.channel) AND body = coalesce(message_text, '')
+        AND recipient = if(o.channel = 'email', email, phone) AND logged_at::DATE >= sent_at::DATE
+    GROUP BY offer_id, user_id, product_id, sent_at, o.channel
+)
+SELECT user_id, product_id, send_date, bool_or(ok) FILTER (channel = 'email') AS email_ok,
+    bool_or(ok) FILTER (channel = 'sms') AS sms_ok, bool_or(ok) FILTER (channel = 'whatsapp') AS whatsapp_ok
+FROM outcomes GROUP BY ALL
 """
 
 
@@ -138,13 +157,8 @@ def delivery_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.retry_queue(open_shop(spark, data_dir).read(NOTIFICATION_LOG))
 
 
-DELIVERY_RETRY_QUEUE_SQL = rf"""
-WITH entries AS (
-    SELECT *, failed AND regexp_matches(message, '\nERROR: ') AS splits,
-        if(splits, regexp_extract(message, '(?s)^(.*)\nERROR: (.*)$', 1), message) AS body,
-        if(splits, regexp_extract(message, '(?s)^(.*)\nERROR: (.*)$', 2), NULL) AS reason
-    FROM ({LOG_ENTRIES_SQL})
-)
+DELIVERY_RETRY_QUEUE_SQL = f"""
+WITH entries AS ({LOG_ENTRIES_SQL})
 SELECT channel, recipient, body, count(*) AS failures, max(logged_at) AS last_failed_at,
     first(reason ORDER BY logged_at DESC, reason DESC NULLS LAST) AS last_error
 FROM entries f
@@ -157,6 +171,26 @@ GROUP BY ALL
 """
 
 
+def redelivery_run(spark: SparkSession, data_dir: str, sender: Service | None = None) -> DataFrame:
+    """The retry queue traced back to its offers, with those still worth it sent again and logged."""
+    return redeliver(Store.working_copy(open_shop(spark, data_dir), NOTIFICATION_LOG), sender)
+
+
+# Everything but the clock times of the attempts.
+REDELIVERY_OUTCOMES_SQL = f"""
+SELECT q.channel, recipient, body, offer_id,
+    CASE WHEN recipient = '' THEN 'no_address' WHEN offer_id IS NULL THEN 'no_offer'
+         WHEN converted OR EXISTS (
+            FROM user_events e WHERE e.user_id = o.user_id AND e.product_id = o.product_id AND event_type = 'purchase'
+         ) THEN 'bought' ELSE 'resent' END AS outcome
+FROM ({DELIVERY_RETRY_QUEUE_SQL}) q
+LEFT JOIN (FROM ({NAMED_OFFERS_SQL}) WHERE channel IN ('email', 'sms', 'whatsapp')) o
+    ON q.channel = upper(o.channel) AND body = coalesce(message_text, '')
+        AND recipient = if(o.channel = 'email', email, phone)
+QUALIFY row_number() OVER (PARTITION BY q.channel, recipient, body ORDER BY sent_at DESC, offer_id DESC) = 1
+"""
+
+
 def dead_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emails and phones that keep failing, as a list not to pay for sending to."""
     return deliveries.dead_addresses(open_shop(spark, data_dir).read(NOTIFICATION_LOG))
@@ -164,12 +198,13 @@ def dead_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEAD_ADDRESSES_SQL = f"""
 WITH entries AS ({LOG_ENTRIES_SQL}), reached AS (
-    SELECT channel, recipient, max(logged_at)::DATE AS last_reached_on FROM entries WHERE NOT failed GROUP BY ALL
+    SELECT channel, recipient, max(logged_at) AS reached_at FROM entries WHERE NOT failed GROUP BY ALL
 )
-SELECT channel, recipient, last_reached_on, count(DISTINCT logged_at::DATE) AS failed_days,
+SELECT channel, recipient, reached_at::DATE AS last_reached_on, count(DISTINCT logged_at::DATE) AS failed_days,
     max(logged_at)::DATE AS last_failed_on
 FROM entries LEFT JOIN reached USING (channel, recipient)
-WHERE coalesce(logged_at::DATE > last_reached_on, true)
+WHERE recipient <> '' AND coalesce(logged_at > reached_at, true)
+    AND NOT regexp_matches(coalesce(reason, ''), '429|503|time(d )?out')
 GROUP BY ALL
 HAVING failed_days >= 2
 """
@@ -198,3 +233,28 @@ SELECT send_date, channel, recipient,
 FROM kept FULL JOIN logged USING (send_date, channel, recipient)
 WHERE "stored" <> delivered
 """
+
+
+def message_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sent text checked for the customer's and product's name, the exact discount, its length and markdown."""
+    shop = open_shop(spark, data_dir)
+    return message_rules.rule_audit(shop.offers, shop.users, shop.products)
+
+
+MESSAGE_RULE_AUDIT_SQL = r"""
+WITH messages AS (
+    SELECT o.*, nullif(regexp_extract(u.name, '[^ \t\n\r]+'), '') AS first_name, p.name AS product,
+        coalesce(replace(message_text, nullif(p.name, ''), ''), message_text) AS rest,
+        regexp_extract_all(rest, '([0-9]+([.][0-9]+)?)%', 1)::DOUBLE[] AS percentages
+    FROM sent_offers o LEFT JOIN users u USING (user_id) LEFT JOIN products p USING (product_id)
+    WHERE message_text IS NOT NULL
+)
+SELECT offer_id, contains(message_text, first_name) AS names_customer, contains(message_text, product) AS names_product,
+    if(message_type = 'discount', list_distinct(percentages) = [discount_applied],
+        percentages = [] AND rest NOT ILIKE '%discount%') AS discount_ok,
+    len(regexp_extract_all(rest, '[.!?]+([ \t\n\r]|$)'))::INT AS sentences,
+    regexp_matches(chr(10) || rest, '[*`]|\n#') AS has_markdown,
+    names_customer IS NOT false AND names_product IS NOT false AND discount_ok AND sentences <= 4 AND NOT has_markdown
+        AS passed
+FROM messages
+"""
