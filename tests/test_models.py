@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import event, product, rows_of, sql_rows
-from winback.domain import VIEW
+from winback.domain import PURCHASE, VIEW
 from winback.functions.times import moment
 from winback.models import churn, clusters, forecast, propensity, recommendations, response
 from winback.operators.behaviour import user_activity
@@ -79,9 +79,7 @@ def test_churn(spark, large):
     assert {row[:3] for row in rows_of(churn.churn_scores(hidden.repartition(3), cut_off))} == {row[:3] for row in rows}
 
 
-@pytest.mark.parametrize("seed_sample", [clusters.SEED_SAMPLE, 100])
-def test_clusters(spark, large, monkeypatch, seed_sample):
-    monkeypatch.setattr(clusters, "SEED_SAMPLE", seed_sample)
+def test_clusters(spark, large):
     rows = rows_of(predictions.behaviour_clusters(spark, large.path))
     points, labels = np.log1p([row[1:5] for row in rows]), np.array([row[5] for row in rows])
     assert set(labels) == {0, 1, 2, 3}
@@ -129,6 +127,35 @@ def test_fewer_recommendations_only_when_fewer_products_are_left(make_shop):
     assert places == {"most": 2, "unlisted": 5}
 
 
+def test_a_product_with_widely_spread_traffic_keeps_its_neighbours(make_shop):
+    events = [event(VIEW, user_id=f"u{n}", product_id=name) for n in range(100) for name in ("hub", f"p{n:02d}")]
+    events += [event(VIEW, user_id="newcomer", product_id="hub"), event(VIEW, user_id="loner", product_id="apart")]
+    shop = make_shop(products=[product(name) for name in {row["product_id"] for row in events}], user_events=events)
+    advice = recommendations.recommendations(shop.events, shop.products).where("user_id = 'newcomer'")
+    score = pytest.approx(1.5 / 203 + 0.2 / 105)
+    assert rows_of(advice, "product_id", "score") == [(f"p{n:02d}", score) for n in range(5)]
+
+
+def test_churn_learns_from_a_label_however_many_commoner_ones_there_are(make_shop):
+    def visits(segment, count, churned, day=date(2025, 2, 1)):
+        shared = {"customer_segment": segment, "website_visit_date": day}
+        statuses = ["Churned"] * churned + ["Retained"] * (count - churned)
+        return [dict(shared, customer_id=f"{segment}{n}", customer_retention_status=s) for n, s in enumerate(statuses)]
+
+    sheet = [row for number in range(20) for row in visits(f"common{number}", 50, 10)] + visits("rare", 40, 36)
+    sheet += [row for segment in ("rare", "unseen") for row in visits(segment, 1, 0, date(2025, 3, 1))]
+    scored = churn.churn_scores(make_shop(customer_journeys=sheet).read(CUSTOMER_JOURNEYS), date(2025, 3, 1))
+    scores = dict(rows_of(scored, "customer_id", "score"))
+    assert scores["rare0"] > 0.8 and scores["unseen0"] < 0.3
+
+
+def test_a_category_that_last_sold_long_ago_is_still_forecast(make_shop):
+    sales = {"old": datetime(2024, 12, 23), "new": datetime(2025, 3, 17)}
+    shop = make_shop(user_events=[event(PURCHASE, time, product_category=name) for name, time in sales.items()])
+    forecasts = dict(rows_of(forecast.revenue_forecast(shop.events, date(2025, 3, 18), days=1), "category", "forecast"))
+    assert 0 < forecasts["old"] == pytest.approx(forecasts["new"] / 8)
+
+
 def test_forecast(spark, large):
     first_day, earned = date(2025, 3, 18), defaultdict(dict)
     daily = """SELECT product_category, event_ts::DATE, sum(product_price)

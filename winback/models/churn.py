@@ -7,21 +7,27 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winback.models.logistic import coarse_log, fit, indicators
-from winback.plans.joins import top_per_key
+from winback.models.logistic import coarse_log, fit
+from winback.plans.execution import materialized
+from winback.plans.joins import skew_safe_join
 
 LABEL_COLUMNS = ("customer_segment", "acquisition_channel")
-LEVELS_PER_LABEL = 12
+
+# A label's churn rate starts from this many visits at the overall rate, so a rare label says little.
+PRETENDED_VISITS = 50
 
 
 def churn_scores(journeys: DataFrame, learn_until: date) -> DataFrame:
     """The learned chance of churn for each distinct visit from ``learn_until`` on, beside whether it ``churned``.
 
-    The model learns from earlier visits with a known retention status.
+    The model learns from earlier visits with a known retention status. Every segment and channel, however many there
+    are, enters through its own smoothed churn rate among those visits; an unseen one counts as average.
     """
     day, feedback = F.col("website_visit_date"), F.col("customer_feedback_score")
     churned = F.col("customer_retention_status") == "Churned"
-    earlier = journeys.where((day < learn_until) & churned.isNotNull()).distinct()
+    is_lesson = (day < learn_until) & churned.isNotNull()
+    visits = materialized(journeys.where(is_lesson | (day >= learn_until)).distinct(), "visits")
+    visits = _with_label_effects(visits, F.when(is_lesson, churned.cast("int")))
     features = {
         "feedback": F.when(feedback.between(1, 5), feedback - 3),
         "no_feedback": feedback.isNull(),
@@ -30,20 +36,25 @@ def churn_scores(journeys: DataFrame, learn_until: date) -> DataFrame:
         "checked_out": F.col("checkout_started") == 1,
         "purchased": F.col("purchase_completed") == 1,
         "pages": coarse_log(F.col("page_views")),
+        **{column: F.col(f"{column}_effect") for column in LABEL_COLUMNS},
     }
-    for column, levels in _common_levels(earlier).items():
-        features |= indicators(column, _tidy(column), levels)
-    model = fit(earlier, features, churned)
-    recent = journeys.where(day >= learn_until).distinct()
+    model = fit(visits.where(is_lesson), features, churned)
+    recent = visits.where(day >= learn_until)
     return recent.select("customer_id", day, model.probability().alias("score"), churned.alias("churned"))
 
 
-def _common_levels(visits: DataFrame) -> dict[str, list[str]]:
-    """The labels that get a weight of their own. Rarer and unseen ones share the baseline."""
-    labels = visits.select([_tidy(column).alias(column) for column in LABEL_COLUMNS])
-    counted = labels.unpivot([], None, "label", "level").dropna().groupBy("label", "level").count()
-    common = top_per_key(counted, ["label"], [F.desc("count"), "level"], LEVELS_PER_LABEL).collect()
-    return {column: sorted(row.level for row in common if row.label == column) for column in LABEL_COLUMNS}
+def _with_label_effects(visits: DataFrame, outcome: Column) -> DataFrame:
+    """Add ``<label>_effect``: how far the log-odds of the label's known outcomes lie from those of all, in tenths."""
+    counts = [F.count(outcome).alias("known"), F.count_if(outcome == 1).alias("churned")]
+    known, churned = visits.agg(*counts).first()
+    overall, result = (churned + 0.5) / (known + 1), visits
+    rate = (F.col("churned") + PRETENDED_VISITS * overall) / (F.col("known") + PRETENDED_VISITS)
+    effect = F.round(F.log(rate / (1 - rate) * (1 - overall) / overall), 1)
+    for column in LABEL_COLUMNS:
+        levels = visits.groupBy(_tidy(column).alias("level")).agg(*counts)
+        effects = levels.select("level", effect.alias(f"{column}_effect"))
+        result = skew_safe_join(result.withColumn("level", _tidy(column)), effects, ["level"], "left").drop("level")
+    return result
 
 
 def _tidy(column: str) -> Column:

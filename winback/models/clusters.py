@@ -7,81 +7,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.operators.behaviour import COUNTS
-from winback.plans.execution import cached, materialized
+from winback.plans.execution import materialized
 
-SEED_SAMPLE = 4096
-SEED_TRIALS = 12
-MAX_ITERATIONS = 50
+TRIALS = 8
+MAX_ITERATIONS = 100
 
 # Coordinates are summed as whole numbers of this unit, so the centres do not depend on the order of addition.
 _UNIT = 1e-6
 
 
-def behaviour_clusters(users: DataFrame, clusters: int = 4, seed: int = 0, tolerance: float = 1e-3) -> DataFrame:
+def behaviour_clusters(users: DataFrame, clusters: int = 4, seed: int = 0, tolerance: float = 1e-4) -> DataFrame:
     """Give each user's activity a ``cluster_no``, by k-means on ln(1 + count) of the four stages.
 
-    Users are counted per distinct point first. Starting centres are the best of several trials on a small weighted
-    sample of the points, which keeps a lone extreme such as the guest account from claiming a cluster. They are
-    then refined on all points until none moves by more than ``tolerance``. Clusters are numbered from the least
-    active to the most.
+    Users are counted per distinct point first. Several k-means++ trials then share each pass over all of those points,
+    until no trial's squared distances fall by more than the share ``tolerance``. The tightest trial wins, which keeps a
+    lone extreme such as the guest account from claiming a cluster. Clusters are numbered from the least active to the
+    most; there are fewer only for fewer points.
     """
     counts = materialized(users.select("user_id", *COUNTS), "users")
-    with cached(counts.groupBy(*COUNTS).count()) as points:
-        sample, weights = _weighted_sample(points, seed)
-        if not len(sample):
-            return counts.withColumn("cluster_no", F.lit(0))
-        centres = _starting_centres(sample, weights, clusters, np.random.default_rng(seed))
-        for _ in range(MAX_ITERATIONS):
-            previous, centres = centres, _cluster_means(points, centres)
-            if np.abs(centres - previous).max() <= tolerance:
-                break
-    return counts.withColumn("cluster_no", _nearest(centres[np.argsort(centres.sum(axis=1))]))
-
-
-def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A repeatable priority sample (Duffield et al., 2007) of counted points, weighted to stand in for the rest."""
-    lot = (F.pmod(F.xxhash64(F.lit(seed), *COUNTS), F.lit(2**32)) + 1) / 2**32
-    drawn = points.withColumn("priority", F.col("count") / lot).orderBy(F.desc("priority"), *COUNTS).take(SEED_SAMPLE)
-    table = np.array(drawn, dtype=float).reshape(-1, len(COUNTS) + 2)
-    threshold = table[-1, -1] if len(table) == SEED_SAMPLE else 0.0
-    return np.log1p(table[:, : len(COUNTS)]), np.maximum(table[:, len(COUNTS)], threshold)
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The number of the centre nearest to a row's point. The centres are one constant, so Spark compiles this once."""
-    table = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
-    distances = F.transform(
-        table, lambda centre: sum((F.log1p(name) - centre[axis]) ** 2 for axis, name in enumerate(COUNTS))
+    points = materialized(counts.groupBy(*COUNTS).count(), "points")
+    points = points.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(TRIALS - 1))))
+    centres = _starting_centres(points, clusters, seed)
+    if not centres.size:
+        return counts.withColumn("cluster_no", F.lit(0))
+    costs = np.full(TRIALS, np.inf)
+    for _ in range(MAX_ITERATIONS):
+        previous, (centres, costs) = costs, _refined(points, centres)
+        if np.all(costs >= (1 - tolerance) * previous):
+            break
+    best = centres[costs.argmin()]
+    return counts.withColumn("cluster_no", _nearest(_distances(best[None, np.argsort(best.sum(axis=1))], F.lit(0))))
+
+
+def _starting_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """Each trial's next centre is drawn with odds of users times squared distance, by a race of hashed lots."""
+    centres = np.empty((TRIALS, 0, len(COUNTS)))
+    for number in range(clusters):
+        odds = F.col("count") * (F.array_min(_distances(centres, F.col("trial"))) if number else 1)
+        lot = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), "trial", *COUNTS), F.lit(2**32)) + 1) / 2**32
+        entrants = points.withColumn("odds", odds).where(F.col("odds") > _UNIT**2)
+        winners = entrants.groupBy("trial").agg(F.min(F.struct(-F.log(lot) / F.col("odds"), *COUNTS))).collect()
+        if not winners:
+            break
+        centres = np.hstack([centres, np.log1p([[winner[1:]] for _, winner in sorted(winners)])])
+    return centres
+
+
+def _refined(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every trial's centres moved to the means of their users, and its sum of squared distances before the move."""
+
+    def total(value: Column) -> Column:
+        return F.sum(F.rint(value / _UNIT).cast("bigint") * F.col("count"))
+
+    measured = points.withColumn("distances", _distances(centres, F.col("trial")))
+    sums = measured.groupBy("trial", _nearest(F.col("distances"))).agg(
+        F.sum("count"), total(F.array_min("distances")), *(total(F.log1p(name)) for name in COUNTS)
+    )
+    means, costs = centres.copy(), np.zeros(TRIALS, np.int64)
+    for trial, number, members, cost, *coordinates in sums.collect():
+        means[trial, number] = np.array(coordinates) * _UNIT / members
+        costs[trial] += cost
+    return means, costs
+
+
+def _distances(centres: np.ndarray, trial: Column) -> Column:
+    """The squared distances to a trial's centres. These are one constant, so Spark compiles the expression once."""
+    table = F.from_json(F.lit(str(centres.tolist())), "array<array<array<double>>>")
+    return F.transform(
+        table[trial], lambda centre: sum((F.log1p(name) - centre[axis]) ** 2 for axis, name in enumerate(COUNTS))
     )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _cluster_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    sums = [F.sum(F.rint(F.log1p(name) / _UNIT).cast("bigint") * F.col("count")) for name in COUNTS]
-    clusters = points.groupBy(_nearest(centres).alias("cluster_no")).agg(F.sum("count"), *sums).collect()
-    means = centres.copy()
-    for number, members, *totals in clusters:
-        means[number] = np.array(totals) * _UNIT / members
-    return means
-
-
-def _starting_centres(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """The tightest of several k-means++ solutions for a weighted sample; fewer centres only for fewer points."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
 
-    def trial() -> np.ndarray:
-        centres, odds = np.empty((0, points.shape[1])), weights
-        while len(centres) < min(clusters, len(points)):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(MAX_ITERATIONS):
-            members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            centres = np.divide(members @ points, sizes, out=centres, where=sizes > 0)
-        return centres
 
-    return min((trial() for _ in range(SEED_TRIALS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

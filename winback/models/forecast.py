@@ -14,7 +14,6 @@ from winback.functions.numbers import money_sum
 from winback.functions.times import date_of, moment
 from winback.plans.execution import materialized
 
-LEARNING_DAYS = 56
 HALF_LIFE_DAYS = 28
 
 # How strongly the trend and the weekday effects are pulled towards none, in days of evidence.
@@ -25,7 +24,7 @@ def revenue_forecast(events: DataFrame, first_day: date, days: int = 14) -> Data
     """The ``forecast`` and ``actual`` revenue of each day from ``first_day``, for every category sold before it.
 
     A single category's days are too noisy to show a trend or a weekly rhythm, so both are learned for the whole
-    shop, and each category gets its recent share of that.
+    shop, and each category gets its share of that. All days count, each half as much as one four weeks later.
     """
     end = datetime.combine(first_day + timedelta(days=days), time.min)
     purchases = events.where(is_event(PURCHASE) & (F.col("event_ts") < moment(end)))
@@ -34,14 +33,15 @@ def revenue_forecast(events: DataFrame, first_day: date, days: int = 14) -> Data
     daily = materialized(daily, "daily-revenue")
 
     day_no = F.col("day_no")
-    is_recent = day_no.between(-LEARNING_DAYS, -1)
-    shop_days = dict(daily.where(is_recent).groupBy(day_no).agg(F.sum("revenue")).collect())
-    total = float(sum(shop_days.values()))
+    # As decimals, the weighted amounts add up to the same in any order.
+    weighted = F.when(day_no < 0, F.col("revenue") * 2 ** (day_no / HALF_LIFE_DAYS)).cast("decimal(38,18)")
+    shop_days = dict(sorted(daily.where(day_no < 0).groupBy(day_no).agg(F.sum("revenue")).collect()))
+    total = sum(float(earned) * 2 ** (day / HALF_LIFE_DAYS) for day, earned in shop_days.items())
     per_unit = _shop_forecast(shop_days, days) / total if total > 0 else np.zeros(days)
 
     categories = daily.groupBy("category").agg(
         F.min(day_no).alias("first_sale"),
-        money_sum(F.when(is_recent, F.col("revenue"))).alias("recent"),
+        F.sum(weighted).cast("double").alias("recent"),
         F.array(*(money_sum(F.when(day_no == day, F.col("revenue"))) for day in range(days))).alias("actuals"),
     )
     ahead = categories.where("first_sale < 0").select("*", F.posexplode("actuals").alias("day_no", "actual"))

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.domain import PAIR, PURCHASE, REMOVE, STAGE_COUNTS
 from winback.functions.events import is_event
 from winback.functions.intent import has_bought
+from winback.functions.records import record
 from winback.functions.times import HOUR, WEEK, moment, periods_between
 from winback.models.logistic import coarse_log, fit
+from winback.plans.execution import materialized
 
 
 def purchase_propensity(
@@ -32,24 +34,30 @@ def purchase_propensity(
         "price": coarse_log(F.col("selling_price")),
         "unlisted": F.col("selling_price").isNull(),
     }
-    earlier = [cut_off - horizon * back for back in range(1, rehearsals + 1)]
-    model = fit(_open_pairs(events, products, earlier, horizon), features, F.col("bought"))
-    return _open_pairs(events, products, [cut_off], horizon).select(*PAIR, model.probability().alias("score"), "bought")
+    times = [cut_off - horizon * back for back in range(rehearsals + 1)]
+    pairs, is_rehearsal = _open_pairs(events, products, times, horizon), F.col("asked_at") < moment(cut_off)
+    model = fit(pairs.where(is_rehearsal), features, F.col("bought"))
+    return pairs.where(~is_rehearsal).select(*PAIR, model.probability().alias("score"), "bought")
 
 
 def _open_pairs(events: DataFrame, products: DataFrame, times: Sequence[datetime], horizon: timedelta) -> DataFrame:
-    """For each time, the pairs with events and no purchase before it: their past, and whether they were then bought."""
-    time, asked_at = F.col("event_ts"), F.col("asked_at")
-    past = time < asked_at
-    pairs = (
-        events.where(time < moment(max(times) + horizon))
-        .withColumn("asked_at", F.explode(F.array(*map(moment, times))))
-        .groupBy(*PAIR, asked_at)
-        .agg(
-            *(F.count_if(past & is_event(stage)).alias(name) for stage, name in STAGE_COUNTS.items()),
-            F.bool_or(past & is_event(REMOVE)).alias("removed"),
-            F.max(F.when(past, time)).alias("last_ts"),
-            F.bool_or(~past & (time < asked_at + F.lit(horizon)) & is_event(PURCHASE)).alias("bought"),
+    """For each time, the pairs with events and no purchase before it: their past, and whether they were then bought.
+
+    The times travel side by side through one aggregate, so the events are read and shuffled once.
+    """
+    time = F.col("event_ts")
+
+    def as_of(asked_at: datetime) -> Column:
+        past = time < moment(asked_at)
+        return record(
+            asked_at=moment(asked_at),
+            **{name: F.count_if(past & is_event(stage)) for stage, name in STAGE_COUNTS.items()},
+            removed=F.bool_or(past & is_event(REMOVE)),
+            last_ts=F.max(F.when(past, time)),
+            bought=F.bool_or(~past & (time < moment(asked_at + horizon)) & is_event(PURCHASE)),
         )
-    )
-    return pairs.where(F.col("last_ts").isNotNull() & ~has_bought()).join(products, "product_id", "left")
+
+    relevant = events.where(time < moment(max(times) + horizon))
+    pairs = relevant.groupBy(*PAIR).agg(F.array(*map(as_of, times)).alias("at"))
+    states = pairs.join(products, "product_id", "left").select(*PAIR, "selling_price", F.inline("at"))
+    return materialized(states.where(F.col("last_ts").isNotNull() & ~has_bought()), "open-pairs")

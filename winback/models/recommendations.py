@@ -7,89 +7,81 @@ from pyspark.sql import functions as F
 
 from winback.domain import PAIR, SESSION
 from winback.plans.execution import materialized, together
-from winback.plans.joins import stacked, top_per_key
+from winback.plans.joins import skew_safe_join, stacked, top_per_key
 from winback.plans.ranking import ranked
 from winback.plans.skew import HotKeys
 from winback.plans.timeline import with_next
 
-# Smoothing of the affinity between two products: pretended moves temper products that have few real ones, and the
-# share of moves that chance alone would explain is deducted. Fewer than 1 / CHANCE_SHARE affinities per product
-# can stay positive.
+# Pretended moves temper the affinities of products that have few real ones.
 PRETENDED_MOVES = 5
-CHANCE_SHARE = 0.02
+AFFINITY_WEIGHT = 0.2
 
-# Affinities are summed as whole numbers of this unit, so scores do not depend on the order of addition.
-_UNIT = 1e-15
+# Products go by their rank in the charts, which is far shorter than their id. This one stands for any user's start.
+_START = 0
+_DEEPENING = 8
 
 
 def recommendations(history: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """For every user in ``history``, the best products that they have no event on, by ``place`` and ``score``.
 
-    A product scores its mean affinity to those the user has seen, plus its share of all users' attention. Affinity
-    is learned from the order in which sessions first come across products. The top places are exact although few
-    products are scored: one without affinity cannot beat the ``count`` most popular that the user has not seen.
+    A product scores its share of all users' attention, plus its strongest affinity to a product that the user has
+    seen. Affinity is learned from the order in which sessions first come across products, and none is discarded.
+
+    Each product's neighbours are listed once by that score, as is the whole catalogue by attention. Whatever stands
+    behind ``count`` unseen products in a list cannot reach the top through it. So a user's lists are read only that
+    far, and the places are those of scoring every product.
     """
-    catalogue = products.select("product_id")
     firsts = [F.min("event_ts").alias("event_ts"), F.min("event_id").alias("event_id")]
     sightings = materialized(history.groupBy(*SESSION, "product_id").agg(*firsts), "sightings")
-
-    def seen_and_charts() -> tuple[DataFrame, DataFrame]:
-        seen = _seen_products(sightings)
-        return seen, _charts(seen, catalogue)
-
-    (seen, charts), affinities = together(
-        history.sparkSession, seen_and_charts, lambda: _affinities(sightings, catalogue)
+    pairs = materialized(sightings.select(*PAIR).distinct(), "pairs")
+    charts = _charts(pairs, products.select("product_id"))
+    starts = pairs.select("user_id", F.lit(_START).alias("rank")).distinct()
+    seen, (entries, lists) = together(
+        history.sparkSession,
+        lambda: materialized(pairs.join(charts, "product_id").select(*starts.columns).union(starts), "seen"),
+        lambda: _lists(sightings, charts),
     )
-
-    pull = F.floor(F.col("affinity") / F.col("breadth") / _UNIT)
-    # Candidates go by their rank in the charts, which is far shorter than a product id.
-    affinities = affinities.join(charts.withColumnRenamed("product_id", "related"), "related")
-    related = seen.join(affinities, "product_id").select("user_id", "rank", pull.alias("pull"))
-    scored = (
-        stacked([related, _seen_and_popular(seen, charts, count)])
-        .groupBy("user_id", "rank")
-        .agg(F.sum("pull").alias("pull"), F.count_if("is_seen").alias("times_seen"))
-        .where("times_seen = 0")
-        .join(charts, "rank")
-        .select(*PAIR, (F.coalesce("pull", F.lit(0)) * _UNIT + F.col("attention")).alias("score"))
-    )
-    best = top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], count)
-    return best.select("user_id", "place", "product_id", "score")
-
-
-def _seen_products(sightings: DataFrame) -> DataFrame:
-    """Each user's distinct products, with their number as ``breadth``."""
-    hot = HotKeys.among(["user_id"], sightings)
-    return materialized(hot.with_totals(sightings.select(*PAIR).distinct(), {"breadth": F.count("*")}), "seen")
+    unseen = _first_unseen(seen, entries, lists, count)
+    candidates = unseen.groupBy("user_id", "rank").agg(F.max("score").alias("score"))
+    best = top_per_key(candidates, ["user_id"], [F.desc("score"), "rank"], count)
+    return best.join(charts, "rank").select("user_id", "place", "product_id", "score")
 
 
-def _affinities(sightings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The smoothed share of a product's moves, in either direction, that involve the ``related`` product."""
-    listed = sightings.join(catalogue, "product_id", "left_semi")
-    moves = with_next(listed, SESSION, F.col("product_id"), HotKeys.among(SESSION, sightings)).dropna()
-    both_ways = moves.select(F.stack(F.lit(2), "this", "next", "next", "this").alias("product_id", "related"))
-    counted = both_ways.groupBy("product_id", "related").count()
-    shared = HotKeys.among(["product_id"], sightings).with_totals(counted, {"moves": F.sum("count")})
-    affinity = F.col("count") / (F.col("moves") + PRETENDED_MOVES) - CHANCE_SHARE
-    affinities = shared.select("product_id", "related", affinity.alias("affinity")).where("affinity > 0")
-    return materialized(affinities, "affinities")
-
-
-def _charts(seen: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _charts(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every product's ``rank`` by number of users, and its share of their ``attention``, which is never quite 0."""
-    audiences = catalogue.join(seen.groupBy("product_id").count(), "product_id", "left").fillna(0)
-    shares = audiences.select("product_id", ((F.col("count") + 0.5) / (seen.count() + 1)).alias("attention"))
-    return ranked(shares, [F.desc("attention"), "product_id"], "rank")
-
-
-def _seen_and_popular(seen: DataFrame, charts: DataFrame, count: int) -> DataFrame:
-    """Per user, the ranks of what ``is_seen``, and further ranks that include the ``count`` best unseen ones.
-
-    Those lie within ``count`` ranks after the top of the charts or after a seen product that ranks ahead of them.
-    """
-    rank = F.col("rank")
-    last = F.when(rank < F.col("breadth") + count, rank + count).otherwise(rank)
-    from_seen = seen.join(charts, "product_id").select("user_id", rank, last.alias("last"))
-    from_top = seen.select("user_id", F.lit(0), F.lit(count)).distinct()
-    runs = from_seen.union(from_top).select("user_id", F.posexplode(F.sequence(rank, "last")).alias("offset", "rank"))
-    return runs.select("user_id", rank, (F.col("offset") == 0).alias("is_seen"))
+    audiences = catalogue.join(pairs.groupBy("product_id").count(), "product_id", "left").fillna(0)
+    shares = audiences.select("product_id", ((F.col("count") + 0.5) / (pairs.count() + 1)).alias("attention"))
+    return materialized(ranked(shares, [F.desc("attention"), "product_id"], "rank"), "charts")
+
+
+def _lists(sightings: DataFrame, charts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries ``(position, rank, score)`` of all lists, and each ``source``'s ``next`` and ``last`` position."""
+    listed = sightings.join(charts, "product_id")
+    moves = with_next(listed, SESSION, F.col("rank"), HotKeys.among(SESSION, sightings)).dropna()
+    both_ways = moves.select(F.stack(F.lit(2), "this", "next", "next", "this").alias("source", "rank"))
+    links = both_ways.groupBy("source", "rank").count()
+    links = skew_safe_join(links, links.groupBy("source").agg(F.sum("count").alias("moves")), ["source"])
+    score = F.col("attention") + AFFINITY_WEIGHT * F.col("count") / (F.col("moves") + PRETENDED_MOVES)
+    scored = links.join(charts, "rank").select("source", "rank", score.alias("score"))
+    scored = materialized(scored.union(charts.select(F.lit(_START), "rank", "attention")), "affinities")
+    entries = materialized(ranked(scored, ["source", F.desc("score"), "rank"], "position"), "lists")
+    lists = entries.groupBy("source").agg(F.min("position").alias("next"), F.max("position").alias("last"))
+    return entries.drop("source"), lists
+
+
+def _first_unseen(seen: DataFrame, entries: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """At least the first ``count`` unseen entries of each of a user's lists. The few that need more go ever deeper."""
+    reading = skew_safe_join(seen.withColumnRenamed("rank", "source"), lists, ["source"]).drop("source")
+    reading, found, depth = reading.withColumn("lacking", F.lit(count)), [], count + 2
+    while True:
+        positions = F.explode(F.sequence("next", F.least("last", F.col("next") + depth - 1)))
+        read = reading.withColumn("position", positions).join(entries, "position")
+        read = read.join(seen.withColumn("is_seen", F.lit(True)), ["user_id", "rank"], "left")
+        read = materialized(read.drop("position"), "candidates")
+        found.append(read.where("is_seen IS NULL"))
+        progress = read.groupBy(*reading.columns).agg(F.count_if(F.col("is_seen").isNull()).alias("unseen"))
+        progress = progress.withColumns({"next": F.col("next") + depth, "lacking": F.col("lacking") - F.col("unseen")})
+        reading = materialized(progress.where("lacking > 0 AND next <= last").drop("unseen"), "unfinished")
+        if reading.isEmpty():
+            return stacked(found)
+        depth *= _DEEPENING

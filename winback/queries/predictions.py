@@ -11,6 +11,7 @@ from winback.functions.times import moment
 from winback.models import churn, clusters, forecast, propensity, recommendations, response
 from winback.operators.behaviour import user_activity
 from winback.queries.common import NEXT_RUN
+from winback.settings import DEFAULTS, Settings
 from winback.sources.schemas import CUSTOMER_JOURNEYS
 from winback.sources.store import open_shop
 
@@ -29,10 +30,12 @@ def offer_response_model(spark: SparkSession, data_dir: str, cut_off: datetime =
     return response.response_scores(shop.offers, shop.products, shop.events, cut_off)
 
 
-def discount_uplift_policy(spark: SparkSession, data_dir: str, run_at: datetime = NEXT_RUN) -> DataFrame:
+def discount_uplift_policy(
+    spark: SparkSession, data_dir: str, run_at: datetime = NEXT_RUN, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much each discount raises an open pair's chance to buy, and the most profitable one that is affordable."""
     shop = open_shop(spark, data_dir)
-    return response.uplift_policy(shop.offers, shop.products, shop.events, run_at)
+    return response.uplift_policy(shop.offers, shop.products, shop.events, run_at, settings=settings)
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
