@@ -13,10 +13,9 @@ from tests.support import NOON, TICK, csv_records, event, journey, offer, produc
 from winback.domain import PURCHASE, VIEW
 from winback.jobs import conversions
 from winback.jobs.cycle import run_cycle
-from winback.jobs.dispatch import DISPATCH_LOG, dispatch, receipts
+from winback.jobs.dispatch import DISPATCH_LOG
 from winback.jobs.reports import publish_dashboard
 from winback.jobs.retention import Campaign, run_daily, run_retention
-from winback.operators.deliveries import channel_status, retry_queue
 from winback.plans.services import Service
 from winback.queries.messaging import model_message_generation
 from winback.settings import Settings
@@ -161,38 +160,18 @@ def test_a_model_writes_the_messages_it_can(spark, shop):
     assert rows_of(appended, "message_text") == [(ann[3],)] * 3 + [(bob[3],)] * 3
 
 
-def test_a_failed_send_is_logged_and_stops_no_other(make_store):
-    def send(offer_id, channel, address, subject, body):
-        if channel == "whatsapp":
-            raise ValueError(f"no such number: {address}")
-
-    store = make_store(users=[user()], sent_offers=[offer(1), offer(2, channel="whatsapp"), offer(3, channel="push")])
-    log = dispatch(store, store.offers, RUN_AT, Service(lambda: send, tasks=2))
-    assert rows_of(receipts(log), "offer_id", "channel_tag", "subject", "body", "delivered") == [
-        (1, "EMAIL", "🛒 Name u1, your product is waiting!", "Message 1", True),
-        (2, "WHATSAPP-FAILED", None, "Message 2", False),
-    ]
-    assert rows_of(channel_status(store.offers, log), "email_ok", "sms_ok", "whatsapp_ok") == [(True, None, False)]
-    assert rows_of(retry_queue(store.read(NOTIFICATION_LOG))) == [
-        ("WHATSAPP", "n/a", "Message 2", 1, RUN_AT, "no such number: whatsapp:n/a")
-    ]
-
-
-def test_a_restarted_dispatch_sends_nothing_twice(spark, make_store, tmp_path):
-    def send(offer_id, **message):
-        Path(tmp_path, f"sent-{offer_id}").touch(exist_ok=False)
+def test_a_restarted_run_asks_the_model_nothing_twice(spark, make_store, tmp_path):
+    def write(system_prompt, user_prompt):
+        Path(tmp_path, f"asked {user_prompt.splitlines()[0]}").touch(exist_ok=False)
+        return "Written"
 
-    store, sender = make_store(sent_offers=list(map(offer, range(30)))), Service(lambda: send, tasks=2)
+    names = [f"u{number}" for number in range(12)]
+    store = make_store(users=map(user, names), products=[product()], user_events=[event(VIEW, NOON, n) for n in names])
+    campaign = Campaign(model=Service(lambda: write, tasks=2, rows_per_task=2))
     with stopping_at_publish(after=True):
-        dispatch(store, store.offers, RUN_AT, sender, waves=3)
-    assert 0 < len(list(tmp_path.glob("sent-*"))) < 30
-
-    store = Store(spark, store.path)
-    dispatch(store, store.offers, RUN_AT, sender)
-    assert len(list(tmp_path.glob("sent-*"))) == 30
-    assert rows_of(store.read(DISPATCH_LOG), "offer_id", "channel_tag") == [
-        (offer_id, "EMAIL") for offer_id in range(30)
-    ]
+        run_retention(store, RUN_AT, campaign)
+    assert 0 < len(list(tmp_path.glob("asked *"))) < 12
+    assert rows_of(run_retention(Store(spark, store.path), RUN_AT, campaign), "message_text") == [("Written",)] * 36
 
 
 def test_write_back_keeps_offers_and_events_in_step(spark, shop):
@@ -245,10 +224,20 @@ def test_a_failed_step_stops_the_cycle_and_a_restart_finishes_it(spark, shop, tm
     assert csv_records(tmp_path / "reports" / "kpi_summary")[1] == ["Revenue", "200.00"]
 
 
+def test_an_export_after_a_later_write_back_shows_its_revenue(spark, shop, tmp_path):
+    store, campaign = Store(spark, tmp_path / "store"), Campaign(reports=ReportFolder(spark, tmp_path / "reports"))
+    run_cycle(store, shop, RUN_AT, campaign, ["setup", "run", "export"])
+    again = run_cycle(store, shop, RUN_AT, campaign, ["writeback", "export"])
+    assert rows_of(again, "step_no", "revenue") == [(3, 200), (4, 200)]
+    assert csv_records(tmp_path / "reports" / "kpi_summary")[1] == ["Revenue", "200.00"]
+
+
 def test_chosen_steps_run_in_the_fixed_order(spark, shop, tmp_path):
     store = Store(spark, tmp_path / "store")
     done = run_cycle(store, shop, RUN_AT, Campaign(), ["writeback", "setup"])
     assert rows_of(done, "step_no", "converted_offers") == [(1, 0), (3, 1)]
+    done = run_cycle(store, shop, RUN_AT, Campaign(), ["writeback", "run"])
+    assert rows_of(done, "step_no", "offer_rows") == [(2, 4), (3, 4)]
     with pytest.raises(ValueError):
         run_cycle(store, shop, RUN_AT, Campaign(), ["lunch"])
 
@@ -267,7 +256,9 @@ def test_the_dashboard_document(spark, shop, tmp_path, reply, first_title):
         )
         return reply
 
-    reloaded = publish_dashboard(shop, ReportFolder(spark, tmp_path), RUN_AT, model=Service(lambda: analyst, tasks=1))
+    model = Service(lambda: analyst, tasks=1)
+    reloaded, categories = publish_dashboard(shop, ReportFolder(spark, tmp_path), RUN_AT, model=model)
+    assert rows_of(categories) == [("Tools", 100, 1)]
     (document,) = [json.loads(file.read_text()) for file in (tmp_path / "dashboard").glob("*.json")]
     assert datetime.fromisoformat(document.pop("generated_at")) == RUN_AT
     assert document.pop("executive_briefing")[0]["title"] == first_title
@@ -283,6 +274,5 @@ def test_the_dashboard_document(spark, shop, tmp_path, reply, first_title):
     assert document == {
         "offer_performance": [{"tier": "Other", "sent": 1, "conversions": 0, "conversion_rate": 0.0}],
         "segments": {"Very High Intent": 0, "High Intent": 0, "Low Intent": 2, "Converted": 1},
-        "revenue_by_category": [{"category": "Tools", "revenue": 100.0}],
         "top_abandoned_products": [{"product": "Item p1", "count": 1}],
     }

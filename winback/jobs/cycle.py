@@ -29,7 +29,8 @@ def run_cycle(
 ) -> DataFrame:
     """Do the chosen steps, always in the order of ``STEPS``, and describe the store after each.
 
-    A failed step stops the later ones. Started again with the same run time, the cycle skips what it has finished.
+    A failed step stops the later ones. Started again with the same run time, the cycle skips what it has finished,
+    unless an earlier step has run since. The export changes no table, and always describes the store as it is now.
     """
     if not steps or not set(steps) <= set(STEPS):
         raise ValueError(f"choose steps from {', '.join(STEPS)}")
@@ -47,15 +48,15 @@ def run_cycle(
         "writeback": write_back_confirmations,
         "export": lambda: export_reports(store, campaign.reports, campaign.settings),
     }
-    descriptions = []
+    marks, descriptions = [f"cycle/{run_at.isoformat()}/{step}" for step in STEPS], []
     for number, step in enumerate(STEPS, start=1):
         if step not in steps:
             continue
-        mark = f"cycle/{run_at.isoformat()}/{step}"
-        if mark not in store.marks:
+        mark = marks[number - 1]
+        if step == "export" or store.marks.get(mark) is None:
             with RunLog(store).attempt(f"cycle {step}", run_at):
                 actions[step]()
-            store.publish(marks={mark: store.version})
+            store.publish(marks={mark: store.version, **dict.fromkeys(marks[number:])})
         after_step = store_totals(Store(store.spark, store.path, store.marks[mark]))
         descriptions.append(after_step.select(F.lit(number).alias("step_no"), F.lit(step).alias("step_name"), "*"))
     return stacked(descriptions)

@@ -80,9 +80,20 @@ def publish_dashboard(
     generated_at: datetime,
     settings: Settings = DEFAULTS,
     model: Service | None = None,
-) -> DataFrame:
-    """Replace the JSON document in the folder's ``dashboard``, and return it as a reader finds it."""
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the JSON document in the folder's ``dashboard``, and the JSON lines in ``dashboard_categories``.
+
+    Those list every category by revenue, over as many files as it takes. Returns both as a reader finds them.
+    """
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.json(f"{folder.path}/{name}", mode="overwrite", ignoreNullFields=False)
+        return shop.spark.read.schema(rows.schema).json(f"{folder.path}/{name}", mode="FAILFAST")
+
     document = dashboard.document(shop.events, shop.products, shop.offers, generated_at, settings, model)
-    location = f"{folder.path}/dashboard"
-    document.write.json(location, mode="overwrite", ignoreNullFields=False)
-    return shop.spark.read.schema(document.schema).json(location, mode="FAILFAST")
+    published = together(
+        shop.spark,
+        lambda: publish("dashboard", document),
+        lambda: publish("dashboard_categories", kpis.category_revenue(shop.events).drop("share").orderBy("place")),
+    )
+    return tuple(published)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.domain import PROMPTS, STAGES
-from winback.functions.numbers import money_sum
 from winback.functions.records import record
 from winback.functions.times import moment
 from winback.operators.behaviour import user_activity
@@ -17,7 +16,7 @@ from winback.operators.briefing import standard_cards, with_briefing_prompts, wi
 from winback.operators.campaigns import campaign_totals, offer_performance
 from winback.operators.carts import top_abandoned_products
 from winback.operators.funnel import dropoff_pct, funnel_steps, shopper_totals
-from winback.operators.kpis import all_figures, dashboard_kpis, category_revenue
+from winback.operators.kpis import all_figures, dashboard_kpis
 from winback.plans.joins import side_by_side
 from winback.plans.services import Service, with_answers
 from winback.settings import DEFAULTS, Settings
@@ -43,11 +42,10 @@ def document(
     generated_at: datetime,
     settings: Settings = DEFAULTS,
     model: Service | None = None,
-    named_categories: int = 1000,
 ) -> DataFrame:
     """The dashboard's document. Its briefing is the model's, unless there is no model or no usable reply.
 
-    A document has to stay small, so any categories beyond the largest ``named_categories`` share one unnamed line.
+    Every list in it has a fixed length at most. The categories have none, and are published as rows beside it.
     """
     figures, briefing = overview(events, products, sent_offers, settings), standard_cards()
     if model is not None:
@@ -55,9 +53,6 @@ def document(
         figures, briefing = with_reply_cards(answered, "answer"), F.coalesce("cards", briefing)
 
     tiers = offer_performance(sent_offers).withColumnsRenamed({"discount_tier": "tier", "messages_sent": "sent"})
-    name = F.when(F.col("place") <= named_categories, F.col("category")).alias("category")
-    categories = category_revenue(events).groupBy(name)
-    categories = categories.agg(money_sum("revenue").alias("revenue"), F.min("place").alias("place"))
     return figures.select(
         moment(generated_at).alias("generated_at"),
         F.struct(*dashboard_kpis()).alias("kpis"),
@@ -65,7 +60,6 @@ def document(
         "dropoffs",
         _listed(tiers.withColumn("order", F.col("tier")), "order").scalar().alias("offer_performance"),
         "segments",
-        _listed(categories, "place").scalar().alias("revenue_by_category"),
         "top_abandoned_products",
         briefing.alias("executive_briefing"),
     )

@@ -11,6 +11,7 @@ from winback.jobs.reports import publish_dashboard, write_kpi_summary
 from winback.operators import briefing, dashboard, kpis
 from winback.operators.campaigns import campaign_totals
 from winback.plans.execution import materialized
+from winback.plans.joins import stacked
 from winback.queries.common import (
     ABANDONERS_SQL,
     NEXT_RUN,
@@ -20,6 +21,7 @@ from winback.queries.common import (
     report_folder,
     totals_of,
 )
+from winback.settings import DEFAULTS, Settings
 from winback.sources.schemas import MODEL_REPLIES
 from winback.sources.store import open_shop
 
@@ -49,9 +51,9 @@ SELECT *, {half_even_sql("3 * at_risk", "10")} AS low, {half_even_sql("at_risk",
 """
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dashboard's twenty KPIs in one row."""
-    return _figures(spark, data_dir).select(*kpis.dashboard_kpis())
+    return _figures(spark, data_dir, settings).select(*kpis.dashboard_kpis())
 
 
 DASHBOARD_KPIS_SQL = f"""
@@ -64,9 +66,11 @@ FROM ({FIGURES_SQL})
 """
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Eleven headline KPIs as caption and text; also written as ``kpi_summary``."""
-    lines = materialized(kpis.kpi_report(_figures(spark, data_dir)), "kpis")
+    lines = materialized(kpis.kpi_report(_figures(spark, data_dir, settings)), "kpis")
     write_kpi_summary(report_folder(spark, report_dir), lines)
     return lines
 
@@ -82,9 +86,9 @@ FROM ({FIGURES_SQL})
 """
 
 
-def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The business health score and status, from retention and revenue against target."""
-    return kpis.health(totals_of(open_shop(spark, data_dir)))
+    return kpis.health(totals_of(open_shop(spark, data_dir)), settings)
 
 
 HEALTH_SCORE_SQL = f"""
@@ -108,9 +112,9 @@ FROM (SELECT product_category AS category, {REVENUE_SQL} FROM user_events WHERE
 """
 
 
-def executive_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_briefing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The four templated insight cards that are shown when no language model answers."""
-    return briefing.standard_briefing(_figures(spark, data_dir))
+    return briefing.standard_briefing(_figures(spark, data_dir, settings))
 
 
 def _whole_sql(hundredths: str) -> str:
@@ -139,10 +143,10 @@ FROM ({FIGURES_SQL})
 """
 
 
-def briefing_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+def briefing_prompt(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The prompts that ask a language model for the executive briefing, given the KPIs and the dashboard's panels."""
     shop = open_shop(spark, data_dir)
-    overview = dashboard.overview(shop.events, shop.products, shop.offers)
+    overview = dashboard.overview(shop.events, shop.products, shop.offers, settings)
     return briefing.with_briefing_prompts(overview).select("system_prompt", "user_prompt")
 
 
@@ -152,14 +156,24 @@ def briefing_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_document(
-    spark: SparkSession, data_dir: str, report_dir: str | None = None, generated_at: datetime = NEXT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    report_dir: str | None = None,
+    generated_at: datetime = NEXT_RUN,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Publish the dashboard's JSON document, read it back, and return each ``section`` with its ``content`` as JSON."""
-    document = publish_dashboard(open_shop(spark, data_dir), report_folder(spark, report_dir), generated_at)
+    """Publish the dashboard's JSON, read it back, and return each ``section`` with its ``content`` as JSON.
+
+    The section ``revenue_by_category`` has a row for every category, with its ``place``; the others have one row.
+    """
+    shop, folder = open_shop(spark, data_dir), report_folder(spark, report_dir)
+    document, categories = publish_dashboard(shop, folder, generated_at, settings)
     sections = [F.to_json(name).alias(name) for name in document.drop("generated_at").columns]
-    return document.select(*sections).unpivot([], None, "section", "content")
+    line = F.to_json(F.struct("category", "revenue")).alias("content")
+    lines = categories.select(F.lit("revenue_by_category").alias("section"), "place", line)
+    return stacked([lines, document.select(*sections).unpivot([], None, "section", "content")])
 
 
-def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def _figures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     shop = open_shop(spark, data_dir)
-    return kpis.all_figures(totals_of(shop), campaign_totals(shop.offers))
+    return kpis.all_figures(totals_of(shop), campaign_totals(shop.offers), settings)
