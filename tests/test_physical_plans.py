@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from tests.support import final_plan, session_settings
-from winback.queries import carts, dashboard, funnels, messaging, offers, segments
+from tests.support import LARGE_JOINS, event, executed_plans, final_plan, product, session_settings, user
+from winback.domain import VIEW
+from winback.queries import carts, dashboard, funnels, loading, messaging, offers, predictions, segments
 
 
 def event_scans(plan):
@@ -30,7 +31,8 @@ def event_scans(plan):
             1,
         ),
         (offers.channel_revenue_attribution, {"user_id", "product_id", "event_type", "event_ts", "product_price"}, 2),
-        (carts.visit_sessions, {"user_id", "product_id", "event_type", "event_ts", "product_price"}, 2),
+        (segments.intent_tier_distribution, {"user_id", "product_id", "event_type"}, 6),
+        (carts.product_price_history, {"event_id", "product_id", "event_type", "event_ts", "product_price"}, 4),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -52,3 +54,29 @@ def test_event_types_are_filtered_in_the_scan(spark, folders, query):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         (scan,) = event_scans(final_plan(query(spark, folders["sample"])))
     assert "PushedFilters: [In(event_type" in scan
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [(carts.visit_sessions, 1), (predictions.purchase_propensity_model, 1), (loading.constraint_violations, 3)],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_the_event_scans_of_all_steps_together(spark, folders, query, scans):
+    with executed_plans(spark) as plans:
+        query(spark, folders["awkward"]).collect()
+    assert len(event_scans("\n".join(plans))) == scans
+
+
+@pytest.mark.parametrize("query", [offers.capped_offer_selection, offers.margin_floor_scenarios, offers.run_summary])
+def test_the_guest_is_split_although_an_aggregate_by_user_follows(spark, make_shop, query):
+    names = [f"{number:x}" * 8 for number in range(20_000)]
+    pairs = [*(("guest", name) for name in names), *zip(names[:50], names)]
+    shop = make_shop(
+        users=[user("guest"), *map(user, names[:50])],
+        products=list(map(product, names)),
+        user_events=[event(VIEW, user_id=who, product_id=name) for who, name in pairs],
+    )
+    # The guest's rows are alike and compress to almost nothing, and Spark can only split what several tasks wrote.
+    small = dict.fromkeys([name for name in LARGE_JOINS if name.endswith("InBytes")], 1000)
+    with session_settings(spark, LARGE_JOINS | small | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert re.search(r"Join\(skew=true\) \[[^\]]*user_id", final_plan(query(spark, shop.path)))

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import time
+from datetime import time, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, journey, offer, product, rows_of, user
+from tests.support import NOON, TICK, assert_same_rows, event, journey, offer, product, rows_of, user
+from winback.domain import CART, PURCHASE, VIEW
 from winback.functions.intent import user_tier
 from winback.functions.pricing import proposed_discount, purchase_chance_pct
 from winback.operators import kpis
 from winback.operators.campaigns import campaign_totals
-from winback.operators.dashboard import document
 from winback.operators.offers import decisions
-from winback.queries import carts, dashboard, funnels, segments
+from winback.queries import carts, dashboard, funnels, journeys, offers, segments
 from winback.queries.common import totals_of
 from winback.settings import Settings
 
@@ -179,12 +179,59 @@ def test_unknown_users_count_in_reports_but_get_no_offer(spark, make_shop):
     assert rows_of(carts.top_abandoned_products(spark, shop.path)) == [(1, "Twin", 1)]
 
 
-def test_the_dashboard_pools_the_categories_that_it_has_no_room_for(make_shop):
-    sales = {"a": 1, "b": 4, "c": 2, "d": 3}
-    shop = make_shop(
-        user_events=[
-            row for name, count in sales.items() for row in journey("u1", purchases=count, product_category=name)
-        ]
+def test_the_dashboard_lists_every_category_in_order(spark, make_shop):
+    sales = [event(PURCHASE, product_category=f"c{price}", product_price=Decimal(price)) for price in range(1, 1501)]
+    sections = dashboard.dashboard_document(spark, make_shop(user_events=sales).path)
+    lines = sections.where("section = 'revenue_by_category'")
+    assert rows_of(lines, "place", "content") == [
+        (1501 - price, f'{{"category":"c{price}","revenue":{price}.00}}') for price in range(1500, 0, -1)
+    ]
+
+
+def test_a_session_ends_under_the_account_of_its_last_event_also_at_equal_times(spark, make_shop):
+    shop = make_shop(user_events=[event(VIEW, user_id="guest"), event(CART, user_id="ann")])
+    assert rows_of(segments.sign_in_handovers(spark, shop.path)) == [("s1", "ann", "guest", 1, 0, 0, 0, NOON)]
+
+
+def test_a_stage_without_any_flag_contradicts_the_flags(spark, make_shop):
+    flags = dict.fromkeys(["product_viewed", "add_to_cart", "checkout_started", "purchase_completed"], 0)
+    viewed = {**flags, "funnel_stage": "Product Viewed"}
+    shop = make_shop(customer_journeys=[viewed, {**viewed, "product_viewed": 1}, flags])
+    assert dict(journeys.journey_sheet_audit(spark, shop.path).collect())["stage_contradicts_flags"] == 1
+
+
+def test_only_the_same_type_and_discount_make_a_repeated_send(spark, make_shop):
+    shop = make_shop(sent_offers=[offer(1), offer(2), offer(3, discount_applied=5.0), offer(4, message_type="nudge")])
+    assert rows_of(offers.repeated_sends(spark, shop.path)) == [(NOON.date(), 4, 1, 0.001)]
+
+
+def test_price_periods_reach_across_hours_and_a_returning_price_starts_anew(spark, make_shop):
+    shown = [(0, 5), (0, 9), (70, 9), (80, 7), (85, 9), (90, 9), (300, 9)]
+    times = {minutes: NOON + timedelta(minutes=minutes) for minutes, _ in shown}
+    events = [event(PURCHASE if at == 90 else VIEW, times[at], product_price=Decimal(price)) for at, price in shown]
+    assert rows_of(carts.product_price_history(spark, make_shop(user_events=events).path)) == [
+        ("p1", NOON, times[80], 9, None, 3, 0),
+        ("p1", times[80], times[85], 7, 9, 1, 0),
+        ("p1", times[85], None, 9, 7, 3, 1),
+    ]
+
+
+def test_a_trial_arm_is_compared_with_the_held_out_draws_of_its_tier(spark, make_shop):
+    draws = [("u1", True, 0.0, bought) for bought in (True, False, False, False, None)]
+    draws += [("u1", False, 10.0, True), ("u1", False, 10.0, False), ("u2", False, 10.0, True)]
+    columns = ["user_id", "held_out", "discount_applied", "bought"]
+    trial = [
+        {"trial_id": number, "product_id": "p1", "assigned_at": NOON, **dict(zip(columns, draw))}
+        for number, draw in enumerate(draws)
+    ]
+    events = [event(CART), event(CART, NOON - TICK, "u2")]
+    shop = make_shop(discount_trial=trial, products=[product()], user_events=events)
+    reach = 1.96 * (0.25 / 2 + 0.1875 / 4) ** 0.5
+    assert_same_rows(
+        offers.discount_trial_readout(spark, shop.path).collect(),
+        [
+            ("Low Intent", True, 0.0, 4, 1, 0.25, 12.5, None, None, None, None),
+            ("Low Intent", False, 10.0, 2, 1, 0.5, 20.0, 0.25, 0.25 - reach, 0.25 + reach, 7.5),
+            ("High Intent", False, 10.0, 1, 1, 1.0, 40.0, None, None, None, None),
+        ],
     )
-    lines = document(shop.events, shop.products, shop.offers, NOON, named_categories=2).first().revenue_by_category
-    assert list(map(tuple, lines)) == [("b", 400), ("d", 300), (None, 300)]

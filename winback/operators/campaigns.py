@@ -97,9 +97,12 @@ def offer_fatigue(sent_offers: DataFrame) -> DataFrame:
 
 
 def repeated_sends(sent_offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The days on which users got an offer more than once on one channel, as when a run ran twice, and the cost."""
-    repeats = F.col("count") - 1
-    copies = sent_offers.groupBy(date_of("sent_at").alias("send_date"), *PAIR, "channel").count()
+    """The days on which users got an offer more than once on one channel, as when a run ran twice, and the cost.
+
+    An offer is the same if its product, message type and discount are.
+    """
+    repeats, same_offer = F.col("count") - 1, [*PAIR, "message_type", "discount_applied"]
+    copies = sent_offers.groupBy(date_of("sent_at").alias("send_date"), *same_offer, "channel").count()
     days = copies.groupBy("send_date").agg(
         F.sum("count").alias("messages"),
         F.sum(repeats).alias("repeats"),

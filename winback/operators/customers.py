@@ -11,7 +11,7 @@ from winback.domain import PURCHASE, SESSION
 from winback.functions.events import is_event
 from winback.functions.numbers import money_sum
 from winback.functions.times import MICROSECOND, slot
-from winback.operators.behaviour import COUNTS, activity
+from winback.operators.behaviour import COUNTS, measures
 from winback.plans.execution import materialized
 from winback.plans.graphs import connected_components
 from winback.plans.joins import skew_safe_join
@@ -82,10 +82,11 @@ def handovers(events: DataFrame) -> DataFrame:
     """What was done under an ``earlier_account`` in a session that ended under another ``user_id``.
 
     This is typically browsing as the guest before signing in. Every other report credits it to the guest, whom no
-    message reaches.
+    message reaches. A session ends with its latest event, and of several at one time with the highest id.
     """
-    accounts = activity(events, *SESSION).withColumnRenamed("user_id", "earlier_account")
-    ending = {"ending": F.max(F.struct("last_ts", F.col("earlier_account").alias("user_id")))}
+    last_event = F.max(F.struct("event_ts", "event_id")).alias("last_event")
+    accounts = events.groupBy(*SESSION).agg(*measures(), last_event).withColumnRenamed("user_id", "earlier_account")
+    ending = {"ending": F.max(F.struct("last_event", F.col("earlier_account").alias("user_id")))}
     sessions = HotKeys.among(["session_id"], events).with_totals(accounts, ending)
     handed_over = sessions.where("earlier_account != ending.user_id")
     return handed_over.select("session_id", "ending.user_id", "earlier_account", *COUNTS, "last_ts")

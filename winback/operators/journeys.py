@@ -52,14 +52,17 @@ def campaign_breakdown(journeys: DataFrame) -> DataFrame:
 
 
 def sheet_audit(journeys: DataFrame) -> DataFrame:
-    """How many rows of the sheet break each of seven rules. Labels are compared in any case."""
+    """How many rows of the sheet break each of seven rules. Labels are compared in any case.
+
+    A stage contradicts the flags unless it is the furthest one flagged, so also where none is.
+    """
     flags = [F.col(flag) for flag in STAGE_FLAGS]
     furthest = F.coalesce(*reversed([F.when(flag == 1, name.lower()) for flag, name in zip(flags, STAGE_NAMES)]))
     rules = {
         "no_customer": F.col("customer_id").isNull(),
         "flag_not_0_or_1": (F.least(*flags) < 0) | (F.greatest(*flags) > 1),
         "stage_skipped": F.greatest(*((before == 0) & (flag == 1) for before, flag in pairwise(flags))),
-        "stage_contradicts_flags": F.lower("funnel_stage") != furthest,
+        "stage_contradicts_flags": F.col("funnel_stage").isNotNull() & ~F.lower("funnel_stage").eqNullSafe(furthest),
         "status_contradicts_flags": (F.lower("conversion_status") == "converted") != (flags[-1] == 1),
         "negative_value": F.least("page_views", "purchase_value", "session_duration") < 0,
     }

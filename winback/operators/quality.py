@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from winback.domain import CHANNELS, DISCOUNT, EVENT_TYPES, NUDGE, PAIR
 from winback.functions.events import is_event
 from winback.functions.records import record
-from winback.plans.joins import stacked, with_presence
-from winback.plans.skew import HotKeys
+from winback.plans.execution import materialized
+from winback.plans.joins import stacked, top_per_key, with_presence
 from winback.sources.schemas import EVENT_FIELDS, Table
 
+REPEATED = "event_repeated"
+
+_EVENT_CONTENT = [field.name for field in EVENT_FIELDS]
+_PARTIES = ("user", "product")
+
 
 def rule_violations(events: DataFrame, sent_offers: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """For each of nine rules on events and offers, the number of rows that break it and the lowest id among them."""
@@ -23,49 +28,60 @@ def rule_violations(events: DataFrame, sent_offers: DataFrame, users: DataFrame,
         "offer_type_mismatch": ~(((kind == DISCOUNT) & (discount > 0)) | ((kind == NUDGE) & (discount == 0))),
         "offer_conversion_mismatch": F.col("converted") == F.col("conversion_timestamp").isNull(),
     }
+    offers = sent_offers.withColumns({"rows": F.lit(1), "first_id": F.col("offer_id")})
+    offer_tallies = {rule: _tally(broken) for rule, broken in offer_rules.items()}
+    on_offers = _findings(offers, "offer", offer_tallies, users, products)
 
-    def audited(rows: DataFrame, subject: str, own_rules: Mapping[str, Column]) -> DataFrame:
-        flags = [broken.alias(rule) for rule, broken in own_rules.items()]
-        alike = rows.groupBy(*PAIR, *flags).agg(F.count("*").alias("rows"), F.min(f"{subject}_id").alias("first_id"))
-        alike = with_presence(alike, products, "product_id", "known_product")
-        alike = with_presence(alike, users, "user_id", "known_user")
-        unknown = {f"{subject}_unknown_{party}": ~F.col(f"known_{party}") for party in ("user", "product")}
-        return _findings(alike, unknown | {rule: F.col(rule) for rule in own_rules})
-
-    return stacked(
-        [
-            audited(events, "event", {"event_unknown_type": ~is_event(*EVENT_TYPES)}),
-            _repeated_events(events),
-            audited(sent_offers, "offer", offer_rules),
-        ]
+    copies = events.groupBy(*_EVENT_CONTENT).agg(
+        F.count("*").alias("rows"), F.min("event_id").alias("first_id"), F.max("event_id").alias("last_id")
     )
+    event_tallies = {
+        "event_unknown_type": _tally(~is_event(*EVENT_TYPES)),
+        REPEATED: F.when(F.col("rows") > 1, record(rows=F.col("rows") - 1, first_id=F.col("last_id"))),
+    }
+    return stacked([_with_first_repeat(_findings(copies, "event", event_tallies, users, products), events), on_offers])
 
 
 def key_breaches(rows: DataFrame, table: Table) -> DataFrame:
     """The number of rows that break each of a table's declared constraints: its primary key, and every NOT NULL."""
-    required = [field.name for field in table.fields if not field.nullable]
-    nulls = rows.agg(*(F.count_if(F.col(name).isNull()).alias(f"not_null_{name}") for name in required))
-    surplus = rows.groupBy(*table.key).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("primary_key"))
-    checks = stacked(counts.unpivot([], None, "constraint", "violations") for counts in (surplus, nulls))
-    return checks.select(F.lit(table.name).alias("table_name"), "constraint", "violations")
-
-
-def _findings(groups: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """A row per rule, from groups of alike rows with their number of ``rows`` and ``first_id``."""
-    found = [
-        record(
-            rule=rule,
-            violations=F.coalesce(F.sum(F.when(broken, F.col("rows"))), F.lit(0)),
-            first_id=F.min(F.when(broken, F.col("first_id"))),
-        )
-        for rule, broken in rules.items()
-    ]
-    return groups.agg(F.array(*found).alias("found")).select(F.inline("found"))
-
-
-def _repeated_events(events: DataFrame) -> DataFrame:
-    copies = HotKeys.among([field.name for field in EVENT_FIELDS], events)
-    repeats = copies.with_totals(events, {"original_id": F.min("event_id")}).where("event_id > original_id")
-    return repeats.agg(
-        F.lit("event_repeated").alias("rule"), F.count("*").alias("violations"), F.min("event_id").alias("first_id")
+    nulls = {f"not_null_{field.name}": F.col(field.name).isNull() for field in table.fields if not field.nullable}
+    per_key = rows.groupBy(*table.key).agg(
+        (F.count("*") - 1).alias("primary_key"), *(F.count_if(is_null).alias(name) for name, is_null in nulls.items())
     )
+    totals = per_key.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("primary_key", *nulls)))
+    return totals.unpivot([], None, "constraint", "violations").select(F.lit(table.name).alias("table_name"), "*")
+
+
+def _findings(
+    groups: DataFrame, subject: str, tallies: Mapping[str, Column], users: DataFrame, products: DataFrame
+) -> DataFrame:
+    """A row for each tally over groups of alike rows, and for the rows of unknown users and products."""
+    per_pair = {**tallies, "all": _tally(F.lit(True))}
+    pairs = groups.groupBy(*PAIR).agg(*(_total(tally).alias(name) for name, tally in per_pair.items()))
+    pairs = with_presence(pairs, products, "product_id", "known_product")
+    pairs = with_presence(pairs, users, "user_id", "known_user")
+    rules = {f"{subject}_unknown_{party}": F.when(~F.col(f"known_{party}"), pairs["all"]) for party in _PARTIES}
+    rules |= {rule: F.col(rule) for rule in tallies}
+    totals = pairs.agg(*(_total(tally).alias(rule) for rule, tally in rules.items())).unpivot([], None, "rule", "tally")
+    return totals.selectExpr("rule", "tally.rows AS violations", "tally.first_id")
+
+
+def _tally(broken: Column) -> Column:
+    """A group's number of ``rows`` and its ``first_id``, if it breaks a rule."""
+    return F.when(broken, F.struct("rows", "first_id"))
+
+
+def _total(tally: Column) -> Column:
+    return record(rows=F.zeroifnull(F.sum(tally["rows"])), first_id=F.min(tally["first_id"]))
+
+
+def _with_first_repeat(findings: DataFrame, events: DataFrame) -> DataFrame:
+    """Replace the lowest id of any last copy, which is what an aggregate can find, by that of any second copy.
+
+    The latter is no higher, so only the events up to the former are read again.
+    """
+    findings, is_repeated = materialized(findings, "findings"), F.col("rule") == REPEATED
+    bound = findings.where(is_repeated).first().first_id
+    early = top_per_key(events.where(F.col("event_id") <= F.lit(bound)), _EVENT_CONTENT, ["event_id"], 2)
+    (first_id,) = early.where("place = 2").agg(F.min("event_id")).first()
+    return findings.withColumn("first_id", F.when(is_repeated, F.lit(first_id)).otherwise(F.col("first_id")))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from winback.domain import PAIR, STAGE_COUNTS, STAGES, TIERS
 from winback.functions.events import is_event
 from winback.functions.intent import pair_tier, user_tier
-from winback.operators.behaviour import COUNTS
+from winback.functions.records import record
+from winback.operators.behaviour import COUNTS, is_known
 from winback.plans.joins import top_per_key
 from winback.plans.skew import HotKeys
 from winback.settings import DEFAULTS, Settings
@@ -29,12 +30,29 @@ def tier_sizes(tier: Column) -> Column:
     return F.map_from_arrays(F.lit(list(TIERS)), F.array(*(F.count_if(tier == name) for name in TIERS)))
 
 
-def tier_distribution(segmented: DataFrame, grain: str) -> DataFrame:
-    """Members and share of all four tiers. The share is a whole percentage, halves rounded up."""
-    sizes = segmented.agg(tier_sizes(F.col("intent_tier")).alias("sizes"), F.count("*").alias("total"))
-    tiers = sizes.select("total", F.explode("sizes").alias("intent_tier", "members"))
+def tier_distribution(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Members and share of all four tiers, among all users and among known pairs, from the details of all pairs.
+
+    Users are rolled up from their pairs, and carry the sizes of the pairs' tiers along. The share is a whole
+    percentage, halves rounded up.
+    """
+    columns = {tier: f"pairs_{number}" for number, tier in enumerate(TIERS)}
+    users = pairs.groupBy("user_id").agg(
+        *(F.sum(name).alias(name) for name in COUNTS),
+        *(F.count_if(is_known() & (pair_tier(settings) == tier)).alias(name) for tier, name in columns.items()),
+    )
+    members = {
+        "user": {tier: F.count_if(user_tier(settings) == tier) for tier in TIERS},
+        "pair": {tier: F.zeroifnull(F.sum(name)) for tier, name in columns.items()},
+    }
+    cohorts = [
+        record(grain=grain, intent_tier=tier, members=sizes[tier], total=sum(sizes.values()))
+        for grain, sizes in members.items()
+        for tier in TIERS
+    ]
+    tiers = users.agg(F.array(*cohorts).alias("cohorts")).select(F.inline("cohorts"))
     share = F.expr("(200 * members + total) div (2 * greatest(total, 1))").cast("int")
-    return tiers.select(F.lit(grain).alias("grain"), "intent_tier", "members", share.alias("share_pct"))
+    return tiers.withColumn("share_pct", share).drop("total")
 
 
 def tier_history(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,15 +11,15 @@ from winback.domain import CART, PURCHASE
 from winback.functions.events import any_event, revenue
 from winback.functions.numbers import money_sum
 from winback.functions.times import slot
-from winback.plans.joins import stacked
-from winback.plans.skew import HotKeys
+from winback.plans.execution import materialized
+from winback.plans.joins import skew_safe_join
 
 
 def visits(events: DataFrame, silence: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each user's events cut into visits wherever more than ``silence`` passes, flagging visits that abandon a cart.
 
-    No visit can end inside a time slot as long as the silence, so events are first summed per slot and product. For
-    a hot user the cuts are then found on whole slots, of which even the guest account has only a few dozen a day.
+    No visit can end inside a time slot as long as the silence, so events are first summed per slot and product. The
+    cuts are then found on whole slots, of which even the guest account has only a few dozen a day.
     """
     touches = events.groupBy("user_id", slot(F.col("event_ts"), silence).alias("slot"), "product_id").agg(
         F.min("event_ts").alias("started_at"),
@@ -30,23 +30,17 @@ def visits(events: DataFrame, silence: timedelta = timedelta(minutes=30)) -> Dat
         any_event(PURCHASE).alias("bought"),
     )
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-
-    def summed_up(numbered: DataFrame) -> DataFrame:
-        return numbered.groupBy("user_id", "visit").agg(
-            *span,
-            F.sum("event_count").alias("event_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            money_sum("revenue").alias("revenue"),
-            (F.bool_or("carted") & ~F.bool_or("bought")).alias("abandoned"),
-        )
-
-    parts = []
-    if hot := HotKeys.among(["user_id"], events):
-        touches, busy = hot.split(touches)
-        slots = _with_visit_numbers(busy.groupBy("user_id", "slot").agg(*span), silence)
-        parts.append(busy.join(slots.select("user_id", "slot", "visit"), ["user_id", "slot"]))
-    parts.append(_with_visit_numbers(touches, silence))
-    return stacked(map(summed_up, parts)).drop("visit")
+    touches = materialized(touches, "touches")
+    slots = _with_visit_numbers(touches.groupBy("user_id", "slot").agg(*span), silence)
+    numbered = skew_safe_join(touches, slots.select("user_id", "slot", "visit"), ["user_id", "slot"])
+    totals = numbered.groupBy("user_id", "visit").agg(
+        *span,
+        F.sum("event_count").alias("event_count"),
+        F.count_distinct("product_id").alias("product_count"),
+        money_sum("revenue").alias("revenue"),
+        (F.bool_or("carted") & ~F.bool_or("bought")).alias("abandoned"),
+    )
+    return totals.drop("visit")
 
 
 def _with_visit_numbers(spans: DataFrame, silence: timedelta) -> DataFrame:

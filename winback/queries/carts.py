@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winback.operators import carts, click_paths, visits
+from winback.operators import carts, click_paths, prices, visits
 from winback.queries.common import REVENUE_SQL
 from winback.sources.store import open_shop
 
@@ -199,3 +199,24 @@ WITH RECURSIVE moves AS (
 )
 SELECT product_id, browse_rank FROM ranks WHERE step = 20
 """
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price each product showed when, so that backtests and models can use the prices of the time."""
+    return prices.price_history(open_shop(spark, data_dir).events)
+
+
+PRICE_HISTORY_SQL = """
+WITH changes AS (
+    SELECT product_id, event_ts AS valid_from, arg_max(product_price, event_id) AS price
+    FROM user_events GROUP BY product_id, event_ts
+    QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY event_ts)
+), periods AS (
+    SELECT product_id, valid_from, lead(valid_from) OVER in_time AS valid_to, price,
+        lag(price) OVER in_time AS previous_price
+    FROM changes WINDOW in_time AS (PARTITION BY product_id ORDER BY valid_from)
+)
+SELECT p.*, count(*) AS event_count, count(*) FILTER (event_type = 'purchase') AS purchases
+FROM user_events e ASOF JOIN periods p ON e.product_id = p.product_id AND event_ts >= valid_from
+GROUP BY ALL
+"""

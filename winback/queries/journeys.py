@@ -69,7 +69,7 @@ UNPIVOT (
             OR checkout_started NOT IN (0, 1) OR purchase_completed NOT IN (0, 1)) AS flag_not_0_or_1,
         count(*) FILTER (product_viewed = 0 AND add_to_cart = 1 OR add_to_cart = 0 AND checkout_started = 1
             OR checkout_started = 0 AND purchase_completed = 1) AS stage_skipped,
-        count(*) FILTER (lower(funnel_stage) <> CASE 1
+        count(*) FILTER (funnel_stage IS NOT NULL AND lower(funnel_stage) IS DISTINCT FROM CASE 1
             WHEN purchase_completed THEN 'purchase completed' WHEN checkout_started THEN 'checkout started'
             WHEN add_to_cart THEN 'add to cart' WHEN product_viewed THEN 'product viewed'
         END) AS stage_contradicts_flags,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winback.domain import PAIR
 from winback.jobs.reports import write_offer_performance
-from winback.operators import attribution, campaigns, offers
+from winback.operators import attribution, campaigns, offers, trials
 from winback.plans.execution import materialized
 from winback.queries.common import (
     KNOWN_PAIRS_SQL,
@@ -19,12 +19,14 @@ from winback.queries.common import (
     known_pairs,
     report_folder,
 )
+from winback.settings import DEFAULTS, Settings
+from winback.sources.schemas import DISCOUNT_TRIAL
 from winback.sources.store import open_shop
 
 
-def offer_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_decisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The discount engine's probability, discounts, message type and margins for every known pair."""
-    return offers.decisions(known_pairs(open_shop(spark, data_dir))).select(
+    return offers.decisions(known_pairs(open_shop(spark, data_dir)), settings).select(
         *PAIR,
         "purchase_probability",
         "raw_discount_pct",
@@ -65,10 +67,12 @@ FROM ({KNOWN_PAIRS_SQL})
 """
 
 
-def capped_offer_selection(spark: SparkSession, data_dir: str, run_at: datetime = NEXT_RUN) -> DataFrame:
+def capped_offer_selection(
+    spark: SparkSession, data_dir: str, run_at: datetime = NEXT_RUN, settings: Settings = DEFAULTS
+) -> DataFrame:
     """At most one product per user for the next run, passing over those offered in the last seven days."""
     shop = open_shop(spark, data_dir)
-    return offers.best_offer_per_user(shop.events, shop.users, shop.products, shop.offers, run_at)
+    return offers.best_offer_per_user(shop.events, shop.users, shop.products, shop.offers, run_at, settings=settings)
 
 
 CAPPED_OFFER_SELECTION_SQL = f"""
@@ -88,9 +92,9 @@ QUALIFY row_number() OVER (
 """
 
 
-def margin_floor_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_floor_scenarios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many offers would carry a discount, and what these could cost, under five different margin floors."""
-    return offers.margin_floor_scenarios(known_pairs(open_shop(spark, data_dir)))
+    return offers.margin_floor_scenarios(known_pairs(open_shop(spark, data_dir)), settings=settings)
 
 
 MARGIN_FLOOR_SCENARIOS_SQL = f"""
@@ -104,9 +108,11 @@ GROUP BY ALL
 """
 
 
-def probability_backtest(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 3, 25)) -> DataFrame:
+def probability_backtest(
+    spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 3, 25), settings: Settings = DEFAULTS
+) -> DataFrame:
     """The rule-based purchase probabilities at a cut-off against what was bought in the week after."""
-    return offers.probability_backtest(open_shop(spark, data_dir).events, cut_off)
+    return offers.probability_backtest(open_shop(spark, data_dir).events, cut_off, settings=settings)
 
 
 PROBABILITY_BACKTEST_SQL = f"""
@@ -146,9 +152,9 @@ FROM (
 """
 
 
-def channel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Email, SMS and WhatsApp compared by volume, cost and cost per conversion."""
-    return campaigns.channel_costs(open_shop(spark, data_dir).offers)
+    return campaigns.channel_costs(open_shop(spark, data_dir).offers, settings)
 
 
 CHANNEL_COSTS_SQL = """
@@ -160,10 +166,10 @@ GROUP BY channel, price
 """
 
 
-def offer_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_profit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each discount level pays off in each category, and how it converts against plain nudges."""
     shop = open_shop(spark, data_dir)
-    return campaigns.offer_profit(shop.offers, shop.products)
+    return campaigns.offer_profit(shop.offers, shop.products, settings)
 
 
 OFFER_PROFIT_SQL = """
@@ -201,16 +207,21 @@ FROM numbered GROUP BY contact_no
 """
 
 
-def repeated_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_sends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which the same offer went out twice on a channel, and what the repeats cost."""
-    return campaigns.repeated_sends(open_shop(spark, data_dir).offers)
+    return campaigns.repeated_sends(open_shop(spark, data_dir).offers, settings)
 
 
 REPEATED_SENDS_SQL = """
 SELECT sent_at::DATE AS send_date, count(*) AS messages, count(*) FILTER (copy > 1) AS repeats,
     sum(CASE channel WHEN 'email' THEN 0.001 WHEN 'sms' THEN 0.01 WHEN 'whatsapp' THEN 0.02 ELSE 0 END)
         FILTER (copy > 1)::DOUBLE AS wasted_cost
-FROM (SELECT *, row_number() OVER (PARTITION BY sent_at::DATE, user_id, product_id, channel) AS copy FROM sent_offers)
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY sent_at::DATE, user_id, product_id, channel, message_type, discount_applied
+    ) AS copy
+    FROM sent_offers
+)
 GROUP BY ALL
 HAVING repeats > 0
 """
@@ -252,3 +263,32 @@ GROUP BY channel
 def pending_offer_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random 30 percent of the pending offers, as a test or hold-out group."""
     return campaigns.pending_sample(open_shop(spark, data_dir).offers, seed=seed)
+
+
+def discount_trial_readout(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What a nudge and each discount added in purchases and profit over sending nothing, in the randomised trial."""
+    shop = open_shop(spark, data_dir)
+    return trials.readout(shop.read(DISCOUNT_TRIAL), shop.events, shop.products, settings)
+
+
+TRIAL_READOUT_SQL = f"""
+WITH draws AS (
+    SELECT held_out, discount_applied, bought, {STAGE_COUNTS_SQL}, {PAIR_TIER_SQL} AS intent_tier,
+        if(bought, selling_price::DOUBLE * (1 - discount_applied / 100) - cost_price::DOUBLE, 0) AS profit
+    FROM discount_trial t JOIN products p USING (product_id)
+    LEFT JOIN user_events e ON e.user_id = t.user_id AND e.product_id = t.product_id AND event_ts < assigned_at
+    WHERE bought IS NOT NULL
+    GROUP BY trial_id, held_out, discount_applied, bought, selling_price, cost_price
+), arms AS (
+    SELECT intent_tier, held_out, discount_applied, count(*) AS draws, count(*) FILTER (bought) AS purchases,
+        avg(bought::INT) AS purchase_rate, avg(profit) AS mean_profit
+    FROM draws GROUP BY ALL
+), controls AS (
+    SELECT intent_tier AS tier, count(*) AS n, avg(bought::INT) AS c, avg(profit) AS base FROM draws
+    WHERE held_out GROUP BY ALL
+)
+SELECT arms.*, purchase_rate - c AS effect,
+    effect - 1.96 * sqrt(purchase_rate * (1 - purchase_rate) / draws + c * (1 - c) / n) AS effect_low,
+    2 * effect - effect_low AS effect_high, mean_profit - base AS extra_profit
+FROM arms LEFT JOIN controls ON tier = intent_tier AND NOT held_out
+"""

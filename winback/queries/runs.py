@@ -12,15 +12,21 @@ from winback.jobs.reports import export_reports, report_inventory
 from winback.jobs.retention import Campaign, run_daily, run_retention
 from winback.queries.common import KNOWN_PAIRS_SQL, NEXT_RUN, REVENUE_SQL, report_folder, working_copy
 from winback.queries.messaging import OPEN_OFFERS_SQL, TEMPLATE_MESSAGE_SQL
+from winback.settings import DEFAULTS, Settings
 from winback.sources.schemas import OFFER_CONVERSIONS
 from winback.sources.store import Store, open_shop
 
 
 def retention_run(
-    spark: SparkSession, data_dir: str, run_at: datetime = NEXT_RUN, report_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = NEXT_RUN,
+    report_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One whole retention run, messages logged and reports written. Returns the offer rows that it stored."""
-    return run_retention(working_copy(spark, data_dir), run_at, Campaign(reports=report_folder(spark, report_dir)))
+    campaign = Campaign(settings, reports=report_folder(spark, report_dir))
+    return run_retention(working_copy(spark, data_dir), run_at, campaign)
 
 
 # Everything but the new offer ids, which are the job's own choice.
@@ -33,10 +39,14 @@ FROM ({OPEN_OFFERS_SQL})
 
 
 def daily_retention_runs(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 30), last_day: date = NEXT_RUN.date()
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2025, 3, 30),
+    last_day: date = NEXT_RUN.date(),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The daily runs of a range of days, caught up in one go. Returns their run log."""
-    return run_daily(working_copy(spark, data_dir), first_day, last_day)
+    return run_daily(working_copy(spark, data_dir), first_day, last_day, Campaign(settings))
 
 
 DAILY_RETENTION_RUNS_SQL = """
@@ -97,10 +107,12 @@ FROM sent_offers o LEFT JOIN firsts USING (offer_id)
 """
 
 
-def bi_export(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+def bi_export(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The four CSV reports written, and the header and record count of each as read back."""
     folder = report_folder(spark, report_dir)
-    export_reports(open_shop(spark, data_dir), folder)
+    export_reports(open_shop(spark, data_dir), folder, settings)
     return report_inventory(folder)
 
 
@@ -120,10 +132,14 @@ SELECT 'kpi_summary', 'kpi,value', 11
 
 
 def full_cycle_run(
-    spark: SparkSession, data_dir: str, run_at: datetime = NEXT_RUN, report_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = NEXT_RUN,
+    report_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Set-up, run, write-back and export on a new store, with the store's totals after each step."""
-    campaign = Campaign(reports=report_folder(spark, report_dir))
+    campaign = Campaign(settings, reports=report_folder(spark, report_dir))
     return run_cycle(Store.scratch(spark), open_shop(spark, data_dir), run_at, campaign)
 
 

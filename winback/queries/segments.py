@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import customers, segments
-from winback.operators.behaviour import user_activity
+from winback.operators.behaviour import pair_activity, user_activity, with_details
 from winback.queries.common import KNOWN_PAIRS_SQL, PAIR_TIER_SQL, STAGE_COUNTS_SQL, known_pairs, report_folder
+from winback.settings import DEFAULTS, Settings
 from winback.sources.csv_reports import SEGMENTS
 from winback.sources.store import open_shop
 
@@ -23,10 +24,12 @@ FROM ({KNOWN_PAIRS_SQL})
 """
 
 
-def segments_export(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+def segments_export(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every known pair with its intent tier, written as the ``segments`` report and read back from it."""
     folder = report_folder(spark, report_dir)
-    folder.write(SEGMENTS, segments.pair_segments(known_pairs(open_shop(spark, data_dir))))
+    folder.write(SEGMENTS, segments.pair_segments(known_pairs(open_shop(spark, data_dir)), settings))
     return folder.read(SEGMENTS)
 
 
@@ -36,9 +39,9 @@ FROM ({KNOWN_PAIRS_SQL})
 """
 
 
-def user_intent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_intent_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's stage counts over all products, and the dashboard's user-level intent tier."""
-    return segments.user_segments(user_activity(open_shop(spark, data_dir).events))
+    return segments.user_segments(user_activity(open_shop(spark, data_dir).events), settings)
 
 
 USER_INTENT_SEGMENTS_SQL = f"""
@@ -51,11 +54,11 @@ FROM user_events GROUP BY user_id
 """
 
 
-def intent_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_tier_distribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The size and share of the four tiers, among users and among known pairs."""
     shop = open_shop(spark, data_dir)
-    by_user = segments.tier_distribution(segments.user_segments(user_activity(shop.events)), "user")
-    return by_user.union(segments.tier_distribution(segments.pair_segments(known_pairs(shop)), "pair"))
+    pairs = with_details(pair_activity(shop.events), shop.users, shop.products, "left")
+    return segments.tier_distribution(pairs, settings)
 
 
 INTENT_TIER_DISTRIBUTION_SQL = f"""
@@ -75,9 +78,9 @@ FROM counted
 """
 
 
-def intent_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_tier_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """When each pair entered and left each intent tier."""
-    return segments.tier_history(open_shop(spark, data_dir).events)
+    return segments.tier_history(open_shop(spark, data_dir).events, settings)
 
 
 INTENT_TIER_HISTORY_SQL = f"""
@@ -149,7 +152,7 @@ SIGN_IN_HANDOVERS_SQL = f"""
 SELECT session_id, last_user AS user_id, account AS earlier_account, {STAGE_COUNTS_SQL}, max(event_ts) AS last_ts
 FROM (
     SELECT session_id, user_id AS account, event_type, event_ts,
-        first(user_id) OVER (PARTITION BY session_id ORDER BY event_ts DESC, user_id DESC) AS last_user
+        first(user_id) OVER (PARTITION BY session_id ORDER BY event_ts DESC, event_id DESC) AS last_user
     FROM user_events
 )
 WHERE account <> last_user
