@@ -44,6 +44,7 @@ def test_a_shops_daily_routine(spark, winback, folders, tmp_path, monkeypatch):
     )
     assert Store(spark, tmp_path / "store").version == version
 
+    assert "resent" in winback("retry", *store)
     assert "WHATSAPP|" in winback("dispatch", *store, "--first-day", "2025-03-01")
     assert "newly_converted" in winback("writeback", *store, *source) + winback("attribute", *store)
     assert "kpi,value" in winback("export", *store, *reports)
@@ -61,6 +62,10 @@ def test_housekeeping_commands(winback, folders, tmp_path):
     assert sorted(from_query.splitlines()) == sorted(findings.splitlines())
     assert "count" in winback("summarise", "pair-activity", *store)
     assert "2025-03-31" in winback("archive", *store, "--archive", tmp_path / "archive", "--first-day", "2025-03-30")
+    assert "opened" in winback("refresh", *store, "--source", folders["sample"])
+    (tmp_path / "sent.log").write_text(f"[2025-03-01T09:00:00] [SMS] To: nobody\nHello\n{'─' * 60}\n")
+    assert "SMS" in winback("import-log", *store, "--source", tmp_path / "sent.log")
+    assert "rows_removed" in winback("erase", "--source", tmp_path / "store", "--store", tmp_path / "erased")
     (tmp_path / "sheet.csv").write_text("too,few\n")
     assert "bad_shape" in winback("journeys", *store, "--source", tmp_path / "sheet.csv")
 
@@ -73,6 +78,13 @@ def test_streams_and_queries(spark, winback, folders, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
 
 
+def test_settings_reach_the_queries(winback, folders, monkeypatch):
+    monkeypatch.setenv("WINBACK_COST_SMS", "0.777")
+    monkeypatch.setenv("WINBACK_REVENUE_TARGET", "123456")
+    assert "0.777|" in winback("query", "offers.channel_costs", "--source", folders["sample"])
+    assert "123456.0|" in winback("query", "dashboard.dashboard_kpis", "--source", folders["sample"])
+
+
 def test_a_missing_option_is_an_error(winback):
     with pytest.raises(SystemExit):
         winback("run")

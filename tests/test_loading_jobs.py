@@ -9,6 +9,7 @@ import re
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_shop import NAMES, TRICKY_FOR_CSV
@@ -17,6 +18,8 @@ from tests.support import (
     assert_matches_sql,
     delivered,
     event,
+    executed_plans,
+    logged,
     offer,
     product,
     rows_of,
@@ -24,14 +27,16 @@ from tests.support import (
     stopping_at_publish,
     user,
 )
-from winback.domain import CART, VIEW
+from winback.domain import CART, PURCHASE, VIEW
 from winback.jobs import loading, merging, summaries
 from winback.jobs.audit import KEY_BREACHES, audit
+from winback.jobs.erasure import erase_idle_accounts
+from winback.jobs.refresh import refresh
 from winback.queries.journeys import journey_csv_load
 from winback.queries.loading import INCREMENTAL_PAIR_COUNTS_SQL
 from winback.sources.feeds import REJECTED_ROWS
 from winback.sources.journey_csv import read_lines
-from winback.sources.schemas import CUSTOMER_JOURNEYS, EVENT_FEED, PRODUCT_FEED, SHOP_TABLES, USER_FEED
+from winback.sources.schemas import CUSTOMER_JOURNEYS, EVENT_FEED, PRODUCT_FEED, SHOP_TABLES, USER_EVENTS, USER_FEED
 from winback.sources.store import Store
 from winback.sources.tables import TableFolder
 
@@ -130,6 +135,92 @@ def test_pair_activity_counts_no_batch_twice(spark, folders, tmp_path):
     assert len(summaries.applied_batches(store, summaries.PAIR_ACTIVITY)) == 3
 
 
+def test_batches_may_come_in_any_order_and_a_small_one_moves_no_stored_row(spark, folders, tmp_path):
+    events, store = TableFolder(spark, folders["awkward"]).events, Store(spark, tmp_path)
+    for ids in ("event_id > 2000", "event_id BETWEEN -9 AND 1000", "event_id BETWEEN 1001 AND 2000"):
+        summaries.update_pair_activity(store, events.where(ids))
+    before = set(store.folders(summaries.PAIR_ACTIVITY))
+    with executed_plans(spark) as plans:
+        activity = summaries.update_pair_activity(store, events)
+    assert_matches_sql(activity.drop("cart_value"), folders["awkward"], INCREMENTAL_PAIR_COUNTS_SQL)
+    assert len(before) > 1 == len(before - set(store.folders(summaries.PAIR_ACTIVITY)))
+    assert re.findall(r"(\w+Join) .*(LeftAnti|LeftSemi)", plans[-1]) == [
+        ("BroadcastHashJoin", "LeftAnti"),
+        ("BroadcastHashJoin", "LeftSemi"),
+    ]
+
+
+def test_a_refresh_is_all_or_nothing_and_leaves_other_dates_alone(spark, make_shop, tmp_path):
+    next_day, long_ago = NOON + timedelta(days=1), NOON - timedelta(days=30)
+    delivered_events = [event(PURCHASE, next_day, "ann"), event(VIEW, next_day, "new"), event(VIEW, next_day, "nobody")]
+    shop = make_shop(
+        users=[user("ann"), user("bob")],
+        products=[product(), product("p2")],
+        user_events=[event(CART, user_id="ann"), event(VIEW, user_id="bob"), event(VIEW, NOON, "bob", "p2")],
+        sent_offers=[offer(1, long_ago, "ann"), offer(2, user_id="ann")],
+        user_feed=[delivered(1, user("new"))],
+        product_feed=[delivered(1, product("p2", cost="99"))],
+        event_feed=[delivered(number, row) for number, row in enumerate(delivered_events)],
+    )
+    store = Store(spark, tmp_path / "store")
+    loading.import_tables(store, shop)
+    before, files = content(store), {*store.events.inputFiles(), *store.offers.inputFiles()}
+    with stopping_at_publish(6):
+        refresh(store, shop)
+    assert content(store) == content(Store(spark, store.path)) == before
+
+    assert rows_of(refresh(store, shop)) == [
+        ("ann", "p1", "ann@shop.test", 1, 1, 10.0, None, "withdrawn"),
+        ("bob", "p2", "bob@shop.test", 0, 0, 5.0, 0.0, "changed"),
+        ("new", "p1", "new@shop.test", 1, 0, None, 5.0, "opened"),
+    ]
+    (rewritten,) = files - {*store.events.inputFiles(), *store.offers.inputFiles()}
+    assert re.search("sent_offers.*2025-03-20", rewritten) and store.version == 2
+    assert rows_of(store.offers, "offer_id", "conversion_timestamp") == [(1, None), (2, next_day)]
+    refreshed = content(store)
+    assert refresh(store, shop).isEmpty() and content(store) == refreshed and refreshed[-1][0][2] == "orphan"
+
+
+def test_an_erased_account_is_in_no_file_of_the_new_store(spark, make_shop, tmp_path):
+    run_at = NOON + timedelta(days=30)
+    last_event = event(VIEW, NOON - timedelta(seconds=1), "idle", event_id=10**6)
+    shop = make_shop(
+        users=[user("idle"), user("active"), user("silent")],
+        user_events=[last_event, event(VIEW, NOON, "active"), event(VIEW, NOON - timedelta(days=9), "unknown")],
+        sent_offers=[offer(1, user_id="idle"), offer(2, user_id="active")],
+        offer_conversions=[{"offer_id": offer_id} for offer_id in (1, 1, 2, None)],
+        model_replies=[{"reply_id": 1, "user_id": "idle"}, {"reply_id": 2}],
+        notification_log=[logged("SMS", to=to) for to in ("idle@shop.test", "n/a", "")],
+    )
+    with stopping_at_publish():
+        erase_idle_accounts(shop, Store(spark, tmp_path / "new"), run_at)
+    for _ in range(2):
+        store = Store(spark, tmp_path / "new")
+        assert rows_of(erase_idle_accounts(shop, store, run_at)) == [
+            ("model_replies", 2, 1, 1),
+            ("notification_log", 3, 1, 2),
+            ("offer_conversions", 4, 2, 2),
+            ("sent_offers", 2, 1, 1),
+            ("user_events", 3, 1, 2),
+            ("users", 3, 1, 2),
+        ]
+    for file in (tmp_path / "new").rglob("*.parquet"):
+        assert "idle" not in str(pq.read_table(file).to_pylist())
+
+    second = Store.scratch(spark)
+    assert rows_of(erase_idle_accounts(store, second, run_at), "rows_removed") == [(0,)] * 6
+    with pytest.raises(ValueError, match="new store"):
+        erase_idle_accounts(shop, Store.working_copy(shop), run_at)
+    erase_idle_accounts(Store.working_copy(shop), third := Store.scratch(spark), run_at)
+    assert third.highest_id(USER_EVENTS) == last_event["event_id"]
+
+
+def test_the_first_repeat_can_be_the_second_of_three_copies(make_store):
+    ids = {"a": [1, 4, 9], "b": [2, 6], "c": [3]}
+    store = make_store(user_events=[event(VIEW, user_id=name, event_id=number) for name in ids for number in ids[name]])
+    assert ("event_repeated", 3, 4) in rows_of(audit(store))
+
+
 def test_audit_reports_broken_keys(make_store, caplog):
     store = make_store(users=[user(), user(), user("u2", email=None)], sent_offers=[offer(1, message_text=None)])
     assert audit(store).count() == 9

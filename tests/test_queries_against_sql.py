@@ -21,6 +21,8 @@ STATEMENTS = {
     loading.user_upsert: loading.USER_UPSERT_SQL,
     loading.product_upsert: loading.PRODUCT_UPSERT_SQL,
     loading.event_feed_append: loading.APPENDED_EVENTS_SQL,
+    loading.daily_store_refresh: loading.REFRESHED_PAIRS_SQL,
+    loading.idle_account_erasure: loading.ERASED_ROWS_SQL,
     loading.incremental_pair_counts: loading.INCREMENTAL_PAIR_COUNTS_SQL,
     loading.event_table_by_day: loading.EVENT_TABLE_BY_DAY_SQL,
     loading.constraint_violations: loading.CONSTRAINT_VIOLATIONS_SQL,
@@ -52,12 +54,15 @@ STATEMENTS = {
     offers.repeated_sends: offers.REPEATED_SENDS_SQL,
     offers.offer_state_at_send: offers.OFFER_STATE_AT_SEND_SQL,
     offers.channel_revenue_attribution: offers.CHANNEL_REVENUE_ATTRIBUTION_SQL,
+    offers.discount_trial_readout: offers.TRIAL_READOUT_SQL,
+    messaging.message_rule_audit: messaging.MESSAGE_RULE_AUDIT_SQL,
     messaging.offer_messages: messaging.OFFER_MESSAGES_SQL,
     messaging.offer_prompts: messaging.OFFER_PROMPTS_SQL,
     messaging.model_messages_with_fallback: messaging.MODEL_MESSAGES_WITH_FALLBACK_SQL,
     messaging.notification_dispatch: messaging.NOTIFICATION_DISPATCH_SQL,
     messaging.notification_status: messaging.NOTIFICATION_STATUS_SQL,
     messaging.delivery_retry_queue: messaging.DELIVERY_RETRY_QUEUE_SQL,
+    messaging.redelivery_run: messaging.REDELIVERY_OUTCOMES_SQL,
     messaging.dead_addresses: messaging.DEAD_ADDRESSES_SQL,
     messaging.delivery_reconciliation: messaging.DELIVERY_RECONCILIATION_SQL,
     dashboard.dashboard_kpis: dashboard.DASHBOARD_KPIS_SQL,
@@ -73,6 +78,7 @@ STATEMENTS = {
     carts.visit_sessions: carts.VISIT_SESSIONS_SQL,
     carts.markov_purchase_probability: carts.MARKOV_PURCHASE_PROBABILITY_SQL,
     carts.product_browse_rank: carts.PRODUCT_BROWSE_RANK_SQL,
+    carts.product_price_history: carts.PRICE_HISTORY_SQL,
     journeys.journey_funnel: journeys.JOURNEY_FUNNEL_SQL,
     journeys.journey_campaign_breakdown: journeys.JOURNEY_CAMPAIGN_BREAKDOWN_SQL,
     journeys.journey_sheet_audit: journeys.JOURNEY_SHEET_AUDIT_SQL,
@@ -85,7 +91,11 @@ STATEMENTS = {
 }
 
 # Columns that the statements leave out, because the job is free to choose their values.
-NEW_IDS = {runs.retention_run: ["offer_id"], loading.event_feed_append: ["event_id"]}
+FREE_COLUMNS = {
+    runs.retention_run: ["offer_id"],
+    loading.event_feed_append: ["event_id"],
+    messaging.redelivery_run: ["attempted_at"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +103,7 @@ def results(request, spark, folders) -> Iterator[dict[tuple, Future]]:
     """The selected queries, running a few at a time, since each alone leaves most cores idle."""
 
     def run(query, shop):
-        frame = query(spark, folders[shop]).drop(*NEW_IDS.get(query, []))
+        frame = query(spark, folders[shop]).drop(*FREE_COLUMNS.get(query, []))
         return frame.columns, frame.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

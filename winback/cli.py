@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -14,6 +15,9 @@ from winback.jobs import conversions, loading, merging, reports, summaries
 from winback.jobs.audit import audit
 from winback.jobs.cycle import STEPS, run_cycle
 from winback.jobs.dispatch import dispatch
+from winback.jobs.erasure import erase_idle_accounts
+from winback.jobs.redelivery import redeliver
+from winback.jobs.refresh import refresh
 from winback.jobs.retention import Campaign, completed_runs, run_daily, run_retention
 from winback.plans.services import Service
 from winback.session import build_session
@@ -23,7 +27,7 @@ from winback.sources.csv_reports import ReportFolder
 from winback.sources.database import Database, DatabaseDump
 from winback.sources.event_archive import EventArchive
 from winback.sources.journey_csv import read_lines
-from winback.sources.store import Store
+from winback.sources.store import Store, open_shop
 from winback.sources.tables import TableFolder
 from winback.streaming import cart_alerts, delivery_health, event_ingest, hourly_funnel, live_offers, offer_conversions
 
@@ -72,7 +76,6 @@ OPTIONS = {
     "--last-day": {"type": date.fromisoformat, "help": "default: the last day whose run time has passed"},
     "--model": {"type": _service, "metavar": "MODULE:NAME", "help": "a Service, or its connect function"},
     "--sender": {"type": _service, "metavar": "MODULE:NAME", "help": "a Service, or its connect function"},
-    "--waves": {"type": int, "default": 1, "help": "send and log in this many shares"},
     "--incremental": {"action": "store_true", "help": "keep a summary, and read only the events that are new to it"},
     "--batches": {"type": int, "default": 1, "help": "merge a backlog in this many batches"},
     "--steps": {"nargs": "+", "choices": STEPS, "default": STEPS},
@@ -82,7 +85,7 @@ OPTIONS = {
     "stream": {"choices": STREAMS},
     "query": {"metavar": "MODULE.FUNCTION", "help": "a function of winback.queries, such as funnels.funnel_analysis"},
 }
-CAMPAIGN = ("--store", "--reports", "--model", "--sender", "--waves")
+CAMPAIGN = ("--store", "--reports", "--model", "--sender")
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -117,6 +120,25 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return merge(Store(spark, args.store), TableFolder(spark, args.source).read(feed)).groupBy(counted_by).count()
 
 
+@_command("refresh", "--store", "--source")
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the day's account, price and event deliveries in one step, and mark conversions."""
+    changed = refresh(Store(spark, args.store), TableFolder(spark, args.source), args.settings)
+    return changed.groupBy("offer_change").count()
+
+
+@_command("import-log", "--store", "--source")
+def _import_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Import a folder of plain-text notification logs."""
+    return loading.import_notification_log(Store(spark, args.store), args.source).groupBy("channel_tag").count()
+
+
+@_command("erase", "--store", "--source", "--at")
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fill a new store from another store or a folder of tables, leaving out every trace of the idle accounts."""
+    return erase_idle_accounts(open_shop(spark, args.source), Store(spark, args.store), _run_time(args), args.settings)
+
+
 @_command("journeys", "--store", "--source")
 def _journeys(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load marketing's journey CSV files."""
@@ -139,12 +161,18 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_daily(Store(spark, args.store), args.first_day, args.last_day or last_due, _campaign(spark, args))
 
 
-@_command("dispatch", "--store", "--sender", "--waves", "--first-day")
+@_command("dispatch", "--store", "--sender", "--first-day")
 def _dispatch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Send the offers stored since a day that the notification log does not have."""
     store = Store(spark, args.store)
     offers = store.offers.where(f"sent_at >= TIMESTAMP_NTZ '{args.first_day}'")
-    return dispatch(store, offers, datetime.now(), args.sender, args.waves).groupBy("channel_tag").count()
+    return dispatch(store, offers, datetime.now(), args.sender).groupBy("channel_tag").count()
+
+
+@_command("retry", "--store", "--sender")
+def _retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Send again the failed messages whose product has not been bought."""
+    return redeliver(Store(spark, args.store), args.sender).groupBy("outcome").count()
 
 
 @_command("writeback", "--store", "--source")
@@ -173,7 +201,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the dashboard's JSON document."""
     store, folder = Store(spark, args.store), ReportFolder(spark, args.reports)
-    return reports.publish_dashboard(store, folder, datetime.now(), args.settings, args.model).select("kpis.*")
+    document, _ = reports.publish_dashboard(store, folder, datetime.now(), args.settings, args.model)
+    return document.select("kpis.*")
 
 
 @_command("cycle", *CAMPAIGN, "--source", "--at", "--steps")
@@ -210,26 +239,35 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     (job, inputs), store = STREAMS[args.stream], Store(spark, args.store)
     options = {"settings": args.settings} if job is live_offers else {}
     every = timedelta(seconds=args.every) if args.every else None
-    job.start(*inputs(TableFolder(spark, args.source)), store, every=every, **options).awaitTermination()
+    job.start(*inputs(_streamed_folder(spark, args.source)), store, every=every, **options).awaitTermination()
     return job.read(store)
 
 
 @_command("query", "query", "--source", "--output")
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any query on a store or a folder of tables, which it leaves unchanged."""
-    result = resolve_name(f"winback.queries.{args.query}")(spark, args.source)
+    query = resolve_name(f"winback.queries.{args.query}")
+    options = {"settings": args.settings} if "settings" in inspect.signature(query).parameters else {}
+    result = query(spark, args.source, **options)
     if not args.output:
         return result
     result.write.parquet(args.output)
     return spark.read.schema(result.schema).parquet(args.output)
 
 
+def _streamed_folder(spark: SparkSession, path: str) -> TableFolder:
+    source = open_shop(spark, path)
+    if not isinstance(source, TableFolder):
+        raise ValueError("a lasting stream needs a folder that files are only added to, and a store rewrites its parts")
+    return source
+
+
 def _run_time(args: argparse.Namespace) -> datetime:
     return args.at or datetime.combine(date.today(), args.settings.daily_run_time)
 
 
 def _campaign(spark: SparkSession, args: argparse.Namespace) -> Campaign:
-    return Campaign(args.settings, args.model, args.sender, args.waves, ReportFolder(spark, args.reports))
+    return Campaign(args.settings, args.model, args.sender, ReportFolder(spark, args.reports))
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""Filling the store from scratch: from raw deliveries, from another copy of the tables, or from journey sheets."""
+"""Filling the store from scratch: from raw deliveries, from another copy of the tables, from journey sheets or logs."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from winback.sources.schemas import (
     CUSTOMER_JOURNEYS,
     EVENT_FEED,
     EVENT_FIELDS,
+    NOTIFICATION_LOG,
     PRODUCT_FEED,
     PRODUCTS,
     SENT_OFFERS,
@@ -27,12 +28,16 @@ from winback.sources.schemas import (
     USERS,
     Table,
 )
-from winback.sources.store import Staged, Store
+from winback.sources.store import Staged, Store, gathered
 from winback.sources.tables import Shop
+from winback.sources.text_log import read_entries
 
 BAD_JOURNEY_LINES = Table.of(
     "bad_journey_lines", line_id="bigint", file_name="string", line_text="string", outcome="string"
 )
+UNREAD_LOG_TEXT = Table.of("unread_log_text", file_name="string", unread_text="string")
+
+_IMPORTED_LOG = f"{NOTIFICATION_LOG.name}/imported"
 
 
 def load_deliveries(store: Store, user_feed: DataFrame, product_feed: DataFrame, event_feed: DataFrame) -> DataFrame:
@@ -50,6 +55,7 @@ def load_deliveries(store: Store, user_feed: DataFrame, product_feed: DataFrame,
     checked = feeds.screened(event_feed.distinct(), EVENT_FIELDS)
     checked = feeds.refusing_orphans(checked, store.read_staged(users), store.read_staged(products))
     ready = feeds.ready_to_store(checked, EVENT_FEED, EVENT_FIELDS).withColumn("event_id", F.col("row_id"))
+    ready = gathered(USER_EVENTS, ready)
     events, refused_events = store.stage_split(ready, feeds.is_accepted(), USER_EVENTS, REJECTED_ROWS)
 
     loaded, refused = [users, products, events], [refused_users, refused_products, refused_events]
@@ -60,7 +66,7 @@ def load_deliveries(store: Store, user_feed: DataFrame, product_feed: DataFrame,
 
 def import_tables(store: Store, source: Shop) -> None:
     """Replace the four tables with typed copies of those in a folder, a database or a dump."""
-    copies = [partial(store.stage, table, source.read(table)) for table in SHOP_TABLES]
+    copies = [partial(store.stage, table, gathered(table, source.read(table))) for table in SHOP_TABLES]
     _start_over(store, together(store.spark, *copies))
 
 
@@ -89,6 +95,18 @@ def load_journeys(store: Store, lines: DataFrame) -> DataFrame:
     return stacked(map(store.read_staged, parts)).select("line_id", "outcome", *CUSTOMER_JOURNEYS.columns)
 
 
+def import_notification_log(store: Store, folder: str) -> DataFrame:
+    """Put the entries of plain-text log files into ``notification_log``, in place of an earlier import; return them.
+
+    What this store has logged itself stays. Text that is no whole entry replaces ``unread_log_text``.
+    """
+    is_entry = F.col("logged_at").isNotNull()
+    entries, unread = store.stage_split(read_entries(store.spark, folder), is_entry, NOTIFICATION_LOG, UNREAD_LOG_TEXT)
+    own = [name for name in store.folders(NOTIFICATION_LOG) if name not in store.marks.get(_IMPORTED_LOG, [])]
+    store.publish([entries], [Staged(NOTIFICATION_LOG, own), unread], {_IMPORTED_LOG: entries.folders})
+    return store.read_staged(entries).select(*NOTIFICATION_LOG.columns)
+
+
 def _stage_keyed(store: Store, delivery: DataFrame, feed: Table, table: Table) -> tuple[Staged, Staged]:
     checked = feeds.screened(delivery, table.fields)
     firsts = checked.where(feeds.is_accepted()).groupBy(*table.key).agg(F.min("row_id").alias("first_row_id"))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.jobs import loading, merging
 from winback.jobs.audit import audit
+from winback.jobs.erasure import erase_idle_accounts
+from winback.jobs.refresh import refresh
 from winback.jobs.summaries import update_pair_activity
-from winback.queries.common import REVENUE_SQL, STAGE_COUNTS_SQL, working_copy
+from winback.queries.common import NEXT_RUN, REVENUE_SQL, STAGE_COUNTS_SQL, working_copy
+from winback.queries.messaging import OPEN_OFFERS_SQL
+from winback.settings import DEFAULTS, Settings
 from winback.sources.event_archive import EventArchive
 from winback.sources.files import scratch_folder
 from winback.sources.schemas import EVENT_FEED, PRODUCT_FEED, USER_FEED
@@ -126,6 +132,70 @@ QUALIFY row_id = min(row_id) OVER (PARTITION BY user_id, session_id, product_id,
 """
 
 
+def daily_store_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The day's three deliveries merged into a store of the tables. Returns the pairs that they changed."""
+    source, store = open_shop(spark, data_dir), Store.scratch(spark)
+    loading.import_tables(store, source)
+    return refresh(store, source, settings)
+
+
+REFRESHED_PAIRS_SQL = f"""
+WITH new_users AS ({USER_UPSERT_SQL}), new_products AS ({PRODUCT_UPSERT_SQL}), appended AS (
+    WITH users AS (FROM new_users), products AS (FROM new_products) {APPENDED_EVENTS_SQL}
+), all_events AS (
+    FROM user_events UNION ALL BY NAME FROM appended
+), new_offers AS (
+    WITH users AS (FROM new_users), products AS (FROM new_products), user_events AS (FROM all_events) {OPEN_OFFERS_SQL}
+), converting AS (
+    SELECT user_id, product_id, count(DISTINCT offer_id) AS converted FROM sent_offers
+    JOIN all_events USING (user_id, product_id)
+    WHERE NOT converted AND event_type = 'purchase' AND sent_at < event_ts AND event_ts <= sent_at + INTERVAL 7 DAY
+    GROUP BY ALL
+), pairs AS (
+    SELECT user_id, product_id, coalesce(added, 0) AS new_events, coalesce(converted, 0) AS conversions, old_discount,
+        new_discount
+    FROM (SELECT user_id, product_id, discount_applied AS old_discount FROM ({OPEN_OFFERS_SQL}))
+    FULL JOIN (SELECT user_id, product_id, discount_applied AS new_discount FROM new_offers) USING (user_id, product_id)
+    FULL JOIN (SELECT user_id, product_id, count(*) AS added FROM appended GROUP BY ALL) USING (user_id, product_id)
+    FULL JOIN converting USING (user_id, product_id)
+)
+SELECT user_id, product_id, email, new_events, conversions, old_discount, new_discount,
+    CASE WHEN old_discount IS NOT DISTINCT FROM new_discount THEN 'same' WHEN old_discount IS NULL THEN 'opened'
+         WHEN new_discount IS NULL THEN 'withdrawn' ELSE 'changed' END AS offer_change
+FROM pairs LEFT JOIN new_users USING (user_id)
+WHERE new_events > 0 OR conversions > 0 OR offer_change <> 'same'
+"""
+
+
+def idle_account_erasure(
+    spark: SparkSession, data_dir: str, run_at: datetime = NEXT_RUN, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A store of the tables without the accounts that have been idle for 30 days, and how many rows each table lost."""
+    return erase_idle_accounts(open_shop(spark, data_dir), Store.scratch(spark), run_at, settings)
+
+
+ERASED_ROWS_SQL = """
+WITH erased AS (
+    FROM users SEMI JOIN (
+        SELECT user_id FROM user_events GROUP BY ALL HAVING max(event_ts) < TIMESTAMP '2025-03-02 09:00:00'
+    ) USING (user_id)
+), lost_contacts AS (
+    SELECT unnest([email, phone]) FROM erased
+    EXCEPT SELECT unnest([email, phone, '']) FROM users ANTI JOIN erased USING (user_id)
+), counted(table_name, rows_before, rows_removed) AS (
+    SELECT 'users', count(*), count(e.name) FROM users LEFT JOIN erased e USING (user_id)
+    UNION ALL SELECT 'user_events', count(*), count(name) FROM user_events LEFT JOIN erased USING (user_id)
+    UNION ALL SELECT 'sent_offers', count(*), count(name) FROM sent_offers LEFT JOIN erased USING (user_id)
+    UNION ALL SELECT 'model_replies', count(*), count(name) FROM model_replies LEFT JOIN erased USING (user_id)
+    UNION ALL SELECT 'offer_conversions', count(*), count(name)
+        FROM offer_conversions LEFT JOIN (FROM sent_offers JOIN erased USING (user_id)) USING (offer_id)
+    UNION ALL SELECT 'notification_log', count(*), count(*) FILTER (recipient IN (FROM lost_contacts))
+        FROM notification_log
+)
+SELECT *, rows_before - rows_removed AS rows_after FROM counted
+"""
+
+
 def incremental_pair_counts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The activity per pair, built up in a stored summary from successive batches of events."""
     return update_pair_activity(Store.scratch(spark), open_shop(spark, data_dir).events, batches).drop("cart_value")

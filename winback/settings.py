@@ -27,6 +27,7 @@ class Settings:
         channel_costs: price of one message per channel.
         revenue_target: the revenue that the dashboard measures achievement against.
         daily_run_time: local time of day of the scheduled retention run.
+        idle_days: days without an event after which an account is erased.
     """
 
     very_high_views: int = 10
@@ -35,10 +36,11 @@ class Settings:
     channel_costs: Mapping[str, Decimal] = field(default_factory=CHANNEL_COSTS.copy)
     revenue_target: Decimal = Decimal(50000)
     daily_run_time: time = time(9, 0)
+    idle_days: int = 30
 
     def __post_init__(self) -> None:
-        if min(self.very_high_views, self.high_views) < 1:
-            raise ValueError("view thresholds must be at least 1")
+        if min(self.very_high_views, self.high_views, self.idle_days) < 1:
+            raise ValueError("view thresholds and idle days must be at least 1")
         if set(self.channel_costs) != set(CHANNELS):
             raise ValueError(f"channel_costs must price exactly {', '.join(CHANNELS)}")
         for amount in (*self.channel_costs.values(), self.revenue_target):
@@ -54,6 +56,7 @@ class Settings:
             "margin_floor": float,
             "revenue_target": Decimal,
             "daily_run_time": time.fromisoformat,
+            "idle_days": int,
         }
         given = {
             name: parse(environ[variable])
