@@ -30,6 +30,9 @@ FURNITURE = """<head><title>Site</title><style>p{}</style><script>x="</p><p>no"<
         "<div><p>Title<div hidden>no</div><p>One & two.<button>Go</button><p style='display: none'>no</p>Three</div>",
         "<form><div class=sidebar-wrap><main><ol><li>Title<li>One & two.</ol><h2 id=comments>Three</h2></main></form>",
         "<div><section>Title</section><section>One & two.</section><section>Three</section></div>",
+        "<table><tr><td>Weather<td><h1>Title</h1><p>One & two.<p>Three<td>Quote</table>",
+        "<div class=c1>Hi</div><div><h1>Title</div><div class=c2>One & two.</div><div class=c2>Three</div>",
+        "<article><h1>Title</h1>One & two.<p>Three</p><article>Hi</article><div><h3>2 Comments</h3>Hi</article>",
     ],
 )
 def test_only_the_article_is_left(article):
@@ -56,7 +59,7 @@ def test_broken_markup(markup, text):
 
 def test_the_hosts_consensus_corrects_a_page_whose_replies_outweigh_its_article(spark):
     def page(number, article, replies):
-        return f"<div class='k{number} box'><p>{article}</p></div><div class='z'><p>{replies}</p></div>"
+        return f"<div class='k{number + 100} box'><p>{article}</p></div><div class='z'><p>{replies}</p></div>"
 
     misleading = page(9, "Short.", "A very long reply. " * 20)
     pages = [(number, f"https://www.a.test/{number}", page(number, "A proper article.", "Ok")) for number in range(4)]

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, pairwise, takewhile
 
 # HTML elements, by the part that they play in a page.
 _CONTAINERS = frozenset("article center div main section td".split())
 _LISTS = frozenset("dl ol table ul".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+# Within an article, a header holds its title and a further article is a reader's comment.
+_FURNITURE_IN_ARTICLE = _FURNITURE - {"header"} | {"article"}
 _BLOCKS = _CONTAINERS | _LISTS | _FURNITURE | frozenset(
     """address blockquote caption dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 li p pre summary th
     tr""".split()
@@ -41,11 +43,15 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _TELLING_ATTRIBUTE = re.compile("class|id|role|style|itemprop", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#0*+([0-9]{1,8})[0-9]*")
+_NOISE_HEADING = re.compile(r"(?i)(?:[0-9]+ )?(?:comments?|replies|responses|related (?:articles|posts))[ :()0-9]*")
+# In a class or id, a long number names one page; a short one, as in a grid, belongs to the layout.
+_PAGE_NUMBER = re.compile("[0-9]{3,}|/")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # Text counts for this much less with each container between it and the one that is scored.
 _DECAY = 0.6
 _MOST_LINK_SHARE = 0.8
+_MOST_TITLE_CHARS = 300
 
 
 class _Element:
@@ -61,7 +67,7 @@ class _Element:
 
 
 class Page:
-    """A parsed page. A container's *path* is the tags and class names from the body down to it, without digits."""
+    """A parsed page. A container's *path* is the tags and class names from the body down to it."""
 
     def __init__(self, markup: str) -> None:
         self._elements = [_Element("body", "body", None, False, False)]
@@ -127,7 +133,7 @@ class Page:
                 open_counts[tag] += 1
                 if tag in _BLOCKS:
                     end_block()
-                    is_furniture = tag in _FURNITURE and not (tag == "header" and block.article)
+                    is_furniture = tag in (_FURNITURE_IN_ARTICLE if block.article else _FURNITURE)
                     block = _Element(tag, step, block, is_noise or is_furniture, is_content)
                     self._elements.append(block)
                 else:
@@ -137,6 +143,10 @@ class Page:
     def _score(self) -> None:
         for element in self._elements:
             element.score = element.chars - element.link_chars
+        first_children = {child for parent, child in pairwise(self._elements[1:]) if child.parent is parent}
+        for element, text in self._blocks:
+            if element.tag in ("h2", "h3", "h4") and element in first_children and _NOISE_HEADING.fullmatch(text):
+                element.parent.is_noise = True
         for element in reversed(self._elements[1:]):
             parent, is_container = element.parent, element.tag in _CONTAINERS
             if element.holds_article:
@@ -149,36 +159,56 @@ class Page:
                 parent.link_chars += element.link_chars
                 parent.score += element.score * (_DECAY if is_container else 1)
                 parent.has_title |= element.has_title
+                parent.is_content |= element.tag == "h1" and parent.tag != "body"
         for element in self._elements[1:]:
             element.is_noise |= element.parent.is_noise
 
     def _best(self) -> _Element | None:
         """The container with the highest score, widened to its article or to a parent that adds little but a title."""
         body, *inner = self._elements
-        candidates = [body, *(each for each in inner if each.tag in _CONTAINERS and not each.is_noise)]
-        best = max(candidates, key=lambda each: each.score * (1 + each.is_content + 2 * (each.tag == "article")))
+        parts = _best_parts([body, *(each for each in inner if each.tag in _CONTAINERS and not each.is_noise)])
+        best = max(parts, key=_merit)
         if best.score <= 0:
             return None
-        parent = best.parent
+        parent, own_chars = best.parent, sum(part.chars for part in parts)
         adds_title = parent and parent.parent and parent.has_title and not best.has_title
-        return best.article or (parent if adds_title and parent.chars <= best.chars + 300 else best)
+        return best.article or (parent if adds_title and parent.chars <= own_chars + _MOST_TITLE_CHARS else best)
 
     def _at(self, path: str) -> set[_Element]:
+        """The best of the containers that have this path, with its further parts."""
         steps = path.split("/")
         depths = {None: -1}
         for element in self._elements:
             depth = depths.get(element.parent, len(steps)) + 1
             if depth < len(steps) and element.step == steps[depth] and not element.is_noise:
                 depths[element] = depth
-        return {element for element, depth in depths.items() if depth == len(steps) - 1}
+        found = [element for element, depth in depths.items() if depth == len(steps) - 1]
+        return set(_best_parts(found))
 
     def _text_under(self, chosen: set[_Element]) -> str:
+        """The blocks inside the containers, after the title if that stands just before them."""
+        has_title = any(container.has_title for container in chosen)
         for element in self._elements:
             if element.parent in chosen and not element.is_noise:
                 chosen.add(element)
+        worded = (element for element, _ in self._blocks if not element.is_noise)
+        before = list(takewhile(lambda element: element not in chosen, worded))
+        chosen.update(each for each in before[-1:] if each.tag == "h1" and not has_title)
         return "\n".join(" ".join(text.split()) for element, text in self._blocks if element in chosen)
 
 
+def _best_parts(containers: Sequence[_Element]) -> list[_Element]:
+    """The best container, or the best siblings that continue each other: sections, and divisions of one class."""
+    groups = defaultdict(list)
+    for each in containers:
+        groups[(each.parent, each.step) if each.step.startswith(("section", "div.")) else each].append(each)
+    return max(groups.values(), key=lambda parts: sum(map(_merit, parts)), default=[])
+
+
+def _merit(container: _Element) -> float:
+    return container.score * (1 + container.is_content + 2 * (container.tag == "article"))
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's step in a path, whether it is hidden or named as noise, and whether it is named as content."""
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
@@ -191,6 +221,6 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     words = {word.lower() for word in _NAME_PART.findall(names)}
     style = values.get("style", "").replace(" ", "").lower()
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
-    general = sorted({re.sub("[0-9/]+", "", name.lower()) for name in classes or [own_id]} - {""})
+    general = sorted({_PAGE_NUMBER.sub("", name.lower()) for name in classes or [own_id]} - {""})
     is_content = tag == "main" or not words.isdisjoint(_CONTENT_WORDS)
     return ".".join([tag, *general]), is_hidden or not words.isdisjoint(_NOISE_WORDS), is_content
