@@ -12,6 +12,7 @@ import winback
 from tests.llm.support import ODD_TEXTS, frame, sql_rows, write_corpus
 from tests.support import assert_same_rows, final_plan, rows_of
 from winback.llm import bpe, queries
+from winback.llm.__main__ import main
 from winback.llm.decontamination import find_contamination
 from winback.llm.jaccard_join import JaccardJoin
 from winback.llm.line_dedup import drop_common_lines
@@ -84,6 +85,11 @@ def test_row_by_row_rules_are_one_scan_without_python(spark, folders, query):
     assert plan.count("FileScan") == 1 and not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_the_command_writes_a_querys_result(spark, tmp_path):
+    main(["common-lines", write_corpus(tmp_path, documents=[(7, "a\nb")]), str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")), "doc_id", "n_lines") == [(7, 2)]
+
+
 def test_the_rest_of_the_library_does_not_depend_on_these_operators():
     modules = [path for path in Path(winback.__file__).parent.rglob("*.py") if path.parent.name != "llm"]
     assert not [path for path in modules if "winback.llm" in path.read_text()]

@@ -52,7 +52,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def learn_rules(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> DecisionList:
     """Learn from ``labels.quality`` (1 is good) which of the documents that pass the base test to keep.
 
-    The statistics of at most ``most_labelled`` labelled documents, some ten numbers each, are fitted on the driver.
+    The statistics of at most ``most_labelled`` labelled documents, some ten numbers each, are collected for the fit.
     Without usable labels, every such document is kept.
     """
     features = _features()

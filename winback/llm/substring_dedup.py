@@ -5,7 +5,8 @@ in two or more documents, extends them to twice the length, and asks the corpus
 to the length that counts. A block in which no candidate survives takes no part in the later levels. Going on beyond
 that length would change nothing, as a longer repeat is a run of repeated windows.
 
-The early levels only prune, and use short fingerprints. The deciding one uses 96 bits within a bucket.
+The early levels only prune, and use short fingerprints. The deciding one tells windows apart by 64 bits among the
+million of a block, and by 96 bits among those of a bucket.
 """
 
 from __future__ import annotations

@@ -45,7 +45,7 @@ def train_toxicity(
 
     At most ``most_labelled`` labelled documents are used, each with one of its texts if it has several. Spark counts
     their features by label and keeps the ``most_features`` that lean most clearly towards toxic documents. Only the
-    occurrences of those reach the driver, which fits the weights. Without toxic examples every score is near 0.
+    occurrences of those are collected to fit the weights. Without toxic examples every score is near 0.
     """
     sample = first_per_key(labelled_sample(docs, labels, "toxic", most_labelled), ["doc_id"], [F.xxhash64("text")])
     sample = materialized(sample, "labelled")
