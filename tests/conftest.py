@@ -20,6 +20,8 @@ def spark() -> Iterator[SparkSession]:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries spend more time in the optimising compiler than it saves them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any result that depends on the session's zone shows up.
         "spark.sql.session.timeZone": "America/New_York",

@@ -32,7 +32,6 @@ from winback.sources.store import Store
 from winback.sources.tables import TableFolder
 from winback.streaming import cart_alerts, delivery_health, event_ingest, hourly_funnel, live_offers, offer_conversions
 
-BATCHES = 17
 JOBS = {
     event_ingest: ([EVENT_FEED], streams.INGESTED_EVENTS_SQL),
     hourly_funnel: ([USER_EVENTS], streams.HOURLY_FUNNEL_SQL),
@@ -46,14 +45,16 @@ JOBS = {
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__.rpartition(".")[2])
 def test_order_batches_and_stops_do_not_matter(spark, make_shop, tmp_path, job):
     streamed, statement = JOBS[job]
+    # The jobs that rewrite parts of a table get many batches, so that each part is rewritten again and again.
+    batches = 17 if job in (cart_alerts, live_offers, delivery_health) else 3
     tables = awkward_tables(seed=2)
     shop = make_shop(users=tables["users"], products=tables["products"])
     shuffled = {table: Random(3).sample(tables[table.name], len(tables[table.name])) for table in streamed}
 
     def deliver(third):
         for table, rows in shuffled.items():
-            for batch in range(third, BATCHES, 3):
-                add_file(shop.path, table, rows[batch::BATCHES])
+            for batch in range(third, batches, 3):
+                add_file(shop.path, table, rows[batch::batches])
 
     def catch_up():
         lookups = [shop] if job in (event_ingest, live_offers) else []
@@ -72,7 +73,7 @@ def test_order_batches_and_stops_do_not_matter(spark, make_shop, tmp_path, job):
     catch_up()
 
     store = Store(spark, tmp_path / "store")
-    assert store.version == len(list(Path(shop.path, f"{streamed[0].name}.parquet").iterdir())) > BATCHES
+    assert store.version == len(list(Path(shop.path, f"{streamed[0].name}.parquet").iterdir())) > batches
     assert_matches_sql(job.read(store), shop.path, statement)
 
 

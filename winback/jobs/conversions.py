@@ -17,6 +17,7 @@ from winback.functions.times import WEEK
 from winback.operators.attribution import purchases_after_offers
 from winback.plans.execution import together
 from winback.plans.joins import skew_safe_join
+from winback.plans.pruning import spans_of, within
 from winback.plans.ranking import with_new_ids
 from winback.sources.schemas import PRICE, SENT_OFFERS, TIME, USER_EVENTS, Table
 from winback.sources.store import Store, gathered
@@ -51,7 +52,8 @@ def write_back(store: Store, confirmations: DataFrame, confirmable: DataFrame |
     the stored offers that the confirmations can mean. Returns every offer's state with the purchase just added.
     """
     offers = store.offers if confirmable is None else confirmable
-    named = offers.join(confirmations.select("offer_id").distinct(), "offer_id", "left_semi")
+    nearby = offers.where(within("offer_id", spans_of(confirmations, "offer_id")))
+    named = nearby.join(confirmations.select("offer_id").distinct(), "offer_id", "left_semi")
     fault = (
         F.when(F.col("offer_id").isNull() | F.col("converted_at").isNull(), "missing")
         .when(F.col("sent_at").isNull(), "unknown_offer")

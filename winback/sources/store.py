@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from winback.sources.files import SharedFolder, scratch_folder
+from winback.sources.files import SharedFolder, temporary_folder
 from winback.sources.schemas import NOTIFICATION_LOG, SHOP_TABLES, Table
 from winback.sources.tables import ParquetShop, TableFolder
 
@@ -56,8 +56,8 @@ class Store(ParquetShop):
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
-        """A new, empty store in the session's checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "store"))
+        """A new, empty store in the session's checkpoint folder, which lasts until the application ends."""
+        return cls(spark, temporary_folder(spark, "store"))
 
     @classmethod
     def working_copy(cls, source: ParquetShop, *further: Table) -> Store:

@@ -13,9 +13,8 @@ from winback.functions.events import is_event, revenue
 from winback.functions.numbers import MONEY
 from winback.plans.execution import cached
 from winback.plans.joins import stacked
-from winback.plans.pruning import spans_of, within
 from winback.sources.schemas import TIME, Table
-from winback.sources.store import Store
+from winback.sources.store import Store, gathered, parts_of
 from winback.streaming.runner import Changes, start_stream
 
 HOURLY_FUNNEL = Table.of(
@@ -26,20 +25,22 @@ HOURLY_FUNNEL = Table.of(
     **dict.fromkeys(STAGE_USERS.values(), "bigint"),
     revenue=MONEY,
 )
-COUNTED_USERS = Table.of("counted_users", hour_start=TIME, event_type="string", user_id="string")
+COUNTED_USERS = Table.of(
+    "counted_users", divided_by="date(hour_start)", hour_start=TIME, event_type="string", user_id="string"
+)
 
 
 def start(events: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep ``hourly_funnel`` current. However late an event comes, it counts in its own hour.
 
-    Who has been counted in which hour and stage is kept in a table, of which a batch reads only the hours that it
+    Who has been counted in which hour and stage is kept in a table, of which a batch reads only the dates that it
     touches. Newcomers, events and revenue are then simply added to the stored totals.
     """
 
     def stage_batch(batch: DataFrame) -> Changes:
         timed = batch.withColumn("hour_start", F.window("event_ts", "1 hour")["start"])
         with cached(timed.groupBy(*COUNTED_USERS.columns).agg(F.count("*").alias("event_count"), revenue())) as cells:
-            newcomers = store.stage(COUNTED_USERS, _newcomers(cells, store))
+            newcomers = store.stage(COUNTED_USERS, gathered(COUNTED_USERS, _newcomers(cells, store)))
             new_users = store.read_staged(newcomers).withColumns(
                 {name: is_event(stage).cast("bigint") for stage, name in STAGE_USERS.items()}
             )
@@ -59,5 +60,5 @@ def _newcomers(cells: DataFrame, store: Store) -> DataFrame:
     sightings = cells.where(is_event(*STAGES)).select(*COUNTED_USERS.columns)
     if not store.folders(COUNTED_USERS):
         return sightings
-    counted = store.read(COUNTED_USERS).where(within("hour_start", spans_of(cells, "hour_start")))
+    counted = store.read_parts(COUNTED_USERS, parts_of(COUNTED_USERS, cells))
     return sightings.join(counted, COUNTED_USERS.columns, "left_anti")
