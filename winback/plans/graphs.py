@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winback.functions.records import constant_rows, record
-from winback.plans.execution import materialized, together
+from winback.plans.execution import materialized
 from winback.plans.joins import skew_safe_join
-from winback.plans.skew import HotKeys
 
 _ITERATIONS_PER_CUT = 7
 
@@ -30,22 +29,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         edges = materialized(edges, "links")
         ends = edges.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
-        is_flat, hot = together(links.sparkSession, partial(_is_flat, ends), partial(HotKeys.among, ["node"], ends))
-        if is_flat:
+        if _is_flat(ends):
             return edges.distinct().toDF("node", "root")
-        edges = _small_star(_large_star(ends, hot), hot)
+        edges = _small_star(materialized(_large_star(ends), "links"))
 
 
-def _large_star(ends: DataFrame, hot: HotKeys) -> DataFrame:
+def _large_star(ends: DataFrame) -> DataFrame:
     """Point every node's higher neighbours at the lowest of it and its neighbours."""
-    upward = hot.with_totals(ends, {"lowest": F.min("other")}).where("other > node")
+    upward = _with_lowest(ends).where("other > node")
     return upward.select("other", F.least("lowest", "node")).toDF("node", "other")
 
 
-def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node, and all the nodes that it points to, on the lowest of them."""
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return hot.with_totals(edges, {"lowest": F.min("other")}).select(moved, "lowest").toDF("node", "other")
+    return _with_lowest(edges).select(moved, "lowest").toDF("node", "other")
+
+
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    """Edges with their node's ``lowest`` neighbour. The centre of a large star is split over many tasks."""
+    return skew_safe_join(edges, edges.groupBy("node").agg(F.min("other").alias("lowest")), ["node"])
 
 
 def _is_flat(ends: DataFrame) -> bool:
