@@ -29,6 +29,9 @@ from winback.plans.joins import skew_safe_join
 
 _SHINGLES_PER_CHUNK = 1_000_000
 
+# In the first pass a set travels twice however small the chunks are, so they are cut this much finer.
+_FIRST_PASS_FINENESS = 4
+
 
 class JaccardJoin:
     """The join of some documents with themselves. Making it runs steps 1 and 2.
@@ -120,7 +123,7 @@ class JaccardJoin:
 
     def _roots(self) -> DataFrame:
         """``(node, root)`` for the sets that are connected to a lower one."""
-        sizes = self._chunk_counts(self._members, ["leader"]).where("sets > 1")
+        sizes = self._chunk_counts(self._members, ["leader"], _FIRST_PASS_FINENESS).where("sets > 1")
         members = materialized(skew_safe_join(self._members, sizes, ["leader"]), "groups")
         roots = connected_components(self._join(self._overlapping_tiles(members)))
         divided = members.where("chunks > 1").select(*self._members.columns)
@@ -165,8 +168,8 @@ class JaccardJoin:
         placed = placed.withColumn("column", chunks(F.col("probing"), "columns"))
         return placed.select(F.xxhash64(*keys, "row", "column").alias("tile"), "node", "root", "stored", "probing")
 
-    def _chunk_counts(self, members: DataFrame, keys: list[str]) -> DataFrame:
-        load = F.greatest(F.count("*") / self._chunk_sets, F.sum("length") / _SHINGLES_PER_CHUNK)
+    def _chunk_counts(self, members: DataFrame, keys: list[str], fineness: int = 1) -> DataFrame:
+        load = F.greatest(F.count("*") * fineness / self._chunk_sets, F.sum("length") / _SHINGLES_PER_CHUNK)
         return members.groupBy(*keys).agg(F.count("*").alias("sets"), F.ceil(load).alias("chunks"))
 
     def _join(self, tiles: DataFrame, every_pair: bool = False) -> DataFrame:
