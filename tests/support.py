@@ -129,10 +129,9 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
 def run_sql(folder: Path | str, statement: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            location = Path(folder) / f"{table.name}.parquet"
+        for location in Path(folder).glob("*.parquet"):
             files = location / "*.parquet" if location.is_dir() else location
-            connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {location.stem} AS FROM read_parquet('{files}')")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
