@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from winback.llm.batches import Texts, as_binaries
 from winback.llm.corpus import ROW_KEY, row_key, text_of
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 # ``note`` is whatever a block wants to be reminded of when the answers come back.
 QUESTIONS = pa.schema(
