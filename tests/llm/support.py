@@ -9,7 +9,6 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +35,6 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def sql_rows(folder: Path | str, statement: str) -> list[tuple]:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return connection.execute(statement).fetchall()
-
-
 def prose(random: Random, length: int, vocabulary: int = 5000) -> list[str]:
     """Invented words of two to six letters."""
     return [_word(random.randrange(vocabulary)) for _ in range(length)]

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import winback
-from tests.llm.support import ODD_TEXTS, frame, sql_rows, write_corpus
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.llm.support import ODD_TEXTS, frame, write_corpus
+from tests.support import assert_same_rows, final_plan, rows_of, sql_rows
 from winback.llm import bpe, queries
 from winback.llm.__main__ import main
 from winback.llm.decontamination import find_contamination

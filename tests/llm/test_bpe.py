@@ -12,8 +12,8 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tests.llm.support import ODD_TEXTS, frame, sha256, sql_rows
-from tests.support import rows_of
+from tests.llm.support import ODD_TEXTS, frame, sha256
+from tests.support import rows_of, sql_rows
 from winback.llm import bpe, queries
 
 

@@ -7,8 +7,8 @@ import re
 
 import pytest
 
-from tests.llm.support import frame, sql_rows
-from tests.support import rows_of
+from tests.llm.support import frame
+from tests.support import rows_of, sql_rows
 from winback.llm import queries
 from winback.llm.main_text import extract_main_text, winning_paths
 from winback.llm.page_layout import Page

@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 from random import Random
 
-from tests.llm.support import ODD_TEXTS, frame, sha256, sql_rows, write_corpus
-from tests.support import rows_of
+from tests.llm.support import ODD_TEXTS, frame, sha256, write_corpus
+from tests.support import rows_of, sql_rows
 from winback.llm import queries
 from winback.llm.personal_data import find_personal_data
 

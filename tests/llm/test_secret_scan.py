@@ -9,8 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, frame, sha256, sql_rows, write_corpus
-from tests.support import rows_of
+from tests.llm.support import ODD_TEXTS, frame, sha256, write_corpus
+from tests.support import rows_of, sql_rows
 from winback.llm import queries, secret_scan, trigram_index
 from winback.llm.secret_scan import RULES, Rule, find_secrets
 

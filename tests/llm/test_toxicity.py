@@ -8,8 +8,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.llm.support import frame, prose, sql_rows, write_corpus
-from tests.support import rows_of
+from tests.llm.support import frame, prose, write_corpus
+from tests.support import rows_of, sql_rows
 from winback.llm import queries
 from winback.llm.noisy_or import Bags, NoisyOr
 from winback.llm.toxicity import score_toxicity, train_toxicity
