@@ -17,11 +17,10 @@ from winback.plans.services import Service, waves, with_answers
 from winback.sources.schemas import NOTIFICATION_LOG, Field, Table
 from winback.sources.store import Staged, Store
 
-# The store's notification log, which also knows the offer behind each entry.
+# The store's notification log, which also knows the offer behind each of its own entries. A retry adds another.
 DISPATCH_LOG = Table(
     NOTIFICATION_LOG.name,
     (Field("offer_id", "bigint"), *NOTIFICATION_LOG.fields, Field("address"), Field("subject", nullable=True)),
-    key=("offer_id",),
 )
 
 
