@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from winback.llm.batches import Texts, as_binaries
 from winback.llm.corpus import ROW_KEY, row_key, text_of
+from winback.plans.execution import materialized
 
 BLOCK_BYTES = 4 << 20
 
@@ -34,19 +35,26 @@ _ROW_BYTES = 64
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents as ``(block, doc_id, text_hash, text)``. Rows with one id share a block; copies of a text do not."""
+    """Documents as ``(block, doc_id, text_hash, text)``. Copies of a text are spread over the blocks."""
 
     rows: DataFrame
     buckets: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """Measure the texts and deal them by a hash of their id."""
-        size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 1
-        count = math.ceil(size / block_bytes)
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        rows = docs.select(block.alias("block"), row_key(), text_of().alias("text"))
-        return cls(rows.select("block", f"{ROW_KEY}.*", "text"), math.ceil(count / _BLOCKS_PER_BUCKET))
+        """Measure the texts and deal them by a hash of their id.
+
+        If the rows of one id, or those without any, would crowd a block, all rows are dealt by their position instead.
+        A position need not be the same in every pass, so that deal is written to the shared folder first.
+        """
+        row_bytes = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+        per_id = docs.groupBy("doc_id").agg(F.sum(row_bytes).alias("total"), F.max(row_bytes).alias("longest"))
+        size, surplus = per_id.agg(F.sum("total"), F.max(F.col("total") - F.col("longest"))).first()
+        count, is_crowded = math.ceil((size or 1) / block_bytes), (surplus or 0) > block_bytes / 4
+        draw = F.xxhash64(F.monotonically_increasing_id() if is_crowded else "doc_id")
+        rows = docs.select(F.pmod(draw, F.lit(count)).cast("int").alias("block"), row_key(), text_of().alias("text"))
+        rows = rows.select("block", f"{ROW_KEY}.*", "text")
+        return cls(materialized(rows, "blocks") if is_crowded else rows, math.ceil(count / _BLOCKS_PER_BUCKET))
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
         """Apply ``work(rows)`` to each block. Its rows come in the same order every time."""
