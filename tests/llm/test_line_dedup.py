@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from tests.llm.support import frame
-from tests.support import rows_of
+from tests.support import LARGE_JOINS, final_plan, rows_of, session_settings
 from winback.llm.line_dedup import drop_common_lines
 
 
@@ -36,6 +38,17 @@ def test_rows_with_one_id_are_one_document_but_keep_their_own_lines(spark):
     ]
 
 
+def test_a_much_repeated_row_is_split_when_it_meets_its_common_lines(spark):
+    doc_ids = sorted([*range(20), *[7] * 20_000])
+    docs = frame(spark, [(doc_id, f"own {doc_id}\nmenu") for doc_id in doc_ids])
+    # Equal rows compress to almost nothing.
+    small = dict.fromkeys([name for name in LARGE_JOINS if name.endswith("InBytes")], 1000)
+    with session_settings(spark, LARGE_JOINS | small | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        kept = drop_common_lines(docs).select("doc_id", "kept_text")
+        assert re.search(r"Join\(skew=true\) \[[^\]]*lookup_key", final_plan(kept))
+    assert rows_of(kept) == [(doc_id, f"own {doc_id}") for doc_id in doc_ids]
+
+
 def test_a_text_of_very_many_lines(spark):
     own = [f"line {number}" for number in range(60_000)]
     kept = drop_common_lines(frame(spark, [(1, "\nshared\n".join(own)), (2, "shared")]), min_documents=2)

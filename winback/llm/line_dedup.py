@@ -27,6 +27,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     common = materialized(spread.where(F.col("documents") >= min_documents).select("line_hash"), "common-lines")
     dropped = skew_safe_join(lines, common, ["line_hash"])
     losses = dropped.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    # Joined straight from its aggregate, this would keep Spark from splitting the rows of a much repeated document.
+    losses = materialized(losses, "dropped-lines")
     return with_lookup(docs, row_key(), losses, lambda found: _reassembled(F.coalesce(found["positions"], F.array())))
 
 
