@@ -43,6 +43,17 @@ def test_sentences_are_located_from_document_labels_alone(spark, corpus):
     ]
 
 
+def test_insults_built_on_a_harmless_word_are_told_from_it(spark):
+    random, docs = Random(2), []
+    for doc_id in range(400):
+        ending = prose(random, 1)[0] if doc_id % 5 == 0 else ""
+        docs.append((doc_id, " ".join([*prose(random, 30, vocabulary=300), f"dunkel{ending}"])))
+    labels = frame(spark, [(doc_id, None, int(doc_id % 5 == 0)) for doc_id, _ in docs], "labels")
+    model = train_toxicity(frame(spark, docs), labels)
+    scored = score_toxicity(frame(spark, [(1, "so dunkel"), (2, "so dunkelwartig")]), model)
+    assert rows_of(scored.where("score >= 0.5"), "doc_id") == [(2,)]
+
+
 def test_held_out_labels_change_no_score(spark, corpus, tmp_path_factory):
     def scores(labels):
         folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels)

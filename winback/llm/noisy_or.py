@@ -37,7 +37,7 @@ class NoisyOr:
     leak: float
 
     @classmethod
-    def fit(cls, bags: Bags, labels: np.ndarray, features: int, lasso: float = 0.5, ridge: float = 1.0) -> NoisyOr:
+    def fit(cls, bags: Bags, labels: np.ndarray, features: int, lasso: float = 2.0, ridge: float = 1.0) -> NoisyOr:
         """Maximise the penalised likelihood of the bags' labels, which is concave, by projected Adam steps.
 
         Weights cannot be negative, so padding cannot hide an instance. The ridge shares credit among features that

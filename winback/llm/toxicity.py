@@ -22,7 +22,7 @@ from winback.llm.noisy_or import Bags, NoisyOr
 from winback.plans.execution import materialized
 from winback.plans.joins import first_per_key
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(4, 9)
 
 _SEPARATORS = byte_class(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _SENTENCE_MARKS = byte_class(b".!?")
@@ -128,12 +128,11 @@ class _Sentences:
 
     def bags(self, features: tuple[str, ...]) -> tuple[Bags, np.ndarray]:
         """The texts as bags over these features, and the number of the sentence that each listed instance is."""
-        known, entries = pa.array(features, pa.string()), []
-        for spellings in self._spellings():
-            feature = pc.index_in(spellings, known).fill_null(-1).to_numpy()[self._words.codes]
-            found = np.flatnonzero(feature >= 0)
-            entries.append((np.searchsorted(self._first_words, found, "right") - 1) << 32 | feature[found])
-        entries = np.unique(np.concatenate(entries))
+        known, codes = pa.array(features, pa.string()), self._words.codes
+        by_word = np.stack([pc.index_in(spellings, known).fill_null(-1).to_numpy() for spellings in self._spellings()])
+        found = np.flatnonzero((by_word >= 0).any(axis=0)[codes])
+        sentence, feature = np.searchsorted(self._first_words, found, "right") - 1, by_word[:, codes[found]]
+        entries = np.unique((sentence << 32 | feature)[feature >= 0])
         numbers, instance = np.unique(entries >> 32, return_inverse=True)
         bag = np.searchsorted(self._bounds, numbers, "right") - 1
         return Bags(len(self._bounds) - 1, bag, instance, entries.astype(np.int32)), numbers
@@ -153,7 +152,16 @@ class _Sentences:
         return pa.record_batch({"feature": coded.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
 
     def _spellings(self) -> list[pa.Array]:
-        """Each distinct word as itself and as each of its stems."""
+        """Each distinct word as itself and as each of its stems.
+
+        A stem is shorter than its word, so a harmless word does not share the blame of those that are built on it. A
+        word that is too short for a stem is listed as itself again.
+        """
         words = pc.utf8_lower(pc.utf8_trim(self._words.distinct.view(pa.string()), _OUTER_MARKS))
-        stems = (pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)
-        return [words, *(pc.binary_join_element_wise(stem, "", "-") for stem in stems)]
+        lengths = pc.utf8_length(words)
+
+        def stems(length: int) -> pa.Array:
+            marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "", "-")
+            return pc.if_else(pc.greater(lengths, length), marked, words)
+
+        return [words, *map(stems, STEM_LENGTHS)]
