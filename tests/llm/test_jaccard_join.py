@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, folded, frame, prose, runs, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 from winback.llm.jaccard_join import JaccardJoin
 from winback.llm.prefix_tree import PrefixTree, ShingleSet
 
@@ -70,6 +70,12 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(kept) == [(None, "own"), (2, "A  b"), (2, "other"), (4, None), (5, "")]
 
 
+def test_texts_are_not_regrouped_where_no_row_is_repeated(spark):
+    kept = JaccardJoin(frame(spark, [(1, "a b"), (2, "a b"), (2, "other")])).deduplicated()
+    assert "first(text" not in final_plan(kept)
+    assert rows_of(kept) == [(1, "a b"), (2, "other")]
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(1, 511), st.integers(0, 2)), max_size=25), st.integers(1, 10))
 def test_the_tree_prunes_no_similar_set(members, tenths):

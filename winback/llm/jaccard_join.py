@@ -71,7 +71,11 @@ class JaccardJoin:
         component = F.coalesce(F.col("root"), F.col("node")).alias("component")
         keepers = firsts.groupBy(component, "doc_id").agg(F.min("text_hash").alias("text_hash"))
         keys = keepers.select(F.struct("doc_id", "text_hash").alias(key))
-        return self._docs.withColumn(key, row_key()).join(keys, key, "left_semi").dropDuplicates([key]).drop(key)
+        rows = self._docs.withColumn(key, row_key())
+        if not self._sets.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
+            # Ahead of the join, each task merges its own repeats, so they never pile up in one.
+            rows, keys = rows.dropDuplicates([key]), keys.distinct()
+        return rows.join(keys, key, "left_semi").drop(key)
 
     def classes(self) -> DataFrame:
         """Per row with words, ``(doc_id, class_id)``: the smallest id among the documents with the very same set."""
