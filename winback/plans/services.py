@@ -17,6 +17,11 @@ from pyspark.sql.types import StringType, StructType, TimestampNTZType
 from winback.plans.execution import materialized
 from winback.sources.files import SharedFolder, temporary_folder
 
+# Unless a service fixes its rows per task, a wave is made of one or more shares with this many.
+ROWS_PER_TASK = 1000
+_MOST_SHARES = 100
+_MOST_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class Service:
@@ -26,32 +31,40 @@ class Service:
         connect: run once per task; returns the thread-safe function that is called with each row's arguments.
         calls_per_task: calls that one task waits on at a time.
         tasks: tasks that call at the same time; by default one per core of the cluster.
-        rows_per_task: about how many rows a task gets, and so how many calls a lost task repeats.
+        rows_per_task: about how many rows a task gets, and so how many calls a lost task repeats. By default it
+            starts at 1000 and follows the service's pace, up to 100,000.
         reconnect_after: the seconds to wait before each further attempt to connect.
+        wave_seconds: without ``rows_per_task``, waves grow until one takes about this long.
     """
 
     connect: Callable[[], Callable[..., str | None]]
     calls_per_task: int = 8
     tasks: int | None = None
-    rows_per_task: int = 1000
+    rows_per_task: int | None = None
     reconnect_after: Sequence[float] = (0.2, 1.0, 3.0)
+    wave_seconds: float = 30.0
 
 
 def waves(rows: DataFrame, service: Service, key: Sequence[str]) -> Iterator[DataFrame]:
-    """Rows cut, by a hash of their unique ``key``, into shares that each fill the service's tasks once.
+    """Rows cut, by a hash of their unique ``key``, into waves that each fill the service's tasks once.
 
-    A job that stores each wave's answers before it starts the next repeats one wave at most after a stop.
+    A job that stores each wave's answers before it starts the next repeats one wave at most after a stop. Each wave
+    costs a Spark job and a version of the store whatever its size, so a service that answers quickly gets larger ones.
     """
     spark, rows = rows.sparkSession, materialized(rows, "calls")
-    count = math.ceil(rows.count() / (_tasks(rows, service) * service.rows_per_task))
+    count = math.ceil(rows.count() / (_tasks(rows, service) * (service.rows_per_task or ROWS_PER_TASK)))
     if count <= 1:
         yield from [rows] * count
         return
     folder = SharedFolder(spark, temporary_folder(spark, "waves"))
     numbered = rows.withColumn("wave", F.pmod(F.xxhash64(*key), F.lit(count))).hint("rebalance", "wave")
     numbered.write.partitionBy("wave").parquet(folder.resolve("rows"))
-    for wave in folder.subfolders("rows"):
-        yield spark.read.schema(rows.schema).parquet(folder.resolve(wave))
+    shares, size = folder.subfolders("rows"), 1
+    while shares:
+        wave, shares, began = shares[:size], shares[size:], time.monotonic()
+        yield spark.read.schema(rows.schema).parquet(*map(folder.resolve, wave))
+        if service.rows_per_task is None:
+            size = _next_size(size, time.monotonic() - began, service.wave_seconds)
 
 
 def with_answers(wave: DataFrame, service: Service, arguments: Sequence[str]) -> DataFrame:
@@ -84,13 +97,20 @@ def with_answers(wave: DataFrame, service: Service, arguments: Sequence[str]) ->
 
         added = pa.struct({"answer": pa.string(), "error": pa.string(), "called_at": pa.timestamp("us")})
         with ThreadPoolExecutor(calls_per_task) as pool:
+            each = pool.map if calls_per_task > 1 else map
             for batch in batches:
-                outcomes = pa.array(list(pool.map(call, batch.select(arguments).to_pylist())), added)
+                outcomes = pa.array(list(each(call, batch.select(arguments).to_pylist())), added)
                 yield pa.record_batch([*batch.columns, *outcomes.flatten()], [*batch.schema.names, *added.names])
 
     schema = StructType(list(wave.schema)).add("answer", StringType()).add("error", StringType())
     return wave.repartition(_tasks(wave, service)).mapInArrow(call_service, schema.add("called_at", TimestampNTZType()))
 
 
+def _next_size(shares: int, seconds: float, wanted_seconds: float) -> int:
+    """How many shares fit into the wanted time at the last wave's pace. One quick wave is trusted only so far."""
+    growth = _MOST_GROWTH if seconds * _MOST_GROWTH <= wanted_seconds else wanted_seconds / seconds
+    return max(1, min(int(shares * growth), _MOST_SHARES))
+
+
 def _tasks(rows: DataFrame, service: Service) -> int:
     return service.tasks or rows.sparkSession.sparkContext.defaultParallelism
