@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from itertools import islice
@@ -12,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import event, product, rows_of, sql_rows
+from tests.support import LARGE_JOINS, event, executed_plans, product, rows_of, session_settings, sql_rows
 from winback.domain import PURCHASE, VIEW
 from winback.functions.times import moment
 from winback.models import churn, clusters, forecast, propensity, recommendations, response
@@ -136,6 +137,28 @@ def test_a_product_with_widely_spread_traffic_keeps_its_neighbours(make_shop):
     assert rows_of(advice, "product_id", "score") == [(f"p{n:02d}", score) for n in range(5)]
 
 
+def test_lists_that_cannot_change_the_top_are_not_read_further(spark, make_shop):
+    # The browser has seen all of the hub's many neighbours, and any bestseller outscores them.
+    def viewed(user_id, session_id, *product_ids):
+        return [event(VIEW, user_id=user_id, product_id=name, session_id=session_id) for name in product_ids]
+
+    events = [row for n in range(60) for row in viewed("browser", f"s{n}", "hub", f"p{n:02d}")]
+    events += [row for n in range(100) for row in viewed(f"u{n}", "s", f"best{n % 5}")]
+    shop = make_shop(products=[product(name) for name in {row["product_id"] for row in events}], user_events=events)
+    with session_settings(spark, LARGE_JOINS), executed_plans(spark) as plans:
+        advice = recommendations.recommendations(shop.events, shop.products).where("user_id = 'browser'")
+    assert rows_of(advice, "place", "product_id") == [(n + 1, f"best{n}") for n in range(5)]
+    assert len(set(re.findall(r"/unfinished-\w+", "".join(plans)))) == 1
+
+
+def test_a_user_who_has_seen_the_top_of_every_list_gets_what_lies_behind(make_shop):
+    events = [event(VIEW, product_id=f"p{n:02d}", session_id=f"s{n}") for n in range(70)]
+    events += [event(VIEW, user_id="other", product_id="a")]
+    shop = make_shop(products=[product("a"), *(product(f"p{n:02d}") for n in range(80))], user_events=events)
+    advice = recommendations.recommendations(shop.events, shop.products).where("user_id = 'u1'")
+    assert rows_of(advice, "place", "product_id") == list(enumerate(["a", "p70", "p71", "p72", "p73"], start=1))
+
+
 def test_churn_learns_from_a_label_however_many_commoner_ones_there_are(make_shop):
     def visits(segment, count, churned, day=date(2025, 2, 1)):
         shared = {"customer_segment": segment, "website_visit_date": day}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.domain import PAIR, SESSION
@@ -20,6 +20,9 @@ AFFINITY_WEIGHT = 0.2
 _START = 0
 _DEEPENING = 8
 
+# Users go by a number for the same reason. This one is for events without a user, which rule out no product.
+_NOBODY = 0
+
 
 def recommendations(history: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """For every user in ``history``, the best products that they have no event on, by ``place`` and ``score``.
@@ -27,24 +30,19 @@ def recommendations(history: DataFrame, products: DataFrame, count: int = 5) ->
     A product scores its share of all users' attention, plus its strongest affinity to a product that the user has
     seen. Affinity is learned from the order in which sessions first come across products, and none is discarded.
 
-    Each product's neighbours are listed once by that score, as is the whole catalogue by attention. Whatever stands
-    behind ``count`` unseen products in a list cannot reach the top through it. So a user's lists are read only that
-    far, and the places are those of scoring every product.
+    Each product's neighbours are listed once by that score, as is the whole catalogue by attention. A user's list is
+    read only while its next entry would beat the last of their ``count`` best so far. Nothing behind that can reach the
+    top, so the places are those of scoring every product.
     """
     firsts = [F.min("event_ts").alias("event_ts"), F.min("event_id").alias("event_id")]
     sightings = materialized(history.groupBy(*SESSION, "product_id").agg(*firsts), "sightings")
     pairs = materialized(sightings.select(*PAIR).distinct(), "pairs")
     charts = _charts(pairs, products.select("product_id"))
-    starts = pairs.select("user_id", F.lit(_START).alias("rank")).distinct()
-    seen, (entries, lists) = together(
-        history.sparkSession,
-        lambda: materialized(pairs.join(charts, "product_id").select(*starts.columns).union(starts), "seen"),
-        lambda: _lists(sightings, charts),
+    (users, seen), entries = together(
+        history.sparkSession, lambda: _seen(pairs, charts), lambda: _lists(sightings, charts)
     )
-    unseen = _first_unseen(seen, entries, lists, count)
-    candidates = unseen.groupBy("user_id", "rank").agg(F.max("score").alias("score"))
-    best = top_per_key(candidates, ["user_id"], [F.desc("score"), "rank"], count)
-    return best.join(charts, "rank").select("user_id", "place", "product_id", "score")
+    best = _best_unseen(seen, entries, count).join(charts, "rank").join(users, "user_no", "left")
+    return best.select("user_id", "place", "product_id", "score")
 
 
 def _charts(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -54,8 +52,17 @@ def _charts(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
     return materialized(ranked(shares, [F.desc("attention"), "product_id"], "rank"), "charts")
 
 
-def _lists(sightings: DataFrame, charts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries ``(position, rank, score)`` of all lists, and each ``source``'s ``next`` and ``last`` position."""
+def _seen(pairs: DataFrame, charts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every user's ``user_no``, and by that number the ``rank`` of the start and of each product they have seen."""
+    users = materialized(ranked(pairs.select("user_id").dropna().distinct(), ["user_id"], "user_no"), "users")
+    numbered = pairs.join(users, "user_id", "left").fillna(_NOBODY, "user_no")
+    nobody = pairs.where(F.col("user_id").isNull()).select(F.lit(_NOBODY)).distinct()
+    starts = users.select("user_no").union(nobody).withColumn("rank", F.lit(_START))
+    return users, materialized(numbered.join(charts, "product_id").select(*starts.columns).union(starts), "seen")
+
+
+def _lists(sightings: DataFrame, charts: DataFrame) -> DataFrame:
+    """The entries ``(rank, score)`` of each ``source``'s list, at a ``depth`` that counts from 0 for the best."""
     listed = sightings.join(charts, "product_id")
     moves = with_next(listed, SESSION, F.col("rank"), HotKeys.among(SESSION, sightings)).dropna()
     both_ways = moves.select(F.stack(F.lit(2), "this", "next", "next", "this").alias("source", "rank"))
@@ -64,24 +71,39 @@ def _lists(sightings: DataFrame, charts: DataFrame) -> tuple[DataFrame, DataFram
     score = F.col("attention") + AFFINITY_WEIGHT * F.col("count") / (F.col("moves") + PRETENDED_MOVES)
     scored = links.join(charts, "rank").select("source", "rank", score.alias("score"))
     scored = materialized(scored.union(charts.select(F.lit(_START), "rank", "attention")), "affinities")
-    entries = materialized(ranked(scored, ["source", F.desc("score"), "rank"], "position"), "lists")
-    lists = entries.groupBy("source").agg(F.min("position").alias("next"), F.max("position").alias("last"))
-    return entries.drop("source"), lists
+    entries = ranked(scored, ["source", F.desc("score"), "rank"], "position")
+    entries = skew_safe_join(entries, entries.groupBy("source").agg(F.min("position").alias("first")), ["source"])
+    depth = F.col("position") - F.col("first")
+    return materialized(entries.select(*scored.columns, depth.alias("depth")), "lists")
 
 
-def _first_unseen(seen: DataFrame, entries: DataFrame, lists: DataFrame, count: int) -> DataFrame:
-    """At least the first ``count`` unseen entries of each of a user's lists. The few that need more go ever deeper."""
-    reading = skew_safe_join(seen.withColumnRenamed("rank", "source"), lists, ["source"]).drop("source")
-    reading, found, depth = reading.withColumn("lacking", F.lit(count)), [], count + 2
+def _best_unseen(seen: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+    """Each user's ``count`` best unseen entries of their lists. The few lists that may hold better go ever deeper."""
+    depth = F.col("depth")
+    reading, ruled_out = seen.withColumnRenamed("rank", "source"), seen.where(F.col("user_no") != _NOBODY)
+    settled, carried, start, stop = [], [], 0, count + 2
     while True:
-        positions = F.explode(F.sequence("next", F.least("last", F.col("next") + depth - 1)))
-        read = reading.withColumn("position", positions).join(entries, "position")
-        read = read.join(seen.withColumn("is_seen", F.lit(True)), ["user_id", "rank"], "left")
-        read = materialized(read.drop("position"), "candidates")
-        found.append(read.where("is_seen IS NULL"))
-        progress = read.groupBy(*reading.columns).agg(F.count_if(F.col("is_seen").isNull()).alias("unseen"))
-        progress = progress.withColumns({"next": F.col("next") + depth, "lacking": F.col("lacking") - F.col("unseen")})
-        reading = materialized(progress.where("lacking > 0 AND next <= last").drop("unseen"), "unfinished")
+        read = reading.join(entries.where(depth.between(start, stop - 1)), "source").select("user_no", "rank", "score")
+        candidates = _unseen_once(stacked([read, *carried]), ruled_out)
+        best = materialized(top_per_key(candidates, ["user_no"], [F.desc("score"), "rank"], count), "best")
+        upcoming = reading.join(entries.where(depth == stop), "source")
+        reading = materialized(_promising(upcoming, best.where(F.col("place") == count)), "unfinished")
         if reading.isEmpty():
-            return stacked(found)
-        depth *= _DEEPENING
+            return stacked([*settled, best])
+        unsettled = reading.select("user_no").distinct()
+        settled.append(best.join(unsettled, "user_no", "left_anti"))
+        carried = [best.join(unsettled, "user_no", "left_semi").drop("place")]
+        start, stop = stop, stop * _DEEPENING
+
+
+def _unseen_once(read: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each unseen product with its highest score. One sort does both: a seen product's row has no score and leads."""
+    leads = F.lag("rank").over(Window.partitionBy("user_no", "rank").orderBy(F.desc_nulls_first("score"))).isNull()
+    return stacked([read, seen]).withColumn("leads", leads).where("leads AND score IS NOT NULL").drop("leads")
+
+
+def _promising(upcoming: DataFrame, last_places: DataFrame) -> DataFrame:
+    """The lists whose upcoming entry would beat their user's last place, or whose user has places left to fill."""
+    standing = F.struct((-F.col("score")).alias("shortfall"), "rank")
+    compared = upcoming.join(last_places.select("user_no", standing.alias("to_beat")), "user_no", "left")
+    return compared.where(F.col("to_beat").isNull() | (standing < F.col("to_beat"))).select("user_no", "source")
