@@ -14,6 +14,7 @@ import pytest
 
 from tests.awkward_shop import NAMES, TRICKY_FOR_CSV
 from tests.support import (
+    LARGE_JOINS,
     NOON,
     assert_matches_sql,
     delivered,
@@ -23,8 +24,10 @@ from tests.support import (
     offer,
     product,
     rows_of,
+    session_settings,
     sql_rows,
     stopping_at_publish,
+    treating_small_keys_as_hot,
     user,
 )
 from winback.domain import CART, PURCHASE, VIEW
@@ -215,6 +218,18 @@ def test_an_erased_account_is_in_no_file_of_the_new_store(spark, make_shop, tmp_
     assert third.highest_id(USER_EVENTS) == last_event["event_id"]
 
 
+def test_an_erasure_does_not_bring_a_huge_account_into_one_task(spark, make_shop):
+    long_ago, names = NOON - timedelta(days=40), ["guest", "robot", "active", "idle"]
+    visits = [("guest", NOON)] * 100 + [("robot", long_ago)] * 50 + [("active", NOON), ("idle", long_ago)]
+    shop = make_shop(users=list(map(user, names)), user_events=[event(VIEW, at, name) for name, at in visits])
+    store = Store.scratch(spark)
+    with treating_small_keys_as_hot(spark), session_settings(spark, LARGE_JOINS), executed_plans(spark) as plans:
+        erase_idle_accounts(shop, store, NOON)
+    assert rows_of(store.events.groupBy("user_id").count()) == [("active", 1), ("guest", 100)]
+    (write,) = [plan for plan in plans if f"{store.path}/user_events/" in plan]
+    assert re.findall(r"(SortMergeJoin|BroadcastHashJoin).*LeftAnti", write) == ["SortMergeJoin", "BroadcastHashJoin"]
+
+
 def test_the_first_repeat_can_be_the_second_of_three_copies(make_store):
     ids = {"a": [1, 4, 9], "b": [2, 6], "c": [3]}
     store = make_store(user_events=[event(VIEW, user_id=name, event_id=number) for name in ids for number in ids[name]])

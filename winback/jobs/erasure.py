@@ -17,6 +17,7 @@ from winback.jobs.dispatch import DISPATCH_LOG
 from winback.jobs.retention import finished_run_marks
 from winback.plans.execution import materialized, together
 from winback.plans.joins import side_by_side, stacked
+from winback.plans.skew import HotKeys
 from winback.settings import DEFAULTS, Settings
 from winback.sources.schemas import MODEL_REPLIES, OFFER_CONVERSIONS, PRODUCTS, SENT_OFFERS, USER_EVENTS, USERS, Table
 from winback.sources.store import Store, gathered
@@ -54,7 +55,13 @@ def _kept_rows(shop: Shop, idle_before: datetime) -> dict[Table, DataFrame]:
         OFFER_CONVERSIONS: shop.offers.join(erased, "user_id", "left_semi").select("offer_id"),
         DISPATCH_LOG: contacts.groupBy("recipient").agg(F.bool_and("idle").alias("idle")).where("idle").drop("idle"),
     }
-    return {table: shop.read(table).join(keys, keys.columns, "left_anti") for table, keys in removed.items()}
+    kept = together(shop.spark, *(partial(_without, shop.read(table), keys) for table, keys in removed.items()))
+    return dict(zip(removed, kept))
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A plain anti-join would sort all rows of the guest account, or of a placeholder contact, in one task."""
+    return HotKeys.among(keys.columns, rows).without(rows, keys)
 
 
 def _inherited_marks(source: Shop) -> dict:

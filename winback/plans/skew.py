@@ -82,6 +82,15 @@ class HotKeys:
         hot_totals = hot.groupBy("hot_key").agg(*(total.alias(name) for name, total in totals.items()))
         return ordinary.withColumns(windowed).unionByName(hot.join(F.broadcast(hot_totals), "hot_key").drop("hot_key"))
 
+    def without(self, rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+        """The rows whose key is not in ``unwanted``. Those of the few hot keys are looked up where they lie."""
+        keys = list(self.keys)
+        if not self:
+            return rows.join(unwanted, keys, "left_anti")
+        (ordinary, hot), (_, hot_unwanted) = self.split(rows), self.split(unwanted.select(*keys))
+        kept_hot = hot.join(F.broadcast(hot_unwanted.distinct()), keys, "left_anti")
+        return ordinary.join(unwanted, keys, "left_anti").unionByName(kept_hot)
+
 
 def slice_by_slice(sliced: DataFrame) -> DataFrame:
     """Give each slice a task of its own.
