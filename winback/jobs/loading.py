@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winback.functions.numbers import MONEY
-from winback.plans.execution import together
+from winback.plans.execution import small_splits, together
 from winback.plans.joins import skew_safe_join, stacked
 from winback.sources import feeds
 from winback.sources.feeds import REJECTED_ROWS
@@ -28,7 +28,7 @@ from winback.sources.schemas import (
     USERS,
     Table,
 )
-from winback.sources.store import Staged, Store, gathered
+from winback.sources.store import Staged, Store, gathered, gathered_if_scattered
 from winback.sources.tables import Shop
 from winback.sources.text_log import read_entries
 
@@ -66,8 +66,13 @@ def load_deliveries(store: Store, user_feed: DataFrame, product_feed: DataFrame,
 
 def import_tables(store: Store, source: Shop) -> None:
     """Replace the four tables with typed copies of those in a folder, a database or a dump."""
-    copies = [partial(store.stage, table, gathered(table, source.read(table))) for table in SHOP_TABLES]
-    _start_over(store, together(store.spark, *copies))
+
+    def copy(table: Table) -> Staged:
+        return store.stage(table, gathered_if_scattered(table, source.read(table)))
+
+    with small_splits(store.spark):
+        copies = together(store.spark, *(partial(copy, table) for table in SHOP_TABLES))
+    _start_over(store, copies)
 
 
 def control_totals(shop: Shop) -> DataFrame:

@@ -14,7 +14,7 @@ from winback.operators.sketches import daily_reach_sketches, merged_reach
 from winback.plans.execution import materialized
 from winback.plans.pruning import within
 from winback.sources.schemas import TIME, Table
-from winback.sources.store import Staged, Store, gathered, parts_of
+from winback.sources.store import Lookup, Staged, Store, gathered
 
 PAIR_ACTIVITY = Table.of(
     "pair_activity",
@@ -55,18 +55,20 @@ def stage_activity(
     """A table of activity per pair with more activity added, to publish as a replacement.
 
     Only the buckets of the added pairs are rewritten. The stored rows are joined to them rather than aggregated with
-    them, so they are not shuffled as long as Spark measures the addition to be small enough to broadcast.
+    them, so they are not shuffled as long as the addition to each bucket is small enough to broadcast.
     ``completed`` gives the changed pairs any further columns of the table.
     """
     table = store.bucketed(table)
     if not store.folders(table):
         return store.stage(table, gathered(table, completed(added).select(*table.columns)))
-    added = materialized(added, "activity")
-    parts = parts_of(table, added)
-    stored, keys = store.read_parts(table, parts), added.select(*PAIR)
-    merged = merged_activity(stored.join(keys, PAIR, "left_semi").select(*added.columns).union(added), *PAIR)
-    changed = gathered(table, completed(merged).select(*table.columns))
-    return store.stage_parts(table, parts, stored.join(keys, PAIR, "left_anti").unionByName(changed))
+
+    def with_added(stored: DataFrame, batch: DataFrame, lookup: Lookup) -> DataFrame:
+        keys = lookup(batch.select(*PAIR))
+        merged = merged_activity(stored.join(keys, PAIR, "left_semi").select(*batch.columns).union(batch), *PAIR)
+        changed = gathered(table, completed(merged).select(*table.columns))
+        return stored.join(keys, PAIR, "left_anti").unionByName(changed)
+
+    return store.stage_changed(table, materialized(added, "activity"), with_added)
 
 
 def update_daily_reach(store: Store, events: DataFrame, batches: int = 1) -> DataFrame:

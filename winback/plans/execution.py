@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from winback.sources.files import temporary_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_SMALL_SPLIT = 32 * 1024**2
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,6 +44,24 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task reads no more of a table's files than it can sort in memory.
+
+    A write with ``partitionBy`` sorts each task's rows, which take about ten times the room that they do in Parquet.
+    """
+    before = spark.conf.get(_SPLIT_SIZE)
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", before.strip().lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") <= _SMALL_SPLIT:
+        yield
+        return
+    spark.conf.set(_SPLIT_SIZE, _SMALL_SPLIT)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SIZE, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions inside the block. Spark recomputes whatever a lost executor held."""

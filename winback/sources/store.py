@@ -12,22 +12,36 @@ the parts that it touches.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from winback.plans.execution import small_splits
 from winback.sources.files import SharedFolder, temporary_folder
 from winback.sources.schemas import NOTIFICATION_LOG, SHOP_TABLES, Table
 from winback.sources.tables import ParquetShop, TableFolder
 
 _PART = "part"
 
+# Much of every table is random ids in hexadecimal, which Spark's default codec hardly shrinks.
+_CODEC = "zstd"
+
+MOST_BROADCAST_CHANGES = 250_000
+
+# Copied rows are worth a shuffle only if they would make many small files per part, or one task holds too many to sort.
+_FEW_FILES = 3
+_SMALL_FILE_ROWS = 10_000
+_MOST_TASK_ROWS = 3_000_000
+
+# Marks the side of a join that holds a batch of changes: for broadcast if the batch is known to be small.
+Lookup = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -114,7 +128,7 @@ class Store(ParquetShop):
         rows = _typed(rows, table)
         folder = self._new_folder(table)
         writer = rows.withColumn(_PART, _part(table)).write.partitionBy(_PART) if table.divided_by else rows.write
-        writer.parquet(self._files.resolve(folder))
+        writer.parquet(self._files.resolve(folder), compression=_CODEC)
         return Staged(table, self._files.subfolders(folder) if table.divided_by else [folder], rows.schema)
 
     def stage_split(self, rows: DataFrame, condition: Column, chosen: Table, rest: Table) -> tuple[Staged, Staged]:
@@ -124,7 +138,7 @@ class Store(ParquetShop):
         destination = F.when(condition, chosen.name).otherwise(rest.name)
         part = F.when(condition, _part(chosen)).otherwise(_part(rest))
         writer = rows.withColumns({"into": destination, _PART: part}).write.partitionBy("into", _PART)
-        writer.parquet(self._files.resolve(folder))
+        writer.parquet(self._files.resolve(folder), compression=_CODEC)
 
         def written(table: Table) -> Staged:
             return Staged(table, self._files.subfolders(f"{folder}/into={table.name}"), rows.schema)
@@ -144,16 +158,43 @@ class Store(ParquetShop):
         kept = [folder for folder in self.folders(table) if _part_of(folder) not in (None, *parts)]
         return Staged(table, [*kept, *self.stage(table, rows.select(*table.columns)).folders])
 
+    def stage_changed(
+        self, table: Table, changes: DataFrame, changed: Callable[[DataFrame, DataFrame, Lookup], DataFrame]
+    ) -> Staged:
+        """The whole table with ``changed(stored, changes, lookup)`` in place of the parts that ``changes`` belong to.
+
+        The parts are rewritten in batches whose changes are few enough to broadcast, so no stored row is shuffled.
+        Only undivided files, and parts with too many changes of their own, are joined by a shuffle and gathered again.
+        """
+
+        def rows_of(parts: list[str], lookup: Lookup) -> DataFrame:
+            own = changes.where(_part(table).isin(parts))
+            return changed(self.read_parts(table, parts), own, lookup).select(*table.columns)
+
+        sizes, folders = dict(changes.groupBy(_part(table)).count().collect()), self.folders(table)
+        is_divided = all(map(_part_of, folders))
+        light = {part: size for part, size in sizes.items() if is_divided and size <= MOST_BROADCAST_CHANGES}
+        if heavy := [part for part in sizes if part not in light]:
+            folders = self.stage_parts(table, heavy, gathered(table, rows_of(heavy, lambda rows: rows))).folders
+        folders = [folder for folder in folders if _part_of(folder) not in light]
+        with small_splits(self.spark):
+            for parts in _batches(light, MOST_BROADCAST_CHANGES):
+                folders += self.stage(table, rows_of(parts, F.broadcast)).folders
+        return Staged(table, folders)
+
     def stage_update(self, table: Table, changes: DataFrame) -> Staged:
         """The whole table with the non-null values of ``changes`` set, to publish as a replacement.
 
         ``changes`` has one row per key, and the column that the table is divided by, which it must leave as it is.
         """
-        key, parts = list(table.key), parts_of(table, changes)
+        key = list(table.key)
         new_values = {name: F.coalesce(f"new.{name}", name) for name in changes.columns if name not in key}
-        packed = changes.select(*key, F.struct(*new_values).alias("new"))
-        updated = self.read_parts(table, parts).join(packed, key, "left").withColumns(new_values).drop("new")
-        return self.stage_parts(table, parts, gathered(table, updated))
+
+        def updated(stored: DataFrame, batch: DataFrame, lookup: Lookup) -> DataFrame:
+            packed = batch.select(*key, F.struct(*new_values).alias("new"))
+            return stored.join(lookup(packed), key, "left").withColumns(new_values)
+
+        return self.stage_changed(table, changes, updated)
 
     def publish(
         self,
@@ -223,6 +264,32 @@ def gathered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(_PART, _part(table)).hint("rebalance", _PART).drop(_PART) if table.divided_by else rows
 
 
+def gathered_if_scattered(table: Table, rows: DataFrame) -> DataFrame:
+    """Like :func:`gathered`, unless the tasks that read the rows would write few or large files as it is.
+
+    That takes a pass over the dividing column, and spares a table that lies roughly in order of time a whole shuffle.
+    """
+    if not table.divided_by:
+        return rows
+    files = rows.select(F.spark_partition_id().alias("task"), _part(table).alias(_PART)).groupBy("task", _PART).count()
+    many, small = F.count("*") > _FEW_FILES * F.count_distinct(_PART), F.avg("count") < _SMALL_FILE_ROWS
+    large_task = F.max("task_rows") > _MOST_TASK_ROWS
+    files = files.withColumn("task_rows", F.sum("count").over(Window.partitionBy("task")))
+    return gathered(table, rows) if files.agg(many & small | large_task).first()[0] else rows
+
+
+def _batches(sizes: Mapping[str, int], most: int) -> list[list[str]]:
+    """Parts in groups whose sizes add up to no more than ``most``."""
+    batches, room = [], 0
+    for part, size in sorted(sizes.items()):
+        if size > room:
+            batches.append([])
+            room = most
+        batches[-1].append(part)
+        room -= size
+    return batches
+
+
 def _part(table: Table) -> Column:
     return F.coalesce(F.expr(table.divided_by or "NULL").cast("string"), F.lit("other"))
 
