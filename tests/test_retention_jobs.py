@@ -7,9 +7,22 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NOON, TICK, csv_records, event, journey, offer, product, rows_of, stopping_at_publish, user
+from tests.support import (
+    NOON,
+    TICK,
+    csv_records,
+    event,
+    executed_plans,
+    journey,
+    offer,
+    product,
+    rows_of,
+    stopping_at_publish,
+    user,
+)
 from winback.domain import PURCHASE, VIEW
 from winback.jobs import conversions
 from winback.jobs.cycle import run_cycle
@@ -224,6 +237,16 @@ def test_a_failed_step_stops_the_cycle_and_a_restart_finishes_it(spark, shop, tm
     assert csv_records(tmp_path / "reports" / "kpi_summary")[1] == ["Revenue", "200.00"]
 
 
+def test_a_cycle_carries_no_unused_sums_and_stores_compact_files(spark, shop):
+    store = Store.scratch(spark)
+    with executed_plans(spark) as plans:
+        run_cycle(store, shop, RUN_AT, Campaign(), ["setup", "run"])
+    assert "cart_count" in "".join(plans) and "cart_value" not in "".join(plans)
+    files = [pq.read_metadata(file) for file in store.offers.inputFiles()]
+    assert sum(file.num_rows for file in files) == 7
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_an_export_after_a_later_write_back_shows_its_revenue(spark, shop, tmp_path):
     store, campaign = Store(spark, tmp_path / "store"), Campaign(reports=ReportFolder(spark, tmp_path / "reports"))
     run_cycle(store, shop, RUN_AT, campaign, ["setup", "run", "export"])

@@ -66,7 +66,7 @@ def run_retention(
     """
     with _attempt(store, run_at):
         activity = update_pair_activity(store, store.events) if incremental else pair_activity(store.events)
-        activity = activity.drop("first_ts", "last_ts")
+        activity = activity.drop("first_ts", "last_ts") if campaign.reports else activity.select(*PAIR, *COUNTS)
         with cached(with_details(activity, store.users, store.products, "left")) as pairs:
             _run(store, run_at, pairs.where(is_known()), campaign, pairs)
     return offers_of_run(store, run_at)
