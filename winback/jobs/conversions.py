@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from winback.domain import PAIR, PURCHASE
 from winback.functions.times import WEEK
 from winback.operators.attribution import purchases_after_offers
-from winback.plans.execution import together
+from winback.plans.execution import cached, together
 from winback.plans.joins import skew_safe_join
 from winback.plans.pruning import spans_of, within
 from winback.plans.ranking import with_new_ids
@@ -51,7 +51,7 @@ def write_back(store: Store, confirmations: DataFrame, confirmable: DataFrame |
     Both tables change in one step, and only pending offers convert, so a rerun adds nothing. ``confirmable`` narrows
     the stored offers that the confirmations can mean. Returns every offer's state with the purchase just added.
     """
-    offers = store.offers if confirmable is None else confirmable
+    offers = (store.offers if confirmable is None else confirmable).select("offer_id", *PAIR, "sent_at", "converted")
     nearby = offers.where(within("offer_id", spans_of(confirmations, "offer_id")))
     named = nearby.join(confirmations.select("offer_id").distinct(), "offer_id", "left_semi")
     fault = (
@@ -59,14 +59,14 @@ def write_back(store: Store, confirmations: DataFrame, confirmable: DataFrame |
         .when(F.col("sent_at").isNull(), "unknown_offer")
         .when(F.col("converted_at") < F.col("sent_at"), "before_sending")
     )
-    judged = skew_safe_join(confirmations, named, ["offer_id"], "left").withColumn("reason", fault)
-    invalid = judged.dropna(subset="reason").select(*REJECTED_CONFIRMATIONS.columns)
-    confirmed, rejected, highest_event_id = together(
-        store.spark,
-        partial(store.stage, CONFIRMED_CONVERSIONS, _new_conversions(judged, store.products)),
-        partial(store.stage, REJECTED_CONFIRMATIONS, invalid.subtract(store.read(REJECTED_CONFIRMATIONS))),
-        partial(store.highest_id, USER_EVENTS),
-    )
+    with cached(skew_safe_join(confirmations, named, ["offer_id"], "left").withColumn("reason", fault)) as judged:
+        invalid = judged.dropna(subset="reason").select(*REJECTED_CONFIRMATIONS.columns)
+        confirmed, rejected, highest_event_id = together(
+            store.spark,
+            partial(store.stage, CONFIRMED_CONVERSIONS, _new_conversions(judged, store.products)),
+            partial(store.stage, REJECTED_CONFIRMATIONS, invalid.subtract(store.read(REJECTED_CONFIRMATIONS))),
+            partial(store.highest_id, USER_EVENTS),
+        )
 
     conversions = store.read_staged(confirmed)
     updated, purchases = together(

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.domain import PURCHASE
-from winback.functions.events import of_event, revenue
+from winback.functions.events import is_event
+from winback.functions.intent import has_bought
+from winback.functions.numbers import money_sum
+from winback.functions.records import record
 from winback.jobs.conversions import write_back
 from winback.jobs.loading import import_tables
 from winback.jobs.reports import export_reports
 from winback.jobs.retention import Campaign, offers_of_run, run_retention
-from winback.plans.joins import side_by_side, stacked
+from winback.operators.behaviour import pair_activity
+from winback.plans.execution import materialized
+from winback.plans.joins import stacked
 from winback.sources.run_log import RunLog
-from winback.sources.schemas import OFFER_CONVERSIONS
-from winback.sources.store import Store
+from winback.sources.schemas import OFFER_CONVERSIONS, SENT_OFFERS, USER_EVENTS, Table
+from winback.sources.store import Staged, Store
 from winback.sources.tables import Shop
 
 STEPS = ("setup", "run", "writeback", "export")
@@ -31,24 +37,45 @@ def run_cycle(
 
     A failed step stops the later ones. Started again with the same run time, the cycle skips what it has finished,
     unless an earlier step has run since. The export changes no table, and always describes the store as it is now.
+    Stored folders never change, so the run, the export and the totals share the activity of the same events.
     """
     if not steps or not set(steps) <= set(STEPS):
         raise ValueError(f"choose steps from {', '.join(STEPS)}")
     if "export" in steps and campaign.reports is None:
         raise ValueError("the export step needs a report folder")
+    versions: dict[str, Store] = {}
+    kept_activity: dict[Staged, DataFrame] = {}
+
+    def activity_of(events: Staged) -> DataFrame:
+        if events not in kept_activity:
+            activity = pair_activity(store.read_staged(events)).drop("first_ts", "last_ts")
+            kept_activity[events] = materialized(activity, "activity")
+        return kept_activity[events]
+
+    def run() -> None:
+        if "export" in steps:
+            activity = activity_of(Staged(USER_EVENTS, tuple(store.folders(USER_EVENTS))))
+            run_retention(store, run_at, replace(campaign, reports=None), activity=activity)
+        else:
+            run_retention(store, run_at, campaign)
 
     def write_back_confirmations() -> None:
         # The confirmations were delivered before this run, so an id that it happened to hand out is not theirs.
         older_offers = store.offers.join(offers_of_run(store, run_at), "offer_id", "left_anti")
         write_back(store, source.read(OFFER_CONVERSIONS), older_offers)
 
+    def export() -> None:
+        batches = _shared_folders({**versions, "export": store}, USER_EVENTS)
+        parts = [activity_of(events) for events, names in batches.items() if "export" in names]
+        export_reports(store, campaign.reports, campaign.settings, stacked(parts) if parts else None)
+
     actions = {
         "setup": lambda: import_tables(store, source),
-        "run": lambda: run_retention(store, run_at, replace(campaign, reports=None) if "export" in steps else campaign),
+        "run": run,
         "writeback": write_back_confirmations,
-        "export": lambda: export_reports(store, campaign.reports, campaign.settings),
+        "export": export,
     }
-    marks, descriptions = [f"cycle/{run_at.isoformat()}/{step}" for step in STEPS], []
+    marks = [f"cycle/{run_at.isoformat()}/{step}" for step in STEPS]
     for number, step in enumerate(STEPS, start=1):
         if step not in steps:
             continue
@@ -57,15 +84,51 @@ def run_cycle(
             with RunLog(store).attempt(f"cycle {step}", run_at):
                 actions[step]()
             store.publish(marks={mark: store.version, **dict.fromkeys(marks[number:])})
-        after_step = store_totals(Store(store.spark, store.path, store.marks[mark]))
-        descriptions.append(after_step.select(F.lit(number).alias("step_no"), F.lit(step).alias("step_name"), "*"))
-    return stacked(descriptions)
-
-
-def store_totals(shop: Shop) -> DataFrame:
-    """One row: events, offers, converted offers, revenue and purchasers."""
-    events = shop.events.agg(
-        F.count("*").alias("event_rows"), revenue(), F.count_distinct(of_event(PURCHASE, "user_id")).alias("purchasers")
-    )
-    offers = shop.offers.agg(F.count("*").alias("offer_rows"), F.count_if("converted").alias("converted_offers"))
-    return side_by_side(events, offers).select("event_rows", "offer_rows", "converted_offers", "revenue", "purchasers")
+        versions[step] = Store(store.spark, store.path, store.marks[mark])
+    return store_totals(store, versions, kept_activity)
+
+
+def store_totals(store: Store, versions: Mapping[str, Store], kept_activity: Mapping[Staged, DataFrame]) -> DataFrame:
+    """A row for the store's version after each step: events, offers, converted offers, revenue and purchasers.
+
+    Folders that several versions share are read once, and events not at all if their activity has been kept.
+    """
+
+    def purchases(events: Staged) -> DataFrame:
+        if events in kept_activity:
+            return kept_activity[events].where(has_bought()).select("user_id", "revenue")
+        bought = store.read_staged(events).where(is_event(PURCHASE))
+        return bought.select("user_id", F.zeroifnull("product_price").alias("revenue"))
+
+    def with_step_flags(table: Table, read: Callable[[Staged], DataFrame]) -> DataFrame:
+        return stacked(
+            read(group).withColumns({step: F.lit(step in holders) for step in versions})
+            for group, holders in (_shared_folders(versions, table) or {Staged(table): []}).items()
+        )
+
+    def totals(step: str) -> Column:
+        return record(
+            step_no=STEPS.index(step) + 1,
+            step_name=step,
+            event_rows=F.lit(versions[step].row_count(USER_EVENTS)).cast("bigint"),
+            offer_rows=F.count_if(step),
+            converted_offers=F.count_if(F.col(step) & F.col("converted")),
+            revenue=money_sum(f"spent_{step}"),
+            purchasers=F.count_if(F.col(f"spent_{step}").isNotNull() & F.col("user_id").isNotNull()),
+        )
+
+    spent = (F.sum(F.when(F.col(step), F.col("revenue"))).alias(f"spent_{step}") for step in versions)
+    buyers = with_step_flags(USER_EVENTS, purchases).groupBy("user_id").agg(*spent)
+    offers = with_step_flags(SENT_OFFERS, store.read_staged).select("converted", *versions)
+    return stacked([buyers, offers]).agg(F.array(*map(totals, versions)).alias("rows")).select(F.inline("rows"))
+
+
+def _shared_folders(versions: Mapping[str, Store], table: Table) -> dict[Staged, list[str]]:
+    """A table's folders in groups that the same versions hold, each with the names of those versions."""
+    holders, groups = defaultdict(list), defaultdict(list)
+    for name, version in versions.items():
+        for folder in version.folders(table):
+            holders[folder].append(name)
+    for folder, names in holders.items():
+        groups[tuple(names)].append(folder)
+    return {Staged(table, tuple(folders)): list(names) for names, folders in groups.items()}

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winback.domain import PAIR
 from winback.functions.numbers import fixed_places, plain_number
 from winback.operators import campaigns, dashboard, funnel, kpis
 from winback.operators.behaviour import merged_activity, pair_activity, pair_summary
@@ -36,32 +37,37 @@ def write_kpi_summary(folder: ReportFolder, lines: DataFrame) -> None:
     folder.write_in_order(KPI_SUMMARY, lines, "kpi_no")
 
 
-def export_reports(shop: Shop, folder: ReportFolder, settings: Settings = DEFAULTS) -> None:
-    """Replace all four CSV reports, from one state of the tables and a single pass over the events."""
-    with cached(pair_activity(shop.events).drop("first_ts", "last_ts")) as pairs:
-        write_reports(folder, pairs, pair_summary(pairs, shop.users, shop.products), shop.offers, settings)
+def export_reports(
+    shop: Shop, folder: ReportFolder, settings: Settings = DEFAULTS, activity: DataFrame | None = None
+) -> None:
+    """Replace all four CSV reports, from one state of the tables and a single pass over the events and the offers.
+
+    A caller who has the ``activity`` of the shop's events, in one or more rows per pair, can pass it in their place.
+    """
+    if activity is None:
+        with cached(pair_activity(shop.events).drop("first_ts", "last_ts")) as pairs:
+            write_reports(folder, pairs, pair_summary(pairs, shop.users, shop.products), shop.offers, settings)
+    else:
+        summary = pair_summary(merged_activity(activity, *PAIR), shop.users, shop.products)
+        write_reports(folder, activity, summary, shop.offers, settings)
 
 
 def write_reports(
     folder: ReportFolder, pairs: DataFrame, summary: DataFrame, offers: DataFrame, settings: Settings
 ) -> None:
-    """Write the four reports side by side, from the cached activity of all pairs and the summary of the known ones."""
+    """Write the four reports, from the kept activity of all pairs and the summary of the known ones."""
 
     def write_from_totals() -> None:
-        with cached(funnel.shopper_totals(merged_activity(pairs, "user_id"), settings)) as totals:
-            campaign_totals = campaigns.campaign_totals(offers)
-            together(
-                folder.spark,
-                lambda: write_funnel_summary(folder, funnel.funnel_stages(totals)),
-                lambda: write_kpi_summary(folder, kpis.kpi_report(kpis.all_figures(totals, campaign_totals, settings))),
-            )
-
-    together(
-        folder.spark,
-        lambda: folder.write(SEGMENTS, pair_segments(summary, settings)),
-        lambda: write_offer_performance(folder, campaigns.offer_performance(offers)),
-        write_from_totals,
-    )
+        with (
+            cached(funnel.shopper_totals(merged_activity(pairs, "user_id"), settings)) as totals,
+            cached(offers.groupBy("discount_applied", "channel", "converted").count()) as kinds,
+        ):
+            figures = kpis.all_figures(totals, campaigns.campaign_totals(kinds, F.col("count")), settings)
+            write_kpi_summary(folder, kpis.kpi_report(figures))
+            write_funnel_summary(folder, funnel.funnel_stages(totals))
+            write_offer_performance(folder, campaigns.offer_performance(kinds, F.col("count")))
+
+    together(folder.spark, lambda: folder.write(SEGMENTS, pair_segments(summary, settings)), write_from_totals)
 
 
 def report_inventory(folder: ReportFolder) -> DataFrame:

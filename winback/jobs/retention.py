@@ -58,14 +58,20 @@ class Campaign:
 
 
 def run_retention(
-    store: Store, run_at: datetime, campaign: Campaign = Campaign(), incremental: bool = False
+    store: Store,
+    run_at: datetime,
+    campaign: Campaign = Campaign(),
+    incremental: bool = False,
+    activity: DataFrame | None = None,
 ) -> DataFrame:
     """Make an offer for every known pair without a purchase, and return the rows added to ``sent_offers``.
 
     An ``incremental`` run keeps the activity per pair in the store, and so reads only the events that are new to it.
+    A caller who has the ``activity`` per pair of the stored events can pass it, and the run reads no event at all.
     """
     with _attempt(store, run_at):
-        activity = update_pair_activity(store, store.events) if incremental else pair_activity(store.events)
+        if activity is None:
+            activity = update_pair_activity(store, store.events) if incremental else pair_activity(store.events)
         activity = activity.drop("first_ts", "last_ts") if campaign.reports else activity.select(*PAIR, *COUNTS)
         with cached(with_details(activity, store.users, store.products, "left")) as pairs:
             _run(store, run_at, pairs.where(is_known()), campaign, pairs)
@@ -149,10 +155,10 @@ def _append_offers(store: Store, run_at: datetime, summary: DataFrame, campaign:
         offers = open_offers(summary, campaign.settings)
         numbered = with_new_ids(offers, PAIR, store.highest_id(SENT_OFFERS), "offer_id", block=len(CHANNELS))
         rows = with_envelopes(on_every_channel(write_messages(store, numbered, run_at, campaign.model), run_at))
-        return store.stage(SENT_OFFERS, rows.select(*_ENVELOPED_OFFERS.columns))
+        return store.stage(SENT_OFFERS, rows.select(*_ENVELOPED_OFFERS.columns), run_at.date().isoformat())
 
-    staged, totals, earlier_rows = together(store.spark, stage_offers, run_summary(summary).first, store.offers.count)
-    counts = {**totals.asDict(), "stored_rows": earlier_rows + totals.rows_appended}
+    staged, totals = together(store.spark, stage_offers, run_summary(summary).first)
+    counts = {**totals.asDict(), "stored_rows": store.row_count(SENT_OFFERS) + totals.rows_appended}
     store.publish(append=[staged], marks={_mark(run_at): {"folders": staged.folders, "counts": counts}})
     return store.read_staged(staged)
 

@@ -18,19 +18,23 @@ from winback.settings import DEFAULTS, Settings
 CHANNEL_TOTALS = {EMAIL: "emails_sent", SMS: "sms_sent", WHATSAPP: "whatsapp_sent"}
 
 
-def campaign_totals(sent_offers: DataFrame) -> DataFrame:
-    """The one row that all offer-side KPIs are derived from: messages, conversions and messages per channel."""
+def campaign_totals(sent_offers: DataFrame, per_row: Column | int = 1) -> DataFrame:
+    """The one row that all offer-side KPIs are derived from: messages, conversions and messages per channel.
+
+    ``per_row`` is the number of messages that a row stands for, if the offers are already counted in groups.
+    """
     return sent_offers.agg(
-        F.count("*").alias("total_offers_sent"),
-        F.count_if("converted").alias("total_conversions"),
-        *(F.count_if(F.col("channel") == channel).alias(name) for channel, name in CHANNEL_TOTALS.items()),
+        _messages_if(F.lit(True), per_row).alias("total_offers_sent"),
+        _messages_if(F.col("converted"), per_row).alias("total_conversions"),
+        *(_messages_if(F.col("channel") == channel, per_row).alias(name) for channel, name in CHANNEL_TOTALS.items()),
     )
 
 
-def offer_performance(sent_offers: DataFrame) -> DataFrame:
-    """Messages, conversions and conversion rate in percent per discount tier."""
+def offer_performance(sent_offers: DataFrame, per_row: Column | int = 1) -> DataFrame:
+    """Messages, conversions and conversion rate in percent per discount tier, at ``per_row`` messages a row."""
     tiers = sent_offers.groupBy(discount_label(F.col("discount_applied")).alias("discount_tier")).agg(
-        F.count("*").alias("messages_sent"), F.count_if("converted").alias("conversions")
+        _messages_if(F.lit(True), per_row).alias("messages_sent"),
+        _messages_if(F.col("converted"), per_row).alias("conversions"),
     )
     rate = rounded_percent(F.col("conversions"), F.col("messages_sent"))
     return tiers.withColumn("conversion_rate", rate.cast("double"))
@@ -128,3 +132,7 @@ def pending_sample(sent_offers: DataFrame, share: Fraction = Fraction(3, 10), se
     lot = F.xxhash64(F.lit(seed).cast("bigint"), "offer_id")
     last_lot = cut_below(pending, lot, lambda count: max(1, int(count * share)))
     return pending.where(lot <= F.lit(last_lot)).select("offer_id", *PAIR, "channel")
+
+
+def _messages_if(condition: Column, per_row: Column | int) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, per_row)))

@@ -15,16 +15,16 @@ import json
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from winback.plans.execution import small_splits
 from winback.sources.files import SharedFolder, temporary_folder
-from winback.sources.schemas import NOTIFICATION_LOG, SHOP_TABLES, Table
+from winback.sources.schemas import NOTIFICATION_LOG, SENT_OFFERS, SHOP_TABLES, USER_EVENTS, Table
 from winback.sources.tables import ParquetShop, TableFolder
 
 _PART = "part"
@@ -32,6 +32,9 @@ _PART = "part"
 # Much of every table is random ids in hexadecimal, which Spark's default codec hardly shrinks.
 _CODEC = "zstd"
 
+# Jobs ask for the size and the highest id of these tables, so both are noted while their rows are written.
+_TALLIED = (USER_EVENTS, SENT_OFFERS)
+
 MOST_BROADCAST_CHANGES = 250_000
 
 # Copied rows are worth a shuffle only if they would make many small files per part, or one task holds too many to sort.
@@ -43,13 +46,21 @@ _MOST_TASK_ROWS = 3_000_000
 Lookup = Callable[[DataFrame], DataFrame]
 
 
+class Tally(NamedTuple):
+    """The number of some rows, and the id above which new ones can start."""
+
+    rows: int
+    highest_id: int
+
+
 @dataclass(frozen=True)
 class Staged:
-    """Folders (relative to the store) that are ready to join a table, and the schema they were written with."""
+    """Folders (relative to the store) that are ready to join a table, with their schema and tally where known."""
 
     table: Table
     folders: Sequence[str] = ()
     schema: StructType | None = None
+    tally: Tally | None = None
 
 
 class Store(ParquetShop):
@@ -100,10 +111,12 @@ class Store(ParquetShop):
         return self.read_staged(Staged(table, folders)).where(_part(table).isin(list(parts)))
 
     def highest_id(self, table: Table) -> int:
-        """The id above which new ones start. It is looked up once, and from then on kept as a mark."""
-        if _id_mark(table) not in self.marks:
-            self.marks[_id_mark(table)] = self._highest_id_in(Staged(table, self.folders(table)))
-        return self.marks[_id_mark(table)]
+        """The id above which new ones start. It is looked up once at most, and from then on kept as a mark."""
+        return self._tally_mark(table, _id_mark(table))
+
+    def row_count(self, table: Table) -> int:
+        """The size of a table with ids. It is kept like the highest id, until the table is replaced."""
+        return self._tally_mark(table, _rows_mark(table))
 
     def id_marks(self, *tables: Table) -> dict[str, int]:
         """The marks with which another store goes on from this one's ids."""
@@ -123,13 +136,19 @@ class Store(ParquetShop):
             return staged.table.empty(self.spark)
         return self.spark.createDataFrame([], staged.schema).limit(0)
 
-    def stage(self, table: Table, rows: DataFrame) -> Staged:
-        """Write rows for a table. Columns that it does not declare are kept, and show only in ``read_staged``."""
-        rows = _typed(rows, table)
-        folder = self._new_folder(table)
-        writer = rows.withColumn(_PART, _part(table)).write.partitionBy(_PART) if table.divided_by else rows.write
+    def stage(self, table: Table, rows: DataFrame, part: str | None = None) -> Staged:
+        """Write rows for a table. Columns that it does not declare are kept, and show only in ``read_staged``.
+
+        If all rows belong to one ``part``, naming it spares Spark sorting them by part.
+        """
+        rows, observation = _typed(rows, table), Observation()
+        if table in _TALLIED:
+            rows = rows.observe(observation, *_tally_measures(table))
+        folder, own_part = self._new_folder(table), F.lit(part) if part else _part(table)
+        writer = rows.withColumn(_PART, own_part).write.partitionBy(_PART) if table.divided_by else rows.write
         writer.parquet(self._files.resolve(folder), compression=_CODEC)
-        return Staged(table, self._files.subfolders(folder) if table.divided_by else [folder], rows.schema)
+        tally = Tally(**observation.get) if table in _TALLIED else None
+        return Staged(table, self._files.subfolders(folder) if table.divided_by else [folder], rows.schema, tally)
 
     def stage_split(self, rows: DataFrame, condition: Column, chosen: Table, rest: Table) -> tuple[Staged, Staged]:
         """In one pass, write the rows that meet a condition for one table and the rest for another."""
@@ -205,14 +224,21 @@ class Store(ParquetShop):
     ) -> None:
         """Make staged folders and marks current, all at once. ``afresh`` forgets every earlier table and mark."""
         folders = {} if afresh else dict(self._folders)
+        all_marks = {**({} if afresh else self.marks), **(marks or {})}
         for staged in replace:
             folders[staged.table.name] = list(staged.folders)
+            all_marks.pop(_rows_mark(staged.table), None)
         for staged in append:
-            folders[staged.table.name] = [*folders.get(staged.table.name, []), *staged.folders]
-        all_marks = {**({} if afresh else self.marks), **(marks or {})}
-        for staged in append:
-            if (mark := _id_mark(staged.table)) in all_marks:
-                all_marks[mark] = max(all_marks[mark], self._highest_id_in(staged))
+            earlier = folders.get(staged.table.name, [])
+            folders[staged.table.name] = [*earlier, *staged.folders]
+            id_mark, rows_mark = _id_mark(staged.table), _rows_mark(staged.table)
+            if staged.tally and not earlier:
+                all_marks = {id_mark: 0, rows_mark: 0} | all_marks
+            if id_mark in all_marks:
+                added = self._tally_of(staged)
+                all_marks[id_mark] = max(all_marks[id_mark], added.highest_id)
+                if rows_mark in all_marks:
+                    all_marks[rows_mark] += added.rows
         if not self._holding_back:
             listing = json.dumps({"folders": folders, "marks": all_marks})
             self._files.create_text(_listing_name(self.version + 1), listing)
@@ -231,8 +257,15 @@ class Store(ParquetShop):
             (self._folders, self.marks), self._holding_back = before, False
             raise
 
-    def _highest_id_in(self, staged: Staged) -> int:
-        return self.read_staged(staged).agg(F.greatest(F.max(*staged.table.key), F.lit(0))).first()[0]
+    def _tally_mark(self, table: Table, mark: str) -> int:
+        if mark not in self.marks:
+            tally = self._tally_of(Staged(table, self.folders(table)))
+            self.marks.setdefault(_id_mark(table), tally.highest_id)
+            self.marks[_rows_mark(table)] = tally.rows
+        return self.marks[mark]
+
+    def _tally_of(self, staged: Staged) -> Tally:
+        return staged.tally or Tally(*self.read_staged(staged).agg(*_tally_measures(staged.table)).first())
 
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/{self.version + 1:08d}-{uuid4().hex}"
@@ -299,10 +332,18 @@ def _part_of(folder: str) -> str | None:
     return part if name == _PART else None
 
 
+def _tally_measures(table: Table) -> list[Column]:
+    return [F.count("*").alias("rows"), F.greatest(F.max(*table.key), F.lit(0)).alias("highest_id")]
+
+
 def _id_mark(table: Table) -> str:
     return f"{table.name}/highest_id"
 
 
+def _rows_mark(table: Table) -> str:
+    return f"{table.name}/rows"
+
+
 def _listing_name(version: int) -> str:
     return f"versions/{version:08d}.json"
 
