@@ -7,12 +7,26 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import NOON, csv_records, event, executed_plans, offer, product, rows_of, user
+from tests.support import (
+    NOON,
+    csv_records,
+    event,
+    executed_plans,
+    offer,
+    product,
+    rows_of,
+    treating_small_keys_as_hot,
+    user,
+)
 from winback.domain import CART, PURCHASE, VIEW
+from winback.jobs.conversions import convert_bought_offers
 from winback.jobs.cycle import STEPS, run_cycle
 from winback.jobs.loading import import_tables
 from winback.jobs.reports import export_reports
 from winback.jobs.retention import Campaign, run_retention
+from winback.jobs.summaries import PAIR_ACTIVITY, applied_batches, update_pair_activity
+from winback.operators.attribution import purchases_after_offers
+from winback.operators.behaviour import pair_activity
 from winback.sources.csv_reports import REPORTS, ReportFolder
 from winback.sources.schemas import SENT_OFFERS, USER_EVENTS
 from winback.sources.store import Staged, Store
@@ -109,3 +123,32 @@ def test_a_cycle_describes_and_exports_what_is_stored(spark, odd_shop, tmp_path,
         for report in REPORTS:
             shared, afresh = (sorted(csv_records(tmp_path / folder / report.name)) for folder in ("cycle", "afresh"))
             assert shared == afresh
+
+
+def test_the_first_pair_counts_take_one_whole_pass_over_the_events(spark, odd_shop):
+    store, numbered = Store.scratch(spark), odd_shop.events.dropna(subset="event_id")
+    with executed_plans(spark) as plans:
+        activity = update_pair_activity(store, odd_shop.events)
+    (whole_pass,) = [plan for plan in plans if "user_events.parquet" in plan and "CollectLimit" not in plan]
+    assert "session_id" not in whole_pass
+    ids = [event_id for (event_id,) in rows_of(numbered, "event_id")]
+    assert applied_batches(Store(spark, store.path), PAIR_ACTIVITY) == [(min(ids), max(ids))]
+    offered_again = update_pair_activity(store, odd_shop.events)
+    assert rows_of(activity) == rows_of(offered_again) == rows_of(pair_activity(numbered))
+
+
+@pytest.mark.parametrize("events", [[], [event(VIEW, event_id=None)]])
+def test_without_numbered_events_no_pair_counts_are_started(spark, make_shop, events):
+    store = Store.scratch(spark)
+    assert update_pair_activity(store, make_shop(user_events=events).events).isEmpty()
+    assert (store.version, applied_batches(store, PAIR_ACTIVITY)) == (0, [])
+
+
+def test_attribution_picks_the_purchases_out_of_the_events_once(spark, odd_shop):
+    store = Store.working_copy(odd_shop)
+    with treating_small_keys_as_hot(spark), executed_plans(spark) as plans:
+        converted = convert_bought_offers(store)
+    over_purchases = [plan for plan in plans if "user_events.parquet" in plan]
+    assert len(over_purchases) > 1 and all("InMemoryTableScan" in plan for plan in over_purchases)
+    assert rows_of(converted) == rows_of(purchases_after_offers(odd_shop.offers, odd_shop.events))
+    assert rows_of(converted, "offer_id", "conversion_timestamp") == [(2, NOON + DAY)]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winback.domain import PAIR, PURCHASE
+from winback.functions.events import is_event
 from winback.functions.times import WEEK
 from winback.operators.attribution import purchases_after_offers
 from winback.plans.execution import cached, together
@@ -91,7 +92,9 @@ def attribute(store: Store, window: timedelta = WEEK) -> DataFrame:
 
 def convert_bought_offers(store: Store, window: timedelta = WEEK) -> DataFrame:
     """Like :func:`attribute`, returning only the offers that converted just now, with their pair."""
-    attributed = store.stage(ATTRIBUTED_CONVERSIONS, purchases_after_offers(store.offers, store.events, window))
+    # Finding the hot pairs and matching the offers both go over the purchases, which are few among the events.
+    with cached(store.events.where(is_event(PURCHASE)).select(*PAIR, "event_id", "event_type", "event_ts")) as bought:
+        attributed = store.stage(ATTRIBUTED_CONVERSIONS, purchases_after_offers(store.offers, bought, window))
     conversions = store.read_staged(attributed)
     store.publish(replace=[store.stage_update(SENT_OFFERS, _offer_changes(conversions))], append=[attributed])
     return conversions

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from winback.domain import PAIR
@@ -34,7 +34,7 @@ DAILY_REACH = Table.of(
 
 def applied_batches(store: Store, summary: Table) -> list[tuple[int, int]]:
     """The first and last event id of each batch that a summary contains, oldest first."""
-    return [tuple(batch) for batch in store.marks.get(f"{summary.name}/batches", [])]
+    return [tuple(batch) for batch in store.marks.get(_batches_mark(summary), [])]
 
 
 def update_pair_activity(store: Store, events: DataFrame, batches: int = 1) -> DataFrame:
@@ -44,8 +44,11 @@ def update_pair_activity(store: Store, events: DataFrame, batches: int = 1) -> D
     range that is applied already are skipped, so the same ones may be offered again. A long backlog can be cut into
     ``batches``, each of which is kept once it is merged.
     """
-    for batch, marks in _pending(store, PAIR_ACTIVITY, events, batches):
-        store.publish(replace=[stage_activity(store, PAIR_ACTIVITY, pair_activity(batch))], marks=marks)
+    if batches == 1 and not applied_batches(store, PAIR_ACTIVITY):
+        _start_pair_activity(store, events)
+    else:
+        for batch, marks in _pending(store, PAIR_ACTIVITY, events, batches):
+            store.publish(replace=[stage_activity(store, PAIR_ACTIVITY, pair_activity(batch))], marks=marks)
     return store.read(PAIR_ACTIVITY)
 
 
@@ -79,6 +82,16 @@ def update_daily_reach(store: Store, events: DataFrame, batches: int = 1) -> Dat
     return store.read(DAILY_REACH)
 
 
+def _start_pair_activity(store: Store, events: DataFrame) -> None:
+    """Take the whole history as the first batch, and note its range of ids in the pass that sums it up."""
+    batch, ids = events.where(F.col("event_id").isNotNull()), Observation()
+    if batch.isEmpty():
+        return
+    observed = batch.observe(ids, F.min("event_id").alias("first"), F.max("event_id").alias("last"))
+    staged = stage_activity(store, PAIR_ACTIVITY, pair_activity(observed))
+    store.publish(replace=[staged], marks={_batches_mark(PAIR_ACTIVITY): [(ids.get["first"], ids.get["last"])]})
+
+
 def _pending(store: Store, summary: Table, events: DataFrame, batches: int) -> list[tuple[DataFrame, dict]]:
     """The events that a summary lacks, cut into even ranges of ids, each with the marks that record its merge."""
     event_id, applied = F.col("event_id"), applied_batches(store, summary)
@@ -91,5 +104,9 @@ def _pending(store: Store, summary: Table, events: DataFrame, batches: int) -> l
     pending = []
     for start, stop in zip(cuts, cuts[1:]):
         applied = [*applied, (start, stop - 1)]
-        pending.append((events.where(event_id.between(start, stop - 1)), {f"{summary.name}/batches": applied}))
+        pending.append((events.where(event_id.between(start, stop - 1)), {_batches_mark(summary): applied}))
     return pending
+
+
+def _batches_mark(summary: Table) -> str:
+    return f"{summary.name}/batches"
