@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -15,15 +15,17 @@ from tests.support import (
     offer,
     product,
     rows_of,
+    session_settings,
     treating_small_keys_as_hot,
     user,
 )
 from winback.domain import CART, PURCHASE, VIEW
 from winback.jobs.conversions import convert_bought_offers
 from winback.jobs.cycle import STEPS, run_cycle
+from winback.jobs.dispatch import DISPATCH_LOG
 from winback.jobs.loading import import_tables
 from winback.jobs.reports import export_reports
-from winback.jobs.retention import Campaign, run_retention
+from winback.jobs.retention import Campaign, run_daily, run_retention
 from winback.jobs.summaries import PAIR_ACTIVITY, applied_batches, update_pair_activity
 from winback.operators.attribution import purchases_after_offers
 from winback.operators.behaviour import pair_activity
@@ -33,6 +35,7 @@ from winback.sources.store import Staged, Store
 
 DAY = timedelta(days=1)
 RUN_AT = NOON + 3 * DAY
+THREE_DAYS = date(2025, 3, 20), date(2025, 3, 22)
 
 
 @pytest.fixture
@@ -152,3 +155,25 @@ def test_attribution_picks_the_purchases_out_of_the_events_once(spark, odd_shop)
     assert len(over_purchases) > 1 and all("InMemoryTableScan" in plan for plan in over_purchases)
     assert rows_of(converted) == rows_of(purchases_after_offers(odd_shop.offers, odd_shop.events))
     assert rows_of(converted, "offer_id", "conversion_timestamp") == [(2, NOON + DAY)]
+
+
+@pytest.mark.parametrize("coalescing", [True, False])
+def test_daily_runs_share_one_shuffle_for_their_ids_and_one_count(spark, odd_shop, coalescing):
+    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": coalescing}
+    with session_settings(spark, settings), executed_plans(spark) as plans:
+        run_daily(Store.working_copy(odd_shop), *THREE_DAYS)
+    numberings = [plan.partition("InMemoryTableScan")[0] for plan in plans if "row_number" in plan]
+    assert len(numberings) == 3 and not any("Exchange" in plan for plan in numberings)
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 4
+    assert sum("sent_offers.parquet" in plan for plan in plans) == 1
+
+
+def test_daily_runs_in_one_pass_end_like_runs_one_by_one(odd_shop):
+    def outcome(runs_per_pass):
+        store = Store.working_copy(odd_shop)
+        log = run_daily(store, *THREE_DAYS, runs_per_pass=runs_per_pass)
+        return rows_of(log), rows_of(store.offers), rows_of(store.read(DISPATCH_LOG))
+
+    in_one_pass = outcome(3)
+    assert in_one_pass == outcome(1)
+    assert [run[1:6] for run in in_one_pass[0]] == [(0, 0, 0, 0, 6), (8, 8, 3, 24, 30), (9, 7, 2, 21, 51)]

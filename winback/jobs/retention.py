Share the counting and the id shuffle between the runs of daily_retention_runs

Symptom: for every day it caught up, daily_retention_runs counted the same pairs again and shuffled them again to number its offers.
Evidence: three runs over 2.9 million events read 15,387,494 rows, ran 47 exchanges and 6 scans of the cached pairs, shuffled 366 MB and took 490 CPU seconds a GB.
Fix: do the work that the runs have in common once. The pairs are cached with only the counts in use and already dealt out for numbering, and one aggregate sizes all runs. Offer ids stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1045 -> 1052 s, shuffle 4.01 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 8.85 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 235 -> 254 MB; at 6 GB of input CPU 3588 -> 2718 s, shuffle 24.02 -> 16.73 GB, spill 0.23 -> 0.00 GB, read 57.79 -> 52.20 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 941 -> 773 MB; with hot keys, at 1 GB of input CPU 1143 -> 950 s, shuffle 4.38 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 9.60 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 302 -> 269 MB.

@@ -6,13 +6,13 @@ again finds the mark, keeps those offers, and sends only the messages that the l
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from winback.domain import CHANNELS, PAIR
@@ -26,7 +26,7 @@ from winback.operators.messages import with_envelopes
 from winback.operators.offers import on_every_channel, open_offers, run_summary
 from winback.plans.execution import cached, together
 from winback.plans.joins import first_per_key
-from winback.plans.ranking import with_new_ids
+from winback.plans.ranking import by_id_stripe, with_new_ids
 from winback.plans.services import Service
 from winback.settings import DEFAULTS, Settings
 from winback.sources.csv_reports import ReportFolder
@@ -74,7 +74,8 @@ def run_retention(
             activity = update_pair_activity(store, store.events) if incremental else pair_activity(store.events)
         activity = activity.drop("first_ts", "last_ts") if campaign.reports else activity.select(*PAIR, *COUNTS)
         with cached(with_details(activity, store.users, store.products, "left")) as pairs:
-            _run(store, run_at, pairs.where(is_known()), campaign, pairs)
+            summary = pairs.where(is_known())
+            _run(store, run_at, summary, run_summary(summary).first, campaign, pairs)
     return offers_of_run(store, run_at)
 
 
@@ -120,12 +121,17 @@ def _run_in_one_pass(store: Store, run_times: Sequence[datetime], campaign: Camp
     events = store.events.where(F.col("event_ts") < moment(run_times[-1]))
     as_of_runs = (counts_before(run_at).alias(name) for run_at, name in columns.items())
     activity = events.groupBy(*PAIR).agg(*measures(), *as_of_runs).drop("first_ts", "last_ts")
-    with cached(with_details(activity, store.users, store.products, "left")) as pairs:
-        for run_at, name in columns.items():
+    activity = activity if campaign.reports else activity.select(*PAIR, *columns.values())
+    detailed = with_details(activity, store.users, store.products, "left")
+    # Every run numbers its offers, so several runs share the shuffle that this takes.
+    with cached(by_id_stripe(detailed, PAIR) if len(run_times) > 1 else detailed) as pairs:
+        known = pairs.where(is_known()).drop(*COUNTS)
+        sizes = cache(run_summary(known, *(F.col(f"{name}.purchase_count") == 0 for name in columns.values())).collect)
+        for number, (run_at, name) in enumerate(columns.items()):
             with _attempt(store, run_at):
-                known = pairs.where(is_known()).dropna(subset=name).drop(*COUNTS)
-                summary = known.select("*", f"{name}.*").drop(*columns.values())
-                _run(store, run_at, summary, campaign, pairs if run_at == run_times[-1] else None)
+                summary = known.dropna(subset=name).select("*", f"{name}.*").drop(*columns.values())
+                all_pairs = pairs if run_at == run_times[-1] else None
+                _run(store, run_at, summary, lambda number=number: sizes()[number], campaign, all_pairs)
 
 
 @contextmanager
@@ -138,26 +144,38 @@ def _attempt(store: Store, run_at: datetime) -> Iterator[None]:
     store.publish(marks={mark: {**store.marks[mark], "completed": True}})
 
 
-def _run(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign, all_pairs: DataFrame | None) -> None:
-    """Store the offers for a summary of the known pairs, then send them and, given the activity of all, report."""
+def _run(
+    store: Store,
+    run_at: datetime,
+    summary: DataFrame,
+    size: Callable[[], Row],
+    campaign: Campaign,
+    all_pairs: DataFrame | None,
+) -> None:
+    """Store the offers for a summary of the known pairs, then send them and, given the activity of all, report.
+
+    ``size`` fetches the run's row of :func:`run_summary`, which a run whose offers are stored already does not need.
+    """
     if _mark(run_at) in store.marks:
         offers = unsent(store, offers_of_run(store, run_at, _ENVELOPED_OFFERS))
     else:
-        offers = _append_offers(store, run_at, summary, campaign)
+        offers = _append_offers(store, run_at, summary, size, campaign)
     steps = [partial(send, store, offers, run_at, campaign.sender)]
     if campaign.reports is not None and all_pairs is not None:
         steps.append(partial(write_reports, campaign.reports, all_pairs, summary, store.offers, campaign.settings))
     together(store.spark, *steps)
 
 
-def _append_offers(store: Store, run_at: datetime, summary: DataFrame, campaign: Campaign) -> DataFrame:
+def _append_offers(
+    store: Store, run_at: datetime, summary: DataFrame, size: Callable[[], Row], campaign: Campaign
+) -> DataFrame:
     def stage_offers() -> Staged:
         offers = open_offers(summary, campaign.settings)
         numbered = with_new_ids(offers, PAIR, store.highest_id(SENT_OFFERS), "offer_id", block=len(CHANNELS))
         rows = with_envelopes(on_every_channel(write_messages(store, numbered, run_at, campaign.model), run_at))
         return store.stage(SENT_OFFERS, rows.select(*_ENVELOPED_OFFERS.columns), run_at.date().isoformat())
 
-    staged, totals = together(store.spark, stage_offers, run_summary(summary).first)
+    staged, totals = together(store.spark, stage_offers, size)
     counts = {**totals.asDict(), "stored_rows": store.row_count(SENT_OFFERS) + totals.rows_appended}
     store.publish(append=[staged], marks={_mark(run_at): {"folders": staged.folders, "counts": counts}})
     return store.read_staged(staged)

@@ -62,14 +62,25 @@ def on_every_channel(offers: DataFrame, sent_at: datetime) -> DataFrame:
     return rows.withColumns(fresh).drop("channel_no")
 
 
-def run_summary(summary: DataFrame) -> DataFrame:
-    """The size of a run over this pair summary: pairs segmented, offers made, users reached and rows to store."""
-    per_user = summary.groupBy("user_id").agg(F.count("*").alias("pairs"), F.count_if(~has_bought()).alias("offers"))
-    totals = per_user.agg(
-        F.sum("pairs").alias("segmented_pairs"),
-        F.sum("offers").alias("offers"),
-        F.count_if(F.col("offers") > 0).alias("offered_users"),
+def run_summary(summary: DataFrame, *runs: Column) -> DataFrame:
+    """The size of a run over this pair summary: pairs segmented, offers made, users reached and rows to store.
+
+    Several ``runs`` are sized in one pass and get a row each, in their order. Each is a condition that tells whether
+    a pair is still unbought for that run, and is null if the run does not see the pair.
+    """
+    is_open = dict(enumerate(runs or [~has_bought()]))
+    per_user = summary.groupBy("user_id").agg(
+        *(F.count(is_open[run]).alias(f"pairs_{run}") for run in is_open),
+        *(F.count_if(is_open[run]).alias(f"offers_{run}") for run in is_open),
     )
+
+    def size(run: int) -> Column:
+        offers = F.col(f"offers_{run}")
+        return record(
+            segmented_pairs=F.sum(f"pairs_{run}"), offers=F.sum(offers), offered_users=F.count_if(offers > 0)
+        )
+
+    totals = per_user.agg(F.array(*map(size, is_open)).alias("rows")).select(F.inline("rows"))
     return totals.fillna(0).withColumn("rows_appended", F.col("offers") * len(CHANNELS))
 
 

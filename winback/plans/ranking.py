@@ -33,12 +33,17 @@ def with_new_ids(rows: DataFrame, identity: Sequence[str], highest: int, name: s
     Rows are hashed into stripes by ``identity``, which must tell them apart, and numbered within each stripe. The
     ids depend on the rows alone, so a retried task hands out the same ones, and they are nearly gapless in bulk.
     """
-    striped = rows.withColumn("stripe", F.pmod(F.xxhash64(*identity), F.lit(_ID_STRIPES)))
+    striped = rows.withColumn("stripe", _stripe(identity))
     depth = F.row_number().over(Window.partitionBy("stripe").orderBy(*identity)).cast("bigint") - 1
     numbered = striped.withColumn(name, depth * _ID_STRIPES + F.col("stripe")).drop("stripe")
     return numbered.withColumn(name, highest + 1 + F.col(name) * block)
 
 
+def by_id_stripe(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Rows dealt out as :func:`with_new_ids` needs them. Once cached, any selection is numbered without a shuffle."""
+    return rows.repartition(_stripe(identity))
+
+
 def cut_below(rows: DataFrame, value: Column, how_many: Callable[[int], int]) -> int | None:
     """A bound that exactly ``how_many(n)`` of the n rows' distinct 64-bit values lie at or below; None without rows.
 
@@ -61,3 +66,7 @@ def cut_below(rows: DataFrame, value: Column, how_many: Callable[[int], int]) ->
         if count == remaining or shift == 0:
             return ((number + 1) << shift) - 1
         rows = rows.where(range_no == number)
+
+
+def _stripe(identity: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*identity), F.lit(_ID_STRIPES))
